@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from redeemcast.features import history, middle, window
 from redeemcast.features.calendar import with_calendar_features
-from redeemcast.features.catalogue import CALENDAR_FEATURES
+from redeemcast.features.catalogue import ALL_FEATURES, CALENDAR_FEATURES
 from redeemcast.features.groups import FeatureGroup
 from redeemcast.operators.folds import HISTORY, LABEL, in_role
 from redeemcast.operators.group_stats import Groupings, with_group_stats
@@ -45,6 +45,8 @@ def with_features(rows: DataFrame, features: Collection[str]) -> DataFrame:
     Equal receipts stay separate and never multiply. Only the aggregates that `features` need
     are computed, and features that `rows` already have are taken as they are.
     """
+    if unknown := set(features) - ALL_FEATURES:
+        raise ValueError(f"These are not in the feature catalogue: {sorted(unknown)}")
     missing = set(features) - set(rows.columns)
     groups = _groups_for(missing)
     receipts = _with_measures(rows, groups) if groups else rows.where(in_role(LABEL))

@@ -138,6 +138,8 @@ MIDDLE_FEATURES = (
     "m_user_merchant_days_since_purchase",
 )
 
+ALL_FEATURES = frozenset((*STANDARD_FEATURES, *EXTRA_FEATURES, *MIDDLE_FEATURES))
+
 FEATURE_SETS = {
     "standard": STANDARD_FEATURES,
     "standard_with_middle": (*STANDARD_FEATURES, *MIDDLE_FEATURES),

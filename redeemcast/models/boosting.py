@@ -7,7 +7,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 
 from redeemcast.features.catalogue import STANDARD_FEATURES
 from redeemcast.models.trees import Node, TreeEnsemble
-from redeemcast.session import shared_folder
+from redeemcast.session import materialize
 
 # Spark's trees have no branch for missing values, so these are given a value of their own.
 _MISSING = -1
 # Each level of each tree is a Spark job. Smaller tasks cost more to start than they save.
-_MIN_ROWS_PER_TASK = 20_000
+_MIN_ROWS_PER_TASK = 10_000
 _DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
@@ -92,11 +92,7 @@ def fit_classifier(
     features: Sequence[str] = STANDARD_FEATURES,
     settings: BoostingSettings = CLASSIFIER_SETTINGS,
 ) -> BoostedModel:
-    """Learn the probability of `label` by logistic boosting.
-
-    Pass a stored or materialized `matrix`. It is read several times, and after the loss of an
-    executor its rows have to come back in the same order to meet their residuals.
-    """
+    """Learn the probability of `label` by logistic boosting."""
     return _fit(GBTClassifier(lossType="logistic"), matrix, features, settings)
 
 
@@ -105,7 +101,7 @@ def fit_regressor(
     features: Sequence[str] = STANDARD_FEATURES,
     settings: BoostingSettings = REGRESSOR_SETTINGS,
 ) -> BoostedModel:
-    """Learn `label` as a number by squared-error boosting; otherwise as `fit_classifier`."""
+    """Learn `label` as a number by squared-error boosting."""
     return _fit(GBTRegressor(lossType="squared"), matrix, features, settings)
 
 
@@ -115,11 +111,15 @@ def _fit(
     features: Sequence[str],
     settings: BoostingSettings,
 ) -> BoostedModel:
-    rows = matrix.count()
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    # Boosting pairs rows with their residuals by position, so a partition that is lost has to
+    # come back in the same order. A checkpoint ensures that, and keeps the hundreds of jobs from
+    # each carrying the plan of the matrix. Spark ML checkpoints the residuals to the same folder.
+    examples = assembler.transform(_without_missing(matrix, features)).select("features", "label")
+    examples = materialize(examples)
+    rows = examples.count()
     if rows == 0:
         raise ValueError("There are no receipts to learn from; check the folds' dates.")
-    # With a checkpoint folder set, Spark ML cuts the growing lineage of its residuals.
-    shared_folder(matrix.sparkSession)
     learner.setParams(
         maxIter=settings.rounds,
         stepSize=settings.learning_rate,
@@ -129,9 +129,8 @@ def _fit(
         minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
     )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    examples = _without_missing(matrix, features).coalesce(math.ceil(rows / _MIN_ROWS_PER_TASK))
-    return BoostedModel(Pipeline(stages=[assembler, learner]).fit(examples))
+    trees = learner.fit(examples.coalesce(math.ceil(rows / _MIN_ROWS_PER_TASK)))
+    return BoostedModel(PipelineModel([assembler, trees]))
 
 
 def _without_missing(matrix: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -40,10 +40,10 @@ class Measure:
         elif weight is None or self.statistic in ("min", "max"):
             aggregate = f"{self.statistic}({value})"
         else:
-            count = f"sum(IF({value} IS NULL, NULL, {weight}))"
+            count = f"sum(IF({value} IS NULL, 0, {weight}))"
             aggregate = {
                 "count": count,
-                "mean": f"sum(double({value}) * {weight}) / {count}",
+                "mean": f"try_divide(sum(double({value}) * {weight}), {count})",
                 "median": f"percentile({value}, 0.5, {weight})",
             }[self.statistic]
         return self._or_default(self._unless_void(aggregate, over=""))

@@ -12,7 +12,7 @@ from redeemcast.plans.experiments import Holdout
 from redeemcast.plans.snapshots import backfill_matrices
 from redeemcast.queries.features import fold_matrices
 from redeemcast.queries.inputs import BACKTEST_STARTS, labelled_log, raw_logs, stored_ensemble
-from redeemcast.session import materialize, scratch_path
+from redeemcast.session import scratch_path
 from redeemcast.sources.predictions import read_predictions, write_predictions
 from redeemcast.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def train_regressor_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how often the main model's trees split on them."""
-    model = fit_classifier(materialize(fold_matrices(spark, data_dir, LABELLED_FOLDS)))
+    model = fit_classifier(fold_matrices(spark, data_dir, LABELLED_FOLDS))
     return rank_by_splits(model.ensemble().to_nodes(spark))
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,7 @@ def unique_name(prefix: str) -> str:
 
 
 class Folder:
-    """A folder on any file system that Spark reaches. It never deletes or overwrites anything."""
+    """A folder on any file system that Spark reaches. It never overwrites anything."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
@@ -28,7 +29,7 @@ class Folder:
         return self._files.exists(self._locate(name))
 
     def names_in(self, name: str) -> list[str]:
-        """The sorted entries of a subfolder, without the hidden ones. None if it is missing."""
+        """The sorted entries of a subfolder, without the hidden ones. A missing one has none."""
         if not self.has(name):
             return []
         entries = (each.getPath().getName() for each in self._files.listStatus(self._locate(name)))
@@ -45,6 +46,16 @@ class Folder:
             stream.write(bytearray(text.encode()))
         self._rename(draft, name)
 
+    @contextmanager
+    def drafts(self) -> Iterator[str]:
+        """Make a new hidden subfolder to publish from, and remove it again afterwards."""
+        name = unique_name("_drafts-")
+        self._files.mkdirs(self._locate(name))
+        try:
+            yield name
+        finally:
+            self._files.delete(self._locate(name), True)
+
     def publish(self, draft: str, name: str) -> None:
         """Give a finished draft its final name, or raise `FileExistsError` if that is taken."""
         self._rename(self._locate(draft), name)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemcast.functions.numbers import is_finite
-from redeemcast.sources.files import Folder, unique_name
+from redeemcast.sources.files import Folder
 from redeemcast.sources.schemas import PREDICTIONS
 
 # An output is named by this prefix and the month, day, hour and minute of its run.
@@ -57,16 +57,15 @@ def export_runs(scores: DataFrame, output_dir: str) -> None:
         _log.info("Keeping the published outputs %s", ", ".join(published))
     parts = (F.month, F.dayofmonth, F.hour, F.minute)
     stamp = F.concat_ws("_", *(F.lpad(part("scored_at").cast("string"), 2, "0") for part in parts))
-    draft = unique_name("_draft-")
-    (
+    lines = (
         scores.where(is_finite("prob"))
         .select(F.concat(F.lit(_PREFIX), stamp).alias("output_name"), *PREDICTIONS.names)
         .where(~F.col("output_name").isin(published))
-        .write.partitionBy("output_name")
-        .csv(folder.path_of(draft), header=False)
     )
-    for written in folder.names_in(draft):
-        folder.publish(f"{draft}/{written}", written.removeprefix("output_name="))
+    with folder.drafts() as drafts:
+        lines.write.partitionBy("output_name").csv(folder.path_of(drafts), "append", header=False)
+        for draft in folder.names_in(drafts):
+            folder.publish(f"{drafts}/{draft}", draft.removeprefix("output_name="))
 
 
 def read_outputs(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from redeemcast.sources import schemas
 
@@ -18,9 +19,14 @@ TABLES = {
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parquet rows, after checking their column names and types against the declared schema."""
+    return schemas.conform(spark.read.parquet(path), schema, path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table, after checking its column names and types against the declared schema."""
-    return schemas.conform(spark.read.parquet(_path(data_dir, name)), TABLES[name], name)
+    """One of the `TABLES`, checked against its schema."""
+    return read_parquet(spark, _path(data_dir, name), TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
