@@ -23,7 +23,7 @@ from redeemcast.operators.folds import HISTORY, LABEL, in_role
 from redeemcast.operators.group_stats import Groupings, with_group_stats
 from redeemcast.operators.hot_keys import HotKeys, Keys, find_hot_keys
 from redeemcast.operators.lookup import attach_profile
-from redeemcast.operators.measures import Measures, defaults_of, distinct_keys, summarize
+from redeemcast.operators.measures import Measure, Measures, defaults_of, summarize
 from redeemcast.session import materialize
 
 _GROUPS = (*history.GROUPS, *window.GROUPS, *middle.GROUPS)
@@ -62,20 +62,20 @@ def with_features(rows: DataFrame, features: Collection[str]) -> DataFrame:
 def group_profile(rows: DataFrame, group: FeatureGroup) -> DataFrame:
     """The measures of `group` for each fold and key that occurs in the window it describes."""
     ((keys, measures),) = _groupings([group]).items()
-    described = rows.where(in_role(group.role))
-    if "user_id" in keys:
-        return summarize(described, keys, measures)
-    return _offer_profile(described, _offer_counts(described), keys, measures)
+    return _profile(rows.where(in_role(group.role)), keys, measures)
 
 
 def profile_label_keys(rows: DataFrame, group: FeatureGroup) -> DataFrame:
-    """The features of `group` for each fold and label-window key, unseen keys included."""
-    leading, *others = group.keys
-    keys = [leading, "fold", *others]
+    """The features of `group` for each fold and label-window key, unseen keys included.
+
+    The label window is counted in the same aggregation, so its keys need no join.
+    """
+    ((keys, measures),) = _groupings([group]).items()
+    profile = _profile(rows, keys, {**measures, "wanted": Measure("count", where=in_role(LABEL))})
     return (
-        distinct_keys(rows.where(in_role(LABEL)), keys)
-        .join(group_profile(rows, group), keys, "left")
-        .fillna(defaults_of(group.measures))
+        profile.where("wanted > 0")
+        .drop("wanted")
+        .fillna(defaults_of(measures))
         .withColumns(group.derived_columns())
     )
 
@@ -106,6 +106,10 @@ def _with_measures(rows: DataFrame, groups: Sequence[FeatureGroup]) -> DataFrame
         receipts = rows.where(in_role(LABEL))
     if not by_offer:
         return receipts
+    if len(by_offer) == 1:
+        ((keys, measures),) = by_offer.items()
+        profile = _profile(rows, keys, measures)
+        return attach_profile(receipts, profile, keys, defaults_of(measures), hot)
     offers = _describe_offers(rows, by_offer, hot)
     keyed = receipts.selectExpr("*", _RATE_KEY)
     return attach_profile(keyed, offers, _OFFER, hot=hot).drop("rate_key")
@@ -142,12 +146,30 @@ def _offer_counts(rows: DataFrame) -> DataFrame:
     return traits.groupBy(*traits.columns).count()
 
 
-def _offer_profile(rows: DataFrame, counts: DataFrame, keys: Keys, measures: Measures) -> DataFrame:
-    """Only the number of distinct users has to go back to the single rows."""
-    reach = {name: each for name, each in measures.items() if each.value == "user_id"}
-    others = {name: each for name, each in measures.items() if name not in reach}
-    profile = summarize(counts, keys, others, "count") if others else distinct_keys(counts, keys)
-    for name, measure in reach.items():
-        users = summarize(rows.where(measure.where), keys, {name: measure})
-        profile = profile.join(users, list(keys), "left")
-    return profile
+def _profile(rows: DataFrame, keys: Keys, measures: Measures) -> DataFrame:
+    if "user_id" in keys:
+        return summarize(rows, keys, measures)
+    return _offer_profile(rows, None, keys, measures)
+
+
+def _offer_profile(
+    rows: DataFrame, counts: DataFrame | None, keys: Keys, measures: Measures
+) -> DataFrame:
+    """Summarize a few large groups, from `counts` wherever those suffice.
+
+    Distinct counts and medians would slow down every aggregate computed with them. They run
+    apart, on only the rows that they read, and are joined in once the groups are reduced.
+    """
+    apart = defaultdict(dict)
+    for name, each in measures.items():
+        apart[each.value if each.statistic in ("distinct", "median") else None][name] = each
+
+    def part(value: str | None, wanted: Measures) -> DataFrame:
+        source, weight = (rows, None) if counts is None or value == "user_id" else (counts, "count")
+        read = " OR ".join(dict.fromkeys(f"({each.where})" for each in wanted.values()))
+        return summarize(source.where(read), keys, wanted, weight)
+
+    profile = part(None, {**apart.pop(None, {}), "size": Measure("count", where="true")})
+    for value, wanted in apart.items():
+        profile = profile.join(part(value, wanted), list(keys), "left")
+    return profile.drop("size")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from redeemcast.operators.cleaning import RECEIPT_COLUMNS
 from redeemcast.operators.hot_keys import HotKeys, find_hot_keys
-from redeemcast.operators.lookup import attach_profile
+from redeemcast.operators.lookup import attach_profile, with_row_numbers
 
 _SUBJECTS = {
     "user": ("user_id",),
@@ -38,10 +38,11 @@ def trailing_features(receipts: DataFrame, days: int = 75) -> DataFrame:
         ordinary = _with_running_counts(ordinary, subject, days)
     result = ordinary.where("received = 1")
     if is_hot is not None:
-        bulk = events.where(is_hot).where("received = 1")
+        hot_events = with_row_numbers(events.where(is_hot))
+        hot_rows = hot_events.where("received = 1")
         for subject in ("user", "user_merchant"):
-            bulk = _with_daily_counts(bulk, events.where(is_hot), subject, days, hot)
-        result = result.unionByName(bulk)
+            hot_rows = _with_daily_counts(hot_rows, hot_events, subject, days, hot)
+        result = result.unionByName(hot_rows, allowMissingColumns=True)
     result = _with_daily_counts(result, events, "merchant", days, hot)
     return result.selectExpr(*RECEIPT_COLUMNS, *TRAILING_FEATURES)
 

@@ -25,9 +25,13 @@ def squared_error_by_tree(staged: DataFrame, prediction: Column) -> dict[int, fl
     The partitions' sums are added as decimals. Their order then has no effect, so a tree that
     changes no prediction can never pass for an improvement.
     """
-    squared = (prediction - F.col("label")) ** 2
-    per_partition = staged.groupBy("tree_no", F.spark_partition_id().alias("part")).agg(
-        F.sum(squared).cast("decimal(35, 20)").alias("error"), F.count("*").alias("receipts")
+    per_partition = (
+        staged.withColumn("miss", prediction - F.col("label"))
+        .groupBy("tree_no", F.spark_partition_id().alias("part"))
+        .agg(
+            F.expr("CAST(sum(miss * miss) AS DECIMAL(35, 20)) AS error"),
+            F.expr("count(*) AS receipts"),
+        )
     )
     means = per_partition.groupBy("tree_no").agg(F.expr("double(sum(error)) / sum(receipts)"))
     return dict(means.collect())

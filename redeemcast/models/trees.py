@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -79,19 +80,26 @@ class TreeEnsemble:
         """The sum of the leaves that a row reaches, for rows with the given feature columns."""
         return F.expr(_balanced_sum([_ZERO, *self._leaves(features)]))
 
-    def with_staged_margins(self, rows: DataFrame, features: Collection[str]) -> DataFrame:
-        """Each row once per `tree_no`, with the `margin` of the trees up to that one."""
-        leaves = f"array({', '.join([_ZERO, *self._leaves(features)])})"
-        running = (
-            f"aggregate(slice(_leaves, 2, {len(self.trees)}), array(0D),"
-            " (sums, leaf) -> concat(sums, array(element_at(sums, -1) + leaf)))"
-        )
-        numbers = ", ".join(f"{number}L" for number in [0, *sorted(self.trees)])
+    def staged_margins(self, rows: DataFrame, features: Collection[str], *keep: str) -> DataFrame:
+        """Each row's `keep` columns once per `tree_no`, with the `margin` up to that tree.
+
+        The running sums are taken within blocks of trees and then across the blocks, which keeps
+        the plan from growing with the square of the number of trees.
+        """
+        names = [f"tree_{position}" for position in range(len(self.trees))]
+        width = math.isqrt(len(names)) + 1
+        leaves, within, across = [f"{_ZERO} AS start"], ["start"], []
+        for at, (name, leaf) in enumerate(zip(names, self._leaves(features), strict=True)):
+            block = at - at % width
+            leaves.append(f"{leaf} AS {name}")
+            within.append(f"{' + '.join(['start', *names[block : at + 1]])} AS {name}")
+            across.append(" + ".join([*names[width - 1 : block : width], name]))
+        numbers = ", ".join(f"{number}L" for number in sorted(self.trees))
         return (
-            rows.selectExpr("*", f"{leaves} AS _leaves")
-            .selectExpr("*", f"posexplode({running}) AS (_trees, margin)")
-            .where("_trees > 0")
-            .selectExpr("* EXCEPT (_leaves, _trees)", f"array({numbers})[_trees] AS tree_no")
+            rows.selectExpr(*keep, *leaves)
+            .selectExpr(*keep, *within)
+            .selectExpr(*keep, f"posexplode(array({', '.join(across)})) AS (position, margin)")
+            .selectExpr(*keep, f"array({numbers})[position] AS tree_no", "margin")
         )
 
     def _leaves(self, features: Collection[str]) -> list[str]:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from redeemcast.operators.hot_keys import HotKeys, Keys, find_hot_keys
-from redeemcast.operators.lookup import attach_profile
+from redeemcast.operators.lookup import ROW_NO, attach_profile, with_row_numbers
 from redeemcast.operators.measures import Measures, defaults_of, summarize
-from redeemcast.session import materialize
 
 Groupings = Mapping[Keys, Measures]
 
@@ -28,7 +28,8 @@ def with_group_stats(
     windows. A window would hold a hot owner's rows in one task, so those rows are aggregated
     map-side instead and meet their results in salted joins.
 
-    Rows that fail `keep` count towards the measures but are not returned.
+    Rows that fail `keep` count towards the measures but are not returned. Those of hot owners
+    keep their `row_no` for later joins to spread them by; on the others it is null.
     """
     if any(keys[: len(owner)] != owner for keys in groupings):
         raise ValueError(f"Every key set must start with {owner}: {list(groupings)}")
@@ -48,33 +49,20 @@ def _by_windows(rows: DataFrame, owner: Keys, groupings: Groupings, keep: str) -
         if all(measure.where == keep for measure in measures.values())
     }
     early = {keys: measures for keys, measures in groupings.items() if keys not in late}
-    return (
-        rows.repartition(*owner)
-        .selectExpr("*", *_window_columns(early))
-        .where(keep)
-        .selectExpr("*", *_window_columns(late))
-    )
+    kept = _with_windows(rows.repartition(*owner), early).where(keep)
+    return _with_windows(kept, late).withColumn(ROW_NO, F.expr("bigint(NULL)"))
 
 
-def _window_columns(groupings: Groupings) -> list[str]:
-    key_sets = sorted(groupings)
-    columns = []
-    for keys, following in zip(key_sets, [*key_sets[1:], ()]):
-        measures = groupings[keys]
-        window = f"PARTITION BY {', '.join(keys)}"
-        # One sort serves two windows if the next only adds keys. A median allows no ordering.
-        if following[: len(keys)] == keys and all(
-            measure.statistic != "median" for measure in measures.values()
-        ):
-            window += f" ORDER BY {', '.join(following[len(keys) :])}"
-            window += " ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        columns += [f"{each.per_row(window, keys)} AS {name}" for name, each in measures.items()]
-    return columns
+def _with_windows(rows: DataFrame, groupings: Groupings) -> DataFrame:
+    # In reverse order a key set follows one that extends it, and so finds its rows sorted.
+    for keys in sorted(groupings, reverse=True):
+        columns = (f"{each.per_row(keys)} AS {name}" for name, each in groupings[keys].items())
+        rows = rows.selectExpr("*", *columns)
+    return rows
 
 
 def _by_joins(rows: DataFrame, groupings: Groupings, keep: str, hot: HotKeys) -> DataFrame:
-    if len(groupings) > 1:
-        rows = materialize(rows)
+    rows = with_row_numbers(rows)
     result = rows.where(keep)
     for keys, measures in groupings.items():
         profile = summarize(rows, keys, measures)

@@ -19,14 +19,19 @@ _SLICES_PER_PARTITION = 4
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the hot values of each key set, and the number of slices to cut them into.
+    """Hashes of the hot values of each key set, for shuffles into so many `partitions`.
 
     Being hot decides only how rows travel. Results are the same whichever keys are listed, so
     neither sampling error nor a hash collision can change them.
     """
 
     hashes: Mapping[Keys, Sequence[int]]
-    slices: int
+    partitions: int
+
+    @property
+    def slices(self) -> int:
+        """Into how many parts a hot key is cut."""
+        return _SLICES_PER_PARTITION * self.partitions
 
     def condition(self, keys: Sequence[str]) -> Column | None:
         """True on the rows whose `keys` are hot, or None if no value of them is."""
@@ -44,7 +49,8 @@ def find_hot_keys(rows: DataFrame, key_sets: Iterable[Sequence[str]]) -> HotKeys
     however large the data.
     """
     settings = rows.sparkSession.conf
-    slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * partitions
     min_rows = int(settings.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
 
@@ -63,7 +69,7 @@ def find_hot_keys(rows: DataFrame, key_sets: Iterable[Sequence[str]]) -> HotKeys
     for key_set, value, count in heaviest:
         if count * slices >= heaviest[0]["count"]:
             hashes[candidates[key_set]].append(value)
-    return HotKeys(dict(hashes), slices)
+    return HotKeys(dict(hashes), partitions)
 
 
 def _hash_of(keys: Sequence[str]) -> str:

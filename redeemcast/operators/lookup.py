@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redeemcast.operators.hot_keys import HotKeys, find_hot_keys
+from redeemcast.session import materialize
 
+ROW_NO = "row_no"
 _SALT = "_salt"
 _EXACT_TYPES = frozenset({"boolean", "int", "bigint", "date", "string"})
 
@@ -33,25 +35,29 @@ def attach_profile(
     if is_hot is None:
         joined = rows.join(profile, list(keys), "left")
     else:
-        joined = _salted_join(rows, profile, keys, is_hot, hot.slices)
+        joined = _salted_join(rows, profile, keys, is_hot, hot)
     return joined.fillna(dict(defaults)) if defaults else joined
 
 
+def with_row_numbers(rows: DataFrame) -> DataFrame:
+    """Materialize `rows` with a unique `row_no`, by which joins spread even exact copies evenly."""
+    return materialize(rows.withColumn(ROW_NO, F.monotonically_increasing_id()))
+
+
 def _salted_join(
-    rows: DataFrame, profile: DataFrame, keys: Sequence[str], is_hot: Column, slices: int
+    rows: DataFrame, profile: DataFrame, keys: Sequence[str], is_hot: Column, hot: HotKeys
 ) -> DataFrame:
     row_types, profile_types = dict(rows.dtypes), dict(profile.dtypes)
     if any(row_types[key] != profile_types[key] for key in keys):
         raise ValueError(f"The keys {list(keys)} must have the same types on both sides.")
 
     # A retried task must salt each row as before, which rules out random numbers and
-    # floating-point sums. The partition number keeps exact copies of one row apart.
-    content = ", ".join(f"`{name}`" for name, kind in row_types.items() if kind in _EXACT_TYPES)
-    spread = F.expr(f"CAST(pmod(xxhash64(spark_partition_id(), {content or 0}), {slices}) AS INT)")
-    one_salt = F.when(is_hot, spread).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0)))
-    return (
-        rows.withColumn(_SALT, one_salt)
-        .join(profile.withColumn(_SALT, every_salt), [*keys, _SALT], "left")
-        .drop(_SALT)
-    )
+    # floating-point sums. The partition number keeps exact copies as far apart as they were.
+    content = [f"`{name}`" for name, kind in row_types.items() if kind in _EXACT_TYPES]
+    spread = f"int(pmod(xxhash64({', '.join(['spark_partition_id()', *content])}), {hot.slices}))"
+    salted = rows.withColumn(_SALT, F.when(is_hot, F.expr(spread)).otherwise(0))
+    if ROW_NO not in row_types:
+        # Copies compress so well that Spark, going by bytes, would merge their partitions again.
+        salted = salted.repartition(hot.partitions, *keys, _SALT)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, hot.slices - 1).otherwise(0)))
+    return salted.join(profile.withColumn(_SALT, every_salt), [*keys, _SALT], "left").drop(_SALT)

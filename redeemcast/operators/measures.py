@@ -48,9 +48,9 @@ class Measure:
             }[self.statistic]
         return self._or_default(self._unless_void(aggregate, over=""))
 
-    def per_row(self, window: str, keys: Sequence[str]) -> str:
-        """The aggregate over a whole window partition. Null keys form no group, as in a join."""
-        value, over = self._selected(self.value), f" OVER ({window})"
+    def per_row(self, keys: Sequence[str]) -> str:
+        """The aggregate as a window over each row's group. Null keys form no group."""
+        value, over = self._selected(self.value), f" OVER (PARTITION BY {', '.join(keys)})"
         if self.statistic == "distinct":
             aggregate = f"bigint(size(collect_set({value}){over}))"
         else:

@@ -6,14 +6,22 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+PARALLEL_JOBS = "spark.redeemcast.parallelJobs"
+_DEFAULT_PARALLEL_JOBS = 6
+
+_Item = TypeVar("_Item")
+_Outcome = TypeVar("_Outcome")
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -44,6 +52,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def side_by_side(
+    spark: SparkSession, run: Callable[[_Item], _Outcome], items: Iterable[_Item]
+) -> list[_Outcome]:
+    """Submit independent Spark jobs together, so that each fills the gaps that the others leave."""
+    width = int(spark.conf.get(PARALLEL_JOBS, str(_DEFAULT_PARALLEL_JOBS)))
+    with ThreadPoolExecutor(width) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
+        return [each.result() for each in running]
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for output that nobody has named a place for."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -10,13 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from redeemcast.features import history
 from redeemcast.features.builder import group_profile, with_features
 from redeemcast.features.catalogue import HISTORY_FEATURES, STANDARD_FEATURES
+from redeemcast.features.groups import FeatureGroup
 from redeemcast.features.matrix import MATRIX_IDS, finalize_matrix
 from redeemcast.models.trees import TreeEnsemble, probability
 from redeemcast.operators.cleaning import RECEIPT_COLUMNS, prepare
 from redeemcast.operators.folds import HISTORY, LABEL, TEST, Fold, cut_folds
 from redeemcast.operators.hot_keys import find_hot_keys
 from redeemcast.operators.lookup import attach_profile
-from redeemcast.operators.measures import defaults_of
+from redeemcast.operators.measures import defaults_of, distinct_keys
+from redeemcast.session import side_by_side
 from redeemcast.sources.stored_table import StoredTable
 from redeemcast.streaming.job import BatchTable, StreamJob
 
@@ -50,20 +52,26 @@ class AttachHistory(StreamJob):
 
     def writer(self, scoring: DataFrame) -> DataStreamWriter:
         past = cut_folds(self._log, [self._fold], roles=[HISTORY])
-        for group, table in self._profiles:
+
+        def store(profile: tuple[FeatureGroup, StoredTable]) -> None:
+            group, table = profile
             if not table.exists():
                 table.replace_all(group_profile(past, group).drop("fold"))
+
+        side_by_side(self.spark, store, self._profiles)
         return scoring.writeStream.foreachBatch(self._process)
 
     def result(self) -> DataFrame:
         return self._receipts.read().selectExpr(*RECEIPT_COLUMNS, *self._features)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        receipts = cut_folds(self._log, [self._fold], prepare(batch), roles=[LABEL])
-        hot = find_hot_keys(receipts, [group.keys for group, _ in self._profiles])
+        arrived = cut_folds(self._log, [self._fold], prepare(batch), roles=[LABEL])
+        hot = find_hot_keys(arrived, [group.keys for group, _ in self._profiles])
+        receipts = arrived
         for group, table in self._profiles:
-            defaults = defaults_of(group.measures)
-            receipts = attach_profile(receipts, table.read(), group.keys, defaults, hot)
+            # Spark broadcasts the keys of a small batch, and then shuffles none of the profile.
+            needed = table.read().join(distinct_keys(batch, group.keys), list(group.keys), "semi")
+            receipts = attach_profile(receipts, needed, group.keys, defaults_of(group.measures), hot)
             receipts = receipts.withColumns(group.derived_columns())
         self._receipts.write(receipts, batch_id)
 

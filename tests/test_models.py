@@ -89,7 +89,7 @@ def test_a_walk_follows_thresholds_null_branches_and_absent_nodes(spark):
     rows = small_frame(spark, [(-1,), (0,), (1,), (None,)], "x int")
     margins = rows.select("x", ensemble.margin(["x"])).collect()
     assert dict(margins) == {-1: 101, 0: 111, 1: 112, None: 111}
-    staged = ensemble.with_staged_margins(rows.where("x = 1"), ["x"]).select("tree_no", "margin")
+    staged = ensemble.staged_margins(rows.where("x = 1"), ["x"])
     assert dict(staged.collect()) == {2: 2, 5: 12, 9: 112}
 
 
