@@ -32,6 +32,7 @@ _EXPERIMENTS = {
     "tune": experiments.tune,
     "ablate": experiments.ablate,
     "prune": experiments.prune,
+    "learning-curve": experiments.learning_curve,
 }
 
 # Each streaming job with the tables that it follows.
@@ -79,7 +80,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
 
 
 def experiment(spark: SparkSession, args: Namespace) -> None:
-    """Validate, tune, ablate or prune the model on the held-out fold."""
+    """Train on one labelled fold and evaluate the outcome on the other."""
     train, validate, _ = folds_for(args.scoring_start)
     log, features = prepare(_labelled(spark, args)), FEATURE_SETS[args.features]
     holdout = experiments.Holdout.from_log(log, train, validate, features, args.leak_free)

@@ -60,11 +60,11 @@ def _events(receipts: DataFrame, days: int) -> DataFrame:
 
 
 def _with_running_counts(events: DataFrame, subject: str, days: int) -> DataFrame:
+    by_day = f"PARTITION BY {', '.join(_SUBJECTS[subject])} ORDER BY date_received"
+
     def total(column: str, days_ago: int) -> str:
-        return (
-            f"coalesce(sum({column}) OVER (PARTITION BY {', '.join(_SUBJECTS[subject])}"
-            f" ORDER BY date_received RANGE BETWEEN UNBOUNDED PRECEDING AND {days_ago} PRECEDING), 0)"
-        )
+        until_then = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {days_ago} PRECEDING"
+        return f"coalesce(sum({column}) OVER ({by_day} {until_then}), 0)"
 
     return events.selectExpr(
         "*",

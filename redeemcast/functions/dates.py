@@ -18,14 +18,14 @@ def day_number(day: date) -> int:
 def parse_day(number: str) -> Column:
     """The date that an eight-digit yyyyMMdd number names, or null if there is no such day.
 
-    A day beyond the month's end rolls over and so fails the comparison. Unlike parsing text,
-    this raises nothing and depends on no time zone, locale or parser policy.
+    A day or month that is out of range rolls over into another month, and so fails the comparison.
+    Unlike parsing text, this raises nothing and depends on no time zone, locale or parser policy.
     """
-    month, day = f"{number} DIV 100 % 100", f"CAST({number} % 100 AS INT)"
-    plausible = f"{number} >= 10000000 AND {number} <= 99999999 AND {month} >= 1 AND {month} <= 12"
-    year = f"IF({plausible}, {number} DIV 10000, NULL)"
-    candidate = f"date_add(make_date({year}, {month}, 1), {day} - 1)"
-    return F.expr(f"IF(dayofmonth({candidate}) = {day}, {candidate}, NULL)")
+    year, month, day = f"{number} DIV 10000", f"{number} DIV 100 % 100", f"{number} % 100"
+    month_start = f"add_months(DATE '0001-01-01', int({year} * 12 + {month} - 13))"
+    candidate = f"date_add({month_start}, int({day} - 1))"
+    is_real = f"{number} >= 10000000 AND {number} <= 99999999 AND month({candidate}) = {month}"
+    return F.expr(f"IF({is_real}, {candidate}, NULL)")
 
 
 def year_month(day: Column) -> Column:

@@ -12,11 +12,11 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from redeemcast.features.catalogue import STANDARD_FEATURES
-from redeemcast.models.trees import Node, TreeEnsemble
-from redeemcast.session import materialize
+from redeemcast.models.trees import Node, TreeEnsemble, rank_by_splits
+from redeemcast.session import materialize, small_frame
 
 # Spark's trees have no branch for missing values, so these are given a value of their own.
 _MISSING = -1
@@ -74,6 +74,13 @@ class BoostedModel:
             return scored.withColumn("prob", result).selectExpr(*others, "prob")
         return scored.selectExpr(*others, "prediction AS score")
 
+    def importance(self, spark: SparkSession) -> DataFrame:
+        """The tested features ranked by their number of splits, with their share of the gain."""
+        gains = zip(self.features, self.stages.stages[-1].featureImportances.toArray().tolist())
+        shares = small_frame(spark, gains, "feature_name string, gain_share double")
+        ranking = rank_by_splits(self.ensemble().to_nodes(spark))
+        return ranking.join(shares, "feature_name").orderBy("importance_rank", "feature_name")
+
     def ensemble(self) -> TreeEnsemble:
         """The same trees in portable form. Their margin is the log-odds, or a regressor's score."""
         fitted, features = self.stages.stages[-1], self.features

@@ -19,31 +19,33 @@ LABEL = "label"
 
 
 @dataclass(frozen=True)
-class DayRange:
-    """`days` consecutive calendar days from `first` on."""
+class TimeWindow:
+    """The receipts of `days` consecutive days from `first` on, or of all time if `days` is None.
+
+    `by_purchase` makes it the purchases of those days instead, with or without a coupon.
+    """
 
     first: date
-    days: int
+    days: int | None
+    by_purchase: bool = False
 
     @classmethod
-    def before(cls, day: date, days: int) -> DayRange:
-        """The range that ends on the eve of `day`."""
-        return cls(day - timedelta(days), days)
-
-    @property
-    def last(self) -> date:
-        return self.first + timedelta(self.days - 1)
-
-    def holds_receipt(self) -> Column:
-        """True on the prepared rows in which a coupon was received in this range."""
-        return F.expr(f"{self._covers('received_ymd')} AND {IS_RECEIPT}")
+    def before(cls, day: date, days: int, by_purchase: bool = False) -> TimeWindow:
+        """The window that ends on the eve of `day`."""
+        return cls(day - timedelta(days), days, by_purchase)
 
-    def holds_purchase(self) -> Column:
-        """True on the prepared rows with a purchase in this range, with or without a coupon."""
-        return F.expr(f"{self._covers('used_ymd')} AND date_used IS NOT NULL")
+    def bounds(self) -> str:
+        """A cheap first test on the raw day number, which also passes numbers that name no day."""
+        if self.days is None:
+            return "true"
+        number = "used_ymd" if self.by_purchase else "received_ymd"
+        last = self.first + timedelta(self.days - 1)
+        return f"{number} >= {day_number(self.first)} AND {number} <= {day_number(last)}"
 
-    def _covers(self, number: str) -> str:
-        return f"{number} >= {day_number(self.first)} AND {number} <= {day_number(self.last)}"
+    def holds(self) -> Column:
+        """True on the prepared rows that belong to the window."""
+        is_real = "date_used IS NOT NULL" if self.by_purchase else IS_RECEIPT
+        return F.expr(f"{self.bounds()} AND {is_real}")
 
 
 @dataclass(frozen=True)
@@ -65,17 +67,13 @@ class Fold:
     def is_scored(self) -> bool:
         return self.label_days is None
 
-    def holds(self, role: str) -> Column:
-        """True on the prepared rows that belong to this fold's window of the given role."""
-        if role == HISTORY:
-            return DayRange.before(self.label_start, self.history_days).holds_receipt()
-        if role == MIDDLE:
-            return DayRange.before(self.label_start, self.middle_days).holds_purchase()
-        if role != LABEL:
-            raise ValueError(f"Unknown window role: {role}")
-        if self.is_scored:
-            return F.expr(IS_RECEIPT)
-        return DayRange(self.label_start, self.label_days).holds_receipt()
+    def window(self, role: str) -> TimeWindow:
+        """The history, middle or label window."""
+        return {
+            HISTORY: TimeWindow.before(self.label_start, self.history_days),
+            MIDDLE: TimeWindow.before(self.label_start, self.middle_days, by_purchase=True),
+            LABEL: TimeWindow(self.label_start, self.label_days),
+        }[role]
 
 
 # The default calendar: a labelled log of January to June 2016, with July to be scored.
@@ -134,13 +132,12 @@ def hide_future_purchases(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
 
 
 def _tag(rows: DataFrame, windows: Sequence[tuple[Fold, str]]) -> DataFrame:
-    conditions = [fold.holds(role) for fold, role in windows]
-    tags = [
-        F.when(held, F.struct(F.lit(fold.name).alias("fold"), F.lit(role).alias("window_role")))
-        for held, (fold, role) in zip(conditions, windows)
-    ]
+    def tag(fold: Fold, role: str) -> Column:
+        names = F.struct(F.lit(fold.name).alias("fold"), F.lit(role).alias("window_role"))
+        return F.when(fold.window(role).holds(), names)
+
     return (
-        rows.where(reduce(lambda left, right: left | right, conditions))
-        .select(F.inline(F.array(*tags)), "*")
+        rows.where(" OR ".join(fold.window(role).bounds() for fold, role in windows))
+        .select(F.inline(F.array(*(tag(fold, role) for fold, role in windows))), "*")
         .where("fold IS NOT NULL")
     )

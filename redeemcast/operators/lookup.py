@@ -12,6 +12,7 @@ from redeemcast.session import materialize
 
 ROW_NO = "row_no"
 _SALT = "_salt"
+_SALT_COLUMNS = 7
 _EXACT_TYPES = frozenset({"boolean", "int", "bigint", "date", "string"})
 
 
@@ -53,7 +54,8 @@ def _salted_join(
 
     # A retried task must salt each row as before, which rules out random numbers and
     # floating-point sums. The partition number keeps exact copies as far apart as they were.
-    content = [f"`{name}`" for name, kind in row_types.items() if kind in _EXACT_TYPES]
+    exact = [f"`{name}`" for name, kind in row_types.items() if kind in _EXACT_TYPES]
+    content = exact[:_SALT_COLUMNS] + ([ROW_NO] if ROW_NO in row_types else [])
     spread = f"int(pmod(xxhash64({', '.join(['spark_partition_id()', *content])}), {hot.slices}))"
     salted = rows.withColumn(_SALT, F.when(is_hot, F.expr(spread)).otherwise(0))
     if ROW_NO not in row_types:

@@ -1,7 +1,7 @@
-"""Judging scores against outcomes.
+"""Evaluating scores against outcomes.
 
 `scored` frames have `coupon_id`, `prob` and `label`; `by` names the columns, such as the model
-run, that are judged separately. The headline metric is the unweighted mean of the per-coupon
+run, that are evaluated separately. The headline metric is the unweighted mean of the per-coupon
 AUCs, because each coupon is targeted on its own.
 """
 

@@ -48,7 +48,8 @@ def redemption_gap_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_known_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far away each merchant's redeeming customers were in the train fold's history."""
-    return insights.known_distances(labelled_log(spark, data_dir).where(TRAIN.holds(HISTORY)))
+    history = labelled_log(spark, data_dir).where(TRAIN.window(HISTORY).holds())
+    return insights.known_distances(history)
 
 
 def approx_merchant_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def redemption_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts of the train fold's 75 history days, filtered at the file scan."""
-    return labelled_log(spark, data_dir).where(TRAIN.holds(HISTORY)).selectExpr(*_EVENT)
+    return labelled_log(spark, data_dir).where(TRAIN.window(HISTORY).holds()).selectExpr(*_EVENT)
 
 
 def temporal_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judging and using the scores of model runs."""
+"""Evaluating and using the scores of model runs."""
 
 from __future__ import annotations
 
@@ -17,7 +17,8 @@ def auc_per_coupon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_coupon_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's headline metric: the unweighted mean of its per-coupon AUCs."""
-    return evaluation.mean_coupon_auc(run_scores(spark, data_dir), RUN).drop("receipts", "positives")
+    metric = evaluation.mean_coupon_auc(run_scores(spark, data_dir), RUN)
+    return metric.drop("receipts", "positives")
 
 
 def coupon_auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:

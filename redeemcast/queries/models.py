@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from redeemcast.features.catalogue import ALL_FEATURES
 from redeemcast.models.boosting import fit_classifier
 from redeemcast.models.trees import rank_by_splits
 from redeemcast.operators.folds import LABELLED_FOLDS
@@ -41,7 +42,7 @@ def train_regressor_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how often the main model's trees split on them."""
     model = fit_classifier(fold_matrices(spark, data_dir, LABELLED_FOLDS))
-    return rank_by_splits(model.ensemble().to_nodes(spark))
+    return model.importance(spark).drop("gain_share")
 
 
 def tune_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,17 @@ def prune_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.prune(_holdout(spark, data_dir))
 
 
+def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the extra and the middle-window features pay: the hold-out metric of each set."""
+    holdout = Holdout.from_log(labelled_log(spark, data_dir), features=sorted(ALL_FEATURES))
+    return experiments.compare_feature_sets(holdout)
+
+
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overall AUC on the train and validate folds after every tenth tree."""
+    return experiments.learning_curve(_holdout(spark, data_dir))
+
+
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric going forward in time, each fold scored by a model of the earlier ones."""
     log, path = labelled_log(spark, data_dir), scratch_path(spark, "fold-matrices")
@@ -85,7 +97,7 @@ def saved_trees_stopping_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_scored_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ensemble judged by the purchase reports, for known and for new users."""
+    """The stored ensemble evaluated by the purchase reports, for known and for new users."""
     reports, ensemble = read_table(spark, data_dir, "log_updates"), stored_ensemble(spark, data_dir)
     return evaluation.evaluate_scored_month(*raw_logs(spark, data_dir), reports, ensemble)
 

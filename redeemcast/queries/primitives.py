@@ -39,8 +39,8 @@ def discount_min_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's two yyyyMMdd numbers beside the days that they name."""
-    received, used = dates.parse_day("date_received"), dates.parse_day("date_used")
-    return _beside(spark, data_dir, "date_received", "date_used", received_on=received, used_on=used)
+    days = {"received": dates.parse_day("date_received"), "used": dates.parse_day("date_used")}
+    return _beside(spark, data_dir, "date_received", "date_used", **days)
 
 
 def impute_distance(spark: SparkSession, data_dir: str) -> DataFrame:

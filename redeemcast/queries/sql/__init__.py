@@ -8,6 +8,11 @@ from importlib import resources
 _SOURCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
+def has_statement(name: str) -> bool:
+    """Whether there is a `<name>.sql`."""
+    return (resources.files(__name__) / f"{name}.sql").is_file()
+
+
 def statement(name: str) -> str:
     """The query in `<name>.sql`, preceded by the other files that it selects from."""
     definitions: dict[str, str] = {}
@@ -15,7 +20,7 @@ def statement(name: str) -> str:
     def define(view: str) -> None:
         text = (resources.files(__name__) / f"{view}.sql").read_text(encoding="utf-8")
         for source in _SOURCE.findall(text):
-            if source not in definitions and (resources.files(__name__) / f"{source}.sql").is_file():
+            if source not in definitions and has_statement(source):
                 define(source)
         definitions[view] = f"{view} AS (\n{text})"
 

@@ -1 +1 @@
-SELECT file_name, line_no, layout, reason, line_text FROM judged_lines WHERE reason IS NOT NULL
+SELECT file_name, line_no, layout, reason, line_text FROM parsed_lines WHERE reason IS NOT NULL

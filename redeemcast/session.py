@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -28,6 +30,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One feature matrix generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM only interprets longer methods, which is slower than not fusing the operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site per expression is slow for frames of a hundred columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -73,16 +77,21 @@ def shared_folder(spark: SparkSession) -> str:
     A local session may leave the setting out and gets a temporary folder. A cluster may not,
     because no executor could read what another had written.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(
-            spark.conf.get(CHECKPOINT_DIR, None) or _temporary_folder(context.master)
-        )
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_DIR, None)
+    current = context.getCheckpointDir()
+    if current is None or (named and not _lies_in(current, named)):
+        context.setCheckpointDir(named or _temporary_folder(context.master))
     return context.getCheckpointDir()
 
 
+def _lies_in(folder: str, parent: str) -> bool:
+    """Spark reports `folder` with scheme and host, which the setting may have left out."""
+    actual = posixpath.dirname(urlparse(folder).path)
+    return actual.endswith(posixpath.normpath(urlparse(parent).path or "/"))
+
+
 def _temporary_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
     folder = tempfile.mkdtemp(prefix="redeemcast-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

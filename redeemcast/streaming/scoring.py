@@ -65,13 +65,13 @@ class AttachHistory(StreamJob):
         return self._receipts.read().selectExpr(*RECEIPT_COLUMNS, *self._features)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = cut_folds(self._log, [self._fold], prepare(batch), roles=[LABEL])
-        hot = find_hot_keys(arrived, [group.keys for group, _ in self._profiles])
-        receipts = arrived
+        receipts = cut_folds(self._log, [self._fold], prepare(batch), roles=[LABEL])
+        hot = find_hot_keys(receipts, [group.keys for group, _ in self._profiles])
         for group, table in self._profiles:
             # Spark broadcasts the keys of a small batch, and then shuffles none of the profile.
             needed = table.read().join(distinct_keys(batch, group.keys), list(group.keys), "semi")
-            receipts = attach_profile(receipts, needed, group.keys, defaults_of(group.measures), hot)
+            defaults = defaults_of(group.measures)
+            receipts = attach_profile(receipts, needed, group.keys, defaults, hot)
             receipts = receipts.withColumns(group.derived_columns())
         self._receipts.write(receipts, batch_id)
 

@@ -18,7 +18,8 @@ from redeemcast.sources.tables import TABLES
 HEADER = "User_id,Merchant_id,Coupon_id,Discount_rate,Distance,Date_received,Date"
 
 _USERS = [*range(2, 40), -5, 2**40]
-_DISCOUNTS = ["30:5", "100:10", "0.9", "0.90", "20:1", "0.95", "30:10", " 030:05 ", "7:9", "5:5", "1"]
+_DISCOUNTS = ["30:5", "100:10", "0.9", "0.90", "20:1", "0.95", "30:10", " 030:05 ", "7:9"]
+_DISCOUNTS += ["5:5", "1"]
 _ODD_DISCOUNTS = [None, "", "NaN", "0:5", "30：5", "30:", ":5", "1:2:3", "0.9\n", "1e1", "x" * 2100]
 _ODD_DAYS = [20160230, 20160431, 2016051, 0, -20160501, 99999999, 19700101, 10000101, 99991231]
 _DISTANCES = [0, 0, 1, 2, 3, 5, 10, 999, 2**31 - 1, -7]
@@ -26,7 +27,7 @@ _DISTANCES = [0, 0, 1, 2, 3, 5, 10, 999, 2**31 - 1, -7]
 # Deliberately corrupted lines, among a few that only look it.
 _ODD_LINES = [
     HEADER,
-    "﻿" + HEADER,
+    "\ufeff" + HEADER,
     "",
     "   ",
     "\t",

@@ -33,6 +33,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
+            # No result may depend on the zone. In this one, some of the tests' times don't exist.
+            "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         }

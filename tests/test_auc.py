@@ -20,9 +20,9 @@ BOTH_CLASSES = [(1, 1, 0.9), (1, 1, 0.5), (1, 0, 0.5), (1, 0, 0.1), (2, 1, 0.2),
 
 
 def auc_by_pairs(rows, coupon) -> tuple:
-    finite = [row for row in rows if row[0] == coupon and row[2] is not None and math.isfinite(row[2])]
-    positives = [prob for _, label, prob in finite if label == 1]
-    negatives = [prob for _, label, prob in finite if label == 0]
+    own = [(label, prob) for key, label, prob in rows if key == coupon and prob is not None]
+    positives = [prob for label, prob in own if label == 1 and math.isfinite(prob)]
+    negatives = [prob for label, prob in own if label == 0 and math.isfinite(prob)]
     wins = [(high > low) + (high == low) / 2 for high in positives for low in negatives]
     return coupon, len(positives), len(negatives), sum(wins) / len(wins) if wins else None
 

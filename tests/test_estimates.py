@@ -22,7 +22,8 @@ def intervals_of(spark, samples, **options) -> dict:
     rows = [(key, *unit) for key, values in samples.items() for unit in enumerate(values)]
     random.shuffle(rows)
     frame = small_frame(spark, rows, "key string, unit int, value double")
-    return {row.key: row for row in bootstrap_mean(frame, ["key"], "unit", "value", **options).collect()}
+    intervals = bootstrap_mean(frame, ["key"], "unit", "value", **options)
+    return {row.key: row for row in intervals.collect()}
 
 
 def test_bootstrap_of_few_units_follows_the_distribution_of_all_draws(spark):

@@ -105,7 +105,7 @@ def test_features_have_the_values_worked_out_by_hand(worked_log, at_either_scale
 
 def test_feature_sets_have_their_sizes_and_no_name_twice():
     sizes = {name: len(set(features)) for name, features in catalogue.FEATURE_SETS.items()}
-    assert sizes == {"standard": 83, "standard_with_middle": 96, "full": 96, "full_with_middle": 109}
+    assert sizes == dict(standard=83, standard_with_middle=96, full=96, full_with_middle=109)
 
 
 def test_an_unknown_feature_is_refused(worked_log):

@@ -13,7 +13,7 @@ from redeemcast.features.catalogue import STANDARD_FEATURES
 from redeemcast.models import trees
 from redeemcast.models.boosting import BoostedModel, BoostingSettings, fit_classifier, fit_regressor
 from redeemcast.models.early_stopping import stop_early
-from redeemcast.models.trees import Node, TreeEnsemble, probability, rank_by_splits
+from redeemcast.models.trees import Node, TreeEnsemble, probability
 from redeemcast.operators.auc import roc_auc
 from redeemcast.plans import experiments
 from redeemcast.plans.experiments import Holdout
@@ -38,7 +38,7 @@ def model(holdout) -> BoostedModel:
 
 def test_the_default_model_ranks_held_out_receipts_and_is_calibrated(holdout, model):
     scored = model.score(holdout.validate)
-    assert 0.7 < holdout.judge(model).mean_auc < 0.9
+    assert 0.7 < holdout.evaluate(model).mean_auc < 0.9
     assert 0.72 < roc_auc(scored, ["fold"]).first().auc < 0.9
     lowest, highest, bias = scored.selectExpr("min(prob)", "max(prob)", "avg(prob - label)").first()
     assert 0 < lowest < highest < 1
@@ -46,9 +46,10 @@ def test_the_default_model_ranks_held_out_receipts_and_is_calibrated(holdout, mo
 
 
 def test_importance_counts_the_splits_of_all_trees(spark, model):
-    ranking = rank_by_splits(model.ensemble().to_nodes(spark)).collect()
+    ranking = model.importance(spark).collect()
     fitted = model.stages.stages[-1]
     assert sum(row.importance for row in ranking) == (fitted.totalNumNodes - 100) / 2
+    assert sum(row.gain_share for row in ranking) == pytest.approx(1)
     assert "distance" in [row.feature_name for row in ranking[:10]]
     assert "constant_one" not in [row.feature_name for row in ranking]
 
@@ -134,8 +135,17 @@ def test_tuning_reads_shorter_models_off_the_longest(holdout):
     assert (grid[0].coupons, grid[0].mean_auc) == pytest.approx(alone[2:])
 
 
+def test_the_learning_curve_ends_at_the_whole_models_auc(holdout):
+    points = experiments.learning_curve(holdout, 2, FEW_TREES).collect()
+    curve = {(point.fold, point.tree_no): point.auc for point in points}
+    assert list(curve) == [("train", 2), ("validate", 2), ("train", 3), ("validate", 3)]
+    scored = fit_classifier(holdout.train, settings=FEW_TREES).score(holdout.validate)
+    assert curve["validate", 3] == pytest.approx(roc_auc(scored, ["fold"]).first().auc, abs=0.002)
+
+
 def test_ablation_leaves_out_one_group_at_a_time(holdout):
-    trials = {row.left_out: row for row in experiments.ablate(holdout, settings=FEW_TREES).collect()}
+    ablation = experiments.ablate(holdout, settings=FEW_TREES)
+    trials = {row.left_out: row for row in ablation.collect()}
     sizes = {name: row.features for name, row in trials.items()}
     assert sizes == {"none": 83, "history": 41, "window": 61, "same_day": 78, "calendar": 74}
     assert trials["history"].mean_auc < trials["none"].mean_auc

@@ -21,9 +21,9 @@ from redeemcast.queries.registry import QUERIES
 from redeemcast.session import CHECKPOINT_DIR, scratch_path, shared_folder
 
 
-def plan_of(rows) -> str:
+def plan_of(rows, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 
@@ -45,7 +45,16 @@ def test_all_user_features_of_all_folds_share_one_shuffle(spark, small_dir):
 
 
 def test_the_target_list_is_cut_before_its_shuffle(spark, small_dir):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(QUERIES["top_users_per_coupon"](spark, small_dir)))
+    plan = plan_of(QUERIES["top_users_per_coupon"](spark, small_dir))
+    assert "row_number(), 10, Partial" in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["csv_rejects", "temporal_folds", "middle_window", "validate_logs"]
+)
+def test_generated_methods_stay_small_enough_for_the_jit(spark, small_dir, fixed_partitions, name):
+    code = plan_of(QUERIES[name](spark, small_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
 
 
 @pytest.mark.parametrize(
