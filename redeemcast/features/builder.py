@@ -23,7 +23,7 @@ from redeemcast.operators.folds import HISTORY, LABEL, in_role
 from redeemcast.operators.group_stats import Groupings, with_group_stats
 from redeemcast.operators.hot_keys import HotKeys, Keys, find_hot_keys
 from redeemcast.operators.lookup import attach_profile
-from redeemcast.operators.measures import Measure, Measures, defaults_of, summarize
+from redeemcast.operators.measures import Measure, Measures, defaults_of, distinct_keys, summarize
 from redeemcast.session import materialize
 
 _GROUPS = (*history.GROUPS, *window.GROUPS, *middle.GROUPS)
@@ -124,7 +124,7 @@ def _describe_offers(rows: DataFrame, groupings: Groupings, hot: HotKeys) -> Dat
         .distinct()
     )
     for keys, measures in groupings.items():
-        profile = _offer_profile(rows, counts, keys, measures)
+        profile = _profile(rows, keys, measures, counts)
         offers = attach_profile(offers, profile, keys, defaults_of(measures), hot)
     return offers.selectExpr("* EXCEPT (discount_rate)", _RATE_KEY)
 
@@ -146,30 +146,27 @@ def _offer_counts(rows: DataFrame) -> DataFrame:
     return traits.groupBy(*traits.columns).count()
 
 
-def _profile(rows: DataFrame, keys: Keys, measures: Measures) -> DataFrame:
-    if "user_id" in keys:
-        return summarize(rows, keys, measures)
-    return _offer_profile(rows, None, keys, measures)
-
-
-def _offer_profile(
-    rows: DataFrame, counts: DataFrame | None, keys: Keys, measures: Measures
+def _profile(
+    rows: DataFrame, keys: Keys, measures: Measures, counts: DataFrame | None = None
 ) -> DataFrame:
-    """Summarize a few large groups, from `counts` wherever those suffice.
+    """One row per key. Keys of the offer are summarized from its `counts` where those suffice.
 
-    Distinct counts and medians would slow down every aggregate computed with them. They run
-    apart, on only the rows that they read, and are joined in once the groups are reduced.
+    For them, distinct counts and medians would slow down every aggregate computed alongside. So
+    these run apart, on only the rows that they read, and are joined in once reduced.
     """
-    apart = defaultdict(dict)
+    if "user_id" in keys:
+        return summarize(rows, keys, measures)
+    plain, apart = {}, defaultdict(dict)
     for name, each in measures.items():
-        apart[each.value if each.statistic in ("distinct", "median") else None][name] = each
-
-    def part(value: str | None, wanted: Measures) -> DataFrame:
-        source, weight = (rows, None) if counts is None or value == "user_id" else (counts, "count")
-        read = " OR ".join(dict.fromkeys(f"({each.where})" for each in wanted.values()))
-        return summarize(source.where(read), keys, wanted, weight)
-
-    profile = part(None, {**apart.pop(None, {}), "size": Measure("count", where="true")})
-    for value, wanted in apart.items():
-        profile = profile.join(part(value, wanted), list(keys), "left")
-    return profile.drop("size")
+        part = apart[each.value] if each.statistic in ("distinct", "median") else plain
+        part[name] = each
+    if counts is None and apart.keys() - {"user_id"}:
+        counts = materialize(_offer_counts(rows))
+
+    source, weight = (rows, None) if counts is None else (counts, "count")
+    profile = summarize(source, keys, plain, weight) if plain else distinct_keys(source, keys)
+    for value, part in apart.items():
+        read = " OR ".join(dict.fromkeys(each.where for each in part.values()))
+        selected = (rows if value == "user_id" else source).where(read)
+        profile = profile.join(summarize(selected, keys, part, weight), list(keys), "left")
+    return profile

@@ -85,19 +85,17 @@ def feature_stats(matrix: DataFrame, features: Sequence[str] = STANDARD_FEATURES
 def label_correlation(matrix: DataFrame, features: Sequence[str] = STANDARD_FEATURES) -> DataFrame:
     """Each feature's mean per class and its correlation with the label, null for a constant."""
     spread = "stddev_pop(value) * stddev_pop(IF(value IS NULL, NULL, label))"
-    return _per_feature(
+    screened = _per_feature(
         matrix,
         features,
         [],
         F.expr("count(value) AS receipts"),
         F.expr("avg(IF(label = 1, value, NULL)) AS mean_redeemed"),
         F.expr("avg(IF(label = 0, value, NULL)) AS mean_unredeemed"),
-        F.expr(f"nanvl(try_divide(covar_pop(value, label), {spread}), NULL) AS pearson"),
-        F.expr("min(value) < max(value) AS varies"),
-    ).selectExpr(
-        "* EXCEPT (pearson, varies)",
-        "IF(varies AND mean_redeemed + mean_unredeemed IS NOT NULL, pearson, NULL) AS correlation",
+        F.expr(f"nanvl(try_divide(covar_pop(value, label), {spread}), NULL) AS correlation"),
     )
+    names = small_frame(matrix.sparkSession, zip(features), "feature_name string")
+    return names.join(screened, "feature_name", "left").fillna(0, ["receipts"])
 
 
 def feature_quantiles(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemcast.features.catalogue import RECEIPT_FEATURES
-from redeemcast.operators import sampling
 from redeemcast.operators.cleaning import RECEIPT_COLUMNS, find_problems, stack_logs
 from redeemcast.operators.folds import (
     ALL_FOLDS,
@@ -17,6 +16,7 @@ from redeemcast.operators.folds import (
     TRAIN,
     cut_folds,
 )
+from redeemcast.operators.sampling import sample_keys, sample_stored_rows
 from redeemcast.plans.stored_logs import store_prepared_log
 from redeemcast.queries.inputs import labelled_log, raw_logs, scoring_log
 from redeemcast.session import scratch_path
@@ -89,12 +89,12 @@ def union_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded trial sample of raw rows: 1% of the labelled log and 5% of the scoring log."""
     labelled, scoring = raw_logs(spark, data_dir)
-    return stack_logs(sampling.sample_rows(labelled, 0.01), sampling.sample_rows(scoring, 0.05))
+    return stack_logs(sample_stored_rows(labelled, 0.01), sample_stored_rows(scoring, 0.05))
 
 
 def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw rows of 5% of the users, so that per-user features keep their true values."""
-    return sampling.sample_keys(stack_logs(*raw_logs(spark, data_dir)), "user_id", 0.05)
+    return sample_keys(stack_logs(*raw_logs(spark, data_dir)), ["user_id"], 0.05)
 
 
 def _lines(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
