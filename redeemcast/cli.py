@@ -1,4 +1,7 @@
-"""Coupon-redemption jobs on Spark. Logs are Parquet unless a command says otherwise."""
+"""Coupon-redemption jobs on Spark.
+
+A log is Parquet files, or a table that `ingest` or `merge-reports` has stored.
+"""
 
 from __future__ import annotations
 
@@ -19,8 +22,9 @@ from redeemcast.plans.stored_logs import LabelledLogTable, LatestScoresTable
 from redeemcast.queries.registry import QUERIES
 from redeemcast.session import build_session
 from redeemcast.sources import schemas
-from redeemcast.sources.csv_logs import LAYOUTS, ingest_csv, stream_lines
+from redeemcast.sources.csv_logs import LAYOUTS, STATUS, IngestedLog, ingest_csv, stream_lines
 from redeemcast.sources.predictions import write_predictions
+from redeemcast.sources.stored_table import StoredTable
 from redeemcast.sources.tables import read_parquet, read_table, stream_table
 from redeemcast.streaming.activity import MerchantDaily, SameDayRepeats, UserActivity
 from redeemcast.streaming.ingest import IngestLog
@@ -59,6 +63,7 @@ def predict(spark: SparkSession, args: Namespace) -> None:
         scoring_fraction=args.scoring_fraction,
         leak_free=args.leak_free,
         strict=args.strict,
+        single_file=args.single_file,
     )
     if args.csv:
         run = prediction.predict_from_csv(spark, args.labelled, args.scoring, args.output, options)
@@ -152,12 +157,20 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(SparkSession.getActiveSession() or build_session(), args)
 
 
+def _read_log(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    table = StoredTable(spark, path)
+    rows = table.read() if table.exists() else spark.read.parquet(path)
+    if table.exists() and STATUS in rows.columns:
+        rows = IngestedLog.from_stored(rows).rows
+    return schemas.conform(rows, LAYOUTS[layout], path)
+
+
 def _labelled(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_parquet(spark, args.labelled, schemas.LABELLED_LOG)
+    return _read_log(spark, args.labelled, "labelled")
 
 
 def _both_logs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    return _labelled(spark, args), read_parquet(spark, args.scoring, schemas.SCORING_LOG)
+    return _labelled(spark, args), _read_log(spark, args.scoring, "scoring")
 
 
 def _settings(args: Namespace) -> BoostingSettings:
@@ -179,6 +192,7 @@ def _parser() -> ArgumentParser:
     predicting = command(predict, "labelled", "scoring", "output")
     predicting.add_argument("--csv", action="store_true", help="the logs are CSV files")
     predicting.add_argument("--strict", action="store_true", help="fail on any bad line or row")
+    predicting.add_argument("--single-file", action="store_true", help="for small outputs")
     predicting.add_argument("--labelled-fraction", type=float, help="sample the labelled log")
     predicting.add_argument("--scoring-fraction", type=float, help="sample the scoring log")
     predicting.add_argument("--save-model", metavar="PATH", help="in Spark ML's format")

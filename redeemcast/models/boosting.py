@@ -27,7 +27,10 @@ _DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How trees are grown. Rows are drawn per tree and features per split."""
+    """How trees are grown. Rows are drawn per tree and features per split.
+
+    A `positive_weight` other than 1 favours one class, and so shifts the probabilities.
+    """
 
     rounds: int = 100
     learning_rate: float = 0.05
@@ -35,6 +38,8 @@ class BoostingSettings:
     row_fraction: float = 0.9
     feature_fraction: float = 0.49
     min_leaf_rows: int = 1
+    min_gain: float = 0.0
+    positive_weight: float = 1.0
     seed: int = 2016
 
 
@@ -122,8 +127,11 @@ def _fit(
     # Boosting pairs rows with their residuals by position, so a partition that is lost has to
     # come back in the same order. A checkpoint ensures that, and keeps the hundreds of jobs from
     # each carrying the plan of the matrix. Spark ML checkpoints the residuals to the same folder.
-    examples = assembler.transform(_without_missing(matrix, features)).select("features", "label")
-    examples = materialize(examples)
+    examples = materialize(
+        assembler.transform(_without_missing(matrix, features)).selectExpr(
+            "features", "label", f"double(IF(label = 1, {settings.positive_weight}, 1)) AS weight"
+        )
+    )
     rows = examples.count()
     if rows == 0:
         raise ValueError("There are no receipts to learn from; check the folds' dates.")
@@ -134,6 +142,8 @@ def _fit(
         subsamplingRate=settings.row_fraction,
         featureSubsetStrategy=str(float(settings.feature_fraction)),
         minInstancesPerNode=settings.min_leaf_rows,
+        minInfoGain=settings.min_gain,
+        weightCol="weight",
         seed=settings.seed,
     )
     trees = learner.fit(examples.coalesce(math.ceil(rows / _MIN_ROWS_PER_TASK)))

@@ -54,21 +54,18 @@ def find_hot_keys(rows: DataFrame, key_sets: Iterable[Sequence[str]]) -> HotKeys
     min_rows = int(settings.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
 
-    # All rows share the empty key set, so its count is the size of the sample.
+    # All rows share the empty key set, so the greatest count is the size of the sample.
     candidates = [(), *dict.fromkeys(map(tuple, key_sets))]
-    heaviest = (
+    counts = (
         rows.sample(fraction=fraction, seed=0)
         .selectExpr(f"posexplode(array({', '.join(map(_hash_of, candidates))})) AS (key_set, hash)")
         .groupBy("key_set", "hash")
         .count()
-        .where(f"count >= {min_rows * fraction}")
-        .orderBy(F.desc("count"))
-        .take(slices * len(candidates))
     )
+    least = counts.selectExpr(f"greatest(max(count) / {slices}, {min_rows * fraction})").scalar()
     hashes = defaultdict(list)
-    for key_set, value, count in heaviest:
-        if count * slices >= heaviest[0]["count"]:
-            hashes[candidates[key_set]].append(value)
+    for key_set, value, _ in counts.where(F.col("count") >= least).collect():
+        hashes[candidates[key_set]].append(value)
     return HotKeys(dict(hashes), partitions)
 
 

@@ -3,24 +3,23 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Collection
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
-def unique_name(prefix: str) -> str:
-    """A file or folder name that no other write uses."""
-    return prefix + uuid.uuid4().hex[:16]
-
-
 class Folder:
-    """A folder on any file system that Spark reaches. It never overwrites anything."""
+    """A folder on any file system that Spark reaches.
+
+    It overwrites nothing, and removes only subfolders that this very object has made.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._locate(".").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -41,20 +40,23 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all."""
-        draft = self._hadoop_path(self._locate(name).getParent(), unique_name("_draft-"))
+        draft = self._hadoop_path(self._locate(name).getParent(), _unique_name("_draft-"))
         with closing(self._files.create(draft, False)) as stream:
             stream.write(bytearray(text.encode()))
         self._rename(draft, name)
 
-    @contextmanager
-    def drafts(self) -> Iterator[str]:
-        """Make a new hidden subfolder to publish from, and remove it again afterwards."""
-        name = unique_name("_drafts-")
+    def make_subfolder(self, prefix: str) -> str:
+        """Create a subfolder under a name that nobody else uses, and return the name."""
+        name = _unique_name(prefix)
         self._files.mkdirs(self._locate(name))
-        try:
-            yield name
-        finally:
+        self._made.add(name)
+        return name
+
+    def remove_own_subfolders(self, keep: Collection[str] = ()) -> None:
+        """Remove what `make_subfolder` has created, except for `keep`."""
+        for name in self._made.difference(keep):
             self._files.delete(self._locate(name), True)
+            self._made.remove(name)
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished draft its final name, or raise `FileExistsError` if that is taken."""
@@ -68,3 +70,7 @@ class Folder:
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path_of(name))
+
+
+def _unique_name(prefix: str) -> str:
+    return prefix + uuid.uuid4().hex[:16]

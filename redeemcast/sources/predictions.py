@@ -62,10 +62,13 @@ def export_runs(scores: DataFrame, output_dir: str) -> None:
         .select(F.concat(F.lit(_PREFIX), stamp).alias("output_name"), *PREDICTIONS.names)
         .where(~F.col("output_name").isin(published))
     )
-    with folder.drafts() as drafts:
+    drafts = folder.make_subfolder("_drafts-")
+    try:
         lines.write.partitionBy("output_name").csv(folder.path_of(drafts), "append", header=False)
         for draft in folder.names_in(drafts):
             folder.publish(f"{drafts}/{draft}", draft.removeprefix("output_name="))
+    finally:
+        folder.remove_own_subfolders()
 
 
 def read_outputs(spark: SparkSession, output_dir: str) -> DataFrame:

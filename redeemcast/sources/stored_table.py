@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
+from collections import deque
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from redeemcast.sources.files import Folder, unique_name
+from redeemcast.sources.files import Folder
 
-_COMMITS = "_commits"
+RETAINED_COMMITS = 10
 _WRITE = "write_id"
 
 
@@ -22,6 +24,10 @@ class _Commit:
     folders: dict[str, str] = field(default_factory=dict)
     batch_id: int = -1
 
+    @property
+    def writes(self) -> set[str]:
+        return {folder.split("/")[0] for folder in self.folders.values()}
+
 
 class StoredTable:
     """A table whose partitions are replaced without overwriting any file.
@@ -30,13 +36,15 @@ class StoredTable:
     its partitions. So a job may read the partitions that it replaces, several partitions change
     together, and whatever a stopped job left behind is never read. One job writes at a time.
 
-    Partition values are numbers, dates or plain words, and never null.
+    A long-running job removes its own writes once `RETAINED_COMMITS` commits in a row have not
+    named them. Partition values are numbers, dates or plain words, and never null.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
+        self._recent: deque[_Commit] = deque(maxlen=RETAINED_COMMITS)
 
     def exists(self) -> bool:
         return self._head().number > 0
@@ -50,7 +58,7 @@ class StoredTable:
         return self._head().batch_id
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The table, or the given partitions of it, as of now. Later writes do not affect it."""
+        """The table, or the given partitions of it, as of the latest commit."""
         head = self._head()
         if head.schema is None:
             raise FileNotFoundError(f"No table has been written to {self._folder.path}")
@@ -73,19 +81,27 @@ class StoredTable:
         self._commit(head, rows, kept, batch_id)
 
     def superseded_folders(self) -> list[str]:
-        """The writes that no longer hold any of the table, for a retention job to clear away.
+        """What earlier runs have written that is no longer in use, for a retention job to clear.
 
         Ask while no job is writing, since a write in progress is not part of the table either.
         """
-        live = {folder.split("/")[0] for folder in self._head().folders.values()}
+        live = self._head().writes
         writes = (name for name in self._folder.names_in(".") if name.startswith(f"{_WRITE}="))
         return [self._folder.path_of(name) for name in writes if name not in live]
 
     def _head(self) -> _Commit:
-        commits = self._folder.names_in(_COMMITS)
-        if not commits:
+        """Commits are numbered without gaps, so the last is found without listing them all."""
+
+        def is_unused(number: int) -> bool:
+            return not self._folder.has(_commit_file(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        if beyond == 1:
             return _Commit()
-        return _Commit(**json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}")))
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+        return _Commit(**json.loads(self._folder.read_text(_commit_file(last))))
 
     def _commit(
         self, head: _Commit, rows: DataFrame, kept: dict[str, str], batch_id: int | None = None
@@ -96,12 +112,17 @@ class StoredTable:
             folders=kept | self._write(rows),
             batch_id=head.batch_id if batch_id is None else batch_id,
         )
-        name = f"{_COMMITS}/{commit.number:010d}.json"
-        self._folder.publish_text(name, json.dumps(asdict(commit)))
+        self._folder.publish_text(_commit_file(commit.number), json.dumps(asdict(commit)))
+        self._recent.append(commit)
+        self._folder.remove_own_subfolders(keep=set().union(*(c.writes for c in self._recent)))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        write = unique_name(f"{_WRITE}=w")
-        rows.write.parquet(self._folder.path_of(write), partitionBy=self._partition_by)
+        write = self._folder.make_subfolder(f"{_WRITE}=w")
+        rows.write.parquet(self._folder.path_of(write), "append", self._partition_by)
         if self._partition_by is None:
             return {"": write}
         return {name.split("=")[1]: f"{write}/{name}" for name in self._folder.names_in(write)}
+
+
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:010d}.json"

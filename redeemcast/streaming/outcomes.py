@@ -54,7 +54,7 @@ class LabelReceipts(StreamJob):
         reports = batch.where("update_id IS NOT NULL").select(*_REPORT_COLUMNS)
         if self._standing.exists():
             reports = reports.unionByName(self._standing.read(days))
-        self._standing.replace_partitions(standing_reports(reports))
+        self._standing.replace_partitions(_by_day(standing_reports(reports)))
 
         ids = ("user_id", "merchant_id", "coupon_id")
         receipts = batch.where("update_id IS NULL").selectExpr(*ids, "date_received received_ymd")
@@ -62,7 +62,7 @@ class LabelReceipts(StreamJob):
             receipts = receipts.unionByName(self._labelled.read(days).select(*ids, "received_ymd"))
         receipts = receipts.withColumn("date_received", F.col("received_ymd"))
         labelled = label_by_reports(receipts, self._standing.read(days))
-        self._labelled.replace_partitions(labelled, batch_id=batch_id)
+        self._labelled.replace_partitions(_by_day(labelled), batch_id=batch_id)
 
 
 class MonitorAuc(StreamJob):
@@ -93,3 +93,8 @@ class MonitorAuc(StreamJob):
         self._coupons.write(auc_of_tallies(tallies.where("changed"), _RUN_COUPON), batch_id)
         metric = average_aucs(self._coupons.read(), RUN)
         self._metric.replace_all(metric.select(*RUN, "receipts", "coupons", "mean_auc"))
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Keep every task from writing a small file per day. Spark splits a day that is too large."""
+    return rows.hint("rebalance", "date_received")

@@ -45,6 +45,9 @@ def test_files_are_ingested_at_once_or_as_a_stream(spark, run, tmp_path):
     (tmp_path / "in" / "a.csv").write_text(f"{HEADER}\n1,2,3,0.9,0,20160501,20160502\nbroken\n")
     printed = run("ingest labelled --files {out}/in --table {out}/table")
     assert printed == "1 rows stored, 1 lines quarantined"
+    run("roll-history --labelled {out}/table --table {out}/history --dates 2016-05-10")
+    (profile,) = StoredTable(spark, f"{tmp_path}/history").read().collect()
+    assert (profile.merchant_id, profile.redeemed) == (2, 1)
     run("stream-ingest --files {out}/in --output {out}/job")
     assert [row.label for row in IngestLog(spark, f"{tmp_path}/job").result().collect()] == [1]
 

@@ -74,6 +74,15 @@ def test_training_copes_with_one_class_and_values_that_are_not_finite(spark):
     assert [row.prob < 0.5 for row in scored] == [True] * 3
 
 
+def test_weighting_the_positives_raises_the_probability(spark):
+    rows = small_frame(spark, [(0, 1), (0, 0), (0, 0), (0, 0)] * 50, "x int, label int")
+    plain, weighted = (
+        fit_classifier(rows, ["x"], replace(FEW_TREES, positive_weight=weight)).score(rows).first()
+        for weight in (1, 9)
+    )
+    assert plain.prob < 0.35 < 0.65 < weighted.prob
+
+
 def test_training_without_rows_says_so(holdout):
     with pytest.raises(ValueError, match="no receipts"):
         fit_classifier(holdout.train.where("false"))

@@ -15,7 +15,7 @@ from redeemcast.queries.inputs import BACKTEST_STARTS, SNAPSHOT_DATES, labelled_
 from redeemcast.queries.sql import statement
 from redeemcast.session import small_frame
 from redeemcast.sources.files import Folder
-from redeemcast.sources.stored_table import StoredTable
+from redeemcast.sources.stored_table import RETAINED_COMMITS, StoredTable
 from redeemcast.sources.tables import read_table
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.failures import SimulatedStop, stop_before_commit
@@ -26,7 +26,7 @@ def rows_of(spark, *rows):
 
 
 def data_files(folder: Path) -> dict[Path, bytes]:
-    return {path: path.read_bytes() for path in folder.rglob("*.parquet")}
+    return {path: path.read_bytes() for path in folder.glob("write_id=*/*/*.parquet")}
 
 
 def test_partitions_are_replaced_added_and_emptied_together(spark, tmp_path):
@@ -52,6 +52,18 @@ def test_an_uncommitted_write_is_never_read_and_is_listed_as_superseded(spark, t
     assert spark.read.parquet(leftover).first().value == "lost"
 
 
+def test_a_long_run_clears_away_its_own_old_writes_and_no_others(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), "part").replace_all(rows_of(spark, (1, "of an earlier run")))
+    table = StoredTable(spark, str(tmp_path), "part")
+    table.replace_partitions(rows_of(spark, (2, "still in use")))
+    for version in range(RETAINED_COMMITS + 2):
+        table.replace_partitions(rows_of(spark, (1, str(version))))
+        assert sorted(table.read().collect()) == [(1, str(version)), (2, "still in use")]
+    on_disk = {row.value for row in spark.read.parquet(str(tmp_path)).collect()}
+    recent = map(str, range(2, RETAINED_COMMITS + 2))
+    assert on_disk == {"of an earlier run", "still in use", *recent}
+
+
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path)).read()
@@ -84,9 +96,9 @@ def test_reports_merge_alike_in_any_order_twice_or_after_a_stop(spark, tmp_path,
 def test_a_merge_rewrites_only_the_months_that_it_mentions(spark, tmp_path, awkward_dir):
     log = LabelledLogTable(spark, str(tmp_path))
     log.create(*raw_logs(spark, awkward_dir))
-    before = data_files(tmp_path / "rows")
+    before = data_files(tmp_path)
     log.merge(read_table(spark, awkward_dir, "log_updates").where("date_received DIV 100 = 201607"))
-    after = data_files(tmp_path / "rows")
+    after = data_files(tmp_path)
     assert before.items() <= after.items()
     assert {path.parent.name for path in after.keys() - before.keys()} == {"month=201607"}
 
