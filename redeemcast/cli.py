@@ -154,7 +154,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    settings = dict(setting.split("=", 1) for setting in args.settings)
+    args.run(SparkSession.getActiveSession() or build_session(settings), args)
 
 
 def _read_log(spark: SparkSession, path: str, layout: str) -> DataFrame:
@@ -185,6 +186,14 @@ def _parser() -> ArgumentParser:
         name = run.__name__.replace("_", "-")
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
+        sub.add_argument(
+            "--set",
+            dest="settings",
+            action="append",
+            default=[],
+            metavar="KEY=VALUE",
+            help="a Spark setting, which also overrides this library's session defaults",
+        )
         for path in paths:
             sub.add_argument(f"--{path}", required=True, metavar="PATH")
         return sub

@@ -27,9 +27,13 @@ _Outcome = TypeVar("_Outcome")
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    # A plan is described again whenever it adapts, which for a matrix is dozens of times.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # One feature matrix generates more classes than the default cache of 100 holds.
+    # Let folds and batches reuse generated classes, of which one matrix has over a hundred.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # The JVM only interprets longer methods, which is slower than not fusing the operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site per expression is slow for frames of a hundred columns.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -13,6 +14,7 @@ from redeemcast.operators.ranking import greatest_per_key
 from redeemcast.sources.stored_table import StoredTable
 
 _BATCH = "batch_id"
+_STARTING = threading.Lock()
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,7 +46,7 @@ class StreamJob(ABC):
         """Run a batch `every` interval, such as "5 minutes", or else until the backlog is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.path}/checkpoint")
-        with _defaults(self.spark, _STATE_ON_DISK):
+        with _STARTING, _defaults(self.spark, _STATE_ON_DISK):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

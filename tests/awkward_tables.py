@@ -13,8 +13,12 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from redeemcast.functions.dates import day_number
+from redeemcast.operators.hot_keys import MIN_HOT_ROWS
 from redeemcast.sources.tables import TABLES
 
+# Settings under which small data takes the paths of large data.
+AS_IF_LARGE = {MIN_HOT_ROWS: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 HEADER = "User_id,Merchant_id,Coupon_id,Discount_rate,Distance,Date_received,Date"
 
 _USERS = [*range(2, 40), -5, 2**40]

@@ -10,9 +10,8 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
-from redeemcast.operators.hot_keys import MIN_HOT_ROWS
 from redeemcast.session import build_session
-from tests.awkward_tables import awkward_tables, write_tables
+from tests.awkward_tables import AS_IF_LARGE, awkward_tables, write_tables
 
 # Each example is a whole list of rows and costs Spark jobs, so a few go a long way.
 settings.register_profile(
@@ -32,6 +31,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-Xmn400m",
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the zone. In this one, some of the tests' times don't exist.
             "spark.sql.session.timeZone": "America/New_York",
@@ -62,7 +62,7 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     """Make small data take the paths of large data: hot keys are split, nothing is broadcast."""
-    with _configured(spark, {MIN_HOT_ROWS: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with _configured(spark, AS_IF_LARGE):
         yield
 
 

@@ -9,13 +9,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from redeemcast.features import catalogue
-from redeemcast.features.builder import with_features
+from redeemcast.features import catalogue, history, middle, window
+from redeemcast.features.builder import roles_needed, with_features
 from redeemcast.features.matrix import feature_matrix
 from redeemcast.features.trailing import trailing_features
 from redeemcast.functions.dates import day_number
 from redeemcast.operators.cleaning import prepare, receipts_of
-from redeemcast.operators.folds import LABELLED_FOLDS, TEST, TRAIN, cut_folds, folds_for
+from redeemcast.operators.folds import LABELLED_FOLDS, TEST, TRAIN, cut_folds, folds_for, in_role
+from redeemcast.operators.measures import summarize
 from redeemcast.session import small_frame
 from redeemcast.sources.schemas import LABELLED_LOG
 from redeemcast.sources.tables import read_table
@@ -128,6 +129,21 @@ def test_folds_move_with_the_scored_period():
     assert starts == [date(2016, 5, 26), date(2016, 4, 10), date(2016, 7, 11)]
 
 
+def test_every_declared_group_is_built_as_its_plain_aggregate(spark, awkward_dir):
+    log = prepare(read_table(spark, awkward_dir, "coupon_log"))
+    rows = cut_folds(log, [TRAIN], roles=roles_needed(catalogue.ALL_FEATURES))
+    receipts = with_features(rows, catalogue.ALL_FEATURES).collect()
+    for group in (*history.GROUPS, *window.GROUPS, *middle.GROUPS):
+        plain = summarize(rows.where(in_role(group.role)), group.keys, group.measures).collect()
+        known = {row[: len(group.keys)]: row[len(group.keys) :] for row in plain}
+        unseen = [measure.default for measure in group.measures.values()]
+        keys = [tuple(receipt[key] for key in group.keys) for receipt in receipts]
+        assert_same_rows(
+            [[receipt[name] for name in (*group.keys, *group.measures)] for receipt in receipts],
+            [(*key, *known.get(key, unseen)) for key in keys],
+        )
+
+
 def test_only_the_discount_rate_can_be_null(spark, awkward_dir):
     log = prepare(read_table(spark, awkward_dir, "coupon_log"))
     matrix = feature_matrix(log, LABELLED_FOLDS, None, catalogue.FEATURE_SETS["full_with_middle"])
