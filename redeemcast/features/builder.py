@@ -1,6 +1,6 @@
 """Computing features for the label-window receipts of any number of folds at once.
 
-The features use ten different keys, yet a receipt is shuffled at most twice:
+The features use ten different keys, yet unless its user is hot a receipt is shuffled only twice:
 
 * All keys that include the user share one shuffle by user.
 * The others (merchant, coupon, rate) describe the *offer*. Their profiles are joined to one

@@ -10,9 +10,10 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from redeemcast.features.catalogue import STANDARD_FEATURES
 from redeemcast.models.trees import Node, TreeEnsemble, rank_by_splits
@@ -51,7 +52,7 @@ REGRESSOR_SETTINGS = BoostingSettings(rounds=20, row_fraction=0.8, feature_fract
 class BoostedModel:
     """Fitted trees together with the names of the features that they read."""
 
-    stages: PipelineModel
+    spark_model: PipelineModel
 
     @classmethod
     def load(cls, path: str) -> BoostedModel:
@@ -59,21 +60,25 @@ class BoostedModel:
 
     def save(self, path: str) -> None:
         """Store the trees and feature names in Spark ML's format, at a path not yet in use."""
-        self.stages.save(path)
+        self.spark_model.save(path)
 
     @property
     def features(self) -> list[str]:
-        return self.stages.stages[0].getInputCols()
+        return self.spark_model.stages[0].getInputCols()
+
+    @property
+    def trees(self) -> GBTClassificationModel | GBTRegressionModel:
+        return self.spark_model.stages[-1]
 
     @property
     def is_classifier(self) -> bool:
-        return isinstance(self.stages.stages[-1], GBTClassificationModel)
+        return isinstance(self.trees, GBTClassificationModel)
 
     def score(self, matrix: DataFrame) -> DataFrame:
         """Replace the model's features by `prob` or, from a regressor, by an unbounded `score`."""
         features = self.features
         others = [name for name in matrix.columns if name not in features]
-        scored = self.stages.transform(_without_missing(matrix, features))
+        scored = self.trees.transform(matrix.withColumn("features", _vector_of(features)))
         if self.is_classifier:
             result = vector_to_array(scored["probability"])[1]
             return scored.withColumn("prob", result).selectExpr(*others, "prob")
@@ -81,14 +86,14 @@ class BoostedModel:
 
     def importance(self, spark: SparkSession) -> DataFrame:
         """The tested features ranked by their number of splits, with their share of the gain."""
-        gains = zip(self.features, self.stages.stages[-1].featureImportances.toArray().tolist())
+        gains = zip(self.features, self.trees.featureImportances.toArray().tolist())
         shares = small_frame(spark, gains, "feature_name string, gain_share double")
         ranking = rank_by_splits(self.ensemble().to_nodes(spark))
         return ranking.join(shares, "feature_name").orderBy("importance_rank", "feature_name")
 
     def ensemble(self) -> TreeEnsemble:
         """The same trees in portable form. Their margin is the log-odds, or a regressor's score."""
-        fitted, features = self.stages.stages[-1], self.features
+        fitted, features = self.trees, self.features
         # Spark's classifier sums to half the log-odds.
         scale = 2 if self.is_classifier else 1
         descriptions = re.split(r"Tree \d+ \(weight .*\):", fitted.toDebugString)[1:]
@@ -123,15 +128,11 @@ def _fit(
     features: Sequence[str],
     settings: BoostingSettings,
 ) -> BoostedModel:
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     # Boosting pairs rows with their residuals by position, so a partition that is lost has to
     # come back in the same order. A checkpoint ensures that, and keeps the hundreds of jobs from
     # each carrying the plan of the matrix. Spark ML checkpoints the residuals to the same folder.
-    examples = materialize(
-        assembler.transform(_without_missing(matrix, features)).selectExpr(
-            "features", "label", f"double(IF(label = 1, {settings.positive_weight}, 1)) AS weight"
-        )
-    )
+    weight = F.expr(f"double(IF(label = 1, {settings.positive_weight}, 1)) AS weight")
+    examples = materialize(matrix.select(_vector_of(features).alias("features"), "label", weight))
     rows = examples.count()
     if rows == 0:
         raise ValueError("There are no receipts to learn from; check the folds' dates.")
@@ -147,19 +148,16 @@ def _fit(
         seed=settings.seed,
     )
     trees = learner.fit(examples.coalesce(math.ceil(rows / _MIN_ROWS_PER_TASK)))
+    # The assembler records the feature names, and lets plain Spark ML apply a saved model.
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     return BoostedModel(PipelineModel([assembler, trees]))
 
 
-def _without_missing(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Null, NaN and infinite feature values all count as missing."""
-    return matrix.selectExpr(
-        *(
-            f"IF(abs(double({name})) < double('Infinity'), {name}, {_MISSING}) AS {name}"
-            if name in features
-            else name
-            for name in matrix.columns
-        )
-    )
+def _vector_of(features: Sequence[str]) -> Column:
+    """What a `VectorAssembler` would build, but with null, NaN and infinity as missing values."""
+    values = f"array({', '.join(f'double({name})' for name in features)})"
+    or_missing = f"value -> IF(abs(value) < double('Infinity'), value, {_MISSING})"
+    return array_to_vector(F.expr(f"transform({values}, {or_missing})"))
 
 
 def _read_tree(description: str, features: Sequence[str], weight: float) -> dict[int, Node]:

@@ -18,6 +18,8 @@ from redeemcast.operators.hot_keys import find_hot_keys
 
 _MAX_SCORE_RANGES = 10_000
 _SKETCH_SHARDS = 64
+_PAIRS = "double(positives) * negatives"
+_AUC = f"try_divide(least(wins, {_PAIRS}), {_PAIRS}) AS auc"
 
 
 def is_usable() -> Column:
@@ -51,14 +53,13 @@ def auc_of_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     hot = find_hot_keys(tallies, [keys])
     is_hot = hot.condition(keys)
-    steps = merge_tallies(tallies, keys).selectExpr("*", "positives / 2 * negatives AS wins")
+    steps = _steps(tallies, keys)
     if is_hot is None:
         totals = _settle(steps, keys, order="prob")
     else:
         ranged = _with_score_range(steps, tallies.where(is_hot), is_hot, hot.slices)
         totals = _settle(_settle(ranged, [*keys, "range"], order="prob"), keys, order="range")
-    auc = "try_divide(wins, double(positives) * negatives) AS auc"
-    return totals.selectExpr(*keys, "positives", "negatives", auc)
+    return totals.selectExpr(*keys, "positives", "negatives", _AUC)
 
 
 def approx_roc_auc(scored: DataFrame, keys: Sequence[str], points: int = 1000) -> DataFrame:
@@ -84,13 +85,8 @@ def approx_roc_auc(scored: DataFrame, keys: Sequence[str], points: int = 1000) -
         "label * weight AS positives",
         "(1 - label) * weight AS negatives",
     )
-    steps = merge_tallies(tallies, keys).selectExpr("*", "positives / 2 * negatives AS wins")
-    return _settle(steps, keys, order="prob").selectExpr(
-        *keys,
-        f"positives DIV {points} AS positives",
-        f"negatives DIV {points} AS negatives",
-        "try_divide(least(wins, double(positives) * negatives), double(positives) * negatives) auc",
-    )
+    counts = (f"{name} DIV {points} AS {name}" for name in ("positives", "negatives"))
+    return _settle(_steps(tallies, keys), keys, order="prob").selectExpr(*keys, *counts, _AUC)
 
 
 def _as_tallies(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -102,6 +98,11 @@ def _as_tallies(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _steps(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One step per score, with the half wins of the pairs that tie on it."""
+    return merge_tallies(tallies, keys).selectExpr("*", "positives / 2 * negatives AS wins")
+
+
 def _with_score_range(
     steps: DataFrame, hot_rows: DataFrame, is_hot: Column, ranges: int
 ) -> DataFrame:

@@ -57,9 +57,12 @@ def _salted_join(
     exact = [f"`{name}`" for name, kind in row_types.items() if kind in _EXACT_TYPES]
     content = exact[:_SALT_COLUMNS] + ([ROW_NO] if ROW_NO in row_types else [])
     spread = f"int(pmod(xxhash64({', '.join(['spark_partition_id()', *content])}), {hot.slices}))"
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.expr(spread)).otherwise(0))
-    if ROW_NO not in row_types:
-        # Copies compress so well that Spark, going by bytes, would merge their partitions again.
-        salted = salted.repartition(hot.partitions, *keys, _SALT)
+    one_salt = F.when(is_hot, F.expr(spread)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, hot.slices - 1).otherwise(0)))
-    return salted.join(profile.withColumn(_SALT, every_salt), [*keys, _SALT], "left").drop(_SALT)
+    # The partitions are fixed because Spark merges them by bytes, and similar rows compress well.
+    return (
+        rows.withColumn(_SALT, one_salt)
+        .repartition(hot.partitions, *keys, _SALT)
+        .join(profile.withColumn(_SALT, every_salt), [*keys, _SALT], "left")
+        .drop(_SALT)
+    )

@@ -84,7 +84,10 @@ def feature_stats(matrix: DataFrame, features: Sequence[str] = STANDARD_FEATURES
 
 def label_correlation(matrix: DataFrame, features: Sequence[str] = STANDARD_FEATURES) -> DataFrame:
     """Each feature's mean per class and its correlation with the label, null for a constant."""
-    spread = "stddev_pop(value) * stddev_pop(IF(value IS NULL, NULL, label))"
+    label = "IF(value IS NULL, NULL, label)"
+    pearson = f"try_divide(covar_pop(value, label), stddev_pop(value) * stddev_pop({label}))"
+    # Rounding can leave a constant with a variance just above 0, so its range has to decide.
+    both_vary = f"min(value) < max(value) AND min({label}) < max({label})"
     screened = _per_feature(
         matrix,
         features,
@@ -92,7 +95,7 @@ def label_correlation(matrix: DataFrame, features: Sequence[str] = STANDARD_FEAT
         F.expr("count(value) AS receipts"),
         F.expr("avg(IF(label = 1, value, NULL)) AS mean_redeemed"),
         F.expr("avg(IF(label = 0, value, NULL)) AS mean_unredeemed"),
-        F.expr(f"nanvl(try_divide(covar_pop(value, label), {spread}), NULL) AS correlation"),
+        F.expr(f"IF({both_vary}, nanvl({pearson}, NULL), NULL) AS correlation"),
     )
     names = small_frame(matrix.sparkSession, zip(features), "feature_name string")
     return names.join(screened, "feature_name", "left").fillna(0, ["receipts"])

@@ -54,7 +54,7 @@ def export_runs(scores: DataFrame, output_dir: str) -> None:
     folder = Folder(scores.sparkSession, output_dir)
     published = _published(folder)
     if published:
-        _log.info("Keeping the published outputs %s", ", ".join(published))
+        _log.warning("Keeping the published outputs %s", ", ".join(published))
     parts = (F.month, F.dayofmonth, F.hour, F.minute)
     stamp = F.concat_ws("_", *(F.lpad(part("scored_at").cast("string"), 2, "0") for part in parts))
     lines = (

@@ -11,6 +11,7 @@ from collections import defaultdict
 import pytest
 
 from redeemcast.operators.bootstrap import bootstrap_mean
+from redeemcast.plans.diagnostics import label_correlation
 from redeemcast.queries import analysis, metrics
 from redeemcast.queries.inputs import all_receipts
 from redeemcast.queries.sql import statement
@@ -97,3 +98,12 @@ def test_feature_quantiles_are_values_of_nearly_the_right_rank(spark, request, t
         assert below < up_to
         assert below <= (pct / 100 + 0.002) * count + 1
         assert up_to >= (pct / 100 - 0.002) * count - 1
+
+
+def test_rounding_gives_a_constant_no_correlation(spark):
+    # Merging partitions of 49 rows leaves a constant with a tiny variance, as 1 / 49 * 49 < 1.
+    rows = spark.range(0, 49 * 4, 1, 4)
+    constant_feature = rows.selectExpr("1 AS x", "int(id > 60) AS label")
+    constant_label = rows.selectExpr("id AS x", "1 AS label")
+    for matrix in (constant_feature, constant_label):
+        assert label_correlation(matrix, ["x"]).first().correlation is None

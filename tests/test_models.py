@@ -47,8 +47,7 @@ def test_the_default_model_ranks_held_out_receipts_and_is_calibrated(holdout, mo
 
 def test_importance_counts_the_splits_of_all_trees(spark, model):
     ranking = model.importance(spark).collect()
-    fitted = model.stages.stages[-1]
-    assert sum(row.importance for row in ranking) == (fitted.totalNumNodes - 100) / 2
+    assert sum(row.importance for row in ranking) == (model.trees.totalNumNodes - 100) / 2
     assert sum(row.gain_share for row in ranking) == pytest.approx(1)
     assert "distance" in [row.feature_name for row in ranking[:10]]
     assert "constant_one" not in [row.feature_name for row in ranking]
