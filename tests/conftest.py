@@ -33,7 +33,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.memory": "3g",
             # Tiny data runs faster when it does not spread over fresh memory.
             "spark.driver.extraJavaOptions": "-Xmn400m",
-            "spark.buffer.pageSize": "1m",
+            # Just under a heap region, since a page one header longer would waste a whole one.
+            "spark.buffer.pageSize": "2047k",
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the zone. In this one, some of the tests' times don't exist.
             "spark.sql.session.timeZone": "America/New_York",
