@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -54,11 +55,19 @@ def _by_windows(rows: DataFrame, owner: Keys, groupings: Groupings, keep: str) -
 
 
 def _with_windows(rows: DataFrame, groupings: Groupings) -> DataFrame:
-    # In reverse order a key set follows one that extends it, and so finds its rows sorted.
-    for keys in sorted(groupings, reverse=True):
-        columns = (f"{each.per_row(keys)} AS {name}" for name, each in groupings[keys].items())
-        rows = rows.selectExpr("*", *columns)
-    return rows
+    by_sort, flags = defaultdict(list), []
+    for keys, measures in groupings.items():
+        for name, each in measures.items():
+            flag = f"_first_for_{name}"
+            by_sort[keys].append(f"{each.per_row(keys, flag)} AS {name}")
+            if each.statistic == "distinct":
+                sort = (*keys, each.value, each.value)
+                by_sort[sort].append(f"{each.first_of_value(keys)} AS {flag}")
+                flags.append(flag)
+    # In reverse order a sort follows one that extends it, and so finds its rows sorted and flagged.
+    for sort in sorted(by_sort, reverse=True):
+        rows = rows.selectExpr("*", *by_sort[sort])
+    return rows.drop(*flags)
 
 
 def _by_joins(rows: DataFrame, groupings: Groupings, keep: str, hot: HotKeys) -> DataFrame:

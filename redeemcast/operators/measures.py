@@ -48,11 +48,21 @@ class Measure:
             }[self.statistic]
         return self._or_default(self._unless_void(aggregate, over=""))
 
-    def per_row(self, keys: Sequence[str]) -> str:
-        """The aggregate as a window over each row's group. Null keys form no group."""
+    def first_of_value(self, keys: Sequence[str]) -> str:
+        """A window that is true on one row, among those taking part, per group and value."""
+        value = self._selected(self.value)
+        equals = f"PARTITION BY {', '.join(keys)}, {self.value} ORDER BY {self.value}"
+        so_far = f"count({value}) OVER ({equals} ROWS UNBOUNDED PRECEDING)"
+        return f"{value} IS NOT NULL AND {so_far} = 1"
+
+    def per_row(self, keys: Sequence[str], first_flag: str) -> str:
+        """The aggregate as a window over each row's group. Null keys form no group.
+
+        A distinct count adds up the column `first_flag`, which must hold `first_of_value`.
+        """
         value, over = self._selected(self.value), f" OVER (PARTITION BY {', '.join(keys)})"
         if self.statistic == "distinct":
-            aggregate = f"bigint(size(collect_set({value}){over}))"
+            aggregate = f"count_if({first_flag}){over}"
         else:
             aggregate = f"{self.statistic}({value}){over}"
         aggregate = self._unless_void(aggregate, over)

@@ -205,3 +205,39 @@ def test_trailing_counts_equal_a_search_of_all_receipts(spark, at_either_scale,
     ]
     receipts = receipts_of(small_frame(spark, raw, LABELLED_LOG.simpleString()))
     assert_same_rows(trailing_features(receipts).collect(), expected)
+
+
+def test_middle_features_worked_out_by_hand(spark, at_either_scale):
+    # The train fold's middle window has the purchases of 1 to 15 May.
+    purchases = [
+        (1, 10, None, None, 0, None, 20160501),
+        (1, 10, 100, "20:1", 0, 20160420, 20160510),
+        (1, 20, None, None, 0, None, 20160515),
+        (2, 10, 100, "20:1", 0, 20160502, 20160503),
+        (2, 10, 101, "20:1", 0, 20160502, 20160504),
+        (1, 10, None, None, 0, None, 20160430),
+        (1, 10, None, None, 0, None, 20160516),
+    ]
+    receipts = [
+        (1, 10, 100, "20:1", 0, 20160520, None),
+        (2, 20, 200, "0.9", 0, 20160601, None),
+        (3, 30, 300, "0.9", 0, 20160615, None),
+    ]
+    expected = {
+        "m_user_purchases": [3, 2, 0],
+        "m_user_coupon_purchases": [1, 2, 0],
+        "m_user_coupon_share": [1 / 3, 1, 0],
+        "m_user_merchants": [2, 1, 0],
+        "m_user_days_since_purchase": [5, 28, -1],
+        "m_merchant_purchases": [4, 1, 0],
+        "m_merchant_coupon_purchases": [3, 0, 0],
+        "m_merchant_coupon_share": [3 / 4, 0, 0],
+        "m_merchant_buyers": [2, 1, 0],
+        "m_coupon_purchases": [2, 0, 0],
+        "m_user_merchant_purchases": [2, 0, 0],
+        "m_user_merchant_coupon_purchases": [1, 0, 0],
+        "m_user_merchant_days_since_purchase": [10, -1, -1],
+    }
+    log = prepare(small_frame(spark, purchases + receipts, LABELLED_LOG.simpleString()))
+    rows = feature_matrix(log, [TRAIN], None, list(expected)).orderBy("user_id").collect()
+    assert {name: [row[name] for row in rows] for name in expected} == expected
