@@ -123,6 +123,9 @@ def _describe_offers(rows: DataFrame, groupings: Groupings, hot: HotKeys) -> Dat
         .selectExpr("fold", "merchant_id", "coupon_id", "discount_rate")
         .distinct()
     )
+    # Only a key with many rows can have many offers, but it need not.
+    if any(hot.most_slices(keys) > 1 for keys in groupings):
+        hot = find_hot_keys(offers, groupings)
     for keys, measures in groupings.items():
         profile = _profile(rows, keys, measures, counts)
         offers = attach_profile(offers, profile, keys, defaults_of(measures), hot)

@@ -57,7 +57,7 @@ def auc_of_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     if is_hot is None:
         totals = _settle(steps, keys, order="prob")
     else:
-        ranged = _with_score_range(steps, tallies.where(is_hot), is_hot, hot.slices)
+        ranged = _with_score_range(steps, tallies.where(is_hot), is_hot, hot.most_slices(keys))
         totals = _settle(_settle(ranged, [*keys, "range"], order="prob"), keys, order="range")
     return totals.selectExpr(*keys, "positives", "negatives", _AUC)
 

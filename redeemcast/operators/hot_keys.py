@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -9,36 +10,43 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from redeemcast.session import shuffle_partitions
+
 Keys = tuple[str, ...]
 
 MIN_HOT_ROWS = "spark.redeemcast.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 50_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-_SLICES_PER_PARTITION = 4
+_HOT_KEYS_PER_PARTITION = 4
+_FEWEST_SLICES = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the hot values of each key set, for shuffles into so many `partitions`.
+    """For each key set, the hashes of its hot values and into how many `slices` each is cut.
 
     Being hot decides only how rows travel. Results are the same whichever keys are listed, so
     neither sampling error nor a hash collision can change them.
     """
 
-    hashes: Mapping[Keys, Sequence[int]]
-    partitions: int
-
-    @property
-    def slices(self) -> int:
-        """Into how many parts a hot key is cut."""
-        return _SLICES_PER_PARTITION * self.partitions
+    slices: Mapping[Keys, Mapping[int, int]]
 
     def condition(self, keys: Sequence[str]) -> Column | None:
         """True on the rows whose `keys` are hot, or None if no value of them is."""
-        hashes = self.hashes.get(tuple(keys))
-        if not hashes:
-            return None
-        return F.expr(f"{_hash_of(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
+        hashes = self.slices.get(tuple(keys))
+        return F.expr(_is_among(keys, hashes)) if hashes else None
+
+    def most_slices(self, keys: Sequence[str]) -> int:
+        """The number of slices of the hottest value, or 1 if none is hot."""
+        return max(self.slices.get(tuple(keys), {}).values(), default=1)
+
+    def slices_of(self, keys: Sequence[str]) -> Column:
+        """The number of slices of each row's key, which is 1 unless it is hot."""
+        by_number = defaultdict(list)
+        for value, number in self.slices.get(tuple(keys), {}).items():
+            by_number[number].append(value)
+        cases = (F.when(F.expr(_is_among(keys, values)), n) for n, values in by_number.items())
+        return F.coalesce(*cases, F.lit(1))
 
 
 def find_hot_keys(rows: DataFrame, key_sets: Iterable[Sequence[str]]) -> HotKeys:
@@ -46,12 +54,11 @@ def find_hot_keys(rows: DataFrame, key_sets: Iterable[Sequence[str]]) -> HotKeys
 
     A value is hot if it has `spark.redeemcast.minHotRows` rows and would fill a quarter of a
     shuffle partition by itself. A key set therefore has at most four hot values per partition,
-    however large the data.
+    however large the data. Slices follow a value's size, in powers of two, so their total is
+    bounded in the same way.
     """
-    settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    slices = _SLICES_PER_PARTITION * partitions
-    min_rows = int(settings.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
+    most_hot = _HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
 
     # All rows share the empty key set, so the greatest count is the size of the sample.
@@ -62,11 +69,16 @@ def find_hot_keys(rows: DataFrame, key_sets: Iterable[Sequence[str]]) -> HotKeys
         .groupBy("key_set", "hash")
         .count()
     )
-    least = counts.selectExpr(f"greatest(max(count) / {slices}, {min_rows * fraction})").scalar()
-    hashes = defaultdict(list)
-    for key_set, value, _ in counts.where(F.col("count") >= least).collect():
-        hashes[candidates[key_set]].append(value)
-    return HotKeys(dict(hashes), partitions)
+    least = counts.selectExpr(f"greatest(max(count) / {most_hot}, {min_rows * fraction})").scalar()
+    heats = counts.select("key_set", "hash", (F.col("count") / least).alias("heat"))
+    slices = defaultdict(dict)
+    for key_set, value, heat in heats.where("heat >= 1").collect():
+        slices[candidates[key_set]][value] = _FEWEST_SLICES * 2 ** math.ceil(math.log2(heat))
+    return HotKeys(dict(slices))
+
+
+def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> str:
+    return f"{_hash_of(keys)} IN ({', '.join(f'{value}L' for value in hashes)})"
 
 
 def _hash_of(keys: Sequence[str]) -> str:

@@ -25,18 +25,17 @@ def attach_profile(
 ) -> DataFrame:
     """Add the columns of `profile`, which has one row per key, to `rows`.
 
-    Rows with an unseen or null key get `defaults`. The rows of a hot key are salted over many
-    tasks, and only that key's profile row is copied to meet them. Nothing is forced into a
-    broadcast: profiles grow with the log, so Spark decides from their size.
+    Rows with an unseen or null key get `defaults`. The rows of a hot key are salted over as many
+    slices as its size needs, and only that key's profile row is copied to meet them. Neither a
+    broadcast nor a shuffle is forced: profiles grow with the log, so Spark decides by their size.
 
     Pass `hot` to share one search for hot keys among several joins.
     """
     hot = hot or find_hot_keys(rows, [keys])
-    is_hot = hot.condition(keys)
-    if is_hot is None:
+    if hot.most_slices(keys) == 1:
         joined = rows.join(profile, list(keys), "left")
     else:
-        joined = _salted_join(rows, profile, keys, is_hot, hot)
+        joined = _salted_join(rows, profile, keys, hot.slices_of(keys))
     return joined.fillna(dict(defaults)) if defaults else joined
 
 
@@ -46,7 +45,7 @@ def with_row_numbers(rows: DataFrame) -> DataFrame:
 
 
 def _salted_join(
-    rows: DataFrame, profile: DataFrame, keys: Sequence[str], is_hot: Column, hot: HotKeys
+    rows: DataFrame, profile: DataFrame, keys: Sequence[str], slices: Column
 ) -> DataFrame:
     row_types, profile_types = dict(rows.dtypes), dict(profile.dtypes)
     if any(row_types[key] != profile_types[key] for key in keys):
@@ -56,13 +55,10 @@ def _salted_join(
     # floating-point sums. The partition number keeps exact copies as far apart as they were.
     exact = [f"`{name}`" for name, kind in row_types.items() if kind in _EXACT_TYPES]
     content = exact[:_SALT_COLUMNS] + ([ROW_NO] if ROW_NO in row_types else [])
-    spread = f"int(pmod(xxhash64({', '.join(['spark_partition_id()', *content])}), {hot.slices}))"
-    one_salt = F.when(is_hot, F.expr(spread)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, hot.slices - 1).otherwise(0)))
-    # The partitions are fixed because Spark merges them by bytes, and similar rows compress well.
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), slices).cast("int")
+    every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
     return (
         rows.withColumn(_SALT, one_salt)
-        .repartition(hot.partitions, *keys, _SALT)
         .join(profile.withColumn(_SALT, every_salt), [*keys, _SALT], "left")
         .drop(_SALT)
     )

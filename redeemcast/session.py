@@ -60,6 +60,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The width of the session's shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(
     spark: SparkSession, run: Callable[[_Item], _Outcome], items: Iterable[_Item]
 ) -> list[_Outcome]:

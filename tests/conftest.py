@@ -65,7 +65,7 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     """Make small data take the paths of large data: hot keys are split, nothing is broadcast."""
-    with _configured(spark, AS_IF_LARGE):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 
@@ -78,12 +78,13 @@ def at_either_scale(request) -> None:
 @pytest.fixture
 def fixed_partitions(spark) -> Iterator[None]:
     """Keep Spark from merging small shuffle partitions, so that their sizes can be seen."""
-    with _configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         yield
 
 
 @contextmanager
-def _configured(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
+def configured(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
+    """Within this context the session has the given settings."""
     for key, value in options.items():
         spark.conf.set(key, value)
     try:

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from redeemcast.features.builder import with_features
 from redeemcast.features.catalogue import STANDARD_FEATURES
+from redeemcast.models.trees import Node, TreeEnsemble
 from redeemcast.operators.folds import ALL_FOLDS, cut_folds
 from redeemcast.operators.group_stats import with_group_stats
+from redeemcast.operators.hot_keys import MIN_HOT_ROWS, HotKeys
 from redeemcast.operators.lookup import attach_profile
 from redeemcast.operators.measures import Measure
 from redeemcast.queries.inputs import labelled_log, scoring_log
 from redeemcast.queries.registry import QUERIES
 from redeemcast.session import CHECKPOINT_DIR, scratch_path, shared_folder
+from tests.conftest import configured
 
 
 def plan_of(rows, mode: str = "formatted") -> str:
@@ -27,6 +30,16 @@ def plan_of(rows, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+def steps_of_first_input(rows) -> list[str]:
+    """The physical operators from the result down to its leftmost scan."""
+    node, steps = rows._jdf.queryExecution().executedPlan(), []
+    node = node.executedPlan() if node.nodeName() == "AdaptiveSparkPlan" else node
+    while node.children().nonEmpty():
+        steps.append(node.nodeName())
+        node = node.children().head()
+    return steps
+
+
 def largest_share_of_a_task(rows) -> float:
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -44,6 +57,36 @@ def test_all_user_features_of_all_folds_share_one_shuffle(spark, small_dir):
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(with_features(rows, features)))) == 1
 
 
+def test_a_user_with_many_distinct_coupons_who_is_not_hot_is_counted_without_sets(spark):
+    rows = spark.range(40_000).selectExpr("1 AS user_id", "id AS coupon_id")
+    counts = {("user_id",): {"coupons": Measure("distinct", "coupon_id", "coupon_id > 0")}}
+    counted = with_group_stats(rows, ("user_id",), counts, hot=HotKeys({}))
+    assert "collect_set" not in plan_of(counted)
+    assert counted.groupBy("coupons").count().collect() == [(39_999, 40_000)]
+
+
+def test_ordinary_receipts_are_shuffled_twice_even_beside_hot_keys(spark, awkward_dir, as_if_large):
+    matrix = QUERIES["training_matrix"](spark, awkward_dir)
+    assert "_salt" in plan_of(matrix) and "collect_set" not in plan_of(matrix)
+    assert steps_of_first_input(matrix).count("Exchange") == 2
+
+
+@pytest.mark.parametrize("name", ["window_merchant", "window_coupon", "window_rate"])
+def test_a_hot_key_forces_no_shuffle_before_a_broadcast_join(spark, awkward_dir, name):
+    with configured(spark, {MIN_HOT_ROWS: "3"}):
+        receipts = QUERIES[name](spark, awkward_dir)
+        assert "_salt" in plan_of(receipts) and "REPARTITION" not in plan_of(receipts)
+        steps = steps_of_first_input(receipts)
+    assert steps.count("Exchange") == (0 if "BroadcastHashJoin" in steps else 1)
+    assert name != "window_merchant" or "BroadcastHashJoin" in steps
+
+
+def test_trees_are_compiled_outside_whole_stage_code(spark, fixed_partitions):
+    ensemble = TreeEnsemble({1: {1: Node("id", 1.5), 2: Node(None, 1.0), 3: Node(None, 2.0)}})
+    steps = steps_of_first_input(spark.range(3).select(ensemble.margin(["id"])))
+    assert steps[0] == "Project" and steps[1].startswith("WholeStageCodegen")
+
+
 def test_the_target_list_is_cut_before_its_shuffle(spark, small_dir):
     plan = plan_of(QUERIES["top_users_per_coupon"](spark, small_dir))
     assert "row_number(), 10, Partial" in plan
