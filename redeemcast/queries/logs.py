@@ -89,7 +89,10 @@ def union_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded trial sample of raw rows: 1% of the labelled log and 5% of the scoring log."""
     labelled, scoring = raw_logs(spark, data_dir)
-    return stack_logs(sample_stored_rows(labelled, 0.01), sample_stored_rows(scoring, 0.05))
+    return stack_logs(
+        sample_stored_rows(labelled, "coupon_log.parquet", 0.01),
+        sample_stored_rows(scoring, "scoring_log.parquet", 0.05),
+    )
 
 
 def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
