@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from redeemcast.operators.lookup import attach_profile
-from redeemcast.session import materialize
+from redeemcast.operators.running_totals import with_running_total
+from redeemcast.session import materialize, shuffle_partitions
 
 
 def bootstrap_mean(
@@ -23,25 +23,24 @@ def bootstrap_mean(
 ) -> DataFrame:
     """Per key: the number of `units`, the `mean` of `value`, and the interval `low` to `high`.
 
-    `rows` has one row per key and `unit`. Units are hashed into blocks of about `block_size`,
-    and each block draws as many of its own units as it has, with replacement. With one block
-    this is the plain bootstrap; with more it understates the variance by about one part in
-    `block_size`. Draws are hashes, so the interval depends on neither row order nor retries.
+    `rows` has one row per key and `unit`. Each replicate draws as many units as the key has, with
+    replacement: first how many of the draws fall into each block of `block_size` units, then which
+    units of the block they hit. That is the plain bootstrap whatever the block size. Draws are
+    hashes, so the interval depends on neither row order nor retries.
     """
     rows = materialize(rows.select(*keys, unit, value))
-    blocks_per_key = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {block_size}) AS blocks"))
-    blocks = (
-        attach_profile(rows, blocks_per_key, keys)
-        .groupBy(*keys, F.expr(f"pmod(xxhash64({unit}), blocks) AS block"))
-        .agg(F.sort_array(F.collect_list(value)).alias("pool"))
-    )
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     drawn = f"pool[int(pmod(xxhash64({seed}, block, replicate, draw), size(pool)))]"
     means = (
-        blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        .selectExpr("*", f"explode(sequence(1, {replicates})) AS replicate")
-        .selectExpr("*", "explode(sequence(1, size(pool))) AS draw")
+        _draws_per_block(rows, keys, replicates, block_size, seed)
+        .repartition(cores, *keys, "block")
+        .join(_blocks(rows, keys, unit, value, block_size), [*keys, "block"])
+        .selectExpr("*", "explode(sequence(1, draws)) AS draw")
+        .groupBy(*keys, "block", "replicate", "draws")
+        # The blocks' totals are added as decimals, whose order has no effect.
+        .agg(F.expr(f"CAST(sum({drawn}) AS DECIMAL(38, 18)) AS total"))
         .groupBy(*keys, "replicate")
-        .agg(F.expr(f"avg({drawn}) AS resampled"))
+        .agg(F.expr("double(sum(total)) / sum(draws) AS resampled"))
     )
     tail = (1 - confidence) / 2
     bounds = means.groupBy(*keys).agg(
@@ -57,3 +56,32 @@ def bootstrap_mean(
     # Rounding can carry the mean of equal values just beyond them.
     clamped = (f"least(greatest({bound}, lowest), highest) AS {bound}" for bound in ("low", "high"))
     return observed.join(bounds, list(keys)).selectExpr(*keys, "units", "mean", *clamped)
+
+
+def _blocks(rows: DataFrame, keys: Sequence[str], unit: str, value: str, size: int) -> DataFrame:
+    """Each key's values in a `pool` per `block`. All pools but the last have the given size."""
+    stretches = shuffle_partitions(rows.sparkSession)
+    placed = rows.withColumn("place", F.shiftrightunsigned(F.xxhash64(unit), 32))
+    placed = placed.withColumn("stretch", F.shiftright(F.col("place") * stretches, 32))
+    return (
+        with_running_total(placed, "rank", F.lit(1), keys, "stretch", ["place", unit])
+        .groupBy(*keys, F.expr(f"(rank - 1) DIV {size} AS block"))
+        .agg(F.sort_array(F.collect_list(value)).alias("pool"))
+    )
+
+
+def _draws_per_block(
+    rows: DataFrame, keys: Sequence[str], replicates: int, size: int, seed: int
+) -> DataFrame:
+    """The multinomial number of `draws` of each replicate and block, counted before any shuffle."""
+    hit = f"pmod(xxhash64({seed}, replicate, draw), count) DIV {size} AS block"
+    return (
+        rows.groupBy(*keys)
+        .count()
+        .selectExpr("*", f"explode(sequence(1, {replicates})) AS replicate")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys, "replicate")
+        .selectExpr("*", f"explode(sequence(1, count, {size})) AS first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {size - 1}, count))) AS draw")
+        .groupBy(*keys, "replicate", F.expr(hit))
+        .agg(F.count("*").alias("draws"))
+    )

@@ -27,9 +27,10 @@ def intervals_of(spark, samples, **options) -> dict:
     return {row.key: row for row in intervals.collect()}
 
 
-def test_bootstrap_of_few_units_follows_the_distribution_of_all_draws(spark):
+@pytest.mark.parametrize("block_size", [2, 2000])
+def test_bootstrap_of_few_units_follows_the_distribution_of_all_draws(spark, block_size):
     samples = {str(size): [0.1, 0.95, 0.4, 0.55, 0.7, 0.2][:size] for size in range(1, 7)}
-    for key, interval in intervals_of(spark, samples).items():
+    for key, interval in intervals_of(spark, samples, block_size=block_size).items():
         values = samples[key]
         means = sorted(map(statistics.fmean, itertools.product(values, repeat=len(values))))
         edges = [means[math.ceil(share * len(means)) - 1] for share in (0.005, 0.05, 0.95, 0.995)]
@@ -37,15 +38,16 @@ def test_bootstrap_of_few_units_follows_the_distribution_of_all_draws(spark):
         assert edges[2] - 1e-12 <= interval.high <= edges[3] + 1e-12
 
 
-def test_bootstrap_in_blocks_spans_two_standard_errors_whatever_the_row_order(spark):
+@pytest.mark.parametrize("block_size", [2, 200])
+def test_bootstrap_in_blocks_spans_two_standard_errors_whatever_the_row_order(spark, block_size):
     draw = random.Random(3)
     samples = {"varied": [draw.random() for _ in range(1500)], "equal": [0.1] * 700}
-    intervals = intervals_of(spark, samples, block_size=200)
+    intervals = intervals_of(spark, samples, block_size=block_size)
     varied, error = intervals["varied"], statistics.pstdev(samples["varied"]) / math.sqrt(1500)
     assert 1.7 < (varied.mean - varied.low) / error < 2.3
     assert 1.7 < (varied.high - varied.mean) / error < 2.3
     assert intervals["equal"].low == intervals["equal"].high == 0.1
-    again = intervals_of(spark, samples, block_size=200)["varied"]
+    again = intervals_of(spark, samples, block_size=block_size)["varied"]
     assert (again.low, again.high) == (varied.low, varied.high)
 
 
