@@ -64,7 +64,7 @@ class Folder:
 
     def _rename(self, source, name: str) -> None:
         if self.has(name):
-            raise FileExistsError(self.path_of(name))
+            raise FileExistsError(f"{self.path_of(name)} is taken; its draft stays at {source}")
         if not self._files.rename(source, self._locate(name)):
             raise OSError(f"Could not publish {self.path_of(name)}")
 

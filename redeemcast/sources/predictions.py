@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +15,19 @@ from redeemcast.sources.schemas import PREDICTIONS
 # An output is named by this prefix and the month, day, hour and minute of its run.
 _PREFIX = "base"
 
-_log = logging.getLogger(__name__)
-
 
 def output_name(run_time: datetime) -> str:
     """The name of a run's output, such as "base01_18_09_42"."""
     return f"{_PREFIX}{run_time:%m_%d_%H_%M}"
 
 
+def check_name_is_free(spark: SparkSession, output_dir: str, run_time: datetime) -> None:
+    """Raise `FileExistsError` if the output of `run_time` exists, before work is spent on it."""
+    folder, name = Folder(spark, output_dir), output_name(run_time)
+    if folder.has(name):
+        raise FileExistsError(folder.path_of(name))
+
+
 def write_predictions(
     scored: DataFrame,
     output_dir: str,
@@ -31,13 +36,19 @@ def write_predictions(
 ) -> str:
     """Write a new output named after the run time and return its path. A taken name is an error.
 
-    The output is a folder of part files. `single_file` funnels it through one task, for
-    receivers of small outputs that need one file.
+    The output is a folder of part files that appears whole or not at all. Should another run take
+    its name meanwhile, the finished draft stays. `single_file` funnels the rows through one task,
+    for receivers of small outputs that need one file.
     """
-    path = f"{output_dir}/{output_name(run_time or datetime.now())}"
-    lines = scored.select(*PREDICTIONS.names)
-    (lines.repartition(1) if single_file else lines).write.csv(path, header=False)
-    return path
+    folder, name = Folder(scored.sparkSession, output_dir), output_name(run_time or datetime.now())
+    lines, draft = scored.select(*PREDICTIONS.names), folder.make_subfolder("_draft-")
+    try:
+        (lines.repartition(1) if single_file else lines).write.csv(folder.path_of(draft), "append")
+    except Exception:
+        folder.remove_own_subfolders()
+        raise
+    folder.publish(draft, name)
+    return folder.path_of(name)
 
 
 def read_predictions(spark: SparkSession, *paths: str) -> DataFrame:
@@ -48,20 +59,22 @@ def read_predictions(spark: SparkSession, *paths: str) -> DataFrame:
 def export_runs(scores: DataFrame, output_dir: str) -> None:
     """Write the finite scores of many runs in one pass, one output per minute of `scored_at`.
 
-    Each output appears whole or not at all. One that is already published stays as it is, so a
-    repeated or resumed export only adds those that are missing.
+    Each output appears whole or not at all. A repeated or resumed export adds those that are
+    missing. If a published one has other rows than its name would get now, nothing is written and
+    `FileExistsError` is raised.
     """
-    folder = Folder(scores.sparkSession, output_dir)
-    published = _published(folder)
-    if published:
-        _log.warning("Keeping the published outputs %s", ", ".join(published))
+    spark = scores.sparkSession
+    folder = Folder(spark, output_dir)
     parts = (F.month, F.dayofmonth, F.hour, F.minute)
     stamp = F.concat_ws("_", *(F.lpad(part("scored_at").cast("string"), 2, "0") for part in parts))
-    lines = (
-        scores.where(is_finite("prob"))
-        .select(F.concat(F.lit(_PREFIX), stamp).alias("output_name"), *PREDICTIONS.names)
-        .where(~F.col("output_name").isin(published))
-    )
+    name = F.concat(F.lit(_PREFIX), stamp).alias("output_name")
+    lines = scores.where(is_finite("prob")).select(name, *PREDICTIONS.names)
+    if published := _published(folder):
+        repeated = _fingerprints(lines.where(F.col("output_name").isin(published)))
+        stored = _fingerprints(_read_named(spark, folder, repeated))
+        if differing := sorted(each for each in repeated if repeated[each] != stored.get(each)):
+            raise FileExistsError(f"{output_dir} has other rows under the names {differing}.")
+        lines = lines.where(~F.col("output_name").isin(published))
     drafts = folder.make_subfolder("_drafts-")
     try:
         lines.write.partitionBy("output_name").csv(folder.path_of(drafts), "append", header=False)
@@ -74,10 +87,21 @@ def export_runs(scores: DataFrame, output_dir: str) -> None:
 def read_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
     """The rows of all outputs in a folder, each with its `output_name`."""
     folder = Folder(spark, output_dir)
-    rows = read_predictions(spark, *map(folder.path_of, _published(folder)))
+    return _read_named(spark, folder, _published(folder))
+
+
+def _read_named(spark: SparkSession, folder: Folder, names: Iterable[str]) -> DataFrame:
+    rows = read_predictions(spark, *map(folder.path_of, names))
     parent = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
     return rows.selectExpr(f"{parent} AS output_name", "*")
 
 
+def _fingerprints(lines: DataFrame) -> dict[str, tuple]:
+    """Each output's number of rows, and a hash of them that does not depend on their order."""
+    fields = (F.col(field.name).cast(field.dataType) for field in PREDICTIONS)
+    content = F.sum(F.xxhash64(*fields).cast("decimal(38, 0)"))
+    return dict(lines.groupBy("output_name").agg(F.struct(F.count("*"), content)).collect())
+
+
 def _published(folder: Folder) -> list[str]:
     return [name for name in folder.names_in(".") if name.startswith(_PREFIX)]
