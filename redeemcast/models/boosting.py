@@ -19,18 +19,23 @@ from redeemcast.features.catalogue import STANDARD_FEATURES
 from redeemcast.models.trees import Node, TreeEnsemble, rank_by_splits
 from redeemcast.session import materialize, small_frame
 
-# Spark's trees have no branch for missing values, so these are given a value of their own.
-_MISSING = -1
-# Each level of each tree is a Spark job. Smaller tasks cost more to start than they save.
-_MIN_ROWS_PER_TASK = 10_000
+# Spark's trees have no branch for missing values, so these get a value below all real ones.
+_MISSING = -1e300
 _DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
+class NoExamplesError(ValueError):
+    """There is nothing to learn from."""
+
+
 @dataclass(frozen=True)
 class BoostingSettings:
     """How trees are grown. Rows are drawn per tree and features per split.
 
     A `positive_weight` other than 1 favours one class, and so shifts the probabilities.
+
+    Spark ML draws rows within each of the `partitions`, by default one per core. Set their number
+    to get the same trees from the same examples on every cluster.
     """
 
     rounds: int = 100
@@ -42,6 +47,7 @@ class BoostingSettings:
     min_gain: float = 0.0
     positive_weight: float = 1.0
     seed: int = 2016
+    partitions: int | None = None
 
 
 CLASSIFIER_SETTINGS = BoostingSettings()
@@ -78,7 +84,8 @@ class BoostedModel:
         """Replace the model's features by `prob` or, from a regressor, by an unbounded `score`."""
         features = self.features
         others = [name for name in matrix.columns if name not in features]
-        scored = self.trees.transform(matrix.withColumn("features", _vector_of(features)))
+        vector = array_to_vector(_values_of(features))
+        scored = self.trees.transform(matrix.withColumn("features", vector))
         if self.is_classifier:
             result = vector_to_array(scored["probability"])[1]
             return scored.withColumn("prob", result).selectExpr(*others, "prob")
@@ -131,11 +138,9 @@ def _fit(
     # Boosting pairs rows with their residuals by position, so a partition that is lost has to
     # come back in the same order. A checkpoint ensures that, and keeps the hundreds of jobs from
     # each carrying the plan of the matrix. Spark ML checkpoints the residuals to the same folder.
-    weight = F.expr(f"double(IF(label = 1, {settings.positive_weight}, 1)) AS weight")
-    examples = materialize(matrix.select(_vector_of(features).alias("features"), "label", weight))
-    rows = examples.count()
-    if rows == 0:
-        raise ValueError("There are no receipts to learn from; check the folds' dates.")
+    examples = materialize(_examples(matrix, features, settings))
+    if examples.isEmpty():
+        raise NoExamplesError("There are no receipts to learn from; check the folds' dates.")
     learner.setParams(
         maxIter=settings.rounds,
         stepSize=settings.learning_rate,
@@ -147,17 +152,36 @@ def _fit(
         weightCol="weight",
         seed=settings.seed,
     )
-    trees = learner.fit(examples.coalesce(math.ceil(rows / _MIN_ROWS_PER_TASK)))
+    trees = learner.fit(examples)
     # The assembler records the feature names, and lets plain Spark ML apply a saved model.
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     return BoostedModel(PipelineModel([assembler, trees]))
 
 
-def _vector_of(features: Sequence[str]) -> Column:
-    """What a `VectorAssembler` would build, but with null, NaN and infinity as missing values."""
+def _examples(matrix: DataFrame, features: Sequence[str], settings: BoostingSettings) -> DataFrame:
+    """The rows in partitions and in an order that only their content decides.
+
+    Equal rows are counted first, so that many copies can be dealt out to all partitions.
+    """
+    partitions = settings.partitions or matrix.sparkSession.sparkContext.defaultParallelism
+    weight = F.expr(f"double(IF(label = 1, {settings.positive_weight}, 1)) AS weight")
+    return (
+        matrix.groupBy(_values_of(features).alias("inputs"), "label")
+        .count()
+        # The last bits of a mean depend on the order of summing, so they are left out of the hash.
+        .selectExpr("*", "xxhash64(CAST(inputs AS ARRAY<FLOAT>), label) AS lot")
+        .selectExpr("*", f"explode(sequence(1, least(count, {partitions}))) AS first_copy")
+        .repartition(partitions, "lot", "first_copy")
+        .sortWithinPartitions("lot", "first_copy")
+        .selectExpr("inputs", "label", f"explode(sequence(first_copy, count, {partitions}))")
+        .select(array_to_vector(F.col("inputs")).alias("features"), "label", weight)
+    )
+
+
+def _values_of(features: Sequence[str]) -> Column:
+    """What a `VectorAssembler` would gather, but with null, NaN and infinity as missing values."""
     values = f"array({', '.join(f'double({name})' for name in features)})"
-    or_missing = f"value -> IF(abs(value) < double('Infinity'), value, {_MISSING})"
-    return array_to_vector(F.expr(f"transform({values}, {or_missing})"))
+    return F.expr(f"transform({values}, value -> IF(abs(value) < {-_MISSING}, value, {_MISSING}))")
 
 
 def _read_tree(description: str, features: Sequence[str], weight: float) -> dict[int, Node]:

@@ -4,18 +4,16 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from redeemcast.session import small_frame
+from redeemcast.session import materialize, small_frame
 from redeemcast.sources.schemas import TREE_NODES, conform
 
-MAX_NODES = 100_000
-
 # Zero, through a lambda. That keeps the projection out of whole-stage code generation, which
 # would put all trees into one method too large to compile; the ordinary generator splits them.
 _ZERO = "transform(array(0D), zero -> zero)[0]"
@@ -42,19 +40,8 @@ class TreeEnsemble:
 
     trees: Mapping[int, Tree]
 
-    @classmethod
-    def from_nodes(cls, nodes: DataFrame) -> TreeEnsemble:
-        """Load a node table. It becomes part of the query plan, hence the bound on its size."""
-        rows = conform(nodes, TREE_NODES, "tree nodes").take(MAX_NODES + 1)
-        if len(rows) > MAX_NODES:
-            raise ValueError(f"An ensemble may have at most {MAX_NODES} nodes.")
-        trees = defaultdict(dict)
-        for tree_no, node_no, *node in rows:
-            trees[tree_no][node_no] = Node(*node)
-        return cls(dict(trees))
-
     def to_nodes(self, spark: SparkSession) -> DataFrame:
-        """The node table that `from_nodes` reads."""
+        """The node table that a `StoredEnsemble` reads."""
         rows = (
             (tree_no, node_no, *node)
             for tree_no, tree in self.trees.items()
@@ -71,11 +58,6 @@ class TreeEnsemble:
         tested = (node.feature for tree in self.trees.values() for node in tree.values())
         return Counter(feature for feature in tested if feature is not None)
 
-    def tested(self, features: Sequence[str]) -> list[str]:
-        """Those of `features` that some split tests. The others need not be computed."""
-        counts = self.split_counts()
-        return [name for name in features if name in counts]
-
     def margin(self, features: Collection[str]) -> Column:
         """The sum of the leaves that a row reaches, for rows with the given feature columns."""
         return F.expr(_balanced_sum([_ZERO, *self._leaves(features)]))
@@ -106,6 +88,50 @@ class TreeEnsemble:
         return [_walk(self.trees[number], 1, features) for number in sorted(self.trees)]
 
 
+class StoredEnsemble:
+    """A node table of any size. Trees become part of a query plan, so they are applied in groups.
+
+    A group has the consecutive trees that start within a stretch of `group_nodes` nodes. One group
+    is loaded at a time, and the rows are stored with their margin so far before the next.
+    """
+
+    def __init__(self, nodes: DataFrame, group_nodes: int = 20_000) -> None:
+        self._nodes = conform(nodes, TREE_NODES, "tree nodes")
+        # The window is unpartitioned, over one row per tree.
+        group = f"(sum(count) OVER (ORDER BY tree_no) - count) DIV {group_nodes} AS group"
+        trees = self._nodes.groupBy("tree_no").count().selectExpr("tree_no", group)
+        spans = trees.groupBy("group").agg(F.min("tree_no"), F.max("tree_no"))
+        self._spans = [(first, last) for _, first, last in sorted(spans.collect())]
+
+    def tested(self, features: Sequence[str]) -> list[str]:
+        """Those of `features` that some split tests. The others need not be computed."""
+        offered = self._nodes.select("feature_name").where(F.col("feature_name").isin(*features))
+        names = {name for (name,) in offered.distinct().collect()}
+        return [name for name in features if name in names]
+
+    def steps(
+        self, rows: DataFrame, features: Collection[str]
+    ) -> Iterator[tuple[TreeEnsemble, DataFrame]]:
+        """Each group of trees in order, and `rows` with the `margin` of the groups before it."""
+        rows, group = rows.withColumn("margin", F.lit(0.0)), None
+        for first, last in self._spans:
+            if group is not None:
+                rows = materialize(_advanced(rows, group, features))
+            trees = defaultdict(dict)
+            nodes = self._nodes.where(F.col("tree_no").between(first, last))
+            for tree_no, node_no, *node in nodes.collect():
+                trees[tree_no][node_no] = Node(*node)
+            group = TreeEnsemble(dict(trees))
+            yield group, rows
+
+    def with_margin(self, rows: DataFrame, features: Collection[str]) -> DataFrame:
+        """Add the `margin` of all trees to rows that have the given feature columns."""
+        result = rows.withColumn("margin", F.lit(0.0))
+        for group, before in self.steps(rows, features):
+            result = _advanced(before, group, features)
+        return result
+
+
 def probability(log_odds: Column) -> Column:
     """The logistic function."""
     return 1 / (1 + F.exp(-log_odds))
@@ -123,6 +149,10 @@ def rank_by_splits(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _advanced(rows: DataFrame, group: TreeEnsemble, features: Collection[str]) -> DataFrame:
+    return rows.withColumn("margin", F.col("margin") + group.margin(features))
+
+
 def _walk(tree: Tree, number: int, features: Collection[str]) -> str:
     """SQL for the leaf value under a node. Only names from `features` ever enter the text."""
     node = tree.get(number, Node(None, 0.0))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redeemcast.functions.numbers import is_finite, safe_ratio
-from redeemcast.models.trees import TreeEnsemble
+from redeemcast.models.trees import StoredEnsemble
 from redeemcast.operators.auc import is_usable, roc_auc
 from redeemcast.operators.bootstrap import bootstrap_mean
 from redeemcast.operators.folds import TEST, Fold
@@ -112,7 +112,7 @@ def evaluate_scored_month(
     labelled: DataFrame,
     scoring: DataFrame,
     reports: DataFrame,
-    ensemble: TreeEnsemble,
+    ensemble: StoredEnsemble,
     fold: Fold = TEST,
 ) -> DataFrame:
     """The headline metric of a stored model once purchase reports are in, per `segment`.

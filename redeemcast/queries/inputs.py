@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from redeemcast.models.trees import TreeEnsemble
+from redeemcast.models.trees import StoredEnsemble
 from redeemcast.operators.cleaning import prepare, receipts_of
 from redeemcast.plans.snapshots import every
 from redeemcast.sources.tables import read_table
@@ -40,6 +40,6 @@ def run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "holdout_scores")
 
 
-def stored_ensemble(spark: SparkSession, data_dir: str) -> TreeEnsemble:
+def stored_ensemble(spark: SparkSession, data_dir: str) -> StoredEnsemble:
     """The trees that were handed over as a table."""
-    return TreeEnsemble.from_nodes(read_table(spark, data_dir, "tree_nodes"))
+    return StoredEnsemble(read_table(spark, data_dir, "tree_nodes"))

@@ -1,4 +1,4 @@
-"""The ready-made queries that train, on held-out rows, with each ensemble cut short for speed."""
+"""The ready-made queries that train, on held-out rows, most with short ensembles for speed."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from redeemcast.queries import features
 from redeemcast.queries.registry import QUERIES
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture
 def short_ensembles(monkeypatch) -> None:
     fit = boosting._fit
 
@@ -29,11 +29,11 @@ def short_ensembles(monkeypatch) -> None:
         ("rolling_backtest", 2, "mean_auc"),
         ("compare_feature_sets", 4, "mean_auc"),
         ("feature_group_ablation", 5, "mean_auc"),
-        ("tune_boosting", 9, "mean_auc"),
         ("prune_features", 157, "mean_auc"),
         ("learning_curve", 2, "auc"),
     ],
 )
+@pytest.mark.usefixtures("short_ensembles")
 def test_every_model_of_an_experiment_beats_chance(spark, medium_dir, name, rows, metric):
     results = [row[metric] for row in QUERIES[name](spark, medium_dir).collect()]
     assert len(results) == rows
@@ -41,6 +41,7 @@ def test_every_model_of_an_experiment_beats_chance(spark, medium_dir, name, rows
 
 
 @pytest.mark.parametrize("name", ["train_and_score", "train_regressor_early_stop"])
+@pytest.mark.usefixtures("short_ensembles")
 def test_every_held_out_receipt_is_scored_better_than_by_chance(spark, medium_dir, name):
     scored = QUERIES[name](spark, medium_dir).withColumnRenamed("score", "prob")
     metric = roc_auc(scored.selectExpr("*", "'validate' AS fold"), ["fold"]).first()
@@ -49,7 +50,13 @@ def test_every_held_out_receipt_is_scored_better_than_by_chance(spark, medium_di
     assert 0.7 < metric.auc < 0.9
 
 
-def test_importance_ranks_follow_the_split_counts(spark, awkward_dir):
+def test_tuning_at_its_real_settings_compares_nine_good_models(spark, medium_dir):
+    aucs = [row.mean_auc for row in QUERIES["tune_boosting"](spark, medium_dir).collect()]
+    assert len(set(aucs)) == 9
+    assert min(aucs) >= 0.62 and 0.66 <= max(aucs) <= 0.9
+
+
+def test_importance_ranks_follow_the_split_counts(spark, awkward_dir, short_ensembles):
     ranking = QUERIES["feature_importance"](spark, awkward_dir).collect()
     assert ranking
     for _, splits, rank in ranking:

@@ -7,21 +7,23 @@ import statistics
 from collections import defaultdict
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from redeemcast.features.catalogue import STANDARD_FEATURES
-from redeemcast.models import trees
 from redeemcast.models.boosting import BoostedModel, BoostingSettings, fit_classifier, fit_regressor
 from redeemcast.models.early_stopping import stop_early
-from redeemcast.models.trees import Node, TreeEnsemble, probability
+from redeemcast.models.trees import Node, StoredEnsemble, TreeEnsemble, probability
 from redeemcast.operators.auc import roc_auc
 from redeemcast.plans import experiments
 from redeemcast.plans.experiments import Holdout
+from redeemcast.plans.prediction import score_with_ensemble
 from redeemcast.plans.snapshots import backfill_matrices
-from redeemcast.queries.inputs import BACKTEST_STARTS, labelled_log
+from redeemcast.queries.inputs import BACKTEST_STARTS, labelled_log, raw_logs
+from redeemcast.queries.sql import statement
 from redeemcast.session import small_frame
 from redeemcast.sources.tables import read_table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 FEW_TREES = BoostingSettings(rounds=3)
 
@@ -61,8 +63,9 @@ def test_a_saved_model_keeps_its_features_and_scores(tmp_path, holdout, model):
 
 
 def test_exported_trees_score_like_the_model_null_rates_included(spark, holdout, model):
-    ensemble = TreeEnsemble.from_nodes(model.ensemble().to_nodes(spark))
-    rows = holdout.validate.withColumn("exported", probability(ensemble.margin(STANDARD_FEATURES)))
+    ensemble = StoredEnsemble(model.ensemble().to_nodes(spark))
+    rows = ensemble.with_margin(holdout.validate, STANDARD_FEATURES)
+    rows = rows.withColumn("exported", probability(rows.margin))
     assert not rows.where("discount_rate IS NULL").isEmpty()
     assert max(abs(row.prob - row.exported) for row in model.score(rows).collect()) < 1e-12
 
@@ -73,6 +76,19 @@ def test_training_copes_with_one_class_and_values_that_are_not_finite(spark):
     assert [row.prob < 0.5 for row in scored] == [True] * 3
 
 
+def test_a_missing_rate_is_told_from_every_real_one(spark):
+    examples = [(None, 1), (-1.0, 0), (-1e9, 0), (0.9, 0)] * 30
+    rows = small_frame(spark, examples, "rate double, label int")
+    scored = fit_classifier(rows, ["rate"], FEW_TREES).score(rows).collect()
+    assert all((row.prob > 0.5) == row.label for row in scored)
+
+
+def test_shuffled_training_rows_give_the_same_model(holdout):
+    shuffled = holdout.train.repartition(3).sortWithinPartitions("coupon_id")
+    models = (fit_classifier(rows, settings=FEW_TREES) for rows in (holdout.train, shuffled))
+    assert_same_rows(*(model.score(holdout.train).collect() for model in models))
+
+
 def test_weighting_the_positives_raises_the_probability(spark):
     rows = small_frame(spark, [(0, 1), (0, 0), (0, 0), (0, 0)] * 50, "x int, label int")
     plain, weighted = (
@@ -87,6 +103,16 @@ def test_training_without_rows_says_so(holdout):
         fit_classifier(holdout.train.where("false"))
 
 
+def test_experiments_on_an_empty_train_fold_score_all_rows_alike(holdout):
+    empty = replace(holdout, train=holdout.train.limit(0), features=["distance", "weekday"])
+    (outcome,) = experiments.validate_offline(empty).collect()
+    assert (outcome.train_receipts, outcome.mean_auc) == (0, 0.5)
+    grid = experiments.tune(empty).collect()
+    assert [(row.mean_auc, row.is_best) for row in grid] == [(0.5, 1)] + [(0.5, 0)] * 8
+    assert [row.importance for row in experiments.prune(empty, steps=2).collect()] == [0] * 3
+    assert experiments.regress_with_early_stop(empty).select("score").distinct().count() == 1
+
+
 def test_a_walk_follows_thresholds_null_branches_and_absent_nodes(spark):
     ensemble = TreeEnsemble(
         {
@@ -102,10 +128,13 @@ def test_a_walk_follows_thresholds_null_branches_and_absent_nodes(spark):
     assert dict(staged.collect()) == {2: 2, 5: 12, 9: 112}
 
 
-def test_an_oversized_ensemble_is_refused(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(trees, "MAX_NODES", 10)
-    with pytest.raises(ValueError, match="at most 10 nodes"):
-        TreeEnsemble.from_nodes(read_table(spark, small_dir, "tree_nodes"))
+def test_an_ensemble_of_several_groups_scores_and_stops_like_one(spark, awkward_dir):
+    ensemble = StoredEnsemble(read_table(spark, awkward_dir, "tree_nodes"), group_nodes=10)
+    assert len(list(ensemble.steps(spark.range(1), []))) == 3
+    scored = score_with_ensemble(*raw_logs(spark, awkward_dir), ensemble)
+    assert_matches_sql(scored, statement("score_with_saved_trees"), awkward_dir)
+    replay = experiments.replay_ensemble(labelled_log(spark, awkward_dir), ensemble)
+    assert_matches_sql(replay, statement("saved_trees_stopping_round"), awkward_dir)
 
 
 @pytest.mark.parametrize(
@@ -133,6 +162,13 @@ def test_the_regressor_scores_like_one_that_was_stopped_at_its_best_round(holdou
     assert_same_rows([row[:-1] for row in scored], scores_after(best))
     assert error(scored) <= error(scores_after(best + 1))
 
+    progress = experiments.regressor_progress(holdout, settings, patience=2).collect()
+    assert [row.tree_no for row in progress] == list(range(1, min(best + 2, 6) + 1))
+    (marked,) = (row for row in progress if row.is_best)
+    hits, misses = (np.array([row.score for row in scored if row.label == y]) for y in (1, 0))
+    auc = np.mean(np.sign(hits[:, None] - misses)) / 2 + 0.5
+    assert tuple(marked) == pytest.approx((best, error(scored), 1, auc))
+
 
 def test_tuning_reads_shorter_models_off_the_longest(holdout):
     grid = experiments.tune(holdout, learning_rates=[0.3, 0.05], rounds=[3, 5]).collect()
