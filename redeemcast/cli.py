@@ -8,13 +8,14 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from redeemcast.features.catalogue import FEATURE_SETS
-from redeemcast.models.boosting import CLASSIFIER_SETTINGS, BoostingSettings
-from redeemcast.models.trees import TreeEnsemble
+from redeemcast.models.boosting import CLASSIFIER_SETTINGS, REGRESSOR_SETTINGS, BoostingSettings
+from redeemcast.models.trees import StoredEnsemble
 from redeemcast.operators.cleaning import prepare
 from redeemcast.operators.folds import TEST, folds_for
 from redeemcast.plans import experiments, prediction, snapshots
@@ -23,11 +24,12 @@ from redeemcast.queries.registry import QUERIES
 from redeemcast.session import build_session
 from redeemcast.sources import schemas
 from redeemcast.sources.csv_logs import LAYOUTS, STATUS, IngestedLog, ingest_csv, stream_lines
-from redeemcast.sources.predictions import write_predictions
+from redeemcast.sources.predictions import check_name_is_free, write_predictions
 from redeemcast.sources.stored_table import StoredTable
 from redeemcast.sources.tables import read_parquet, read_table, stream_table
 from redeemcast.streaming.activity import MerchantDaily, SameDayRepeats, UserActivity
 from redeemcast.streaming.ingest import IngestLog
+from redeemcast.streaming.job import StreamJob
 from redeemcast.streaming.outcomes import LabelReceipts, MonitorAuc
 from redeemcast.streaming.scoring import AttachHistory, RescoreMonth
 
@@ -37,6 +39,7 @@ _EXPERIMENTS = {
     "ablate": experiments.ablate,
     "prune": experiments.prune,
     "learning-curve": experiments.learning_curve,
+    "regress": experiments.regressor_progress,
 }
 
 # Each streaming job with the tables that it follows.
@@ -78,10 +81,12 @@ def predict(spark: SparkSession, args: Namespace) -> None:
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Write a prediction file with stored trees, without training."""
-    ensemble = TreeEnsemble.from_nodes(spark.read.parquet(args.trees))
+    run_time = datetime.now()
+    check_name_is_free(spark, args.output, run_time)
+    ensemble = StoredEnsemble(spark.read.parquet(args.trees))
     fold, features = folds_for(args.scoring_start)[-1], FEATURE_SETS[args.features]
     scored = prediction.score_with_ensemble(*_both_logs(spark, args), ensemble, fold, features)
-    print(write_predictions(scored, args.output))
+    print(write_predictions(scored, args.output, run_time))
 
 
 def experiment(spark: SparkSession, args: Namespace) -> None:
@@ -93,8 +98,8 @@ def experiment(spark: SparkSession, args: Namespace) -> None:
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Store a delivery of CSV files as a table, with its bad lines in quarantine."""
-    log = ingest_csv(spark, args.files, LAYOUTS[args.layout], args.table)
+    """Add a delivery of CSV files to a table, with its bad lines in quarantine."""
+    log = ingest_csv(spark, args.files, LAYOUTS[args.layout], args.table, replace=args.replace)
     print(f"{log.rows.count()} rows stored, {log.rejects.count()} lines quarantined")
 
 
@@ -126,7 +131,7 @@ def upsert_scores(spark: SparkSession, args: Namespace) -> None:
 def stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Append arriving labelled CSV files to the prepared log."""
     lines = stream_lines(spark, args.files)
-    IngestLog(spark, args.output).start(lines, every=args.every).awaitTermination()
+    _run_stream(IngestLog(spark, args.output), [lines], args.every)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -137,9 +142,9 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         static["labelled"] = read_table(spark, args.data_dir, "coupon_log")
         static["fold"] = folds_for(args.scoring_start)[-1]
     if issubclass(job, RescoreMonth):
-        static["ensemble"] = TreeEnsemble.from_nodes(read_table(spark, args.data_dir, "tree_nodes"))
+        static["ensemble"] = StoredEnsemble(read_table(spark, args.data_dir, "tree_nodes"))
     streams = [stream_table(spark, args.data_dir, table) for table in followed]
-    job(spark, args.output, **static).start(*streams, every=args.every).awaitTermination()
+    _run_stream(job(spark, args.output, **static), streams, args.every)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -158,11 +163,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(SparkSession.getActiveSession() or build_session(settings), args)
 
 
+def _run_stream(job: StreamJob, streams: Sequence[DataFrame], every: str | None) -> None:
+    if every:
+        job.follow(*streams, every=every)
+    else:
+        job.drain(*streams)
+
+
 def _read_log(spark: SparkSession, path: str, layout: str) -> DataFrame:
     table = StoredTable(spark, path)
     rows = table.read() if table.exists() else spark.read.parquet(path)
     if table.exists() and STATUS in rows.columns:
-        rows = IngestedLog.from_stored(rows).rows
+        rows = IngestedLog.from_deliveries(rows).rows
     return schemas.conform(rows, LAYOUTS[layout], path)
 
 
@@ -175,7 +187,9 @@ def _both_logs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFra
 
 
 def _settings(args: Namespace) -> BoostingSettings:
-    return BoostingSettings(rounds=args.rounds, learning_rate=args.learning_rate)
+    usual = REGRESSOR_SETTINGS if getattr(args, "kind", None) == "regress" else CLASSIFIER_SETTINGS
+    given = {name: getattr(args, name) for name in ("rounds", "learning_rate", "partitions")}
+    return replace(usual, **{name: value for name, value in given.items() if value is not None})
 
 
 def _parser() -> ArgumentParser:
@@ -209,7 +223,9 @@ def _parser() -> ArgumentParser:
     scoring = command(score, "labelled", "scoring", "trees", "output")
     experimenting = command(experiment, "labelled")
     experimenting.add_argument("kind", choices=_EXPERIMENTS)
-    command(ingest, "files", "table").add_argument("layout", choices=LAYOUTS)
+    delivering = command(ingest, "files", "table")
+    delivering.add_argument("layout", choices=LAYOUTS)
+    delivering.add_argument("--replace", action="store_true", help="drop deliveries of these files")
     backfilling = command(backfill, "labelled", "table")
     rolling = command(roll_history, "labelled", "table")
     command(merge_reports, "labelled", "scoring", "reports", "table")
@@ -222,8 +238,9 @@ def _parser() -> ArgumentParser:
     querying.add_argument("--output", metavar="PATH", help="a new Parquet folder")
 
     for sub in (predicting, experimenting):
-        sub.add_argument("--rounds", type=int, default=CLASSIFIER_SETTINGS.rounds)
-        sub.add_argument("--learning-rate", type=float, default=CLASSIFIER_SETTINGS.learning_rate)
+        sub.add_argument("--rounds", type=int, help="the number of trees")
+        sub.add_argument("--learning-rate", type=float)
+        sub.add_argument("--partitions", type=int, help="of the examples; one per core by default")
         sub.add_argument("--leak-free", action="store_true", help="hide later purchases")
     for sub in (predicting, scoring, experimenting, backfilling):
         sub.add_argument("--features", choices=FEATURE_SETS, default="standard")

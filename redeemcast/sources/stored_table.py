@@ -68,9 +68,9 @@ class StoredTable:
         reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
         return reader.parquet(*sorted(paths)).selectExpr(*schema.names)
 
-    def replace_all(self, rows: DataFrame) -> None:
+    def replace_all(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make `rows` the whole table."""
-        self._commit(self._head(), rows, kept={})
+        self._commit(self._head(), rows, {}, batch_id)
 
     def replace_partitions(
         self, rows: DataFrame, emptied: Iterable[object] = (), batch_id: int | None = None

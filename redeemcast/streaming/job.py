@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from redeemcast.operators.ranking import greatest_per_key
+from redeemcast.sources.buckets import BUCKET, clustered, matching
 from redeemcast.sources.stored_table import StoredTable
 
 _BATCH = "batch_id"
@@ -42,25 +44,35 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch `every` interval, such as "5 minutes", or else until the backlog is done."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(*streams).option("checkpointLocation", f"{self.path}/checkpoint")
-        with _STARTING, _defaults(self.spark, _STATE_ON_DISK):
-            return writer.trigger(**trigger).start()
+    def drain(self, *streams: DataFrame) -> None:
+        """Process what has arrived so far."""
+        self._run(streams, availableNow=True)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Process what has arrived so far and return the result."""
-        self.start(*streams).awaitTermination()
+        """`drain` the streams and return the result."""
+        self.drain(*streams)
         return self.result()
 
+    def follow(self, *streams: DataFrame, every: str) -> None:
+        """Process new arrivals `every` interval, such as "5 minutes", until interrupted."""
+        self._run(streams, processingTime=every)
+
+    def _run(self, streams: Sequence[DataFrame], **trigger) -> None:
+        writer = self.writer(*streams).option("checkpointLocation", f"{self.path}/checkpoint")
+        with _STARTING, _defaults(self.spark, _STATE_ON_DISK):
+            query = writer.trigger(**trigger).start()
+        query.awaitTermination()
+
 
 class BatchTable:
     """A stored table that gains one partition per batch. A repeated batch replaces its own.
 
-    `merge` reduces the rows of several batches to their current state. It is applied on reading,
-    and to compact the table whenever `max_batches` have piled up. A batch thus costs a write of
-    its own rows, not of the table.
+    Partitions are compacted as a counter carries: every `fan_in` batches become one, every
+    `fan_in` of those become one, and so on. The number of partitions, and the number of times that
+    a row is written, thus grow only with the logarithm of the number of batches.
+
+    `merge` reduces the rows of several batches to their current state, on reading and compacting.
+    `keys` are the columns by which rows can be looked up.
     """
 
     def __init__(
@@ -68,29 +80,48 @@ class BatchTable:
         spark: SparkSession,
         path: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        max_batches: int = 20,
+        keys: Sequence[str] = (),
+        fan_in: int = 8,
     ) -> None:
         self._table = StoredTable(spark, path, _BATCH)
         self._merge = merge
-        self._max_batches = max_batches
+        self._keys = keys
+        self._fan_in = fan_in
+
+    def last_batch_id(self) -> int:
+        """The id of the latest batch that was written, or -1."""
+        return self._table.last_batch_id()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        earlier = [batch for batch in map(int, self._table.partitions()) if batch != batch_id]
-        if self._merge and len(earlier) >= self._max_batches:
-            compacted = self._merge(self._table.read(earlier)).drop(_BATCH)
-            self._table.replace_partitions(_of_batch(compacted, max(earlier)), emptied=earlier)
-        self._table.replace_partitions(_of_batch(rows, batch_id), emptied=[batch_id])
+        span = 1
+        while batch_id and batch_id % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        due = [batch for batch in self._batches(before=batch_id) if batch >= batch_id - span]
+        if len(due) > 1:
+            compacted = self._current(self._table.read(due), due)
+            self._table.replace_partitions(self._as_stored(compacted, max(due)), emptied=due)
+        self._table.replace_partitions(self._as_stored(rows, batch_id), [batch_id], batch_id)
 
     def read(self) -> DataFrame:
         """The current state."""
-        rows = self._table.read()
-        if self._merge and len(self._table.partitions()) > 1:
+        return self._current(self._table.read(), self._batches())
+
+    def look_up(self, wanted: DataFrame, before: float = math.inf) -> DataFrame:
+        """The state of the distinct `wanted` keys, now or as it was `before` a batch."""
+        batches = self._batches(before)
+        return self._current(matching(self._table.read(batches), wanted, self._keys), batches)
+
+    def _batches(self, before: float = math.inf) -> list[int]:
+        return [batch for batch in map(int, self._table.partitions()) if batch < before]
+
+    def _current(self, rows: DataFrame, batches: Sequence[int]) -> DataFrame:
+        if self._merge and len(batches) > 1:
             rows = self._merge(rows)
-        return rows.drop(_BATCH)
+        return rows.drop(_BATCH, BUCKET)
 
-    def read_unmerged(self, batch_id: int | None = None) -> DataFrame:
-        """The rows as they are stored: all of them, or those of the latest batch by its id."""
-        return self._table.read(None if batch_id is None else [batch_id]).drop(_BATCH)
+    def _as_stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        rows = clustered(rows, self._keys) if self._keys else rows
+        return rows.selectExpr("*", f"{batch_id}L AS {_BATCH}")
 
 
 def upsert_by(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -98,10 +129,6 @@ def upsert_by(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: greatest_per_key(rows, keys, [_BATCH])
 
 
-def _of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.selectExpr("*", f"{batch_id}L AS {_BATCH}")
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in unset settings for a moment. A query copies the session's settings as it starts."""

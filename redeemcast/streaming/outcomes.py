@@ -11,14 +11,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from redeemcast.functions.dates import parse_day
 from redeemcast.operators.auc import auc_of_tallies, is_usable, merge_tallies, tally_scores
 from redeemcast.operators.cleaning import RECEIPT_COLUMNS
-from redeemcast.operators.lookup import attach_profile
 from redeemcast.operators.measures import distinct_keys
 from redeemcast.operators.reports import RECEIPT_KEY, label_by_reports, standing_reports
 from redeemcast.plans.evaluation import RUN, average_aucs
+from redeemcast.session import materialize
 from redeemcast.sources.stored_table import StoredTable
 from redeemcast.streaming.job import BatchTable, StreamJob, upsert_by
 
 _REPORT_COLUMNS = (*RECEIPT_KEY, "date_used", "sent_at", "update_id")
+# A labelled receipt keeps its yyyyMMdd day under another name. Its arrival tells it from copies.
+_STORED_KEY = ("user_id", "coupon_id", "received_ymd")
+_ARRIVAL = ("arrival_batch", "arrival_no")
 _RUN_COUPON = (*RUN, "coupon_id")
 
 
@@ -26,14 +29,14 @@ class LabelReceipts(StreamJob):
     """Label a stream of scoring receipts from a stream of purchase reports.
 
     A stream-stream join could not take a label back. Instead the standing reports and the
-    labelled receipts are both stored by day of receipt, and a batch relabels the days that it
-    mentions. A report that arrives before its receipt waits in the table.
+    labelled receipts are both stored, and a batch writes only its own receipts and the earlier
+    ones that it reports on. A report that arrives before its receipt waits in the table.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._standing = StoredTable(spark, f"{path}/reports", "date_received")
-        self._labelled = StoredTable(spark, f"{path}/receipts", "received_ymd")
+        self._standing = BatchTable(spark, f"{path}/reports", standing_reports, RECEIPT_KEY)
+        self._labelled = BatchTable(spark, f"{path}/receipts", upsert_by(_ARRIVAL), _STORED_KEY)
 
     def writer(self, receipts: DataFrame, reports: DataFrame) -> DataStreamWriter:
         arrivals = receipts.select(*RECEIPT_COLUMNS).unionByName(
@@ -46,36 +49,37 @@ class LabelReceipts(StreamJob):
         return self._labelled.read().select(*RECEIPT_COLUMNS, "date_used", "label")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        # Merging reports twice is harmless. Adding receipts twice is not, so they commit last.
-        if self._labelled.last_batch_id() == batch_id:
-            return
-        days = [row.date_received for row in batch.select("date_received").distinct().collect()]
-
         reports = batch.where("update_id IS NOT NULL").select(*_REPORT_COLUMNS)
-        if self._standing.exists():
-            reports = reports.unionByName(self._standing.read(days))
-        self._standing.replace_partitions(_by_day(standing_reports(reports)))
-
-        ids = ("user_id", "merchant_id", "coupon_id")
-        receipts = batch.where("update_id IS NULL").selectExpr(*ids, "date_received received_ymd")
-        if self._labelled.exists():
-            receipts = receipts.unionByName(self._labelled.read(days).select(*ids, "received_ymd"))
-        receipts = receipts.withColumn("date_received", F.col("received_ymd"))
-        labelled = label_by_reports(receipts, self._standing.read(days))
-        self._labelled.replace_partitions(_by_day(labelled), batch_id=batch_id)
+        self._standing.write(standing_reports(reports), batch_id)
+
+        receipts = batch.where("update_id IS NULL").selectExpr(
+            "user_id",
+            "merchant_id",
+            "coupon_id",
+            "date_received AS received_ymd",
+            f"{batch_id}L AS arrival_batch",
+            "monotonically_increasing_id() AS arrival_no",
+        )
+        if self._labelled.last_batch_id() >= 0:
+            reported = materialize(distinct_keys(reports, RECEIPT_KEY).toDF(*_STORED_KEY))
+            revised = self._labelled.look_up(reported, before=batch_id)
+            receipts = receipts.unionByName(revised.select(*receipts.columns))
+        receipts = materialize(receipts.withColumn("date_received", F.col("received_ymd")))
+        standing = self._standing.look_up(distinct_keys(receipts, RECEIPT_KEY))
+        self._labelled.write(label_by_reports(receipts, standing), batch_id)
 
 
 class MonitorAuc(StreamJob):
     """Keep each run's mean per-coupon AUC exact over a stream of scores with outcomes.
 
     AUCs of batches cannot be combined, but tallies per score can. A batch adds its tallies, and
-    only the coupons that it mentions are measured again.
+    only those of the coupons that it mentions are read, once, and measured again.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         add_up = partial(merge_tallies, keys=_RUN_COUPON)
-        self._tallies = BatchTable(spark, f"{path}/tallies", add_up)
+        self._tallies = BatchTable(spark, f"{path}/tallies", add_up, _RUN_COUPON)
         self._coupons = BatchTable(spark, f"{path}/coupons", upsert_by(_RUN_COUPON))
         self._metric = StoredTable(spark, f"{path}/metric")
 
@@ -87,14 +91,8 @@ class MonitorAuc(StreamJob):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         self._tallies.write(tally_scores(batch, _RUN_COUPON), batch_id)
-        changed = distinct_keys(self._tallies.read_unmerged(batch_id), _RUN_COUPON)
-        marked = changed.withColumn("changed", F.lit(True))
-        tallies = attach_profile(self._tallies.read_unmerged(), marked, _RUN_COUPON)
-        self._coupons.write(auc_of_tallies(tallies.where("changed"), _RUN_COUPON), batch_id)
+        changed = materialize(distinct_keys(batch, _RUN_COUPON))
+        tallies = materialize(self._tallies.look_up(changed))
+        self._coupons.write(auc_of_tallies(tallies, _RUN_COUPON), batch_id)
         metric = average_aucs(self._coupons.read(), RUN)
         self._metric.replace_all(metric.select(*RUN, "receipts", "coupons", "mean_auc"))
-
-
-def _by_day(rows: DataFrame) -> DataFrame:
-    """Keep every task from writing a small file per day. Spark splits a day that is too large."""
-    return rows.hint("rebalance", "date_received")

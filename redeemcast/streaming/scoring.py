@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from redeemcast.features import history
@@ -12,13 +14,14 @@ from redeemcast.features.builder import group_profile, with_features
 from redeemcast.features.catalogue import HISTORY_FEATURES, STANDARD_FEATURES
 from redeemcast.features.groups import FeatureGroup
 from redeemcast.features.matrix import MATRIX_IDS, finalize_matrix
-from redeemcast.models.trees import TreeEnsemble, probability
+from redeemcast.models.trees import StoredEnsemble, probability
 from redeemcast.operators.cleaning import RECEIPT_COLUMNS, prepare
 from redeemcast.operators.folds import HISTORY, LABEL, TEST, Fold, cut_folds
 from redeemcast.operators.hot_keys import find_hot_keys
 from redeemcast.operators.lookup import attach_profile
 from redeemcast.operators.measures import defaults_of, distinct_keys
 from redeemcast.session import side_by_side
+from redeemcast.sources.buckets import clustered, matching
 from redeemcast.sources.stored_table import StoredTable
 from redeemcast.streaming.job import BatchTable, StreamJob
 
@@ -27,7 +30,7 @@ class AttachHistory(StreamJob):
     """Append each arriving receipt to a table, with its history features.
 
     The history is closed, so its profiles are computed once, at the first start, and stored.
-    Batches and restarts only look them up.
+    Batches and restarts only look up their own keys.
     """
 
     def __init__(
@@ -56,7 +59,7 @@ class AttachHistory(StreamJob):
         def store(profile: tuple[FeatureGroup, StoredTable]) -> None:
             group, table = profile
             if not table.exists():
-                table.replace_all(group_profile(past, group).drop("fold"))
+                table.replace_all(clustered(group_profile(past, group).drop("fold"), group.keys))
 
         side_by_side(self.spark, store, self._profiles)
         return scoring.writeStream.foreachBatch(self._process)
@@ -69,7 +72,7 @@ class AttachHistory(StreamJob):
         hot = find_hot_keys(receipts, [group.keys for group, _ in self._profiles])
         for group, table in self._profiles:
             # Spark broadcasts the keys of a small batch, and then shuffles none of the profile.
-            needed = table.read().join(distinct_keys(batch, group.keys), list(group.keys), "semi")
+            needed = matching(table.read(), distinct_keys(batch, group.keys), group.keys)
             defaults = defaults_of(group.measures)
             receipts = attach_profile(receipts, needed, group.keys, defaults, hot)
             receipts = receipts.withColumns(group.derived_columns())
@@ -81,7 +84,8 @@ class RescoreMonth(AttachHistory):
 
     A receipt gets its history features once. Its label-window features change with later
     arrivals, and through the counts per merchant and discount rate a batch reaches nearly every
-    earlier receipt. So each batch recomputes those features and replaces all predictions.
+    earlier receipt. So batches only store their receipts, and all predictions are replaced once
+    the backlog has been worked off.
     """
 
     def __init__(
@@ -89,18 +93,29 @@ class RescoreMonth(AttachHistory):
         spark: SparkSession,
         path: str,
         labelled: DataFrame,
-        ensemble: TreeEnsemble,
+        ensemble: StoredEnsemble,
         fold: Fold = TEST,
     ) -> None:
         super().__init__(spark, path, labelled, fold, ensemble.tested(STANDARD_FEATURES))
-        self._prob = probability(ensemble.margin(self._features)).alias("prob")
+        self._ensemble = ensemble
         self._predictions = StoredTable(spark, f"{path}/predictions")
 
     def result(self) -> DataFrame:
         return self._predictions.read()
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        super()._process(batch, batch_id)
-        receipts = with_features(self._receipts.read(), self._features)
-        matrix = finalize_matrix(receipts, self._features)
-        self._predictions.replace_all(matrix.select(*MATRIX_IDS, self._prob))
+    def follow(self, *streams: DataFrame, every: str) -> None:
+        later = F.timestamp_seconds(F.lit(0)) + F.lit(every).cast("interval")
+        (milliseconds,) = self.spark.range(1).select(F.unix_millis(later)).first()
+        while True:
+            self.drain(*streams)
+            time.sleep(milliseconds / 1000)
+
+    def drain(self, *streams: DataFrame) -> None:
+        super().drain(*streams)
+        arrived = self._receipts.last_batch_id()
+        if arrived > self._predictions.last_batch_id():
+            receipts = with_features(self._receipts.read(), self._features)
+            matrix = finalize_matrix(receipts, self._features)
+            scored = self._ensemble.with_margin(matrix, self._features)
+            prob = probability(F.col("margin")).alias("prob")
+            self._predictions.replace_all(scored.select(*MATRIX_IDS, prob), arrived)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,7 +17,8 @@ from redeemcast.queries.inputs import stored_ensemble
 from redeemcast.queries.sql import statement
 from redeemcast.session import small_frame
 from redeemcast.sources.csv_logs import stream_lines
-from redeemcast.sources.tables import read_table, stream_table
+from redeemcast.sources.stored_table import StoredTable
+from redeemcast.sources.tables import TABLES, read_table, stream_table
 from redeemcast.streaming.activity import MerchantDaily, SameDayRepeats, UserActivity
 from redeemcast.streaming.ingest import IngestLog
 from redeemcast.streaming.job import BatchTable, upsert_by
@@ -22,7 +26,7 @@ from redeemcast.streaming.outcomes import LabelReceipts, MonitorAuc
 from redeemcast.streaming.scoring import AttachHistory, RescoreMonth
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.failures import stop_before_commit
+from tests.failures import SimulatedStop, stop_before_commit
 
 JOBS = {
     "stream_merchant_daily": (MerchantDaily, ["coupon_log"]),
@@ -108,13 +112,57 @@ def test_each_arriving_line_is_appended_or_quarantined_once(spark, tmp_path, awk
     )
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_rescore_month", "stream_label_receipts", "stream_mean_coupon_auc"]
+)
+def test_a_backlog_of_ten_batches_rewrites_no_table_per_batch(spark, tmp_path, awkward_dir, name):
+    job, followed = JOBS[name]
+    for part in range(10):
+        write_tables({each: awkward_tables()[each][part::10] for each in followed}, tmp_path, part)
+    reader = spark.readStream.option("maxFilesPerTrigger", "1")
+    streams = [reader.schema(TABLES[t]).parquet(f"{tmp_path}/{t}.parquet") for t in followed]
+    written, write = Counter(), StoredTable._write
+
+    def counted_write(table: StoredTable, rows) -> dict[str, str]:
+        folders, home = write(table, rows), Path(table._folder.path)
+        files = (file for folder in folders.values() for file in (home / folder).glob("*.parquet"))
+        written[home.name] += sum(pq.read_metadata(file).num_rows for file in files)
+        return folders
+
+    running = job(spark, f"{tmp_path}/job", *static_inputs(spark, job, awkward_dir))
+    with mock.patch.object(StoredTable, "_write", counted_write):
+        result = running.catch_up(*streams)
+        running.drain(*streams)
+    assert_matches_sql(result, statement(name), awkward_dir)
+
+    # Rewriting all that has arrived with each batch would write every row 5.5 times.
+    largest = "tallies" if job is MonitorAuc else "receipts"
+    assert 0 < written[largest] < 3 * len(awkward_tables()[followed[0]])
+    assert written["predictions"] == (result.count() if job is RescoreMonth else 0)
+    assert len(StoredTable(spark, f"{tmp_path}/job/{largest}").partitions()) == 3
+
+
+def test_following_the_month_drains_it_after_every_pause(spark, tmp_path, awkward_dir):
+    job = RescoreMonth(spark, str(tmp_path), *static_inputs(spark, RescoreMonth, awkward_dir))
+    with (
+        mock.patch.object(job, "drain", side_effect=[None, SimulatedStop]),
+        mock.patch("redeemcast.streaming.scoring.time") as clock,
+        pytest.raises(SimulatedStop),
+    ):
+        job.follow(every="5 minutes")
+    clock.sleep.assert_called_once_with(300)
+
+
 def test_compaction_keeps_the_newest_rows_and_survives_a_replay(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), upsert_by(["key"]), max_batches=2)
-    for batch_id in (0, 1, 2, 2, 3):
+    table = BatchTable(spark, str(tmp_path), upsert_by(["key"]), ["key"], fan_in=2)
+    for batch_id in (0, 1, 2, 2, 3, 4, 4, 5, 6):
         rows = [("shared", batch_id), (f"own {batch_id}", batch_id)]
         table.write(small_frame(spark, rows, "key string, value int"), batch_id)
-    assert dict(table.read().collect()) == {"shared": 3} | {f"own {n}": n for n in range(4)}
-    assert table.read_unmerged().count() == 6
+    assert dict(table.read().collect()) == {"shared": 6} | {f"own {n}": n for n in range(7)}
+    assert StoredTable(spark, str(tmp_path)).partitions() == ["3", "5", "6"]
+    found = table.look_up(small_frame(spark, [("shared",), ("absent",)], "key string"), before=6)
+    assert "PushedFilters: [In(bucket" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.collect() == [("shared", 5)]
 
 
 def test_starting_a_job_leaves_the_session_settings_as_they_were(spark, tmp_path, awkward_dir):
