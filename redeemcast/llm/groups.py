@@ -1,20 +1,14 @@
-"""Totals over groups of any size, none of which has to fit one task."""
+"""Giving rows the summary of their group, however large that is."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from redeemcast.session import materialize
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The width of the session's shuffles."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inner join of `rows` with an aggregate that has one row per key.
 
@@ -22,32 +16,3 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
     shuffle, which an aggregate does not until it has been stored.
     """
     return rows.join(materialize(summary), list(keys))
-
-
-def with_running_total(
-    rows: DataFrame,
-    name: str,
-    amount: Column,
-    keys: Sequence[str],
-    stretch: str,
-    order: Sequence[Column | str],
-) -> DataFrame:
-    """Add `name`: the sum of `amount` over a key's rows, up to and including each.
-
-    The rows of a key are ordered by the column `stretch`, and within a stretch by `order`. Each
-    stretch is sorted in a task of its own, and only their totals meet. Neither the keys nor the
-    stretch may be null.
-    """
-    earlier = Window.partitionBy(*keys).orderBy(stretch).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        rows.groupBy(*keys, stretch)
-        .agg(F.sum(amount).alias(name))
-        .withColumn(name, F.coalesce(F.sum(name).over(earlier), F.lit(0)))
-    )
-    so_far = (
-        Window.partitionBy(*keys, stretch)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    placed = rows.join(offsets, [*keys, stretch])
-    return placed.withColumn(name, F.col(name) + F.sum(amount).over(so_far))

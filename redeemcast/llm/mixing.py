@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redeemcast.llm.columns import words
-from redeemcast.llm.groups import shuffle_partitions, with_running_total
-from redeemcast.session import materialize
+from redeemcast.operators.running_totals import with_running_total
+from redeemcast.session import materialize, shuffle_partitions
 
 _STRETCHES_PER_PARTITION = 4
 _MAX_BROADCAST_BYTES = 8 * 2**20
@@ -156,7 +156,7 @@ def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
 def _queued(sizes: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFrame:
     """Every possible draw with its virtual `finish` time."""
     place = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "epoch", "document"), 32)
-    stretches = _STRETCHES_PER_PARTITION * shuffle_partitions(sizes)
+    stretches = _STRETCHES_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
     draws = (
         sizes.where("size > 0")
         .groupBy("document")
@@ -177,7 +177,7 @@ def _merged(draws: DataFrame) -> DataFrame:
     The sort is by ranges of that time. They widen as it grows, which gives each a small part of
     every source, also of one that is far larger than its target.
     """
-    stretches = _STRETCHES_PER_PARTITION * shuffle_partitions(draws)
+    stretches = _STRETCHES_PER_PARTITION * shuffle_partitions(draws.sparkSession)
     ranged = materialize(draws.withColumn("range", F.floor(stretches * F.log1p("finish"))))
     order = ["finish", "document.source"]
     return with_running_total(ranged, "position", F.col("size"), [], "range", order)

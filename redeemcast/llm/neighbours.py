@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from redeemcast.llm.groups import shuffle_partitions
-from redeemcast.session import materialize
+from redeemcast.session import materialize, shuffle_partitions
 
 _TILE = ("dimensions", "shard", "block")
 _FOUND = "query_id long, vec_id long, score double"
@@ -97,7 +96,7 @@ def nearest_neighbours(
         return (
             rows.withColumn(one, F.pmod(F.xxhash64("vec_id"), F.lit(counts[one])).cast("int"))
             .withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(counts[every] - 1))))
-            .repartition(shuffle_partitions(rows), *_TILE)
+            .repartition(shuffle_partitions(rows.sparkSession), *_TILE)
             .groupBy(*_TILE)
         )
 
