@@ -8,8 +8,9 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 from datetime import date, timedelta
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import ascii_uppercase
 from typing import NamedTuple
+from unicodedata import category
 
 from redeemcast.llm.feistel import Permutation
 
@@ -33,14 +34,10 @@ class Format(NamedTuple):
 def _replace_email(match: re.Match, permutation: Permutation) -> str:
     """Letters and digits before the @ change, each within its class. The domain stays."""
     local, domain = match["local"], match["domain"]
-    characters = [each for each in local.lower() if each.isascii() and each.isalnum()]
-    choices = [digits if each.isdigit() else ascii_lowercase for each in characters]
-    changed = iter(permutation.of_choices(characters, choices, f"email {domain.lower()}"))
-
-    def recased(old: re.Match) -> str:
-        return next(changed).upper() if old[0].isupper() else next(changed)
-
-    return f"{re.sub('[A-Za-z0-9]', recased, local)}@{domain}"
+    folded = [each.lower() if each.isascii() else each for each in local]
+    changed = permutation.of_choices(folded, list(map(_class_of, folded)), f"@{domain.lower()}")
+    recased = (new.upper() if old in ascii_uppercase else new for old, new in zip(local, changed))
+    return f"{''.join(recased)}@{domain}"
 
 
 def _replace_iban(match: re.Match, permutation: Permutation) -> str | None:
@@ -49,7 +46,7 @@ def _replace_iban(match: re.Match, permutation: Permutation) -> str | None:
     country, account = compact[:2], compact[4:]
     if compact[2:4] != _iban_check(country, account):
         return None
-    choices = [digits if each.isdigit() else ascii_uppercase for each in account]
+    choices = list(map(_class_of, account))
     account = "".join(permutation.of_choices(account, choices, f"iban {country}"))
     return _refilled(match[0], country + _iban_check(country, account) + account, "[A-Z0-9]")
 
@@ -132,6 +129,15 @@ def _with_groups(match: re.Match, groups: dict) -> str:
     return text
 
 
+def _class_of(character: str) -> list[str]:
+    """The digits, or letters of one case, among 128 neighbouring code points. A sign is alone."""
+    if not character.isalnum():
+        return [character]
+    first = ord(character) // 128 * 128
+    neighbours = map(chr, range(first, first + 128))
+    return [each for each in neighbours if category(each) == category(character)]
+
+
 def _digits_of(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 

@@ -59,6 +59,12 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_shape(kind, value):
     assert changed(text, b"another key") != result
 
 
+def test_addresses_in_other_scripts_change_within_their_script():
+    result = changed("Иван@example.com")
+    assert re.fullmatch("[\u0400-\u047f]{4}@example.com", result) and not result.startswith("Иван")
+    assert changed(result, step=-1) == "Иван@example.com"
+
+
 def test_check_digits_hold_by_independent_sums():
     card = [int(digit) for digit in changed("4111111111111111")]
     assert (sum(card[1::2]) + sum(2 * each - 9 * (each > 4) for each in card[::2])) % 10 == 0
