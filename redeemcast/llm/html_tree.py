@@ -46,6 +46,7 @@ _FURNITURE_WORDS = frozenset(
     newsletter notice pagination popup promo related replies share sharing sidebar social sponsor
     sponsored subscribe""".split()
 )
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 # Classes like "has-comments" describe an element's state or subject, not its purpose.
 _STATE_PREFIXES = ("has-", "is-", "no-", "with-", "tag-", "category-")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -206,6 +207,8 @@ def _described(tag: str, attributes: dict[str, str]) -> _Element:
     name_words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
     element.name = _DIGITS.sub("", names[0]) if names else ""
     element.cues |= (_FURNITURE_ROLES & {role}) | (_FURNITURE_WORDS & name_words)
+    if name_words & _ARTICLE_WORDS:
+        element.cues -= {"header"}
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
         element.unread = True
     return element

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import takewhile
 
 from redeemcast.llm.html_tree import HEADINGS, LANDMARKS, TEXT, Node
 
@@ -181,8 +182,9 @@ def _main_region(page: _Aligned) -> list[_Aligned]:
     """Descend from the body for as long as one kind of child clearly holds the article.
 
     Children are weighed by their slots' mean over the site, so a short article is still found.
+    An article without a headline takes along one that stands before it.
     """
-    region = [page]
+    region, headlines = [page], []
     while region[0].node.tag != "article":
         kinds = defaultdict(list)
         for child in (child for parent in region for child in parent.children if child.content):
@@ -191,8 +193,12 @@ def _main_region(page: _Aligned) -> list[_Aligned]:
         inner = _article_among([_Candidate(nodes) for nodes in kinds.values()])
         if inner is None:
             break
+        if not inner.has_headline:
+            siblings = (child for parent in region for child in parent.children)
+            earlier = takewhile(lambda child: child is not inner.nodes[0], siblings)
+            headlines += [child for child in earlier if child.node.tag == "h1"]
         region = inner.nodes
-    return region
+    return headlines + region
 
 
 class _Candidate:

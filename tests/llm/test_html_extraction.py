@@ -53,9 +53,11 @@ def unmarked_page(seed: int) -> str:
         ("<div><a href=a>Home</a> | <a href=b>About</a></div><p>see <a href=c>it</a>", "see it"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>e</article>", "a b c d e"),
         ("<div>x " * 3000, " ".join("x" * 3000)),
+        ("<main><h1>t</h1><article>the body</article><div>x</div></main>", "t the body"),
+        ('<div><div class="entry-header"><h2>t</h2></div><p>the body</div>', "t the body"),
         ("<nav>only a menu</nav>", ""),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_a_single_page_is_read_by_its_markup(page, text):
     assert extracted(page) == [text]
