@@ -52,6 +52,7 @@ _STATE_PREFIXES = ("has-", "is-", "no-", "with-", "tag-", "category-")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DIGITS = re.compile(r"\d+")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 # Python refuses to read such a number, and it names no character.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{600,};?")
 # As in browsers, elements below this depth become siblings. Their text stays.
@@ -80,7 +81,6 @@ def parse_page(html: str | None) -> Node:
     builder = _TreeBuilder()
     builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
     builder.close()
-    builder.close_down_to(1)
     root = builder.open[0]
     return _pruned(root, root.reach.chars, in_landmark=False)
 
@@ -164,7 +164,14 @@ class _TreeBuilder(HTMLParser):
         """Browsers read `<![...>` as a comment, where the standard parser may raise."""
         return self.parse_bogus_comment(start, report)
 
-    def close_down_to(self, depth: int) -> None:
+    def close(self) -> None:
+        """As in browsers, a tag or comment that the end of the page cuts off is no text."""
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
+        super().close()
+        self._close_down_to(1)
+
+    def _close_down_to(self, depth: int) -> None:
         self._end_block()
         while len(self.open) > depth:
             element = self.open.pop()
@@ -182,7 +189,7 @@ class _TreeBuilder(HTMLParser):
     def _close_nearest(self, tags, containers=()) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].written in tags:
-                self.close_down_to(depth)
+                self._close_down_to(depth)
                 return
             if self.open[depth].written in containers:
                 return

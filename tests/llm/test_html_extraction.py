@@ -55,9 +55,11 @@ def unmarked_page(seed: int) -> str:
         ("<div>x " * 3000, " ".join("x" * 3000)),
         ("<main><h1>t</h1><article>the body</article><div>x</div></main>", "t the body"),
         ('<div><div class="entry-header"><h2>t</h2></div><p>the body</div>', "t the body"),
+        ('<p>1 < 2 <a href="cut off', "1 < 2"),
+        ("<p>x" + "<!--" * 100_000, "x"),
         ("<nav>only a menu</nav>", ""),
     ],
-    ids=range(14),
+    ids=range(16),
 )
 def test_a_single_page_is_read_by_its_markup(page, text):
     assert extracted(page) == [text]
