@@ -98,16 +98,22 @@ class StoredEnsemble:
     def __init__(self, nodes: DataFrame, group_nodes: int = 20_000) -> None:
         self._nodes = conform(nodes, TREE_NODES, "tree nodes")
         # The window is unpartitioned, over one row per tree.
-        group = f"(sum(count) OVER (ORDER BY tree_no) - count) DIV {group_nodes} AS group"
-        trees = self._nodes.groupBy("tree_no").count().selectExpr("tree_no", group)
-        spans = trees.groupBy("group").agg(F.min("tree_no"), F.max("tree_no"))
-        self._spans = [(first, last) for _, first, last in sorted(spans.collect())]
+        group = f"(sum(nodes) OVER (ORDER BY tree_no) - nodes) DIV {group_nodes} AS group"
+        groups = sorted(
+            self._nodes.groupBy("tree_no")
+            .agg(F.count("*").alias("nodes"), F.collect_set("feature_name").alias("names"))
+            .selectExpr("*", group)
+            .selectExpr("group", "tree_no", "explode_outer(names) AS name")
+            .groupBy("group")
+            .agg(F.min("tree_no"), F.max("tree_no"), F.collect_set("name"))
+            .collect()
+        )
+        self._spans = [(first, last) for _, first, last, _ in groups]
+        self._tested = {name for *_, names in groups for name in names}
 
     def tested(self, features: Sequence[str]) -> list[str]:
         """Those of `features` that some split tests. The others need not be computed."""
-        offered = self._nodes.select("feature_name").where(F.col("feature_name").isin(*features))
-        names = {name for (name,) in offered.distinct().collect()}
-        return [name for name in features if name in names]
+        return [name for name in features if name in self._tested]
 
     def steps(
         self, rows: DataFrame, features: Collection[str]
