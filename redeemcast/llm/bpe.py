@@ -21,11 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 
 from redeemcast.llm.batches import map_values
+from redeemcast.llm.pieces import pieces_of
 
-# The pieces of the ByteLevel pre-tokenizer.
-_PIECE = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
 # About 130 MB for each worker.
 _MAX_REMEMBERED = 1_000_000
 _MAX_REMEMBERED_CHARS = 32
@@ -144,7 +141,7 @@ class _Codec(dict):
             if index % 2:
                 packed.append(struct.pack("<i", self._added[part]))
             else:
-                packed += map(self.__getitem__, _PIECE.findall(part, concurrent=False))
+                packed += map(self.__getitem__, pieces_of(part))
         return np.frombuffer(b"".join(packed), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:

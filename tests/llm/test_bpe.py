@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from redeemcast.llm import queries
 from redeemcast.llm.bpe import BytePairTokenizer, merge_symbols
+from redeemcast.llm.pieces import pieces_of
 from redeemcast.llm.sql import TEXT_CHECKSUMS
 from redeemcast.session import small_frame
 from tests.comparison import assert_same_rows
@@ -44,9 +45,17 @@ def test_the_queue_merges_like_rescanning(symbols):
     assert merge_symbols(symbols, RANKS, RESULTS) == expected
 
 
+def test_every_code_point_is_cut_as_by_the_library(library):
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    for start in range(0, len(characters), 1024):
+        text = "".join(f"a{each}1{each}!{each}" for each in characters[start : start + 1024])
+        expected = [text[slice(*span)] for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert pieces_of(text) == expected
+
+
 def test_awkward_texts_are_encoded_as_by_the_library(spark, tokenizer, library):
     pieces = [*" \t\n\r\x00\x1c\x85\xa0 ​﻿́½٣é語😀", "  ", "'s", "'LL", "a", "42"]
-    pieces += ["<|endoftext|>", "<|endoftext", "...", "the"]
+    pieces += ["<|endoftext|>", "<|endoftext", "...", "the", "\u088f", "\U00011de0", "\U000323b0"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(pieces, k=30)) for _ in range(500)] + ["a" * 100_001, " " * 999]
     docs = documents(spark, texts).coalesce(1)
