@@ -12,6 +12,7 @@ so its memory is the same whatever the size of the data or of a group of copies.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -20,11 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from redeemcast.llm.sorted_arrays import SortedArrays
 from redeemcast.session import materialize, shuffle_partitions
 
 _TILE = ("dimensions", "shard", "block")
 _FOUND = "query_id long, vec_id long, score double"
 _FIRST_RADIUS_SHARE = 1 / 8
+_QUERIES_AT_ONCE = 96
 
 
 @dataclass(frozen=True)
@@ -80,9 +83,9 @@ def nearest_neighbours(
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if shard.num_rows and block.num_rows:
             index = ShardIndex(*_as_arrays(shard), search)
-            for query_id, query in zip(*_as_arrays(block)):
-                ids, distances = index.candidates(query, query_id, k)
-                found.append((np.full(min(k, len(ids)), query_id), ids[:k], distances[:k]))
+            query_ids, points = _as_arrays(block)
+            for query_id, (ids, distances) in zip(query_ids, index.nearest(query_ids, points, k)):
+                found.append((np.full(len(ids), query_id), ids, distances))
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
     vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
@@ -117,54 +120,53 @@ class ShardIndex:
         self._needed = search.collisions_needed
         random = np.random.default_rng(search.seed)
         self._directions = random.standard_normal((search.projections, vectors.shape[1]))
-        projected = self._directions @ vectors.T
-        order = projected.argsort(axis=1)
-        self._rows = order.ravel()
-        self._keys = _keyed(np.take_along_axis(projected, order, axis=1)).ravel()
+        self._arrays = SortedArrays(self._directions @ vectors.T)
         gaps = np.linalg.norm(np.diff(vectors, axis=0), axis=1)
         typical_distance = np.median(gaps[gaps > 0]) if gaps.any() else np.inf
         self._first_radius = _FIRST_RADIUS_SHARE * typical_distance
 
-    def candidates(self, query: np.ndarray, query_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Widen the windows until `k` measured vectors lie within the radius, or none is left.
-
-        Returns the ids and distances of all that were measured, nearest first.
+    def nearest(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query in turn, the ids and distances of the `k` nearest that were measured."""
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            batch = slice(start, start + _QUERIES_AT_ONCE)
+            distances = self.measure(query_ids[batch], queries[batch], k)
+            for own, kth in zip(distances, np.fmin(_kth_least(distances, k), np.inf)):
+                close = np.flatnonzero(own <= kth)
+                best = close[np.lexsort((self._ids[close], own[close]))[:k]]
+                yield self._ids[best], own[best]
+
+    def measure(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+        """Widen each query's windows until `k` measured vectors lie within its radius, or all do.
+
+        Returns the distances of the vectors (columns) from the queries (rows), with NaN for those
+        that collided too rarely to be measured.
         """
-        size, centre = len(self._ids), (self._directions @ query)[:, None]
-        windows = self._keys.searchsorted(_keyed(centre.repeat(2, axis=1)))
-        collisions, distances = np.zeros(size, np.int64), np.full(size, np.inf)
-        eligible = self._ids != query_id
-        waiting, radius = eligible.copy(), self._first_radius
-        while waiting.any():
-            wider = self._windows(centre, radius)
-            entered = np.column_stack((wider[:, 0], windows, wider[:, 1])).reshape(-1, 2)
-            rows = np.concatenate([self._rows[start:end] for start, end in entered.tolist()])
-            collisions += np.bincount(rows, minlength=size)
-            due = np.flatnonzero(waiting & ((collisions >= self._needed) | math.isinf(radius)))
-            distances[due] = np.sqrt(np.square(self._vectors[due] - query).sum(axis=1))
-            waiting[due], windows = False, wider
-            kth = np.partition(distances, k - 1)[k - 1] if size >= k else np.inf
-            if kth <= radius:
-                break
-            radius = min(kth, radius * self._search.growth)
-        measured = np.flatnonzero(eligible & ~waiting)
-        nearest = measured[np.lexsort((self._ids[measured], distances[measured]))]
-        return self._ids[nearest], distances[nearest]
-
-    def _windows(self, centre: np.ndarray, radius: float) -> np.ndarray:
-        """For each projection, where its window starts and ends in the sorted arrays."""
-        reach = self._search.half_width * radius
-        return self._keys.searchsorted(_keyed(centre + [-reach, reach]))
-
-
-def _keyed(values: np.ndarray) -> np.ndarray:
-    """Pair each value with its row number, so that one binary search serves all projections.
-
-    NumPy orders complex numbers by their real and then their imaginary part.
-    """
-    keys = np.empty(values.shape, np.complex128)
-    keys.real, keys.imag = np.arange(len(values))[:, None], values
-    return keys
+        waiting = self._ids != query_ids[:, None]
+        distances = np.full(waiting.shape, np.nan)
+        active, radii = np.arange(len(queries)), np.full(len(queries), self._first_radius)
+        centres = self._directions @ queries.T
+        while len(active):
+            reach = self._search.half_width * radii
+            collisions = self._arrays.collisions(centres - reach, centres + reach)
+            due = waiting[active] & ((collisions >= self._needed) | np.isinf(radii)[:, None])
+            for query, rows in zip(active, map(np.flatnonzero, due)):
+                gaps = self._vectors.take(rows, axis=0)
+                gaps -= queries[query]
+                distances[query, rows] = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
+            waiting[active] ^= due
+            kth = _kth_least(distances[active], k)
+            unsettled = waiting[active].any(axis=1) & ~(kth <= radii)
+            radii = np.fmin(kth, radii * self._search.growth)[unsettled]
+            active, centres = active[unsettled], centres[:, unsettled]
+        return distances
+
+
+def _kth_least(distances: np.ndarray, k: int) -> np.ndarray:
+    """For each row, or NaN if it has fewer numbers."""
+    known = (row[~np.isnan(row)] for row in distances)
+    return np.array([np.partition(row, k - 1)[k - 1] if len(row) >= k else np.nan for row in known])
 
 
 def _usable(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from redeemcast.llm import queries
 from redeemcast.llm.neighbours import CollisionSearch, ShardIndex, nearest_neighbours
+from redeemcast.llm.sorted_arrays import SortedArrays
 from redeemcast.session import small_frame
 from tests.llm.corpus import with_clashing_columns
 
@@ -50,13 +51,30 @@ def test_many_tiles_unequal_scales_and_a_large_group_of_copies(spark):
 def test_only_a_small_part_of_a_shard_is_measured():
     matrix = np.random.default_rng(2).standard_normal((8000, 32))
     index = ShardIndex(np.arange(8000), matrix, CollisionSearch())
-    measured, hits = [], []
-    for query in range(40):
-        ids, _ = index.candidates(matrix[query], query, 10)
+    measured = np.isfinite(index.measure(np.arange(40), matrix[:40], 10)).sum(axis=1)
+    hits = []
+    for query, (ids, _) in enumerate(index.nearest(np.arange(200), matrix[:200], 10)):
         truth = np.linalg.norm(matrix - matrix[query], axis=1).argsort()[1:11]
-        measured.append(len(ids))
-        hits.append(np.isin(truth, ids[:10]).mean())
-    assert np.mean(measured) < 800 and np.mean(hits) >= 0.95
+        hits.append(np.isin(truth, ids).mean())
+    assert len(hits) == 200 and np.mean(measured) < 800 and np.mean(hits) >= 0.95
+
+
+@pytest.mark.parametrize(("projections", "size"), [(1, 1), (3, 65), (128, 256), (300, 200)])
+def test_collisions_in_short_arrays_are_counted_exactly(projections, size):
+    draw = np.random.default_rng(size)
+    values = draw.integers(0, 20, (projections, size)).astype(float)
+    lows = draw.integers(-3, 22, (projections, 9)) - np.array([0] * 8 + [50.0])
+    highs = lows + [0, 0, 1, 2, 3, 5, 8, 13, 100]
+    inside = (lows[:, :, None] <= values[:, None]) & (values[:, None] <= highs[:, :, None])
+    assert (SortedArrays(values).collisions(lows, highs) == inside.sum(axis=0)).all()
+
+
+def test_long_arrays_miss_no_collision_and_add_few():
+    draw = np.random.default_rng(3)
+    values, centres = draw.standard_normal((128, 5001)), draw.standard_normal((128, 7))
+    exact = (np.abs(values[:, None] - centres[:, :, None]) <= 0.5).sum(axis=0)
+    extra = SortedArrays(values).collisions(centres - 0.5, centres + 0.5) - exact
+    assert extra.min() == 0 and extra.mean() < 1
 
 
 def test_odd_rows(spark):
