@@ -86,7 +86,8 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
 
 def keep_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """The rows that `judge_quality` calls kept, with all their columns."""
-    return docs.where(let(text_counts("text"), lambda counts: _is_kept(counts, rules)))
+    counted = docs.select(F.struct("*").alias("row"), once(text_counts("text")).alias("counts"))
+    return counted.where(_is_kept(F.col("counts"), rules)).select("row.*")
 
 
 def text_counts(text: Column | str) -> Column:

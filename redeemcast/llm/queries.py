@@ -30,6 +30,7 @@ from redeemcast.llm.near_duplicates import duplicate_classes
 from redeemcast.llm.neighbours import nearest_neighbours
 from redeemcast.llm.pseudonyms import pseudonymized
 from redeemcast.llm.quality import fit_quality_rules, judge_quality
+from redeemcast.llm.scans import spread
 
 # Spark hides settings with "secret" in their name from its logs.
 PSEUDONYM_SECRET = "spark.redeemcast.pseudonymSecret"
@@ -44,6 +45,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table whose rows are costly to work on, in enough partitions to share that work."""
+    return spread(read_table(spark, data_dir, name))
+
+
 def pseudonym_key(spark: SparkSession) -> bytes:
     """The session's `PSEUDONYM_SECRET`. Without it, a public key is used and a warning logged."""
     secret = spark.conf.get(PSEUDONYM_SECRET, None)
@@ -59,18 +65,18 @@ def load_tokenizer(spark: SparkSession, folder: str | None = None) -> BytePairTo
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether rules learned from `labels` keep it."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir, "documents")
     return judge_quality(docs, fit_quality_rules(docs, read_table(spark, data_dir, "labels")))
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
-    return extract_main_text(read_table(spark, data_dir, "pages"))
+    return extract_main_text(read_texts(spark, data_dir, "pages"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's languages. A quarter is `held_out` of training, to measure accuracy on."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "mixture")
@@ -84,7 +90,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices in each document."""
-    return scan_licences(read_table(spark, data_dir, "documents"))
+    return scan_licences(read_texts(spark, data_dir, "documents"))
 
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,17 +100,17 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix of `RECIPE` takes from each document."""
-    return plan_mix(read_table(spark, data_dir, "documents"), RECIPE).amounts()
+    return plan_mix(read_texts(spark, data_dir, "documents"), RECIPE).amounts()
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies."""
-    return duplicate_classes(read_table(spark, data_dir, "documents"))
+    return duplicate_classes(read_texts(spark, data_dir, "documents"))
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with pseudonyms, their spans and their number."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir, "documents")
     changed = docs.select("doc_id", F.inline(F.array(pseudonymized("text", pseudonym_key(spark)))))
     return changed.withColumn("n_pii", F.size("spans").cast("long"))
 
@@ -118,5 +124,5 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     trip = load_tokenizer(spark).round_trip("text")
     sums = map_values(trip, checksums, "n_tokens long, ids_sha256 string, decoded_sha256 string")
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir, "documents")
     return docs.select("doc_id", F.inline(F.array(sums)))
