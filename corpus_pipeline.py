@@ -19,7 +19,7 @@ from redeemcast.llm.mixing import plan_mix
 from redeemcast.llm.near_duplicates import drop_near_duplicates
 from redeemcast.llm.pseudonyms import pseudonymized
 from redeemcast.llm.quality import fit_quality_rules, keep_quality
-from redeemcast.llm.queries import RECIPE, load_tokenizer, pseudonym_key, read_table
+from redeemcast.llm.queries import RECIPE, load_tokenizer, pseudonym_key, read_table, read_texts
 from redeemcast.session import build_session, scratch_path
 
 
@@ -73,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     Without `output`, they go to an unused path in the session's shared folder.
     """
     output = output or scratch_path(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
