@@ -8,23 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from redeemcast.operators.hot_keys import HotKeys, find_hot_keys
+from redeemcast.operators.lookup import attach_profile
 from redeemcast.session import materialize
 
 
-def with_root(
-    rows: DataFrame, forest: DataFrame, node: str = "node", name: str = "root"
-) -> DataFrame:
-    """Set the column `name` to the root of the column `node`."""
-    listed = forest.select(F.col("node").alias(node), F.col("root").alias("listed_root"))
-    joined = rows.join(listed, node, "left")
-    return joined.withColumn(name, F.coalesce("listed_root", node)).drop("listed_root")
+def with_root(rows: DataFrame, forest: DataFrame) -> DataFrame:
+    """Add the `root` of each row's `node`. No node may have many rows."""
+    return _followed(rows, forest, "node", "root", HotKeys({}))
 
 
 def flatten(parents: DataFrame) -> DataFrame:
     """Follow acyclic pointers from `node` to `root` to their ends. Each pass halves every path."""
     forest = materialize(parents.select("node", "root"))
     while True:
-        jumped = materialize(with_root(forest, forest, "root", "further"))
+        jumped = materialize(_followed(forest, forest, "root", "further"))
         if jumped.where("further != root").count() == 0:
             return forest
         forest = jumped.select("node", F.col("further").alias("root"))
@@ -42,6 +40,16 @@ def connect(forest: DataFrame, edges: DataFrame) -> DataFrame:
             F.min(F.least("a", "b")).alias("root")
         )
         forest = flatten(forest.unionByName(hooks).hint("rebalance"))
-        moved = with_root(with_root(edges, forest, "a", "a"), forest, "b", "b")
+        hot = find_hot_keys(edges, [["a"], ["b"]])
+        moved = _followed(_followed(edges, forest, "a", "a", hot), forest, "b", "b", hot)
         edges = materialize(moved.where("a != b"))
     return forest
+
+
+def _followed(
+    rows: DataFrame, forest: DataFrame, pointer: str, name: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """Set the column `name` to the root of `pointer`, salting the nodes that many rows point to."""
+    listed = forest.select(F.col("node").alias(pointer), F.col("root").alias("listed_root"))
+    joined = attach_profile(rows, listed, [pointer], hot=hot)
+    return joined.withColumn(name, F.coalesce("listed_root", pointer)).drop("listed_root")

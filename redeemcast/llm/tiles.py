@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from redeemcast.llm.batches import map_rows
 from redeemcast.llm.darts import shingles_of
-from redeemcast.llm.groups import join_summary
+from redeemcast.operators.lookup import attach_profile
 from redeemcast.session import materialize
 
 _TILE = ("group", "probe_block", "member_block")
@@ -91,7 +91,7 @@ def verified_links(groups: DataFrame, texts: DataFrame, likeness: Likeness) -> D
     groups = materialize(groups)
     sizes = groups.groupBy("group").agg(blocks("probe"), blocks("member"))
     tiles = (
-        join_summary(groups, sizes, ["group"])
+        attach_profile(groups, sizes, ["group"])
         .join(texts, "node")
         .select("*", F.inline(F.concat(seats("probe", "member"), seats("member", "probe"))))
         .select(*_TILE, "as_member", "probe", "band", "node", "root", "signature", "text")

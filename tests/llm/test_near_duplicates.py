@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from redeemcast.llm import near_duplicates, queries
 from redeemcast.llm.components import connect
@@ -56,7 +57,7 @@ def test_signatures_agree_as_often_as_the_weighted_similarity_says(elements, hea
     assert agreement == pytest.approx(left.similarity(right), abs=0.03)
 
 
-def test_components_of_a_long_shuffled_path_and_a_star(spark):
+def test_components_of_a_long_shuffled_path_and_a_star(spark, at_either_scale):
     path = random.Random(0).sample(range(60), 60)
     edges = [*zip(path, path[1:]), *((leaf, 200) for leaf in range(100, 150)), (7, 7)]
     known = small_frame(spark, [(300, 149)], "node long, root long")
@@ -95,6 +96,13 @@ def test_large_groups_and_shared_passages_cost_linear_work(spark, monkeypatch):
     assert sum(comparisons) <= len(texts)
 
 
+def test_a_text_in_half_of_all_rows_is_split_over_tasks(spark, as_if_large, fixed_partitions):
+    texts = [prose(0, 30)] * 1000 + [prose(seed, 30) for seed in range(1, 1001)]
+    found = duplicate_classes(documents(spark, texts)).withColumn("task", F.spark_partition_id())
+    tasks = Counter(row.task for row in found.collect() if row[1:3] == (0, 1000))
+    assert tasks.total() == 1000 and max(tasks.values()) < 400
+
+
 def test_the_query_matches_brute_force(spark, medium_dir):
     docs = queries.read_table(spark, medium_dir, "documents")
     found = queries.near_duplicate_classes(spark, medium_dir).select("doc_id", "class_id")
