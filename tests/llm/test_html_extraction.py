@@ -97,11 +97,20 @@ def test_tag_soup_is_read_and_survives_packing(pieces):
     assert len(set(main_texts([tree, tree]))) == 1
 
 
-def test_the_query_returns_exactly_each_article(spark, medium_dir):
-    def inside_article(page: str) -> str:
-        markup = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
+def inside_article(page: str) -> str:
+    markup = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
+
+
+def test_articles_are_found_without_telling_elements_or_names(spark, medium_dir):
+    pages = queries.read_table(spark, medium_dir, "pages")
+    plain = F.regexp_replace("html", r"<(/?)(article|aside|footer|header|main|nav)\b", "<$1div")
+    unmarked = pages.withColumn("html", F.regexp_replace(plain, ' (class|id|role)="[^"]*"', ""))
+    found = extract_main_text(unmarked).select("page_id", "text").collect()
+    assert dict(found) == {page.page_id: inside_article(page.html) for page in pages.collect()}
 
+
+def test_the_query_returns_exactly_each_article(spark, medium_dir):
     pages = queries.read_table(spark, medium_dir, "pages").collect()
     texts = [(page.page_id, page.url, inside_article(page.html)) for page in pages]
     found = queries.page_articles(spark, medium_dir).collect()
