@@ -28,8 +28,8 @@ from redeemcast.llm.batches import map_values
 from redeemcast.llm.columns import digest, or_empty
 from redeemcast.llm.components import connect, flatten, with_root
 from redeemcast.llm.darts import shingles_of, signature_of
+from redeemcast.llm.groups import join_summary
 from redeemcast.llm.tiles import Likeness, verified_links
-from redeemcast.operators.lookup import attach_profile
 from redeemcast.session import materialize
 
 
@@ -45,8 +45,8 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     classes = nodes.groupBy("root").agg(
         F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size")
     )
-    by_text = attach_profile(nodes, classes, ["root"]).select("digest", "class_id", "class_size")
-    return attach_profile(sketches.select("doc_id", "digest"), by_text, ["digest"]).drop("digest")
+    by_text = join_summary(nodes, classes, ["root"]).select("digest", "class_id", "class_size")
+    return join_summary(sketches.select("doc_id", "digest"), by_text, ["digest"]).drop("digest")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -129,7 +129,7 @@ def _stars(members: DataFrame) -> DataFrame:
     """
     hubs = members.groupBy("group").agg(F.max(F.struct("shared", "node")).node.alias("hub"))
     spokes = (
-        attach_profile(members, hubs, ["group"])
+        join_summary(members, hubs, ["group"])
         .where("hub != node")
         .groupBy("node", "chars")
         .agg(F.mode("hub", deterministic=True).alias("group"))
@@ -155,7 +155,7 @@ def _unsettled(members: DataFrame, forest: DataFrame) -> DataFrame:
         .groupBy("largest", "content")
         .agg(F.min_by("group", "band").alias("group"))
     )
-    seats = attach_profile(members, buckets.drop("content"), ["group"]).where("largest IS NOT NULL")
+    seats = join_summary(members, buckets.drop("content"), ["group"]).where("largest IS NOT NULL")
     return seats.selectExpr("*", "root != largest AS probe", "true AS member")
 
 
