@@ -6,7 +6,7 @@ documents, tasks and runs without a lookup table or a shuffle, and different one
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from redeemcast.llm.batches import map_values
 from redeemcast.llm.columns import or_empty
 from redeemcast.llm.feistel import Permutation
-from redeemcast.llm.personal_data import FORMATS, KINDS
+from redeemcast.llm.personal_data import FORMATS, KINDS, Format
 
 _RESULT = "struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>"
 
@@ -51,22 +51,41 @@ def replace_values(
 ) -> tuple[str, list[tuple[str, int, int]]]:
     """One text with its valid values permuted, and the kind and new span of each."""
     found, unclaimed = [], text
-
     for form in (each for each in FORMATS if each.kind in kinds):
-
-        def claim(match, form=form) -> str:
-            pseudonym = form.replace(match, permutation)
-            if pseudonym is None:
-                return match[0]
-            found.append((*match.span(), form.kind, pseudonym))
-            return "\0" * len(match[0])
-
-        unclaimed = form.pattern.sub(claim, unclaimed)
-
-    pieces, spans, read, written = [], [], 0, 0
-    for start, end, kind, pseudonym in sorted(found):
-        pieces += text[read:start], pseudonym
-        written += start - read + len(pseudonym)
-        spans.append((kind, written - len(pseudonym), written))
+        if claims := list(_valid_values(unclaimed, form, permutation)):
+            found += [(*claim, form.kind) for claim in claims]
+            masks = ((start, end, "\0" * (end - start)) for start, end, _ in claims)
+            unclaimed = _spliced(unclaimed, masks)
+
+    found.sort()
+    spans, growth = [], 0
+    for start, end, pseudonym, kind in found:
+        spans.append((kind, start + growth, start + growth + len(pseudonym)))
+        growth += len(pseudonym) - (end - start)
+    return _spliced(text, (each[:3] for each in found)), spans
+
+
+def _valid_values(
+    text: str, form: Format, permutation: Permutation
+) -> Iterator[tuple[int, int, str]]:
+    """The start, end and pseudonym of each valid value of one format, in order.
+
+    A match may fail its check only because it has taken in a neighbouring word or number. It is
+    therefore tried without its last groups, and then the search goes on from within it.
+    """
+    position = 0
+    while match := form.pattern.search(text, position):
+        start = match.start()
+        while match and (pseudonym := form.replace(match, permutation)) is None:
+            match = form.pattern.match(text, start, max(start, text.rfind(" ", *match.span())))
+        if match:
+            yield start, match.end(), pseudonym
+        position = match.end() if match else start + 1
+
+
+def _spliced(text: str, changes: Iterable[tuple[int, int, str]]) -> str:
+    pieces, read = [], 0
+    for start, end, replacement in changes:
+        pieces += text[read:start], replacement
         read = end
-    return "".join(pieces) + text[read:], spans
+    return "".join(pieces) + text[read:]

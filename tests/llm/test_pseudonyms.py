@@ -77,6 +77,21 @@ def test_what_fails_its_check_stays(value):
     assert replace_values(f"see {value} here", Permutation(KEY)) == (f"see {value} here", [])
 
 
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [
+        ("since 2024 ", "4111 1111 1111 1111", ""),
+        ("", "4111 1111 1111 1111", " 0925"),
+        ("", "BE68 5390 0754 7034", " EUR"),
+        ("", "AT61 1904 3002 3457 3201", " 2024 BIC"),
+        ("AB34 ", "BE68 5390 0754 7034", ""),
+    ],
+)
+def test_a_neighbouring_number_or_word_hides_no_value(before, value, after):
+    assert changed(value) != value
+    assert changed(before + value + after) == before + changed(value) + after
+
+
 def test_equal_values_stay_linked_across_notations():
     assert changed("4111 1111 1111 1111").replace(" ", "") == changed("4111111111111111")
     assert changed("274-555-0129").replace("-", "") == changed("+12745550129")[2:]
