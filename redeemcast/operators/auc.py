@@ -6,17 +6,15 @@ total of the negatives below it and half of those that tie with it.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redeemcast.functions.numbers import is_finite
 from redeemcast.operators.hot_keys import find_hot_keys
+from redeemcast.operators.score_ranges import with_score_range
 
-_MAX_SCORE_RANGES = 10_000
 _SKETCH_SHARDS = 64
 _PAIRS = "double(positives) * negatives"
 _AUC = f"try_divide(least(wins, {_PAIRS}), {_PAIRS}) AS auc"
@@ -52,12 +50,11 @@ def auc_of_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     in that range's own task, and pairs across ranges from the ranges' totals.
     """
     hot = find_hot_keys(tallies, [keys])
-    is_hot = hot.condition(keys)
     steps = _steps(tallies, keys)
-    if is_hot is None:
+    if hot.most_slices(keys) == 1:
         totals = _settle(steps, keys, order="prob")
     else:
-        ranged = _with_score_range(steps, tallies.where(is_hot), is_hot, hot.most_slices(keys))
+        ranged = with_score_range(steps, tallies, keys, hot)
         totals = _settle(_settle(ranged, [*keys, "range"], order="prob"), keys, order="range")
     return totals.selectExpr(*keys, "positives", "negatives", _AUC)
 
@@ -103,17 +100,6 @@ def _steps(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     return merge_tallies(tallies, keys).selectExpr("*", "positives / 2 * negatives AS wins")
 
 
-def _with_score_range(
-    steps: DataFrame, hot_rows: DataFrame, is_hot: Column, ranges: int
-) -> DataFrame:
-    ranges = min(ranges, _MAX_SCORE_RANGES)
-    shares = [step / ranges for step in range(1, ranges)]
-    cuts = hot_rows.approxQuantile("prob", shares, relativeError=0.25 / ranges)
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    ranged = Bucketizer(splits=splits, inputCol="prob", outputCol="range").transform(steps)
-    return ranged.withColumn("range", F.when(is_hot, F.col("range")).otherwise(0).cast("int"))
-
-
 def _settle(steps: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Merge a key's steps, adding the wins of each step's positives over all lower steps."""
     lower = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from redeemcast.operators.auc import approx_roc_auc
-from redeemcast.plans import evaluation
+from redeemcast.plans import evaluation, rescaling
 from redeemcast.plans.evaluation import RUN
 from redeemcast.queries.inputs import run_scores
+from redeemcast.session import materialize, scratch_path
+from redeemcast.sources.predictions import write_predictions
 
 
 def auc_per_coupon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +48,18 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(run_scores(spark, data_dir))
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each score as a probability that matches its run's outcomes, with no ranking reversed."""
+    return rescaling.calibrate_scores(run_scores(spark, data_dir))
+
+
+def blend_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All runs combined into one prediction file, by each receipt's standing in its coupon."""
+    blend = materialize(rescaling.blend_runs(run_scores(spark, data_dir)))
+    write_predictions(blend.withColumnRenamed("score", "prob"), scratch_path(spark, "predictions"))
+    return blend
+
+
 def top_users_per_coupon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target list: the ten users most likely to redeem each coupon, per run."""
     return evaluation.target_list(run_scores(spark, data_dir))
