@@ -84,6 +84,22 @@ class TreeEnsemble:
             .selectExpr(*keep, f"array({numbers})[position] AS tree_no", "margin")
         )
 
+    def count_walk_ends(
+        self, rows: DataFrame, features: Collection[str]
+    ) -> dict[tuple[int, int], int]:
+        """How many of `rows` end at each `tree_no` and node, be that a leaf or an absent one."""
+        ends, marked = [], {}
+        for tree_no, tree in self.trees.items():
+            splits = {number: node for number, node in tree.items() if node.feature is not None}
+            targets = {1, *(2 * number + side for number in splits for side in (0, 1))}
+            marked[tree_no] = dict(splits)
+            for number in targets - splits.keys():
+                marked[tree_no][number] = Node(None, float(len(ends)))
+                ends.append((tree_no, number))
+        marks = ", ".join(TreeEnsemble(marked)._leaves(features))
+        reached = rows.selectExpr(f"explode(transform(array({marks}), mark -> int(mark))) AS mark")
+        return {ends[mark]: count for mark, count in reached.groupBy("mark").count().collect()}
+
     def _leaves(self, features: Collection[str]) -> list[str]:
         return [_walk(self.trees[number], 1, features) for number in sorted(self.trees)]
 
@@ -115,20 +131,25 @@ class StoredEnsemble:
         """Those of `features` that some split tests. The others need not be computed."""
         return [name for name in features if name in self._tested]
 
-    def steps(
-        self, rows: DataFrame, features: Collection[str]
-    ) -> Iterator[tuple[TreeEnsemble, DataFrame]]:
-        """Each group of trees in order, and `rows` with the `margin` of the groups before it."""
-        rows, group = rows.withColumn("margin", F.lit(0.0)), None
+    def groups(self) -> Iterator[TreeEnsemble]:
+        """Each group of trees in order, loaded when it is asked for."""
         for first, last in self._spans:
-            if group is not None:
-                rows = materialize(_advanced(rows, group, features))
             trees = defaultdict(dict)
             nodes = self._nodes.where(F.col("tree_no").between(first, last))
             for tree_no, node_no, *node in nodes.collect():
                 trees[tree_no][node_no] = Node(*node)
-            group = TreeEnsemble(dict(trees))
+            yield TreeEnsemble(dict(trees))
+
+    def steps(
+        self, rows: DataFrame, features: Collection[str]
+    ) -> Iterator[tuple[TreeEnsemble, DataFrame]]:
+        """Each of the `groups`, and `rows` with the `margin` of the groups before it."""
+        rows, previous = rows.withColumn("margin", F.lit(0.0)), None
+        for group in self.groups():
+            if previous is not None:
+                rows = materialize(_advanced(rows, previous, features))
             yield group, rows
+            previous = group
 
     def with_margin(self, rows: DataFrame, features: Collection[str]) -> DataFrame:
         """Add the `margin` of all trees to rows that have the given feature columns."""

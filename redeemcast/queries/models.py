@@ -39,6 +39,18 @@ def train_regressor_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.regress_with_early_stop(_holdout(spark, data_dir))
 
 
+def regressor_round_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The squared-error learner's validate error and AUC in every round until it stops."""
+    progress = experiments.regressor_progress(_holdout(spark, data_dir))
+    return progress.selectExpr("int(tree_no) AS round_no", "mean_squared_error", "auc", "is_best")
+
+
+def train_and_export_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main model, stored as a node table that the jobs for saved trees can score with."""
+    labelled = read_table(spark, data_dir, "coupon_log")
+    return prediction.train_and_export(labelled, scratch_path(spark, "trees"))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how often the main model's trees split on them."""
     model = fit_classifier(fold_matrices(spark, data_dir, LABELLED_FOLDS))
@@ -90,6 +102,12 @@ def score_with_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_predictions(spark, write_predictions(scored, scratch_path(spark, "predictions")))
 
 
+def explain_saved_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the stored ensemble scores each scoring receipt as it does: three features' effects."""
+    ensemble = stored_ensemble(spark, data_dir)
+    return prediction.explain_with_ensemble(*raw_logs(spark, data_dir), ensemble)
+
+
 def saved_trees_stopping_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ensemble's validate error tree by tree, up to where early stopping cuts it."""
     ensemble = stored_ensemble(spark, data_dir)

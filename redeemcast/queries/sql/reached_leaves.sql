@@ -22,7 +22,7 @@ walk AS (
     WHERE feature_name IS NOT NULL
 )
 SELECT
-    fold, row_no, user_id, coupon_id, date_received, h_user_received, label, tree_no,
+    fold, row_no, user_id, coupon_id, date_received, h_user_received, label, tree_no, node_no,
     coalesce(node_value, 0) AS leaf
 FROM numbered
 LEFT JOIN walk USING (row_no)

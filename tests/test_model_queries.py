@@ -6,10 +6,14 @@ from dataclasses import replace
 
 import pytest
 
+from redeemcast.features.catalogue import STANDARD_FEATURES
 from redeemcast.models import boosting
+from redeemcast.models.trees import StoredEnsemble, probability
 from redeemcast.operators.auc import roc_auc
+from redeemcast.operators.folds import LABELLED_FOLDS
 from redeemcast.queries import features
 from redeemcast.queries.registry import QUERIES
+from redeemcast.session import materialize
 
 
 @pytest.fixture
@@ -56,6 +60,30 @@ def test_tuning_at_its_real_settings_compares_nine_good_models(spark, medium_dir
     assert min(aucs) >= 0.62 and 0.66 <= max(aucs) <= 0.9
 
 
+def test_the_regressors_best_round_beats_a_constant(spark, medium_dir):
+    rounds = QUERIES["regressor_round_metrics"](spark, medium_dir).collect()
+    (best,) = (row for row in rounds if row.is_best)
+    assert [row.round_no for row in rounds] == list(range(1, min(best.round_no + 5, 20) + 1))
+    assert all(0.65 < row.auc < 0.9 for row in rounds) and best.auc >= 0.7
+    held_out = features.finalize_matrix(spark, medium_dir).where("fold = 'validate'")
+    assert best.mean_squared_error < held_out.selectExpr("var_pop(label)").first()[0]
+
+
+def test_the_exported_trees_are_whole_and_fit_their_training_rows(spark, medium_dir):
+    stored = QUERIES["train_and_export_trees"](spark, medium_dir)
+    nodes = {(row.tree_no, row.node_no): row.feature_name for row in stored.collect()}
+    splits = [place for place, feature in nodes.items() if feature]
+    children = {(tree_no, 2 * number + side) for tree_no, number in splits for side in (0, 1)}
+    assert nodes.keys() == children | {(tree_no, 1) for tree_no in range(1, 101)}
+    assert max(number for _, number in nodes) <= 63
+
+    matrix = features.fold_matrices(spark, medium_dir, LABELLED_FOLDS)
+    walked = StoredEnsemble(stored).with_margin(matrix, STANDARD_FEATURES)
+    scored = materialize(walked.select("label", probability(walked.margin).alias("prob")))
+    assert 0.76 < roc_auc(scored.selectExpr("*", "'all' AS fold"), ["fold"]).first().auc < 0.95
+    assert abs(scored.selectExpr("avg(prob - label)").first()[0]) < 0.03
+
+
 def test_importance_ranks_follow_the_split_counts(spark, awkward_dir, short_ensembles):
     ranking = QUERIES["feature_importance"](spark, awkward_dir).collect()
     assert ranking

@@ -170,6 +170,12 @@ def test_the_regressor_scores_like_one_that_was_stopped_at_its_best_round(holdou
     assert tuple(marked) == pytest.approx((best, error(scored), 1, auc))
 
 
+@pytest.mark.parametrize("fold", ["train", "validate"])
+def test_no_round_is_played_with_an_empty_fold(holdout, fold):
+    emptied = replace(holdout, **{fold: holdout.train.limit(0)})
+    assert experiments.regressor_progress(emptied, FEW_TREES).isEmpty()
+
+
 def test_tuning_reads_shorter_models_off_the_longest(holdout):
     grid = experiments.tune(holdout, learning_rates=[0.3, 0.05], rounds=[3, 5]).collect()
     assert [row[:3] for row in grid] == [(1, 0.05, 3), (2, 0.05, 5), (3, 0.3, 3), (4, 0.3, 5)]
