@@ -1,6 +1,6 @@
 """Coupon-redemption jobs on Spark.
 
-A log is Parquet files, or a table that `ingest` or `merge-reports` has stored.
+A log is Parquet files, or a table that `ingest`, `load` or `merge-reports` has stored.
 """
 
 from __future__ import annotations
@@ -18,12 +18,13 @@ from redeemcast.models.boosting import CLASSIFIER_SETTINGS, REGRESSOR_SETTINGS,
 from redeemcast.models.trees import StoredEnsemble
 from redeemcast.operators.cleaning import prepare
 from redeemcast.operators.folds import TEST, folds_for
-from redeemcast.plans import experiments, prediction, snapshots
+from redeemcast.plans import experiments, prediction, rescaling, snapshots
 from redeemcast.plans.stored_logs import LabelledLogTable, LatestScoresTable
 from redeemcast.queries.registry import QUERIES
 from redeemcast.session import build_session
 from redeemcast.sources import schemas
 from redeemcast.sources.csv_logs import LAYOUTS, STATUS, IngestedLog, ingest_csv, stream_lines
+from redeemcast.sources.deliveries import account_for_files, load_delivery
 from redeemcast.sources.predictions import check_name_is_free, write_predictions
 from redeemcast.sources.stored_table import StoredTable
 from redeemcast.sources.tables import read_parquet, read_table, stream_table
@@ -79,6 +80,18 @@ def predict(spark: SparkSession, args: Namespace) -> None:
     print(run.path)
 
 
+def export_trees(spark: SparkSession, args: Namespace) -> None:
+    """Train on the labelled log and store the trees as a node table, for `score` and `explain`."""
+    options = prediction.PredictionOptions(
+        folds=folds_for(args.scoring_start),
+        features=FEATURE_SETS[args.features],
+        settings=_settings(args),
+        leak_free=args.leak_free,
+    )
+    nodes = prediction.train_and_export(_labelled(spark, args), args.output, options)
+    print(f"{nodes.count()} nodes stored")
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Write a prediction file with stored trees, without training."""
     run_time = datetime.now()
@@ -89,6 +102,28 @@ def score(spark: SparkSession, args: Namespace) -> None:
     print(write_predictions(scored, args.output, run_time))
 
 
+def explain(spark: SparkSession, args: Namespace) -> None:
+    """Store the three features that move each receipt's score from stored trees most."""
+    ensemble = StoredEnsemble(spark.read.parquet(args.trees))
+    fold, features = folds_for(args.scoring_start)[-1], FEATURE_SETS[args.features]
+    reasons = prediction.explain_with_ensemble(*_both_logs(spark, args), ensemble, fold, features)
+    reasons.write.parquet(args.output)
+
+
+def blend(spark: SparkSession, args: Namespace) -> None:
+    """Write one prediction file from the scores of several model runs."""
+    run_time = datetime.now()
+    check_name_is_free(spark, args.output, run_time)
+    blended = rescaling.blend_runs(read_parquet(spark, args.scores, schemas.RUN_SCORES))
+    print(write_predictions(blended.withColumnRenamed("score", "prob"), args.output, run_time))
+
+
+def calibrate(spark: SparkSession, args: Namespace) -> None:
+    """Store the scores of model runs with probabilities that match the observed outcomes."""
+    scores = read_parquet(spark, args.scores, schemas.RUN_SCORES)
+    rescaling.calibrate_scores(scores).write.parquet(args.output)
+
+
 def experiment(spark: SparkSession, args: Namespace) -> None:
     """Train on one labelled fold and evaluate the outcome on the other."""
     train, validate, _ = folds_for(args.scoring_start)
@@ -103,6 +138,13 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     print(f"{log.rows.count()} rows stored, {log.rejects.count()} lines quarantined")
 
 
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Add a delivery's `labelled` and `scoring` files to the stored logs, and account for all."""
+    load_delivery(spark, args.delivery, args.logs)
+    account = account_for_files(spark, args.logs)
+    account.orderBy(account.rejected_lines.desc(), "file_name").show(_SHOWN_ROWS, truncate=False)
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Store the feature matrices of the folds that start on the given dates and are missing."""
     log = prepare(_labelled(spark, args))
@@ -221,11 +263,16 @@ def _parser() -> ArgumentParser:
     predicting.add_argument("--save-model", metavar="PATH", help="in Spark ML's format")
     predicting.add_argument("--save-trees", metavar="PATH", help="as a node table, for `score`")
     scoring = command(score, "labelled", "scoring", "trees", "output")
+    exporting = command(export_trees, "labelled", "output")
+    explaining = command(explain, "labelled", "scoring", "trees", "output")
+    command(blend, "scores", "output")
+    command(calibrate, "scores", "output")
     experimenting = command(experiment, "labelled")
     experimenting.add_argument("kind", choices=_EXPERIMENTS)
     delivering = command(ingest, "files", "table")
     delivering.add_argument("layout", choices=LAYOUTS)
-    delivering.add_argument("--replace", action="store_true", help="drop deliveries of these files")
+    delivering.add_argument("--replace", action="store_true", help="replace files stored before")
+    command(load, "delivery", "logs")
     backfilling = command(backfill, "labelled", "table")
     rolling = command(roll_history, "labelled", "table")
     command(merge_reports, "labelled", "scoring", "reports", "table")
@@ -237,14 +284,14 @@ def _parser() -> ArgumentParser:
     querying.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
     querying.add_argument("--output", metavar="PATH", help="a new Parquet folder")
 
-    for sub in (predicting, experimenting):
+    for sub in (predicting, exporting, experimenting):
         sub.add_argument("--rounds", type=int, help="the number of trees")
         sub.add_argument("--learning-rate", type=float)
         sub.add_argument("--partitions", type=int, help="of the examples; one per core by default")
         sub.add_argument("--leak-free", action="store_true", help="hide later purchases")
-    for sub in (predicting, scoring, experimenting, backfilling):
+    for sub in (predicting, exporting, scoring, explaining, experimenting, backfilling):
         sub.add_argument("--features", choices=FEATURE_SETS, default="standard")
-    for sub in (predicting, scoring, experimenting, streaming):
+    for sub in (predicting, exporting, scoring, explaining, experimenting, streaming):
         sub.add_argument(
             "--scoring-start",
             type=date.fromisoformat,

@@ -35,6 +35,32 @@ def test_trees_saved_by_one_run_reproduce_its_predictions(spark, run):
     assert_same_rows(read_predictions(spark, replayed).collect(), expected)
 
 
+def test_exported_trees_explain_their_scores_and_are_never_overwritten(spark, run, tmp_path):
+    assert run("export-trees {labelled} --output {out}/t --rounds 2").endswith("nodes stored")
+    run("explain {logs} --trees {out}/t --output {out}/why")
+    scored = read_predictions(spark, run("score {logs} --trees {out}/t --output {out}/scores"))
+    explained = spark.read.parquet(f"{tmp_path}/why")
+    implied = explained.selectExpr(*scored.columns[:3], "1 / (1 + exp(-log_odds))")
+    assert_same_rows(implied.collect(), scored.collect())
+    with pytest.raises(FileExistsError):
+        run("export-trees {labelled} --output {out}/t")
+
+
+def test_runs_are_blended_and_calibrated(spark, run, tmp_path, awkward_dir):
+    path = run("blend --scores {data}/holdout_scores.parquet --output {out}/blend")
+    expected = f"SELECT * EXCLUDE (runs, score), score AS prob FROM ({statement('blend_runs')})"
+    assert_matches_sql(read_predictions(spark, path), expected, awkward_dir)
+    run("calibrate --scores {data}/holdout_scores.parquet --output {out}/calibrated")
+    fitted = spark.read.parquet(f"{tmp_path}/calibrated").where("label IN (0, 1)")
+    assert fitted.selectExpr("avg(calibrated_prob - label)").first()[0] == pytest.approx(0)
+
+
+def test_a_loaded_delivery_is_accounted_for(run, tmp_path):
+    (tmp_path / "in" / "labelled").mkdir(parents=True)
+    (tmp_path / "in" / "labelled" / "may.csv").write_text("1,2,3,0.9,0,20160501,20160502\n")
+    assert "may.csv" in run("load --delivery {out}/in --logs {out}/logs")
+
+
 def test_an_experiment_shows_its_result(run):
     assert "mean_auc" in run("experiment validate {labelled} --rounds 1 --scoring-start 2016-06-20")
 
