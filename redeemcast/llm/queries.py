@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 from redeemcast.llm.batches import map_values
 from redeemcast.llm.bpe import BytePairTokenizer
 from redeemcast.llm.chats import format_chats
+from redeemcast.llm.columns import words
 from redeemcast.llm.html_extraction import extract_main_text
 from redeemcast.llm.languages import fit_languages, identify_languages
 from redeemcast.llm.licences import scan_licences
+from redeemcast.llm.manifests import build_manifest
 from redeemcast.llm.mixing import Recipe, plan_mix
 from redeemcast.llm.near_duplicates import duplicate_classes
 from redeemcast.llm.neighbours import nearest_neighbours
+from redeemcast.llm.passages import remove_repeated_passages
+from redeemcast.llm.prefix_trie import build_prefix_trie
 from redeemcast.llm.pseudonyms import pseudonymized
 from redeemcast.llm.quality import fit_quality_rules, judge_quality
 from redeemcast.llm.scans import spread
@@ -126,3 +130,24 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = map_values(trip, checksums, "n_tokens long, ids_sha256 string, decoded_sha256 string")
     docs = read_texts(spark, data_dir, "documents")
     return docs.select("doc_id", F.inline(F.array(sums)))
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of 13 or more words that one of smaller id has too."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"), window=13)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words `unrepeated_texts` removes from each document, and a checksum of the rest."""
+    kept = F.sha2(F.array_join(words("text"), " "), 256).alias("kept_sha256")
+    return unrepeated_texts(spark, data_dir).select("doc_id", "n_words", "n_removed", kept)
+
+
+def shared_beginnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of the conversations' prefix trie, with the bytes that sharing them saves."""
+    return build_prefix_trie(read_table(spark, data_dir, "conversations")).nodes
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's digest, and its proof up to the root digest of the whole table."""
+    return build_manifest(read_table(spark, data_dir, "documents"))
