@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
-from contextlib import closing
+from collections.abc import Collection, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+from redeemcast.session import shared_folder
+
 
 class Folder:
     """A folder on any file system that Spark reaches.
@@ -21,6 +23,10 @@ class Folder:
         self._files = self._locate(".").getFileSystem(spark._jsc.hadoopConfiguration())
         self._made: set[str] = set()
 
+    @property
+    def scheme(self) -> str:
+        return self._files.getUri().getScheme()
+
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
@@ -29,10 +35,27 @@ class Folder:
 
     def names_in(self, name: str) -> list[str]:
         """The sorted entries of a subfolder, without the hidden ones. A missing one has none."""
-        if not self.has(name):
-            return []
-        entries = (each.getPath().getName() for each in self._files.listStatus(self._locate(name)))
-        return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
+        return list(self.sizes_in(name))
+
+    def sizes_in(self, name: str) -> dict[str, int]:
+        """The bytes in each entry of a subfolder, without the hidden ones."""
+        statuses = self._files.listStatus(self._locate(name)) if self.has(name) else ()
+        sizes = ((each.getPath().getName(), each.getLen()) for each in statuses)
+        return {entry: size for entry, size in sorted(sizes) if not entry.startswith(("_", "."))}
+
+    def all_files(self) -> dict[str, int]:
+        """The bytes in every file at any depth, hidden or not, by the URI that Spark knows it by.
+
+        The path may also be that of one file, or a pattern.
+        """
+        sizes = {}
+        for match in self._files.globStatus(self._locate(".")) or ():
+            below = self._files.listFiles(match.getPath(), True)
+            while below.hasNext():
+                file = below.next()
+                uri = self._hadoop_path(file.getPath().toString()).toUri()
+                sizes[uri.toString()] = file.getLen()
+        return sizes
 
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._locate(name))) as stream:
@@ -55,8 +78,12 @@ class Folder:
     def remove_own_subfolders(self, keep: Collection[str] = ()) -> None:
         """Remove what `make_subfolder` has created, except for `keep`."""
         for name in self._made.difference(keep):
-            self._files.delete(self._locate(name), True)
-            self._made.remove(name)
+            self.remove_own_subfolder(name)
+
+    def remove_own_subfolder(self, name: str) -> None:
+        """Remove one that `make_subfolder` has created. Any other name raises `KeyError`."""
+        self._made.remove(name)
+        self._files.delete(self._locate(name), True)
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished draft its final name, or raise `FileExistsError` if that is taken."""
@@ -72,5 +99,21 @@ class Folder:
         return self._hadoop_path(self.path_of(name))
 
 
+def check_path_is_free(spark: SparkSession, path: str) -> None:
+    """Raise `FileExistsError` if a path is in use, before work is spent on what is to go there."""
+    if Folder(spark, path).has("."):
+        raise FileExistsError(path)
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """The path of a new subfolder of the shared folder, which is removed afterwards."""
+    shared = Folder(spark, shared_folder(spark))
+    try:
+        yield shared.path_of(shared.make_subfolder(prefix))
+    finally:
+        shared.remove_own_subfolders()
+
+
 def _unique_name(prefix: str) -> str:
     return prefix + uuid.uuid4().hex[:16]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemcast.functions.numbers import is_finite
-from redeemcast.sources.files import Folder
+from redeemcast.sources.outputs import NAME_COLUMN, Outputs
 from redeemcast.sources.schemas import PREDICTIONS
 
 # An output is named by this prefix and the month, day, hour and minute of its run.
@@ -23,9 +24,9 @@ def output_name(run_time: datetime) -> str:
 
 def check_name_is_free(spark: SparkSession, output_dir: str, run_time: datetime) -> None:
     """Raise `FileExistsError` if the output of `run_time` exists, before work is spent on it."""
-    folder, name = Folder(spark, output_dir), output_name(run_time)
-    if folder.has(name):
-        raise FileExistsError(folder.path_of(name))
+    outputs, name = Outputs(spark, output_dir), output_name(run_time)
+    if outputs.has(name):
+        raise FileExistsError(outputs.path_of(name))
 
 
 def write_predictions(
@@ -36,24 +37,22 @@ def write_predictions(
 ) -> str:
     """Write a new output named after the run time and return its path. A taken name is an error.
 
-    The output is a folder of part files that appears whole or not at all. Should another run take
-    its name meanwhile, the finished draft stays. `single_file` funnels the rows through one task,
-    for receivers of small outputs that need one file.
+    Its part files appear all together or not at all; see `Outputs`. Should another run take the
+    name meanwhile, the finished draft stays. `single_file` funnels the rows through one task, for
+    receivers of small outputs that need one file.
     """
-    folder, name = Folder(scored.sparkSession, output_dir), output_name(run_time or datetime.now())
-    lines, draft = scored.select(*PREDICTIONS.names), folder.make_subfolder("_draft-")
-    try:
-        (lines.repartition(1) if single_file else lines).write.csv(folder.path_of(draft), "append")
-    except Exception:
-        folder.remove_own_subfolders()
-        raise
-    folder.publish(draft, name)
-    return folder.path_of(name)
+    outputs = Outputs(scored.sparkSession, output_dir)
+    lines, name = scored.select(*PREDICTIONS.names), output_name(run_time or datetime.now())
+    with outputs.publishing() as drafts:
+        (lines.repartition(1) if single_file else lines).write.csv(f"{drafts}/{NAME_COLUMN}={name}")
+    return outputs.path_of(name)
 
 
 def read_predictions(spark: SparkSession, *paths: str) -> DataFrame:
     """The rows of the given outputs. A line that does not fit the schema fails the read."""
-    return spark.read.csv(list(paths), schema=PREDICTIONS, header=False, mode="FAILFAST")
+    named = (posixpath.split(path.rstrip("/")) for path in paths)
+    parts = [part for home, name in named for part in Outputs(spark, home or ".").parts_of(name)]
+    return spark.read.csv(parts, schema=PREDICTIONS, header=False, mode="FAILFAST")
 
 
 def export_runs(scores: DataFrame, output_dir: str) -> None:
@@ -64,44 +63,39 @@ def export_runs(scores: DataFrame, output_dir: str) -> None:
     `FileExistsError` is raised.
     """
     spark = scores.sparkSession
-    folder = Folder(spark, output_dir)
+    outputs = Outputs(spark, output_dir)
     parts = (F.month, F.dayofmonth, F.hour, F.minute)
     stamp = F.concat_ws("_", *(F.lpad(part("scored_at").cast("string"), 2, "0") for part in parts))
-    name = F.concat(F.lit(_PREFIX), stamp).alias("output_name")
+    name = F.concat(F.lit(_PREFIX), stamp).alias(NAME_COLUMN)
     lines = scores.where(is_finite("prob")).select(name, *PREDICTIONS.names)
-    if published := _published(folder):
-        repeated = _fingerprints(lines.where(F.col("output_name").isin(published)))
-        stored = _fingerprints(_read_named(spark, folder, repeated))
+    if published := _published(outputs):
+        repeated = _fingerprints(lines.where(F.col(NAME_COLUMN).isin(published)))
+        stored = _fingerprints(_read_named(spark, outputs, repeated))
         if differing := sorted(each for each in repeated if repeated[each] != stored.get(each)):
             raise FileExistsError(f"{output_dir} has other rows under the names {differing}.")
-        lines = lines.where(~F.col("output_name").isin(published))
-    drafts = folder.make_subfolder("_drafts-")
-    try:
-        lines.write.partitionBy("output_name").csv(folder.path_of(drafts), "append", header=False)
-        for draft in folder.names_in(drafts):
-            folder.publish(f"{drafts}/{draft}", draft.removeprefix("output_name="))
-    finally:
-        folder.remove_own_subfolders()
+        lines = lines.where(~F.col(NAME_COLUMN).isin(published))
+    with outputs.publishing() as drafts:
+        lines.write.partitionBy(NAME_COLUMN).csv(drafts, "append", header=False)
 
 
 def read_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
     """The rows of all outputs in a folder, each with its `output_name`."""
-    folder = Folder(spark, output_dir)
-    return _read_named(spark, folder, _published(folder))
+    outputs = Outputs(spark, output_dir)
+    return _read_named(spark, outputs, _published(outputs))
 
 
-def _read_named(spark: SparkSession, folder: Folder, names: Iterable[str]) -> DataFrame:
-    rows = read_predictions(spark, *map(folder.path_of, names))
+def _read_named(spark: SparkSession, outputs: Outputs, names: Iterable[str]) -> DataFrame:
+    rows = read_predictions(spark, *map(outputs.path_of, names))
     parent = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-    return rows.selectExpr(f"{parent} AS output_name", "*")
+    return rows.selectExpr(f"substring_index({parent}, '=', -1) AS {NAME_COLUMN}", "*")
 
 
 def _fingerprints(lines: DataFrame) -> dict[str, tuple]:
     """Each output's number of rows, and a hash of them that does not depend on their order."""
     fields = (F.col(field.name).cast(field.dataType) for field in PREDICTIONS)
     content = F.sum(F.xxhash64(*fields).cast("decimal(38, 0)"))
-    return dict(lines.groupBy("output_name").agg(F.struct(F.count("*"), content)).collect())
+    return dict(lines.groupBy(NAME_COLUMN).agg(F.struct(F.count("*"), content)).collect())
 
 
-def _published(folder: Folder) -> list[str]:
-    return [name for name in folder.names_in(".") if name.startswith(_PREFIX)]
+def _published(outputs: Outputs) -> list[str]:
+    return [name for name in outputs.names() if name.startswith(_PREFIX)]
