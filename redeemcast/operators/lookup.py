@@ -14,6 +14,7 @@ ROW_NO = "row_no"
 _SALT = "_salt"
 _SALT_COLUMNS = 7
 _EXACT_TYPES = frozenset({"boolean", "int", "bigint", "date", "string"})
+_MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def attach_profile(
@@ -44,6 +45,15 @@ def with_row_numbers(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn(ROW_NO, F.monotonically_increasing_id()))
 
 
+def attach_small(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`attach_profile` for a table that is usually small. If it proves so, no row is shuffled."""
+    table = materialize(table)
+    (size,) = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()
+    if (size or 0) <= _MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return attach_profile(rows, table, keys)
+
+
 def _salted_join(
     rows: DataFrame, profile: DataFrame, keys: Sequence[str], slices: Column
 ) -> DataFrame:

@@ -23,7 +23,11 @@ _ACCOUNT = (
 
 
 def load_delivery(
-    spark: SparkSession, delivery_dir: str, logs_dir: str, line_break: str | None = None
+    spark: SparkSession,
+    delivery_dir: str,
+    logs_dir: str,
+    line_break: str | None = None,
+    by_header: bool = False,
 ) -> None:
     """Add a delivery to the stored logs, in one commit per log. A stopped load can be repeated.
 
@@ -33,10 +37,11 @@ def load_delivery(
     delivery = Folder(spark, delivery_dir)
     if not any(map(delivery.has, LAYOUTS)):
         raise FileNotFoundError(f"{delivery_dir} has none of the subfolders {list(LAYOUTS)}.")
+    options = {"replace": True, "by_name": True, "by_header": by_header}
     for layout, schema in LAYOUTS.items():
-        if delivery.names_in(layout):
+        if delivery.has(layout):
             files, table = delivery.path_of(layout), f"{logs_dir}/{layout}"
-            ingest_csv(spark, files, schema, table, line_break, replace=True, by_name=True)
+            ingest_csv(spark, files, schema, table, line_break, **options)
 
 
 def account_for_files(spark: SparkSession, logs_dir: str) -> DataFrame:

@@ -1,15 +1,32 @@
-"""Appending arriving CSV files to the prepared log."""
+"""Appending arriving CSV files to the stored logs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from redeemcast.operators.cleaning import prepare
 from redeemcast.session import small_frame
-from redeemcast.sources.csv_logs import STATUS, IngestedLog, parse_lines, with_status
+from redeemcast.sources.csv_headers import LAYOUT_OF_HEADER, with_header
+from redeemcast.sources.csv_logs import (
+    LAYOUTS,
+    STATUS,
+    IngestedLog,
+    parse_lines,
+    with_line_position,
+    with_status,
+)
 from redeemcast.sources.schemas import LABELLED_LOG
-from redeemcast.streaming.job import StreamJob
+from redeemcast.streaming.job import BatchTable, StreamJob
+
+_QUARANTINE = "quarantine"
+_PLACE = ("file_name", "line_position")
+_LINE = "layout string, file_name string, line_position bigint, reason string, line_text string"
+_COLUMNS = {
+    **{layout: (*schema.names, *_PLACE) for layout, schema in LAYOUTS.items()},
+    _QUARANTINE: ("layout", *_PLACE, "reason", "line_text"),
+}
 
 
 class IngestLog(StreamJob):
@@ -35,5 +52,59 @@ class IngestLog(StreamJob):
         return IngestedLog.from_stored(reader.parquet(f"{self.path}/log"))
 
 
+class LoadByHeader(StreamJob):
+    """Load the `stream_lines` of both logs from one folder, whatever the order of their columns.
+
+    A file's first line tells its columns and its log: it is labelled if it has purchase dates.
+    The subfolders `labelled` and `scoring` are the raw logs, and `quarantine` has the bad lines.
+    Every row keeps its `file_name` and its `line_position`, which counts all lines from 1.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._tables = {name: BatchTable(spark, f"{path}/{name}") for name in _COLUMNS}
+
+    def writer(self, lines: DataFrame) -> DataStreamWriter:
+        return lines.writeStream.foreachBatch(self._load)
+
+    def log(self, layout: str) -> DataFrame:
+        """The good rows of the `labelled` or the `scoring` files."""
+        return self._read(layout)
+
+    def rejects(self) -> DataFrame:
+        """The quarantined lines, with their `layout`, place, `reason` and `line_text`."""
+        return self._read(_QUARANTINE)
+
+    def result(self) -> DataFrame:
+        """Every line but headers and blank ones, with either a `reason` or its values."""
+        lines = self.rejects().drop("line_text")
+        for layout in LAYOUTS:
+            lines = lines.unionByName(self.log(layout).withColumn("layout", F.lit(layout)), True)
+        return lines
+
+    def _load(self, batch: DataFrame, batch_id: int) -> None:
+        # A batch holds whole files in fixed partitions, so every scan numbers its lines alike.
+        read = batch.withColumn("read_no", F.monotonically_increasing_id())
+        lines = with_header(with_line_position(read)).withColumn("layout", F.expr(LAYOUT_OF_HEADER))
+        labelled, scoring = (
+            parse_lines(lines.where(F.col("layout") == layout), schema, by_header=True)
+            for layout, schema in LAYOUTS.items()
+        )
+        parsed = with_status(labelled.unionByName(scoring, True)).persist()
+        destination = F.expr(f"IF(reason IS NULL, layout, '{_QUARANTINE}')")
+        try:
+            for name, table in self._tables.items():
+                table.write(parsed.where(destination == name).select(*_COLUMNS[name]), batch_id)
+        finally:
+            parsed.unpersist()
+
+    def _read(self, name: str) -> DataFrame:
+        if self._tables[name].last_batch_id() >= 0:
+            return self._tables[name].read()
+        fields = (field.simpleString() for field in LABELLED_LOG)
+        schema = f"struct<{', '.join([_LINE, *fields])}>"
+        return small_frame(self.spark, [], schema).select(*_COLUMNS[name])
+
+
 def _rows_to_store(lines: DataFrame) -> DataFrame:
-    return with_status(prepare(parse_lines(lines, LABELLED_LOG)))
+    return with_status(prepare(parse_lines(lines.select("file_name", "line_text"), LABELLED_LOG)))
