@@ -1 +1,11 @@
-"""Boosted trees: training them with Spark ML, and applying stored ensembles as SQL."""
+"""Boosted trees: growing them from distributed histograms, and applying stored ensembles as SQL.
+
+The little code that training runs in Python tasks is sent along with them, so executors need no
+copy of this package.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,27 +1,39 @@
-"""Gradient-boosted trees on a feature matrix, trained across the cluster by Spark ML."""
+"""Gradient-boosted trees on a feature matrix with a 0/1 `label`, grown across the cluster.
+
+Each pass over the examples is a Spark job that sums gradients per leaf, feature and bin. Only those
+histograms come back, and their size does not depend on the number of rows. The sums are whole
+numbers, so neither the order of the rows nor their partitioning has any effect on the trees.
+
+A matrix is read three times before the first tree, so pass a stored one.
+"""
 
 from __future__ import annotations
 
+import json
 import math
-import re
-from collections.abc import Sequence
+from collections import Counter, deque
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemcast.features.catalogue import STANDARD_FEATURES
-from redeemcast.models.trees import Node, TreeEnsemble, rank_by_splits
-from redeemcast.session import materialize, small_frame
+from redeemcast.models.binning import Binning, fit_binning
+from redeemcast.models.blocks import BinnedTree, Block
+from redeemcast.models.early_stopping import EarlyStop, Replay, Watch
+from redeemcast.models.examples import Examples, partitions_for
+from redeemcast.models.growth import GrowingTree
+from redeemcast.models.losses import LogisticLoss, Loss, SquaredLoss
+from redeemcast.models.settings import CLASSIFIER_SETTINGS, REGRESSOR_SETTINGS, BoostingSettings
+from redeemcast.models.trees import Node, TreeEnsemble, probability, rank_by_splits
+from redeemcast.session import small_frame
+from redeemcast.sources.files import Folder
 
-# Spark's trees have no branch for missing values, so these get a value below all real ones.
-_MISSING = -1e300
-_DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+_NODES, _DESCRIPTION = "nodes", "model.json"
+_FINEST_BITS, _SUM_BITS = 30, 60
 
 
 class NoExamplesError(ValueError):
@@ -29,171 +41,168 @@ class NoExamplesError(ValueError):
 
 
 @dataclass(frozen=True)
-class BoostingSettings:
-    """How trees are grown. Rows are drawn per tree and features per split.
-
-    A `positive_weight` other than 1 favours one class, and so shifts the probabilities.
+class BoostedModel:
+    """Fitted `trees`, whose margin is the log-odds or a regressor's score, and their `features`.
 
-    Spark ML draws rows within each of the `partitions`, by default one per core. Set their number
-    to get the same trees from the same examples on every cluster.
+    `gains` adds up what the splits on each feature gained. After an early stop, `replay` has the
+    held-out errors, and the trees include those that came after the best round.
     """
 
-    rounds: int = 100
-    learning_rate: float = 0.05
-    max_depth: int = 5
-    row_fraction: float = 0.9
-    feature_fraction: float = 0.49
-    min_leaf_rows: int = 1
-    min_gain: float = 0.0
-    positive_weight: float = 1.0
-    seed: int = 2016
-    partitions: int | None = None
-
-
-CLASSIFIER_SETTINGS = BoostingSettings()
-REGRESSOR_SETTINGS = BoostingSettings(rounds=20, row_fraction=0.8, feature_fraction=0.9)
-
-
-@dataclass(frozen=True)
-class BoostedModel:
-    """Fitted trees together with the names of the features that they read."""
-
-    spark_model: PipelineModel
+    trees: TreeEnsemble
+    features: list[str]
+    is_classifier: bool
+    gains: Mapping[str, float]
+    replay: Replay | None = None
 
     @classmethod
-    def load(cls, path: str) -> BoostedModel:
-        return cls(PipelineModel.load(path))
-
-    def save(self, path: str) -> None:
-        """Store the trees and feature names in Spark ML's format, at a path not yet in use."""
-        self.spark_model.save(path)
-
-    @property
-    def features(self) -> list[str]:
-        return self.spark_model.stages[0].getInputCols()
-
-    @property
-    def trees(self) -> GBTClassificationModel | GBTRegressionModel:
-        return self.spark_model.stages[-1]
-
-    @property
-    def is_classifier(self) -> bool:
-        return isinstance(self.trees, GBTClassificationModel)
+    def load(cls, spark: SparkSession, path: str) -> BoostedModel:
+        folder = Folder(spark, path)
+        description = json.loads(folder.read_text(_DESCRIPTION))
+        nodes = spark.read.parquet(folder.path_of(_NODES))
+        return cls(TreeEnsemble.from_nodes(nodes), **description)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model at a path not yet in use. Its subfolder `nodes` is a node table."""
+        folder, described = Folder(spark, path), ("features", "is_classifier", "gains")
+        self.trees.to_nodes(spark).write.parquet(folder.path_of(_NODES))
+        folder.publish_text(_DESCRIPTION, json.dumps({key: vars(self)[key] for key in described}))
 
     def score(self, matrix: DataFrame) -> DataFrame:
         """Replace the model's features by `prob` or, from a regressor, by an unbounded `score`."""
-        features = self.features
-        others = [name for name in matrix.columns if name not in features]
-        vector = array_to_vector(_values_of(features))
-        scored = self.trees.transform(matrix.withColumn("features", vector))
-        if self.is_classifier:
-            result = vector_to_array(scored["probability"])[1]
-            return scored.withColumn("prob", result).selectExpr(*others, "prob")
-        return scored.selectExpr(*others, "prediction AS score")
+        others = [name for name in matrix.columns if name not in self.features]
+        margin = self.trees.margin(self.features)
+        result = probability(margin).alias("prob") if self.is_classifier else margin.alias("score")
+        return matrix.select(*others, result)
 
     def importance(self, spark: SparkSession) -> DataFrame:
         """The tested features ranked by their number of splits, with their share of the gain."""
-        gains = zip(self.features, self.trees.featureImportances.toArray().tolist())
+        gains = ((name, gain / sum(self.gains.values())) for name, gain in self.gains.items())
         shares = small_frame(spark, gains, "feature_name string, gain_share double")
-        ranking = rank_by_splits(self.ensemble().to_nodes(spark))
+        ranking = rank_by_splits(self.trees.to_nodes(spark))
         return ranking.join(shares, "feature_name").orderBy("importance_rank", "feature_name")
 
-    def ensemble(self) -> TreeEnsemble:
-        """The same trees in portable form. Their margin is the log-odds, or a regressor's score."""
-        fitted, features = self.trees, self.features
-        # Spark's classifier sums to half the log-odds.
-        scale = 2 if self.is_classifier else 1
-        descriptions = re.split(r"Tree \d+ \(weight .*\):", fitted.toDebugString)[1:]
-        trees = (
-            _read_tree(description, features, scale * weight)
-            for description, weight in zip(descriptions, fitted.treeWeights, strict=True)
-        )
-        return TreeEnsemble(dict(enumerate(trees, start=1)))
-
 
 def fit_classifier(
     matrix: DataFrame,
     features: Sequence[str] = STANDARD_FEATURES,
     settings: BoostingSettings = CLASSIFIER_SETTINGS,
+    stop: EarlyStop | None = None,
+    margin: Column | None = None,
 ) -> BoostedModel:
-    """Learn the probability of `label` by logistic boosting."""
-    return _fit(GBTClassifier(lossType="logistic"), matrix, features, settings)
+    """Learn the probability of `label` by logistic boosting.
+
+    Boosting starts from the labels' own log-odds, which become part of the first tree. Given the
+    `margin` of earlier trees, it continues from that instead, and returns only the new trees.
+    """
+    return _fit(LogisticLoss, matrix, features, settings, stop, margin)
 
 
 def fit_regressor(
     matrix: DataFrame,
     features: Sequence[str] = STANDARD_FEATURES,
     settings: BoostingSettings = REGRESSOR_SETTINGS,
+    stop: EarlyStop | None = None,
 ) -> BoostedModel:
-    """Learn `label` as a number by squared-error boosting."""
-    return _fit(GBTRegressor(lossType="squared"), matrix, features, settings)
+    """Learn `label` as a number by squared-error boosting, starting from its mean."""
+    return _fit(SquaredLoss, matrix, features, settings, stop, None)
+
+
+def count_classes(matrix: DataFrame) -> tuple[int, int]:
+    """The numbers of rows with the label 1 and with the label 0, which have to be all rows."""
+    counts = ("count_if(label = 1)", "count_if(label = 0)", "count(*)")
+    positives, negatives, rows = matrix.selectExpr(*counts).first()
+    if positives + negatives < rows:
+        raise ValueError(f"{rows - positives - negatives} rows have a label other than 0 and 1.")
+    return positives, negatives
 
 
 def _fit(
-    learner: GBTClassifier | GBTRegressor,
+    loss: Loss,
     matrix: DataFrame,
     features: Sequence[str],
     settings: BoostingSettings,
+    stop: EarlyStop | None,
+    margin: Column | None,
 ) -> BoostedModel:
-    # Boosting pairs rows with their residuals by position, so a partition that is lost has to
-    # come back in the same order. A checkpoint ensures that, and keeps the hundreds of jobs from
-    # each carrying the plan of the matrix. Spark ML checkpoints the residuals to the same folder.
-    examples = materialize(_examples(matrix, features, settings))
-    if examples.isEmpty():
+    positives, negatives = count_classes(matrix)
+    if not positives + negatives:
         raise NoExamplesError("There are no receipts to learn from; check the folds' dates.")
-    learner.setParams(
-        maxIter=settings.rounds,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.max_depth,
-        subsamplingRate=settings.row_fraction,
-        featureSubsetStrategy=str(float(settings.feature_fraction)),
-        minInstancesPerNode=settings.min_leaf_rows,
-        minInfoGain=settings.min_gain,
-        weightCol="weight",
-        seed=settings.seed,
-    )
-    trees = learner.fit(examples)
-    # The assembler records the feature names, and lets plain Spark ML apply a saved model.
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return BoostedModel(PipelineModel([assembler, trees]))
-
-
-def _examples(matrix: DataFrame, features: Sequence[str], settings: BoostingSettings) -> DataFrame:
-    """The rows in partitions and in an order that only their content decides.
-
-    Equal rows are counted first, so that many copies can be dealt out to all partitions.
-    """
-    partitions = settings.partitions or matrix.sparkSession.sparkContext.defaultParallelism
-    weight = F.expr(f"double(IF(label = 1, {settings.positive_weight}, 1)) AS weight")
-    return (
-        matrix.groupBy(_values_of(features).alias("inputs"), "label")
-        .count()
-        # The last bits of a mean depend on the order of summing, so they are left out of the hash.
-        .selectExpr("*", "xxhash64(CAST(inputs AS ARRAY<FLOAT>), label) AS lot")
-        .selectExpr("*", f"explode(sequence(1, least(count, {partitions}))) AS first_copy")
-        .repartition(partitions, "lot", "first_copy")
-        .sortWithinPartitions("lot", "first_copy")
-        .selectExpr("inputs", "label", f"explode(sequence(first_copy, count, {partitions}))")
-        .select(array_to_vector(F.col("inputs")).alias("features"), "label", weight)
-    )
-
-
-def _values_of(features: Sequence[str]) -> Column:
-    """What a `VectorAssembler` would gather, but with null, NaN and infinity as missing values."""
-    values = f"array({', '.join(f'double({name})' for name in features)})"
-    return F.expr(f"transform({values}, value -> IF(abs(value) < {-_MISSING}, value, {_MISSING}))")
-
-
-def _read_tree(description: str, features: Sequence[str], weight: float) -> dict[int, Node]:
-    """Number the nodes that Spark ML lists depth first, left before right."""
-    tree, pending = {}, [1]
-    for index, threshold, prediction in _DESCRIBED_NODE.findall(description):
-        number = pending.pop()
-        if prediction:
-            tree[number] = Node(None, weight * float(prediction))
-            continue
-        # "At most the threshold" is "below the next number up".
-        below = math.nextafter(float(threshold), math.inf)
-        tree[number] = Node(features[int(index)], below, null_goes_left=_MISSING < below)
-        pending += [2 * number + 1, 2 * number]
-    return tree
+    weights = positives * settings.positive_weight, negatives
+    unit = 2.0 ** -min(_FINEST_BITS, _SUM_BITS - math.ceil(math.log2(sum(weights))))
+    constant = loss.best_constant(*weights) if margin is None else 0.0
+    start = F.lit(constant) if margin is None else margin
+    binning = fit_binning(matrix, features, settings.max_bins)
+
+    trees, gains = {}, Counter()
+    with ExitStack() as cached:
+
+        def examples_of(rows: DataFrame, count: int) -> Examples:
+            partitions = settings.partitions or partitions_for(count)
+            return cached.enter_context(Examples(rows, binning, start, partitions))
+
+        watch = stop and Watch(stop, examples_of, has_round_zero=margin is not None)
+        examples = examples_of(matrix, positives + negatives)
+
+        def last_round() -> int:
+            return min(settings.rounds, watch.last_round) if watch else settings.rounds
+
+        for tree, gain in _grow(examples, binning, loss, settings, unit, last_round):
+            trees[len(trees) + 1] = _unbinned(tree, binning, 0.0 if trees else constant)
+            gains.update({features[feature]: amount for feature, amount in gain.items()})
+            if watch:
+                watch.add(tree)
+    replay = watch and watch.replay
+    return BoostedModel(TreeEnsemble(trees), list(features), loss is LogisticLoss, gains, replay)
+
+
+def _grow(
+    examples: Examples,
+    binning: Binning,
+    loss: Loss,
+    settings: BoostingSettings,
+    unit: float,
+    last_round: Callable[[], int],
+) -> Iterator[tuple[BinnedTree, Counter[int]]]:
+    """Each tree as it is finished. None is begun unless its round is sure to be played."""
+    growing, begun = deque(), 0
+    while growing or begun < last_round():
+        if begun < last_round() and len(growing) < settings.trees_at_once:
+            growing.append(GrowingTree(begun, binning.widths, settings))
+            begun += 1
+        _deepen(growing, examples, loss, settings, unit)
+        # Only the oldest tree was measured against all the trees before it.
+        if not growing[0].frontier.n_open:
+            tree, gains = growing.popleft().finish()
+            examples.add(tree)
+            yield tree, gains
+
+
+def _deepen(
+    growing: Sequence[GrowingTree],
+    examples: Examples,
+    loss: Loss,
+    settings: BoostingSettings,
+    unit: float,
+) -> None:
+    """One pass over the examples, for the next level of all growing trees."""
+    frontiers = [tree.frontier for tree in growing]
+    fraction, class_weights = settings.row_fraction, np.array([1.0, settings.positive_weight])
+
+    def histograms(block: Block) -> np.ndarray:
+        exact = loss.gradients(block.labels, block.margins) * class_weights[block.labels]
+        whole = np.stack([np.rint(exact[0] / unit), np.ceil(exact[1] / unit).clip(min=1)])
+        drawn = (whole * block.drawn(frontier.draw, fraction) for frontier in frontiers)
+        return np.hstack(list(map(block.measure, frontiers, drawn)))
+
+    sums = examples.total(histograms).reshape(2, -1)
+    ends = np.cumsum([tree.size_of_sums for tree in growing])
+    for tree, own in zip(growing, np.hsplit(sums, ends[:-1]), strict=True):
+        tree.learn(own, unit)
+
+
+def _unbinned(tree: BinnedTree, binning: Binning, constant: float) -> dict[int, Node]:
+    nodes = {number: Node(None, constant + value) for number, value in tree.leaves.items()}
+    for number, (feature, last_bin, null_goes_left) in tree.splits.items():
+        threshold = binning.threshold(feature, last_bin)
+        nodes[number] = Node(binning.features[feature], threshold, null_goes_left)
+    return nodes

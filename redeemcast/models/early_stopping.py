@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from redeemcast.models.blocks import BinnedTree, Block
+from redeemcast.models.examples import Examples
+from redeemcast.operators.auc import auc_of_tallies
+
 PATIENCE = 5
+_DIGIT = 2.0**20
 
 
 @dataclass(frozen=True)
@@ -19,6 +25,65 @@ class Replay:
     best: int | None
 
 
+def mean_squared_error(examples: Examples) -> float:
+    """That of the margins. It is summed exactly, so an idle tree cannot pass for an improvement."""
+
+    def digits(block: Block) -> np.ndarray:
+        fraction, whole = np.modf((block.margins - block.labels) ** 2 * _DIGIT)
+        places = np.stack([np.ones_like(whole), whole, np.rint(fraction * _DIGIT)])
+        return places.astype(np.int64) @ block.copies
+
+    rows, whole, fraction = examples.total(digits).tolist()
+    return (whole + fraction / _DIGIT) / _DIGIT / rows
+
+
+def negative_auc(examples: Examples) -> float:
+    """The exact AUC of the margins, as an error. With only one class, no round is better."""
+    tallies = examples.tallies().withColumn("pool", F.lit(0))
+    (pooled,) = auc_of_tallies(tallies, ["pool"]).collect()
+    return -0.5 if pooled.auc is None else -pooled.auc
+
+
+@dataclass(frozen=True)
+class EarlyStop:
+    """Ends training once `patience` trees in a row bring no new lowest `error` on `held_out` rows.
+
+    Without any such rows, that is after the first `patience` trees, and no round is best.
+    """
+
+    held_out: DataFrame
+    error: Callable[[Examples], float] = mean_squared_error
+    patience: int = PATIENCE
+
+
+class Watch:
+    """Follows the held-out error while trees are grown. Round 0 is the model that they continue."""
+
+    def __init__(
+        self,
+        stop: EarlyStop,
+        examples_of: Callable[[DataFrame, int], Examples],
+        has_round_zero: bool,
+    ) -> None:
+        rows = stop.held_out.count()
+        self._stop, self._examples = stop, examples_of(stop.held_out, rows) if rows else None
+        self._errors = {0: stop.error(self._examples)} if rows and has_round_zero else {}
+
+    @property
+    def replay(self) -> Replay:
+        return stop_early(self._errors, self._stop.patience)
+
+    @property
+    def last_round(self) -> int:
+        """The round that is played even if no error falls any more."""
+        return (self.replay.best or 0) + self._stop.patience
+
+    def add(self, tree: BinnedTree) -> None:
+        if self._examples:
+            self._examples.add(tree)
+            self._errors[max(self._errors, default=0) + 1] = self._stop.error(self._examples)
+
+
 def squared_error_by_tree(staged: DataFrame, prediction: Column) -> dict[int, float]:
     """The mean squared error of `prediction` against `label` per `tree_no`, in one pass.
 

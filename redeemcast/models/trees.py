@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -40,6 +40,14 @@ class TreeEnsemble:
 
     trees: Mapping[int, Tree]
 
+    @classmethod
+    def from_nodes(cls, nodes: DataFrame) -> TreeEnsemble:
+        """Load a node table whole. For one of unknown size, see `StoredEnsemble`."""
+        trees = defaultdict(dict)
+        for tree_no, node_no, *node in nodes.select(*TREE_NODES.names).collect():
+            trees[tree_no][node_no] = Node(*node)
+        return cls(dict(trees))
+
     def to_nodes(self, spark: SparkSession) -> DataFrame:
         """The node table that a `StoredEnsemble` reads."""
         rows = (
@@ -53,6 +61,12 @@ class TreeEnsemble:
         """The ensemble as it stood after the tree numbered `last`."""
         return TreeEnsemble({number: tree for number, tree in self.trees.items() if number <= last})
 
+    def runs(self, length: int) -> Iterator[TreeEnsemble]:
+        """The trees in order, `length` at a time."""
+        ordered = sorted(self.trees.items())
+        for start in range(0, len(ordered), length):
+            yield TreeEnsemble(dict(ordered[start : start + length]))
+
     def split_counts(self) -> Counter[str]:
         """How many splits test each feature."""
         tested = (node.feature for tree in self.trees.values() for node in tree.values())
@@ -84,6 +98,11 @@ class TreeEnsemble:
             .selectExpr(*keep, f"array({numbers})[position] AS tree_no", "margin")
         )
 
+    def walk_ends(self, features: Collection[str]) -> Column:
+        """For each tree in order, the node at which a row ends, be that a leaf or an absent one."""
+        ends = (_walk(self.trees[number], 1, features, _number) for number in sorted(self.trees))
+        return F.expr(f"slice(array(bigint({_ZERO}), {', '.join(ends)}), 2, {len(self.trees)})")
+
     def count_walk_ends(
         self, rows: DataFrame, features: Collection[str]
     ) -> dict[tuple[int, int], int]:
@@ -134,11 +153,7 @@ class StoredEnsemble:
     def groups(self) -> Iterator[TreeEnsemble]:
         """Each group of trees in order, loaded when it is asked for."""
         for first, last in self._spans:
-            trees = defaultdict(dict)
-            nodes = self._nodes.where(F.col("tree_no").between(first, last))
-            for tree_no, node_no, *node in nodes.collect():
-                trees[tree_no][node_no] = Node(*node)
-            yield TreeEnsemble(dict(trees))
+            yield TreeEnsemble.from_nodes(self._nodes.where(F.col("tree_no").between(first, last)))
 
     def steps(
         self, rows: DataFrame, features: Collection[str]
@@ -180,13 +195,24 @@ def _advanced(rows: DataFrame, group: TreeEnsemble, features: Collection[str]) -
     return rows.withColumn("margin", F.col("margin") + group.margin(features))
 
 
-def _walk(tree: Tree, number: int, features: Collection[str]) -> str:
-    """SQL for the leaf value under a node. Only names from `features` ever enter the text."""
+def _value(number: int, node: Node) -> str:
+    return f"double('{node.value!r}')"
+
+
+def _number(number: int, node: Node) -> str:
+    """An absent node whose number is too long for any table goes by its parent's."""
+    return f"{number if number < 2**63 else number // 2}L"
+
+
+def _walk(
+    tree: Tree, number: int, features: Collection[str], result: Callable[[int, Node], str] = _value
+) -> str:
+    """SQL for the `result` at the end of a walk. Only names from `features` ever enter the text."""
     node = tree.get(number, Node(None, 0.0))
-    value = f"double('{node.value!r}')"
     if node.feature is None:
-        return value
-    left, right = (_walk(tree, child, features) for child in (2 * number, 2 * number + 1))
+        return result(number, node)
+    value = _value(number, node)
+    left, right = (_walk(tree, child, features, result) for child in (2 * number, 2 * number + 1))
     if node.feature not in features:
         return left if node.null_goes_left else right
     if node.null_goes_left:

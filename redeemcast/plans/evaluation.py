@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from redeemcast.functions.numbers import is_finite, safe_ratio
@@ -37,6 +37,11 @@ def mean_coupon_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return average_aucs(roc_auc(scored, [*by, "coupon_id"]), by)
 
 
+def headline(scored: DataFrame) -> Row:
+    """The one row of `mean_coupon_auc` for scores that are costly to compute."""
+    return mean_coupon_auc(materialize(scored.select("coupon_id", "prob", "label"))).first()
+
+
 def average_aucs(per_coupon: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`mean_auc` over the `coupons` with both outcomes, null if all are `skipped_coupons`."""
     return per_coupon.groupBy(*by).agg(

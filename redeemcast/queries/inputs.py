@@ -12,6 +12,7 @@ from redeemcast.plans.snapshots import every
 from redeemcast.sources.tables import read_table
 
 BACKTEST_STARTS = every(31, first=date(2016, 3, 16), count=3)
+REFRESH_STARTS = every(31, first=date(2016, 4, 30), count=3)
 SNAPSHOT_DATES = every(15, first=date(2016, 3, 16), count=8)
 
 

@@ -8,12 +8,18 @@ from redeemcast.features.catalogue import ALL_FEATURES
 from redeemcast.models.boosting import fit_classifier
 from redeemcast.models.trees import rank_by_splits
 from redeemcast.operators.folds import LABELLED_FOLDS
-from redeemcast.plans import evaluation, experiments, prediction
+from redeemcast.plans import evaluation, experiments, model_upkeep, prediction
 from redeemcast.plans.experiments import Holdout
 from redeemcast.plans.snapshots import backfill_matrices
 from redeemcast.queries.features import fold_matrices
-from redeemcast.queries.inputs import BACKTEST_STARTS, labelled_log, raw_logs, stored_ensemble
-from redeemcast.session import scratch_path
+from redeemcast.queries.inputs import (
+    BACKTEST_STARTS,
+    REFRESH_STARTS,
+    labelled_log,
+    raw_logs,
+    stored_ensemble,
+)
+from redeemcast.session import materialize, scratch_path
 from redeemcast.sources.predictions import read_predictions, write_predictions
 from redeemcast.sources.tables import read_table
 
@@ -53,7 +59,7 @@ def train_and_export_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how often the main model's trees split on them."""
-    model = fit_classifier(fold_matrices(spark, data_dir, LABELLED_FOLDS))
+    model = fit_classifier(materialize(fold_matrices(spark, data_dir, LABELLED_FOLDS)))
     return model.importance(spark).drop("gain_share")
 
 
@@ -120,5 +126,24 @@ def evaluate_scored_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate_scored_month(*raw_logs(spark, data_dir), reports, ensemble)
 
 
+def refit_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ensemble with its splits kept and every leaf learned anew from the log."""
+    labelled, nodes = (read_table(spark, data_dir, name) for name in ("coupon_log", "tree_nodes"))
+    return model_upkeep.refit_ensemble(labelled, nodes, scratch_path(spark, "trees"))
+
+
+def continue_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trees that are added to the stored ensemble until its validate AUC stalls."""
+    labelled, nodes = (read_table(spark, data_dir, name) for name in ("coupon_log", "tree_nodes"))
+    return model_upkeep.extend_ensemble(labelled, nodes, scratch_path(spark, "trees"))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a model of May and June ranks the closed July better than the stored ensemble."""
+    names = ("coupon_log", "scoring_log", "log_updates", "tree_nodes")
+    tables = (read_table(spark, data_dir, name) for name in names)
+    return model_upkeep.retrain_and_promote(*tables, REFRESH_STARTS, scratch_path(spark, "trees"))
+
+
 def _holdout(spark: SparkSession, data_dir: str) -> Holdout:
     return Holdout.from_log(labelled_log(spark, data_dir))

@@ -20,8 +20,8 @@ from redeemcast.session import materialize
 def short_ensembles(monkeypatch) -> None:
     fit = boosting._fit
 
-    def fit_two_trees(learner, matrix, names, settings):
-        return fit(learner, matrix, names, replace(settings, rounds=2))
+    def fit_two_trees(loss, matrix, names, settings, *others):
+        return fit(loss, matrix, names, replace(settings, rounds=2), *others)
 
     monkeypatch.setattr(boosting, "_fit", fit_two_trees)
 

@@ -11,8 +11,9 @@ import numpy as np
 import pytest
 
 from redeemcast.features.catalogue import STANDARD_FEATURES
-from redeemcast.models.boosting import BoostedModel, BoostingSettings, fit_classifier, fit_regressor
+from redeemcast.models.boosting import BoostedModel, fit_classifier, fit_regressor
 from redeemcast.models.early_stopping import stop_early
+from redeemcast.models.settings import BoostingSettings
 from redeemcast.models.trees import Node, StoredEnsemble, TreeEnsemble, probability
 from redeemcast.operators.auc import roc_auc
 from redeemcast.plans import experiments
@@ -49,21 +50,22 @@ def test_the_default_model_ranks_held_out_receipts_and_is_calibrated(holdout, mo
 
 def test_importance_counts_the_splits_of_all_trees(spark, model):
     ranking = model.importance(spark).collect()
-    assert sum(row.importance for row in ranking) == (model.trees.totalNumNodes - 100) / 2
+    nodes = model.trees.to_nodes(spark).count()
+    assert sum(row.importance for row in ranking) == (nodes - 100) / 2
     assert sum(row.gain_share for row in ranking) == pytest.approx(1)
     assert "distance" in [row.feature_name for row in ranking[:10]]
     assert "constant_one" not in [row.feature_name for row in ranking]
 
 
-def test_a_saved_model_keeps_its_features_and_scores(tmp_path, holdout, model):
-    model.save(f"{tmp_path}/model")
-    loaded = BoostedModel.load(f"{tmp_path}/model")
+def test_a_saved_model_keeps_its_features_and_scores(spark, tmp_path, holdout, model):
+    model.save(spark, f"{tmp_path}/model")
+    loaded = BoostedModel.load(spark, f"{tmp_path}/model")
     assert loaded.features == list(STANDARD_FEATURES)
     assert loaded.score(holdout.validate).collect() == model.score(holdout.validate).collect()
 
 
 def test_exported_trees_score_like_the_model_null_rates_included(spark, holdout, model):
-    ensemble = StoredEnsemble(model.ensemble().to_nodes(spark))
+    ensemble = StoredEnsemble(model.trees.to_nodes(spark))
     rows = ensemble.with_margin(holdout.validate, STANDARD_FEATURES)
     rows = rows.withColumn("exported", probability(rows.margin))
     assert not rows.where("discount_rate IS NULL").isEmpty()
@@ -79,7 +81,7 @@ def test_training_copes_with_one_class_and_values_that_are_not_finite(spark):
 def test_a_missing_rate_is_told_from_every_real_one(spark):
     examples = [(None, 1), (-1.0, 0), (-1e9, 0), (0.9, 0)] * 30
     rows = small_frame(spark, examples, "rate double, label int")
-    scored = fit_classifier(rows, ["rate"], FEW_TREES).score(rows).collect()
+    scored = fit_classifier(rows, ["rate"]).score(rows).collect()
     assert all((row.prob > 0.5) == row.label for row in scored)
 
 
