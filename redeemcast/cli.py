@@ -1,6 +1,6 @@
 """Coupon-redemption jobs on Spark.
 
-A log is Parquet files, or a table that `ingest`, `load` or `merge-reports` has stored.
+A log is Parquet files, or a table that `ingest`, `load`, `stream-load` or `merge-reports` stored.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from redeemcast.features.catalogue import FEATURE_SETS
-from redeemcast.models.boosting import CLASSIFIER_SETTINGS, REGRESSOR_SETTINGS, BoostingSettings
+from redeemcast.models.settings import CLASSIFIER_SETTINGS, REGRESSOR_SETTINGS, BoostingSettings
 from redeemcast.models.trees import StoredEnsemble
 from redeemcast.operators.cleaning import prepare
 from redeemcast.operators.folds import TEST, folds_for
-from redeemcast.plans import experiments, prediction, rescaling, snapshots
+from redeemcast.plans import experiments, model_upkeep, prediction, rescaling, snapshots
 from redeemcast.plans.stored_logs import LabelledLogTable, LatestScoresTable
 from redeemcast.queries.registry import QUERIES
 from redeemcast.session import build_session
@@ -29,7 +29,7 @@ from redeemcast.sources.predictions import check_name_is_free, write_predictions
 from redeemcast.sources.stored_table import StoredTable
 from redeemcast.sources.tables import read_parquet, read_table, stream_table
 from redeemcast.streaming.activity import MerchantDaily, SameDayRepeats, UserActivity
-from redeemcast.streaming.ingest import IngestLog
+from redeemcast.streaming.ingest import IngestLog, LoadByHeader
 from redeemcast.streaming.job import StreamJob
 from redeemcast.streaming.outcomes import LabelReceipts, MonitorAuc
 from redeemcast.streaming.scoring import AttachHistory, RescoreMonth
@@ -70,13 +70,14 @@ def predict(spark: SparkSession, args: Namespace) -> None:
         single_file=args.single_file,
     )
     if args.csv:
-        run = prediction.predict_from_csv(spark, args.labelled, args.scoring, args.output, options)
+        paths = args.labelled, args.scoring, args.output
+        run = prediction.predict_from_csv(spark, *paths, options, by_header=args.by_header)
     else:
         run = prediction.predict_from_logs(*_both_logs(spark, args), args.output, options)
     if args.save_model:
-        run.model.save(args.save_model)
+        run.model.save(spark, args.save_model)
     if args.save_trees:
-        run.model.ensemble().to_nodes(spark).write.parquet(args.save_trees)
+        run.model.trees.to_nodes(spark).write.parquet(args.save_trees)
     print(run.path)
 
 
@@ -92,6 +93,26 @@ def export_trees(spark: SparkSession, args: Namespace) -> None:
     print(f"{nodes.count()} nodes stored")
 
 
+def refit(spark: SparkSession, args: Namespace) -> None:
+    """Store a copy of some trees with every leaf learned anew from the labelled log."""
+    nodes = model_upkeep.refit_ensemble(*_upkeep_arguments(spark, args))
+    print(f"{nodes.count()} nodes stored")
+
+
+def extend(spark: SparkSession, args: Namespace) -> None:
+    """Store some trees together with further ones, for as long as those rank better."""
+    nodes = model_upkeep.extend_ensemble(*_upkeep_arguments(spark, args))
+    nodes.where("node_no = 1").select("round_no", "auc", "is_kept").sort(1).show(_SHOWN_ROWS)
+
+
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Close the month and retrain, then store the new trees or, if they are no better, the old."""
+    reports = read_parquet(spark, args.reports, schemas.PURCHASE_REPORTS)
+    inputs = *_both_logs(spark, args), reports, spark.read.parquet(args.trees)
+    model = FEATURE_SETS[args.features], _settings(args)
+    model_upkeep.retrain_and_promote(*inputs, args.dates, args.output, *model).show()
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Write a prediction file with stored trees, without training."""
     run_time = datetime.now()
@@ -134,13 +155,14 @@ def experiment(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Add a delivery of CSV files to a table, with its bad lines in quarantine."""
-    log = ingest_csv(spark, args.files, LAYOUTS[args.layout], args.table, replace=args.replace)
+    options = {"replace": args.replace, "by_header": args.by_header}
+    log = ingest_csv(spark, args.files, LAYOUTS[args.layout], args.table, **options)
     print(f"{log.rows.count()} rows stored, {log.rejects.count()} lines quarantined")
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Add a delivery's `labelled` and `scoring` files to the stored logs, and account for all."""
-    load_delivery(spark, args.delivery, args.logs)
+    load_delivery(spark, args.delivery, args.logs, by_header=args.by_header)
     account = account_for_files(spark, args.logs)
     account.orderBy(account.rejected_lines.desc(), "file_name").show(_SHOWN_ROWS, truncate=False)
 
@@ -176,6 +198,12 @@ def stream_ingest(spark: SparkSession, args: Namespace) -> None:
     _run_stream(IngestLog(spark, args.output), [lines], args.every)
 
 
+def stream_load(spark: SparkSession, args: Namespace) -> None:
+    """Append arriving CSV files to the labelled or the scoring log, as their headers say."""
+    lines = stream_lines(spark, args.files)
+    _run_stream(LoadByHeader(spark, args.output), [lines], args.every)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a result current as files arrive in the tables of a data folder."""
     job, followed = _STREAMS[args.job]
@@ -228,6 +256,11 @@ def _both_logs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFra
     return _labelled(spark, args), _read_log(spark, args.scoring, "scoring")
 
 
+def _upkeep_arguments(spark: SparkSession, args: Namespace) -> tuple:
+    tables = _labelled(spark, args), spark.read.parquet(args.trees), args.output
+    return *tables, folds_for(args.scoring_start)[:-1], FEATURE_SETS[args.features], _settings(args)
+
+
 def _settings(args: Namespace) -> BoostingSettings:
     usual = REGRESSOR_SETTINGS if getattr(args, "kind", None) == "regress" else CLASSIFIER_SETTINGS
     given = {name: getattr(args, name) for name in ("rounds", "learning_rate", "partitions")}
@@ -260,10 +293,12 @@ def _parser() -> ArgumentParser:
     predicting.add_argument("--single-file", action="store_true", help="for small outputs")
     predicting.add_argument("--labelled-fraction", type=float, help="sample the labelled log")
     predicting.add_argument("--scoring-fraction", type=float, help="sample the scoring log")
-    predicting.add_argument("--save-model", metavar="PATH", help="in Spark ML's format")
+    predicting.add_argument("--save-model", metavar="PATH", help="with its features and gains")
     predicting.add_argument("--save-trees", metavar="PATH", help="as a node table, for `score`")
     scoring = command(score, "labelled", "scoring", "trees", "output")
     exporting = command(export_trees, "labelled", "output")
+    adapting = [command(run, "labelled", "trees", "output") for run in (refit, extend)]
+    refreshing = command(refresh, "labelled", "scoring", "reports", "trees", "output")
     explaining = command(explain, "labelled", "scoring", "trees", "output")
     command(blend, "scores", "output")
     command(calibrate, "scores", "output")
@@ -272,34 +307,38 @@ def _parser() -> ArgumentParser:
     delivering = command(ingest, "files", "table")
     delivering.add_argument("layout", choices=LAYOUTS)
     delivering.add_argument("--replace", action="store_true", help="replace files stored before")
-    command(load, "delivery", "logs")
+    loading = command(load, "delivery", "logs")
     backfilling = command(backfill, "labelled", "table")
     rolling = command(roll_history, "labelled", "table")
     command(merge_reports, "labelled", "scoring", "reports", "table")
     command(upsert_scores, "scores", "table")
-    ingesting = command(stream_ingest, "files", "output")
+    following = [command(run, "files", "output") for run in (stream_ingest, stream_load)]
     streaming = command(stream, "data-dir", "output")
     streaming.add_argument("job", choices=_STREAMS)
     querying = command(query, "data-dir")
     querying.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
     querying.add_argument("--output", metavar="PATH", help="a new Parquet folder")
 
-    for sub in (predicting, exporting, experimenting):
+    training = (predicting, exporting, experimenting)
+    for sub in (*training, *adapting, refreshing):
         sub.add_argument("--rounds", type=int, help="the number of trees")
         sub.add_argument("--learning-rate", type=float)
-        sub.add_argument("--partitions", type=int, help="of the examples; one per core by default")
+        sub.add_argument("--partitions", type=int, help="of the examples; else by their number")
+    for sub in training:
         sub.add_argument("--leak-free", action="store_true", help="hide later purchases")
-    for sub in (predicting, exporting, scoring, explaining, experimenting, backfilling):
+    for sub in (*training, *adapting, refreshing, scoring, explaining, backfilling):
         sub.add_argument("--features", choices=FEATURE_SETS, default="standard")
-    for sub in (predicting, exporting, scoring, explaining, experimenting, streaming):
+    for sub in (*training, *adapting, scoring, explaining, streaming):
         sub.add_argument(
             "--scoring-start",
             type=date.fromisoformat,
             default=TEST.label_start,
             help="the first day of the scored period, by which all folds are placed",
         )
-    for sub in (backfilling, rolling):
+    for sub in (backfilling, rolling, refreshing):
         sub.add_argument("--dates", type=date.fromisoformat, nargs="+", required=True)
-    for sub in (ingesting, streaming):
+    for sub in (predicting, delivering, loading):
+        sub.add_argument("--by-header", action="store_true", help="find CSV columns by their names")
+    for sub in (*following, streaming):
         sub.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
     return parser

@@ -78,6 +78,25 @@ def test_files_are_ingested_at_once_or_as_a_stream(spark, run, tmp_path):
     assert [row.label for row in IngestLog(spark, f"{tmp_path}/job").result().collect()] == [1]
 
 
+def test_files_with_columns_in_any_order_become_a_log(spark, run, tmp_path):
+    (tmp_path / "in").mkdir()
+    header = ",".join(reversed(HEADER.split(",")))
+    (tmp_path / "in" / "a.csv").write_text(f"{header}\n20160502,20160501,0,0.9,3,2,1\n")
+    assert run("ingest labelled --files {out}/in --table {out}/t --by-header").startswith("1 rows")
+    run("stream-load --files {out}/in --output {out}/logs")
+    run("roll-history --labelled {out}/logs/labelled --table {out}/history --dates 2016-05-10")
+    (profile,) = StoredTable(spark, f"{tmp_path}/history").read().collect()
+    assert (profile.merchant_id, profile.redeemed) == (2, 1)
+
+
+def test_stored_trees_are_refitted_then_extended_then_refreshed(spark, run, tmp_path):
+    assert "31 nodes" in run("refit {labelled} --trees {data}/tree_nodes.parquet --output {out}/a")
+    assert "is_kept" in run("extend {labelled} --trees {out}/a --output {out}/b --rounds 2")
+    month = "--reports {data}/log_updates.parquet --dates 2016-05-31 2016-07-01 --rounds 2"
+    assert "promoted" in run("refresh {logs} --trees {out}/b --output {out}/c " + month)
+    assert not spark.read.parquet(f"{tmp_path}/c").isEmpty()
+
+
 @pytest.mark.parametrize("command", ["backfill", "roll-history"])
 def test_a_series_gains_the_given_dates(spark, run, tmp_path, command):
     run(command + " {labelled} --table {out} --dates 2016-04-01")
