@@ -7,6 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from redeemcast.session import materialize
+
+
+def in_stretches(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Store `rows` with a `stretch` that rises along `order`. Stretches are of similar size."""
+    ranged = rows.repartitionByRange(*order)
+    return materialize(ranged.withColumn("stretch", F.spark_partition_id()))
+
 
 def with_running_total(
     rows: DataFrame,
