@@ -1,77 +1,94 @@
-"""Extracting the article of each web page by comparing it with other pages of its host."""
+"""Extracting the article of each web page by comparing it with the other pages of its host."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from redeemcast.llm.batches import map_rows, map_values
+from redeemcast.llm.articles import read_article
+from redeemcast.llm.batches import map_values
 from redeemcast.llm.columns import or_empty
-from redeemcast.llm.html_tree import pack, parse_page, unpack
-from redeemcast.llm.wrappers import main_texts
+from redeemcast.llm.html_tree import pack, parse_page, unpack_page
+from redeemcast.llm.wrappers import Slot, Wrapper, induce, pack_slots, slots_of, unpack_slots
+from redeemcast.operators.lookup import attach_small
+from redeemcast.session import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-_MAX_SPLIT_HOSTS = 200_000
-_MAX_COHORT_BYTES = 8 * 2**20
+_SLICE = ("host", "slice")
+_WRAPPERS = "host long, slice long, slices long, wrapper binary"
+_SLICE_BYTES = 8 * 2**20
+_FAN_IN = 64
 
 
-def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
-    """For each row of `page_id`, `url` and `html`: `page_id`, `url`, `text` and `n_chars`.
+def extract_main_text(pages: DataFrame, slice_pages: int = 64) -> DataFrame:
+    """For each row: `page_id`, `url`, the `text` of its `html`, `n_chars` and `template_blocks`.
 
-    Pages are parsed where they lie, and only their block trees are shuffled. A host's pages are
-    dealt by hash into cohorts of about `cohort_pages`, each of which induces its own wrapper. So
-    every page takes part, and a host of any size spreads over the cluster.
+    Pages are parsed where they lie, and only their block trees are shuffled, once. A host's pages
+    are dealt by hash into slices of about `slice_pages`, so a host of any size spreads over the
+    cluster. The slices' wrappers are merged into one per host, by which all its pages are read.
 
     A page that is alone on its host, or whose url is null or names no host, is read by its markup
-    alone. Null html gives an empty text. Repeated rows are copies, and each gets the whole article.
+    alone. Null or empty html gives an empty text, and a page of any length, width or depth is read
+    whole. Repeated rows are copies, and each gets the whole article. Of two regions that tie, the
+    first counts. Other columns are ignored, and an empty table gives no rows.
     """
+    name = F.lower(F.regexp_extract(or_empty("url"), _HOST, 1))
+    lot = F.xxhash64("page_id", "url", "html")
+    host = F.when(name == "", lot).otherwise(F.xxhash64(name))
+    hosted = pages.select("page_id", "url", "html", host.alias("host"))
+    load = F.sum(F.greatest(F.lit(_SLICE_BYTES // slice_pages), F.octet_length("html")))
+    sizes = hosted.groupBy("host").agg(F.ceil(load / _SLICE_BYTES).alias("slices"))
+    large = materialize(sizes.where("slices > 1"))
+    slices = (
+        attach_small(hosted, large, ["host"])
+        .fillna({"slices": 1})
+        .withColumn("slice", F.pmod(lot, "slices"))
+        .withColumn("tree", map_values("html", _block_tree, "binary"))
+        .drop("html")
+        .groupBy(*_SLICE)
+    )
 
-    def block_tree(html: pa.Scalar) -> bytes:
-        return pack(parse_page(html.as_py()))
-
-    def articles(rows: Iterator[dict]) -> Iterator[tuple]:
-        for cohort in _cohorts(rows, 2 * cohort_pages):
-            texts = main_texts([unpack(page["tree"]) for page in cohort])
-            yield from ((page["page_id"], page["url"], text) for page, text in zip(cohort, texts))
-
-    host = F.lower(F.regexp_extract(or_empty("url"), _HOST, 1))
-    hosted = pages.select("page_id", "url", "html", F.xxhash64(host).alias("host"))
-    dealt = (
-        hosted.join(F.broadcast(_large_hosts(hosted, cohort_pages)), "host", "left")
-        .withColumn("lot", F.xxhash64("page_id", "url"))
-        .withColumn("slice", F.pmod(F.xxhash64("lot", "html"), F.coalesce("slices", F.lit(1))))
-        .withColumn("alone", host == "")
-        .withColumn("tree", map_values("html", block_tree, "binary"))
-        .drop("html", "slices")
-        .repartition("host", "slice")
-        .sortWithinPartitions("host", "slice", "lot", "tree")
+    wrappers = slices.applyInArrow(_induce_from_pages, _WRAPPERS)
+    parts = large.agg(F.max("slices")).first()[0] or 1
+    while parts > 1:
+        parts = math.ceil(parts / _FAN_IN)
+        groups = wrappers.withColumn("slice", F.expr(f"slice DIV {_FAN_IN}")).groupBy(*_SLICE)
+        wrappers = groups.applyInArrow(_merge_wrappers, _WRAPPERS)
+    dealt = wrappers.withColumn("slice", F.expr("explode(sequence(0L, slices - 1))"))
+
+    schema = f"page_id {dict(hosted.dtypes)['page_id']}, url string, text string, blocks long"
+    read = slices.cogroup(dealt.groupBy(*_SLICE)).applyInArrow(_read_articles, schema)
+    return read.selectExpr(
+        "* EXCEPT (blocks)", "bigint(length(text)) AS n_chars", "blocks AS template_blocks"
     )
-    schema = f"page_id {dict(hosted.dtypes)['page_id']}, url string, text string"
-    return map_rows(dealt, articles, schema).withColumn("n_chars", F.length("text").cast("long"))
-
-
-def _large_hosts(hosted: DataFrame, cohort_pages: int) -> DataFrame:
-    """The hosts that need several `slices`. By their size, at most `_MAX_SPLIT_HOSTS` can."""
-    slice_pages = max(cohort_pages, math.ceil(hosted.count() / _MAX_SPLIT_HOSTS))
-    slices = F.ceil(F.count("*") / slice_pages).alias("slices")
-    return hosted.groupBy("host").agg(slices).where("slices > 1")
-
-
-def _cohorts(rows: Iterator[dict], most_pages: int) -> Iterator[list[dict]]:
-    """Cut each slice into runs of pages that are few and small enough to be held together."""
-    for _, pages in groupby(rows, itemgetter("host", "slice")):
-        cohort, size = [], 0
-        for page in pages:
-            cohort.append(page)
-            size += len(page["tree"])
-            if page["alone"] or len(cohort) >= most_pages or size >= _MAX_COHORT_BYTES:
-                yield cohort
-                cohort, size = [], 0
-        if cohort:
-            yield cohort
+
+
+def _block_tree(html: pa.Scalar) -> bytes:
+    return pack(parse_page(html.as_py()))
+
+
+def _induce_from_pages(pages: pa.Table) -> pa.Table:
+    trees = sorted(pages["tree"].to_pylist())
+    return _wrapper_row(pages, (slots_of(unpack_page(tree))[0] for tree in trees))
+
+
+def _merge_wrappers(parts: pa.Table) -> pa.Table:
+    return _wrapper_row(parts, map(unpack_slots, sorted(parts["wrapper"].to_pylist())))
+
+
+def _wrapper_row(group: pa.Table, trees: Iterable[Slot]) -> pa.Table:
+    keys = group.select([*_SLICE, "slices"]).slice(0, 1)
+    return keys.append_column("wrapper", pa.array([pack_slots(induce(trees))]))
+
+
+def _read_articles(pages: pa.Table, wrappers: pa.Table) -> pa.Table:
+    wrapper = Wrapper(unpack_slots(wrappers["wrapper"][0].as_py()))
+    articles = [read_article(unpack_page(tree.as_py()), wrapper) for tree in pages["tree"]]
+    texts = pa.array([article.text for article in articles], pa.string())
+    blocks = pa.array([article.template_blocks for article in articles], pa.int64())
+    named = pages.select(["page_id", "url"])
+    return named.append_column("text", texts).append_column("blocks", blocks)

@@ -1,4 +1,4 @@
-"""Reading a web page as a tree of blocks, without what its own markup calls boilerplate."""
+"""Reading a web page as a tree of all its visible blocks of text."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import json
 import re
 import zlib
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -46,80 +46,80 @@ _FURNITURE_WORDS = frozenset(
     newsletter notice pagination popup promo related replies share sharing sidebar social sponsor
     sponsored subscribe""".split()
 )
+# A name marks furniture only if all its other words are as empty as these. "share-price" does not.
+_FILLER_WORDS = frozenset(
+    """area bar block body bottom box buttons col column container form global inner item items left
+    links list main page panel posts primary right section site slot top unit widget wrap
+    wrapper""".split()
+)
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
-# Classes like "has-comments" describe an element's state or subject, not its purpose.
-_STATE_PREFIXES = ("has-", "is-", "no-", "with-", "tag-", "category-")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DIGITS = re.compile(r"\d+")
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 # Python refuses to read such a number, and it names no character.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{600,};?")
-# As in browsers, elements below this depth become siblings. Their text stays.
-_MAX_DEPTH = 100
 
 
 class Node(NamedTuple):
-    """An element, told from others of its `tag` by its `name`, or a block of text."""
+    """A block of text, or an element, which its `name` tells from others of its `tag`.
+
+    `mark` is what kind of furniture the markup calls it, if any.
+    """
 
+    parent: int
     tag: str
     name: str = ""
-    children: tuple[Node, ...] = ()
+    mark: str = ""
     text: str = ""
     link_chars: int = 0
 
 
-class _Reach(NamedTuple):
-    """How much text an element holds, and in elements of which tags."""
-
-    chars: int
-    tags: frozenset[str]
+# Nodes in document order, from the body on. Being flat, a page of any depth needs no recursion.
+Page = list[Node]
 
 
-def parse_page(html: str | None) -> Node:
+def parse_page(html: str | None) -> Page:
     """The page's blocks of text within their block elements. Broken markup is tolerated."""
     builder = _TreeBuilder()
     builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
     builder.close()
-    root = builder.open[0]
-    return _pruned(root, root.reach.chars, in_landmark=False)
+    return builder.page
 
 
-def pack(tree: Node) -> bytes:
-    """A tree in the compact form in which it crosses a shuffle."""
-    return zlib.compress(json.dumps(tree, ensure_ascii=False).encode(), 1)
+def pack(rows: list) -> bytes:
+    """Nodes or slots in the compact form in which they cross a shuffle."""
+    return zlib.compress(json.dumps(rows, ensure_ascii=False, separators=",:").encode(), 1)
 
 
-def unpack(packed: bytes) -> Node:
-    def rebuilt(tag: str, name: str, children: list, *block) -> Node:
-        return Node(tag, name, tuple(rebuilt(*child) for child in children), *block)
+def unpack(packed: bytes) -> list[list]:
+    return json.loads(zlib.decompress(packed))
 
-    return rebuilt(*json.loads(zlib.decompress(packed)))
+
+def unpack_page(packed: bytes) -> Page:
+    return list(map(Node._make, unpack(packed)))
 
 
 @dataclass
 class _Element:
-    """An element as it is being read. Its `tag` is the `written` one, or what its role implies."""
+    """An open element. Its `tag` is the `written` one, or what its role implies."""
 
     written: str
     tag: str
     name: str = ""
     unread: bool = False
     cues: frozenset[str] = frozenset()
-    children: list[_Element | Node] = field(default_factory=list)
-    reach: _Reach = _Reach(0, frozenset())
-
-    def add(self, child: _Element | Node, reach: _Reach) -> None:
-        self.children.append(child)
-        chars, tags = self.reach
-        self.reach = _Reach(chars + reach.chars, tags | reach.tags | {self.tag})
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.open = [_Element("body", "body")]
-        self._too_deep: Counter[str] = Counter()
+        self.page = [Node(-1, "body")]
+        self._open = [_Element("body", "body")]
+        self._open_tags: Counter[str] = Counter()
+        # An element becomes a node with its first text. These are the open ones' numbers.
+        self._numbers = [0]
+        self._begun_articles = 0
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = False
@@ -132,16 +132,16 @@ class _TreeBuilder(HTMLParser):
             self._pieces.append(" ")
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        element, parent = _described(tag, attributes), self.open[-1]
+        element, parent = _described(tag, attributes), self._open[-1]
         if parent.tag == "pre":
             element.cues = frozenset()
-        marked = element.unread or element.cues
-        if tag in _BLOCKS or marked or tag == parent.written:
+        if tag == "article" and self._begun_articles:
+            element.cues |= {"comment"}
+        if tag in _BLOCKS or element.unread or element.cues or tag == parent.written:
             self._end_block()
-            if len(self.open) < _MAX_DEPTH or (marked and not (parent.unread or parent.cues)):
-                self.open.append(element)
-            else:
-                self._too_deep[tag] += 1
+            element.unread |= parent.unread
+            self._open.append(element)
+            self._open_tags[tag] += 1
         if tag == "a":
             self._in_link = "href" in attributes
 
@@ -150,10 +150,7 @@ class _TreeBuilder(HTMLParser):
             self._in_link = False
         if tag in _BLOCKS:
             self._end_block()
-        if self._too_deep[tag]:
-            self._too_deep[tag] -= 1
-        else:
-            self._close_nearest({tag})
+        self._close_nearest({tag})
 
     def handle_data(self, data: str) -> None:
         self._pieces.append(data)
@@ -169,16 +166,14 @@ class _TreeBuilder(HTMLParser):
         if _MARKUP_START.match(self.rawdata):
             self.rawdata = ""
         super().close()
-        self._close_down_to(1)
+        self._end_block()
 
     def _close_down_to(self, depth: int) -> None:
         self._end_block()
-        while len(self.open) > depth:
-            element = self.open.pop()
-            if element.children and not element.unread:
-                self.open[-1].add(element, element.reach)
-        if depth < _MAX_DEPTH:
-            self._too_deep.clear()
+        while len(self._open) > depth:
+            self._open_tags[self._open.pop().written] -= 1
+        while len(self._numbers) > depth:
+            self._begun_articles -= self.page[self._numbers.pop()].tag == "article"
 
     def _close_implied(self, tag: str) -> None:
         self._end_block()
@@ -187,17 +182,24 @@ class _TreeBuilder(HTMLParser):
             self._close_nearest(*_IMPLIED_ENDS[tag])
 
     def _close_nearest(self, tags, containers=()) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].written in tags:
+        if not any(map(self._open_tags.get, tags)):
+            return
+        for depth in range(len(self._open) - 1, 0, -1):
+            if self._open[depth].written in tags:
                 self._close_down_to(depth)
                 return
-            if self.open[depth].written in containers:
+            if self._open[depth].written in containers:
                 return
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            block = Node(TEXT, text=text, link_chars=min(self._link_chars, len(text)))
-            self.open[-1].add(block, _Reach(len(text), frozenset()))
+        if not self._open[-1].unread and (text := " ".join("".join(self._pieces).split())):
+            for element in self._open[len(self._numbers) :]:
+                mark = " ".join(sorted(element.cues))
+                self.page.append(Node(self._numbers[-1], element.tag, element.name, mark))
+                self._numbers.append(len(self.page) - 1)
+                self._begun_articles += element.tag == "article"
+            links = min(self._link_chars, len(text))
+            self.page.append(Node(self._numbers[-1], TEXT, text=text, link_chars=links))
         self._pieces, self._link_chars = [], 0
 
 
@@ -210,31 +212,20 @@ def _described(tag: str, attributes: dict[str, str]) -> _Element:
         element.tag = role
     # A heading's id is its own words.
     names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
-    names = [name for name in names.split() if not name.startswith(_STATE_PREFIXES)]
-    name_words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+    names = names.split()
     element.name = _DIGITS.sub("", names[0]) if names else ""
-    element.cues |= (_FURNITURE_ROLES & {role}) | (_FURNITURE_WORDS & name_words)
-    if name_words & _ARTICLE_WORDS:
+    element.cues |= _FURNITURE_ROLES & {role}
+    if _ARTICLE_WORDS.isdisjoint(names):
+        element.cues = element.cues.union(*map(_cues_in, names))
+    if tag in HEADINGS or tag in ("th", "tr"):
         element.cues -= {"header"}
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
         element.unread = True
     return element
 
 
-def _pruned(element: _Element, page_chars: int, in_landmark: bool) -> Node:
-    in_landmark = in_landmark or element.tag in LANDMARKS
-    children = (
-        child if isinstance(child, Node) else _pruned(child, page_chars, in_landmark)
-        for child in element.children
-        if isinstance(child, Node) or not _is_furniture(child, page_chars, in_landmark)
-    )
-    return Node(element.tag, element.name, tuple(n for n in children if n.text or n.children))
-
-
-def _is_furniture(element: _Element, page_chars: int, in_landmark: bool) -> bool:
-    """Marks are believed, except on an article's own header and on what wraps the article."""
-    chars, tags = element.reach
-    if element.cues == {"header"} and in_landmark and not tags.isdisjoint(HEADINGS):
-        return False
-    wraps = "main" in tags or ("h1" in tags and ("article" in tags or 2 * chars > page_chars))
-    return bool(element.cues) and not wraps
+def _cues_in(name: str) -> frozenset[str]:
+    words = frozenset(word.lower() for word in _NAME_WORD.findall(name)) - _FILLER_WORDS
+    if words & _ARTICLE_WORDS:
+        words -= _ARTICLE_WORDS | {"header"}
+    return words if words <= _FURNITURE_WORDS else frozenset()

@@ -1,225 +1,204 @@
-"""Wrapper induction: learning from pages of one site which of their nodes are template.
+"""Wrapper induction: learning from the pages of one site which of their nodes are template.
 
-Each page is aligned with a growing tree of slots by simple tree matching (Yang, "Identifying
-Syntactic Differences Between Two Programs", 1991), and what finds no partner becomes a new slot.
-Siblings of equal shape, such as the paragraphs of an article, share one slot.
+A page becomes a tree of slots, in which siblings of equal shape, such as the paragraphs of an
+article, share one. Trees are merged by simple tree matching (Yang, "Identifying Syntactic
+Differences Between Two Programs", 1991): partners pool their evidence, and a slot without a partner
+is inserted. The result can be merged again, so a site's pages may be shared out in any way.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from functools import cached_property
-from itertools import takewhile
 
-from redeemcast.llm.html_tree import HEADINGS, LANDMARKS, TEXT, Node
+from xxhash import xxh3_64_intdigest
 
-Label = tuple[str, str]
-Shape = tuple[Label, tuple["Shape", ...]]
+from redeemcast.llm.html_tree import TEXT, Page, pack, unpack
 
-_PROSE = HEADINGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "dl", "figure"}
-# A slot is template if this share of its texts recur, and a menu if this share is link text.
-_RECURRING_SHARE = 0.75
-_LINK_SHARE = 0.6
-# Among varying texts, one is template if this share of the pages has it, and at least so many.
-_CONSTANT_SHARE = 0.8
-_CONSTANT_PAGES = 4
-# The share of the content that makes a child the article: if its markup says so, and if not.
-_MARKED_SHARE = 0.5
-_UNMARKED_SHARE = 0.8
-# Longer lists of differing siblings are matched piece by piece, which keeps the cost linear.
-_SIBLINGS_AT_ONCE = 64
+_LENGTH_BITS = 32
+# What is this rare among a site's pages is not its template, so a wrapper need not remember it.
+_RARE_SLOT, _RARE_TEXT = 0.01, 0.25
+# A slot rotates if it has at most this many variants per article, and is a menu with this share of
+# link text. Only slots with this share of the fullest one's text tell the number of articles.
+_ROTATING_SHARE, _LINK_SHARE, _TELLING_SHARE = 0.6, 0.6, 0.05
+# A text is constant if at most this many pages per article lack it, among at least so many.
+_LACKING_SHARE, _FEWEST_ARTICLES = 0.2, 3.5
 
 
 @dataclass(eq=False)
 class Slot:
-    """A place in a site's layout, and what its pages have there."""
+    """A place in a site's layout, and what the `pages` that have it hold there.
 
-    label: Label
-    children: list[Slot] = field(default_factory=list)
-    witnesses: dict[str, set[int]] = field(default_factory=lambda: defaultdict(set))
+    `fresh_chars` counts each distinct text once. `texts` has the pages per fingerprint.
+    """
+
+    label: str
+    pages: int = 1
     chars: int = 0
+    fresh_chars: int = 0
     link_chars: int = 0
-    content_by_page: Counter = field(default_factory=Counter)
-
-    def is_template(self, text: str) -> bool:
-        """Whether `text` belongs to the site. To be asked once all pages have been recorded."""
-        is_menu = self.link_chars > _LINK_SHARE * self.chars
-        return is_menu or len(self.witnesses[text]) >= self._witnesses_needed
-
-    @cached_property
-    def _witnesses_needed(self) -> float:
-        counts = [len(pages) for pages in self.witnesses.values()]
-        if sum(count for count in counts if count > 1) >= _RECURRING_SHARE * sum(counts):
-            return 2
-        return max(_CONSTANT_PAGES, _CONSTANT_SHARE * len(set().union(*self.witnesses.values())))
-
-
-class _Aligned:
-    """A page's node with its shape, its slot, and the number of content characters in it."""
-
-    def __init__(self, node: Node) -> None:
-        self.node = node
-        self.children = [_Aligned(child) for child in node.children]
-        shapes = dict.fromkeys(child.shape for child in self.children)
-        self.shape: Shape = ((node.tag, node.name), tuple(shapes))
-        self.slot: Slot | None = None
-        self.content = 0
-
-    def walk(self) -> Iterator[_Aligned]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
-
-
-def main_texts(trees: Sequence[Node]) -> list[str]:
-    """The article of each of a site's pages: the varying text in the region that has most of it."""
-    pages = [_Aligned(tree) for tree in trees]
-    wrapper = Slot(("body", ""))
-    for page, witness in zip(pages, _witnesses(pages)):
-        _align([page], wrapper)
-        _record(page, witness)
-    for number, page in enumerate(pages):
-        _measure(page, number)
-
-    texts = []
-    for page in pages:
-        blocks = (each for top in _main_region(page) for each in top.walk() if each.content)
-        text = " ".join(block.node.text for block in blocks if block.node.tag == TEXT)
-        # A page that adds nothing to the others has only its own markup to go by.
-        texts.append(text if text or len(pages) == 1 else main_texts([page.node])[0])
-    return texts
-
-
-def match_children(shapes: Sequence[Shape], slots: Sequence[Slot]) -> tuple[int, dict[Shape, Slot]]:
-    """Simple tree matching: the most nodes that pair up in order, and the pairs at this level."""
-    common = {label for label, _ in shapes} & {slot.label for slot in slots}
-    shapes = [shape for shape in shapes if shape[0] in common]
-    slots = [slot for slot in slots if slot.label in common]
-    total, pairs = 0, {}
-    for start in range(0, min(len(shapes), len(slots)), _SIBLINGS_AT_ONCE):
-        left, right = (side[start : start + _SIBLINGS_AT_ONCE] for side in (shapes, slots))
-        best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-        for i, (label, children) in enumerate(left):
-            for j, slot in enumerate(right):
-                gain = 1 + match_children(children, slot.children)[0] if label == slot.label else 0
-                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + gain)
-        i, j = len(left), len(right)
-        total += best[i][j]
-        while i and j:
+    texts: dict[int, int] = field(default_factory=dict)
+    children: list[Slot] = field(default_factory=list, repr=False)
+
+    @property
+    def variants(self) -> float:
+        """In how many ways it is filled: 1 if always alike, and its number of pages if never."""
+        return self.pages * self.fresh_chars / self.chars
+
+    def walk(self) -> list[Slot]:
+        """This slot and all below it, level by level."""
+        slots = [self]
+        for slot in slots:
+            slots += slot.children
+        return slots
+
+
+class Wrapper:
+    """What a site's merged slots say about the texts in them.
+
+    Everything is measured against the number of different articles, not of pages. So an article
+    is not taken for template because the site has many copies of it.
+    """
+
+    def __init__(self, root: Slot) -> None:
+        self.root, slots = root, root.walk()
+        bulk = {slot: slot.chars - slot.link_chars for slot in slots if slot.chars}
+        telling = _TELLING_SHARE * max(bulk.values(), default=0)
+        self._articles = max((slot.variants for slot in bulk if bulk[slot] >= telling), default=1)
+        self._varying = {}
+        for slot in reversed(slots):
+            own = slot.chars and not self.rotates(slot) and not is_menu(slot) and slot.fresh_chars
+            below = (self._varying[child] for child in slot.children if child.label.endswith("/"))
+            self._varying[slot] = own + sum(below)
+
+    def is_constant(self, slot: Slot, text: str) -> bool:
+        """Whether nearly all pages have this very text in the slot, whatever their article."""
+        pages = slot.texts.get(_fingerprint(text), 0)
+        return self._articles >= _FEWEST_ARTICLES and self.are_nearly_all(pages)
+
+    def rotates(self, slot: Slot) -> bool:
+        """Whether a slot of text shows the same few texts beside different articles."""
+        return slot.variants <= _ROTATING_SHARE * min(slot.pages, self._articles)
+
+    def are_nearly_all(self, pages: int) -> bool:
+        return self.root.pages - pages <= _LACKING_SHARE * self._articles
+
+    def usual_content(self, slot: Slot) -> float:
+        """The varying, unmarked characters under a slot, on an average page that has it."""
+        return self._varying.get(slot, 0) / slot.pages
+
+
+def is_menu(slot: Slot) -> bool:
+    return slot.link_chars > _LINK_SHARE * slot.chars
+
+
+def slots_of(page: Page) -> list[Slot]:
+    """Each node's slot in the tree of this page alone."""
+    labels = [f"{node.tag}/{node.name}/{node.mark}" for node in page]
+    numbers, shapes, inner = {}, [0] * len(page), defaultdict(dict)
+    for at in range(len(page) - 1, 0, -1):
+        shapes[at] = numbers.setdefault((labels[at], *inner.pop(at, ())), len(numbers))
+        inner[page[at].parent][shapes[at]] = None
+
+    slots, places = [Slot(labels[0])], {}
+    for node, label, shape in zip(page[1:], labels[1:], shapes[1:]):
+        place = slots[node.parent], shape
+        if place not in places:
+            places[place] = Slot(label)
+            slots[node.parent].children.append(places[place])
+        slots.append(slot := places[place])
+        if node.tag == TEXT and (key := _fingerprint(node.text)) not in slot.texts:
+            slot.texts[key] = 1
+            slot.fresh_chars = slot.chars = slot.chars + len(node.text)
+            slot.link_chars += node.link_chars
+    return slots
+
+
+def match(left: Slot, right: Slot) -> dict[Slot, Slot]:
+    """Simple tree matching: the most slots of equal label that pair up top-down and in order."""
+    pairs = [(left, right)]
+    for one, other in pairs:
+        by_label = defaultdict(list)
+        for child in other.children:
+            by_label[child.label].append(child)
+        pairs += [(child, twin) for child in one.children for twin in by_label[child.label]]
+    scores = {}
+    for pair in reversed(pairs):
+        scores[pair] = 1 + _best_pairings(*pair, scores)[-1][-1]
+
+    chosen = [(left, right)]
+    for one, other in chosen:
+        best, i, j = _best_pairings(one, other, scores), len(one.children), len(other.children)
+        while best[i][j]:
             if best[i][j] == best[i - 1][j]:
                 i -= 1
             elif best[i][j] == best[i][j - 1]:
                 j -= 1
             else:
                 i, j = i - 1, j - 1
-                pairs[left[i]] = right[j]
-    return total, pairs
-
-
-def _align(nodes: Sequence[_Aligned], slot: Slot) -> None:
-    """Put nodes of one shape into `slot`, and their descendants into the slots below it."""
-    by_shape = defaultdict(list)
-    for node in nodes:
-        node.slot = slot
-        for child in node.children:
-            by_shape[child.shape].append(child)
-    _, pairs = match_children(list(by_shape), slot.children)
+                chosen.append((one.children[i], other.children[j]))
+    return dict(chosen)
+
+
+def induce(trees: Iterable[Slot]) -> Slot:
+    """Merge the trees of single pages, or of other merges, into the first of them."""
+    trees = iter(trees)
+    root = next(trees)
+    for tree in trees:
+        partners = match(tree, root)
+        for slot, partner in partners.items():
+            _pool(partner, slot, partners)
+    for slot in root.walk():
+        slot.children = [child for child in slot.children if child.pages >= _RARE_SLOT * root.pages]
+        slot.texts = {key: n for key, n in slot.texts.items() if n >= _RARE_TEXT * root.pages}
+    return root
+
+
+def pack_slots(root: Slot) -> bytes:
+    def row(slot: Slot) -> list:
+        *counts, texts, children = vars(slot).values()
+        return [*counts, list(texts.items()), len(children)]
+
+    return pack(list(map(row, root.walk())))
+
+
+def unpack_slots(packed: bytes) -> Slot:
+    rows, first = unpack(packed), 1
+    slots = [Slot(*counts, dict(texts)) for *counts, texts, _ in rows]
+    for slot, (*_, children) in zip(slots, rows):
+        slot.children, first = slots[first : first + children], first + children
+    return slots[0]
+
+
+def _best_pairings(one: Slot, other: Slot, scores: Mapping[tuple, int]) -> list[list[int]]:
+    """The best total score of the first i children of `one` with the first j of `other`."""
+    best = [[0] * (len(other.children) + 1)]
+    for child in one.children:
+        above, row = best[-1], [0]
+        for j, twin in enumerate(other.children):
+            row.append(max(above[j + 1], row[j], above[j] + scores.get((child, twin), 0)))
+        best.append(row)
+    return best
+
+
+def _pool(slot: Slot, added: Slot, partners: Mapping[Slot, Slot]) -> None:
+    known = sum(key % 2**_LENGTH_BITS for key in added.texts if key in slot.texts)
+    slot.pages += added.pages
+    slot.chars += added.chars
+    slot.fresh_chars += added.fresh_chars - known
+    slot.link_chars += added.link_chars
+    for key, pages in added.texts.items():
+        slot.texts[key] = slot.texts.get(key, 0) + pages
     place = 0
-    for shape, children in by_shape.items():
-        if shape in pairs:
-            place = slot.children.index(pairs[shape], place)
+    for child in added.children:
+        if child in partners:
+            place = slot.children.index(partners[child], place)
         else:
-            slot.children.insert(place, Slot(shape[0]))
-        _align(children, slot.children[place])
+            slot.children.insert(place, child)
         place += 1
 
 
-def _witnesses(pages: Sequence[_Aligned]) -> Iterator[int]:
-    """A number for each page, which copies share so that their article does not look constant.
-
-    Copies have the same text, or have most of the text in their `article` elements in common.
-    """
-
-    def texts_in(tops) -> frozenset[str]:
-        return frozenset(each.node.text for top in tops for each in top.walk())
-
-    originals: dict[frozenset[str], frozenset[str]] = {}
-    for page in pages:
-        whole = texts_in([page])
-        article = texts_in(each for each in page.walk() if each.node.tag == "article")
-        half = sum(map(len, article)) / 2
-        for number, (other_whole, other_article) in enumerate(originals.items()):
-            if whole == other_whole or sum(map(len, article & other_article)) > half:
-                yield number
-                break
-        else:
-            yield len(originals)
-            originals[whole] = article
-
-
-def _record(page: _Aligned, witness: int) -> None:
-    for parent in page.walk():
-        for block in parent.children:
-            if block.node.tag == TEXT:
-                block.slot.witnesses[block.node.text].add(witness)
-                block.slot.chars += len(block.node.text)
-                if parent.node.tag != "p" and parent.node.tag not in HEADINGS:
-                    block.slot.link_chars += block.node.link_chars
-
-
-def _measure(aligned: _Aligned, page: int) -> int:
-    if aligned.node.tag != TEXT:
-        aligned.content = sum(_measure(child, page) for child in aligned.children)
-    elif not aligned.slot.is_template(aligned.node.text):
-        aligned.content = len(aligned.node.text)
-    aligned.slot.content_by_page[page] += aligned.content
-    return aligned.content
-
-
-def _main_region(page: _Aligned) -> list[_Aligned]:
-    """Descend from the body for as long as one kind of child clearly holds the article.
-
-    Children are weighed by their slots' mean over the site, so a short article is still found.
-    An article without a headline takes along one that stands before it.
-    """
-    region, headlines = [page], []
-    while region[0].node.tag != "article":
-        kinds = defaultdict(list)
-        for child in (child for parent in region for child in parent.children if child.content):
-            named = child.node.name or child.node.tag in LANDMARKS | {"section"}
-            kinds[child.slot.label if named else child.slot].append(child)
-        inner = _article_among([_Candidate(nodes) for nodes in kinds.values()])
-        if inner is None:
-            break
-        if not inner.has_headline:
-            siblings = (child for parent in region for child in parent.children)
-            earlier = takewhile(lambda child: child is not inner.nodes[0], siblings)
-            headlines += [child for child in earlier if child.node.tag == "h1"]
-        region = inner.nodes
-    return headlines + region
-
-
-class _Candidate:
-    """Siblings of one kind, with what speaks for their being the article."""
-
-    def __init__(self, nodes: list[_Aligned]) -> None:
-        tags = {each.node.tag for node in nodes for each in node.walk() if each.content}
-        tallies = (slot.content_by_page for slot in dict.fromkeys(node.slot for node in nodes))
-        self.nodes = nodes
-        self.weight = sum(tally.total() / len(tally) for tally in tallies)
-        self.is_prose = nodes[0].node.tag in _PROSE
-        self.has_headline = "h1" in tags
-        self.marks = self.has_headline + (not tags.isdisjoint(LANDMARKS))
-
-
-def _article_among(candidates: Sequence[_Candidate]) -> _Candidate | None:
-    best = max(candidates, key=lambda each: (each.marks == 2, each.weight), default=None)
-    if best is None or best.is_prose:
-        return None
-    share = best.weight / sum(each.weight for each in candidates)
-    if best.marks:
-        return best if best.marks == 2 or share > _MARKED_SHARE else None
-    belongs_with_siblings = any(each.is_prose or each.has_headline for each in candidates)
-    return best if share >= _UNMARKED_SHARE and not belongs_with_siblings else None
+def _fingerprint(text: str) -> int:
+    """A hash of the text, followed by its length."""
+    return xxh3_64_intdigest(text.encode()) << _LENGTH_BITS | len(text)

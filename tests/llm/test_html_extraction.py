@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import html
+import random
 import re
+from functools import cache
 
 import pytest
 from hypothesis import given, settings
@@ -11,17 +13,20 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from redeemcast.llm import queries
+from redeemcast.llm.articles import read_article
 from redeemcast.llm.html_extraction import extract_main_text
-from redeemcast.llm.html_tree import pack, parse_page, unpack
-from redeemcast.llm.wrappers import Slot, main_texts, match_children
+from redeemcast.llm.html_tree import pack, parse_page, unpack_page
+from redeemcast.llm.wrappers import Slot, Wrapper, induce, match, pack_slots, slots_of, unpack_slots
 from redeemcast.session import small_frame
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import plan_of, prose, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
 
 
 def extracted(*pages: str) -> list[str]:
-    return main_texts([parse_page(page) for page in pages])
+    parsed = [unpack_page(pack(parse_page(page))) for page in pages]
+    wrapper = Wrapper(unpack_slots(pack_slots(induce(slots_of(page)[0] for page in parsed))))
+    return [read_article(page, wrapper).text for page in parsed]
 
 
 def article(seed: int) -> list[str]:
@@ -71,11 +76,62 @@ def test_constant_nodes_are_template_and_varying_slots_are_content():
     assert prose(-1000, 200) in extracted(pages[3])[0]
 
 
-def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
-    div, p, ul = (("div", ""), ("p", ""), ("ul", ""))
-    rich, bare = (div, ((p, ()), (ul, ()))), (p, ())
-    slots = [Slot(p), Slot(div), Slot(div, [Slot(p), Slot(ul)])]
-    assert match_children([rich, bare], slots) == (3, {rich: slots[2]})
+@pytest.mark.parametrize(
+    ("layout", "text"),
+    [
+        ('<article class="post comments-open"><h2>{0}</h2><p>{1}</article>', "{0} {1}"),
+        ('<article><h1>{0}</h1><section id="related-work"><p>{1}</section></article>', "{0} {1}"),
+        ('<article><p>{0} <span class="share-price">42</span> {1}</article>', "{0} 42 {1}"),
+        ("<form><nav>Home</nav><div><h2>{0}</h2><p>{1}</div></form>", "{0} {1}"),
+        ("<article><p>{0}<ul><li><a href=a>{1}</a><li><a href=b>{2}</a></article>", "{0} {1} {2}"),
+        ("<article><h1>{0}</h1><p>{1}<article><p>{2}</article></article>", "{0} {1}"),
+    ],
+)
+@pytest.mark.parametrize("count", [1, 20])
+def test_misleading_markup_costs_no_article_text_and_lets_no_comment_in(layout, text, count):
+    fillings = [[prose(3 * seed + part, 12) for part in range(3)] for seed in range(count)]
+    pages = (f"{layout.format(*parts)}<footer>Imprint</footer>" for parts in fillings)
+    assert extracted(*pages) == [text.format(*parts) for parts in fillings]
+
+
+def test_an_unmarked_advert_that_rotates_within_the_article_is_template():
+    pages = [
+        f"<article><p>{prose(seed)}<div>{prose(-seed % 3 + 900, 9)}</div><p>end {seed}</article>"
+        for seed in range(12)
+    ]
+    assert extracted(*pages) == [f"{prose(seed)} end {seed}" for seed in range(12)]
+
+
+@pytest.mark.parametrize("depth", [50, 5000])
+def test_depth_changes_no_text(depth):
+    page = "<div>Site menu</div><article><h1>T</h1><p>story text</article><div>imprint</div>"
+    assert extracted(*["<div>" * depth + page] * 2) == ["T story text"] * 2
+
+
+@pytest.mark.parametrize("width", [4, 130])
+def test_tree_matching_pairs_as_many_slots_as_trying_every_way(width):
+    draw = random.Random(width)
+
+    def forest(size: int, depth: int) -> list[Slot]:
+        below = (forest(draw.randrange(4), depth - 1) if depth else [] for _ in range(size))
+        return [Slot(draw.choice("abc"), children=children) for children in below]
+
+    @cache
+    def most(left: tuple, right: tuple) -> int:
+        if not left or not right:
+            return 0
+        ways = [most(left[1:], right), most(left, right[1:])]
+        if left[0].label == right[0].label:
+            inner = most(tuple(left[0].children), tuple(right[0].children))
+            ways.append(1 + inner + most(left[1:], right[1:]))
+        return max(ways)
+
+    left, right = (Slot("body", children=forest(width, 2)) for _ in range(2))
+    pairs = match(left, right)
+    assert len(pairs) == len(set(pairs.values())) == most((left,), (right,))
+    for slot, partner in pairs.items():
+        places = [partner.children.index(pairs[child]) for child in slot.children if child in pairs]
+        assert slot.label == partner.label and places == sorted(places)
 
 
 def test_copies_and_shared_lines_are_not_mistaken_for_template():
@@ -93,8 +149,8 @@ def test_copies_and_shared_lines_are_not_mistaken_for_template():
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a <![ <!-- <nav> <h1> &# x".split())))
 def test_tag_soup_is_read_and_survives_packing(pieces):
     tree = parse_page("".join(pieces))
-    assert unpack(pack(tree)) == tree
-    assert len(set(main_texts([tree, tree]))) == 1
+    assert unpack_page(pack(tree)) == tree
+    assert extracted(*["".join(pieces)] * 5) == extracted("".join(pieces)) * 5
 
 
 def inside_article(page: str) -> str:
@@ -113,8 +169,11 @@ def test_articles_are_found_without_telling_elements_or_names(spark, medium_dir)
 def test_the_query_returns_exactly_each_article(spark, medium_dir):
     pages = queries.read_table(spark, medium_dir, "pages").collect()
     texts = [(page.page_id, page.url, inside_article(page.html)) for page in pages]
-    found = queries.page_articles(spark, medium_dir).collect()
-    assert sorted(found) == sorted((*row, len(row[2])) for row in texts)
+    result = queries.page_articles(spark, medium_dir)
+    found = result.collect()
+    assert sorted(row[:4] for row in found) == sorted((*row, len(row[2])) for row in texts)
+    assert sum(row.template_blocks for row in found) > len(found)
+    assert plan_of(result).split("\n+- == Initial Plan ==")[0].count("ArrowEvalPython") == 1
 
 
 def test_a_large_host_is_spread_and_still_learns_its_template(spark, fixed_partitions):
@@ -125,6 +184,16 @@ def test_a_large_host_is_spread_and_still_learns_its_template(spark, fixed_parti
     assert len(found) == 400 and len({row.task for row in found}) >= 4
 
 
+def test_pages_that_are_alone_in_their_slice_are_read_by_their_hosts_wrapper(spark):
+    rows = [(seed, f"//site.example/{seed}", unmarked_page(seed)) for seed in range(130)]
+    pages = small_frame(spark, rows, PAGES)
+    expected = {seed: " ".join(article(seed)) for seed in range(130)}
+    assert dict(extract_main_text(pages, 1).select("page_id", "text").collect()) == expected
+    # Without a host to compare them within, nothing tells the template from the article.
+    hostless = extract_main_text(pages.withColumn("url", F.lit(""))).collect()
+    assert not any(row.text == expected[row.page_id] for row in hostless)
+
+
 def test_odd_rows(spark):
     long = [prose(seed, 5) for seed in range(10_000)]
     rows = [
