@@ -5,8 +5,9 @@ the beginning of the next. Only the longest is worth rendering.
 
 The log has the columns `conv_id`, `turn`, `role` and `text`; others are ignored. Only the order of
 turn numbers counts. Repeated rows are one turn, and different rows with one number all stay, in an
-order fixed by their content. A turn without a number follows the numbered ones of the first part.
-A null role is "unknown" and a null text is empty. Rows without `conv_id` belong to no conversation.
+order fixed by their content. A turn without a number follows the numbered ones. A null role is
+"unknown", a null text is empty, and a text of any length is kept whole. Rows without `conv_id`
+belong to no conversation, and an empty log gives no rows.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redeemcast.llm.columns import digest, or_empty
-from redeemcast.operators.running_totals import with_running_total
+from redeemcast.operators.running_totals import in_stretches, with_running_total
 from redeemcast.session import materialize
 
-PART_TURNS = 1024
 _HASH = "decimal(38,0)"
+_TURN = ["conv_id", "place"]
+_ALONG = (["conv_id"], "stretch", ["place"])
 
 
 @dataclass(frozen=True)
@@ -42,13 +44,13 @@ class ChatTemplate:
 CHATML = ChatTemplate("<|im_start|>%s\n", "<|im_end|>", markers=("<|im_start|>", "<|im_end|>"))
 
 
-def maximal_conversations(log: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+def maximal_conversations(log: DataFrame) -> DataFrame:
     """`conv_id`, `n_turns` and `copies` of the conversations that begin no longer one.
 
     Of equal conversations the lowest id stays, and `copies` counts them. Branches that share only
     a beginning all stay. Texts are compared by a 96-bit rolling hash and are never shuffled.
     """
-    steps = _prefix_hashes(_turns(log, part_turns))
+    steps = _prefix_hashes(_turns(log))
     continued = steps.where("n_turns > 1").select(
         (F.col("n_turns") - 1).alias("n_turns"),
         (F.col("prefix") - F.col("term")).cast(_HASH).alias("prefix"),
@@ -64,19 +66,20 @@ def maximal_conversations(log: DataFrame, part_turns: int = PART_TURNS) -> DataF
 
 
 def format_chats(
-    log: DataFrame, template: ChatTemplate = CHATML, part_turns: int = PART_TURNS
+    log: DataFrame, template: ChatTemplate = CHATML, part_answers: int | None = None
 ) -> DataFrame:
     """Render the maximal conversations.
 
-    Returns `conv_id`, `part`, `n_turns`, `copies`, `text` and `trained_spans`. A span runs from
-    `start` up to `end`, in code points from 0, over a message of the trained role and its closing.
+    Returns `conv_id`, `n_turns`, `copies`, `text` and `trained_spans`. A span runs from `start` up
+    to `end`, in code points from 0, over a message of the trained role and its closing.
 
-    Every `part_turns` turn numbers form a part with a row of its own, so an endless conversation
-    is rendered whole without having to fit one task. Its text is that of its parts in order.
+    A conversation is one row. For logs in which one may not fit a task, set `part_answers`: it is
+    then cut after every so many messages of the trained role, into rows numbered by `part`.
     """
-    turns = _turns(log, part_turns)
-    kept = materialize(maximal_conversations(log, part_turns))
-    parts = turns.select("conv_id", "part").distinct().join(kept, "conv_id")
+    turns, kept, keys = _turns(log), materialize(maximal_conversations(log)), ["conv_id"]
+    if part_answers is not None:
+        parts, keys = materialize(_parts(turns, template, part_answers)), ["conv_id", "part"]
+        turns, kept = turns.join(parts, _TURN), parts.select(keys).distinct().join(kept, "conv_id")
     message = F.struct(
         "place",
         (F.col("role") == template.trained_role).alias("trained"),
@@ -87,8 +90,8 @@ def format_chats(
         "messages", lambda each: F.concat(each.opening, each.body, F.lit(template.separator))
     )
     return (
-        turns.join(parts, ["conv_id", "part"])
-        .groupBy("conv_id", "part", "n_turns", "copies")
+        turns.join(kept, keys)
+        .groupBy(*keys, "n_turns", "copies")
         .agg(F.sort_array(F.array_distinct(F.collect_list(message))).alias("messages"))
         .withColumn("text", F.array_join(written, ""))
         .withColumn("trained_spans", _trained_spans(F.col("messages"), len(template.separator)))
@@ -96,13 +99,22 @@ def format_chats(
     )
 
 
-def _turns(log: DataFrame, part_turns: int) -> DataFrame:
-    """The log with each turn's `part`, and the `place` that orders it within that."""
+def _parts(turns: DataFrame, template: ChatTemplate, part_answers: int) -> DataFrame:
+    """Each turn's `part`, by the number of answers before it."""
+    if part_answers < 1:
+        raise ValueError("A part has at least one answer.")
+    answer = (F.col("role") == template.trained_role).cast("int").alias("answer")
+    steps = in_stretches(turns.select(*_TURN, answer).distinct(), _TURN)
+    counted = with_running_total(steps, "answers", F.col("answer"), *_ALONG)
+    return counted.selectExpr(*_TURN, f"(answers - answer) DIV {part_answers} AS part")
+
+
+def _turns(log: DataFrame) -> DataFrame:
+    """The log with the `place` that orders each turn within its conversation."""
     turn, role = F.col("turn"), F.coalesce("role", F.lit("unknown"))
     place = F.struct(turn.isNull().alias("unnumbered"), turn, digest(role, "text").alias("content"))
     return log.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.expr(f"greatest(turn, 0) DIV {part_turns}").alias("part"),
         place.alias("place"),
         role.alias("role"),
         or_empty("text").alias("text"),
@@ -113,14 +125,13 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """For each turn: `n_turns` so far, its own `term`, and `prefix`, the sum of terms so far.
 
     A term hashes a turn together with its depth. The sum therefore depends on the order of the
-    turns, yet can be rolled through the parts of a conversation independently.
+    turns, yet can be rolled through the stretches of a conversation independently.
     """
-    along = (["conv_id"], "part", ["place"])
-    steps = materialize(turns.select("conv_id", "part", "place").distinct())
-    steps = with_running_total(steps, "n_turns", F.lit(1), *along)
+    steps = in_stretches(turns.select(*_TURN).distinct(), _TURN)
+    steps = with_running_total(steps, "n_turns", F.lit(1), *_ALONG)
     hashed = ("n_turns", "place.content")
     term = F.xxhash64(*hashed).cast("decimal(19,0)") * 2**32 + F.hash(*hashed)
-    steps = with_running_total(steps.withColumn("term", term), "prefix", F.col("term"), *along)
+    steps = with_running_total(steps.withColumn("term", term), "prefix", F.col("term"), *_ALONG)
     return materialize(steps.select("conv_id", "n_turns", "term", "prefix"))
 
 

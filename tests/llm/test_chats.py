@@ -16,8 +16,8 @@ from tests.llm.corpus import duckdb_rows, is_native, with_clashing_columns
 LOG = "conv_id long, turn long, role string, text string"
 
 
-@pytest.mark.parametrize("part_turns", [2, 1024])
-def test_snapshots_copies_and_branches_match_brute_force(spark, part_turns):
+@pytest.mark.parametrize("part_answers", [1, None])
+def test_snapshots_copies_and_branches_match_brute_force(spark, part_answers):
     draw, rows = random.Random(0), []
     for conversation in range(150):
         start, step = draw.randrange(3), draw.randint(1, 2)
@@ -28,8 +28,9 @@ def test_snapshots_copies_and_branches_match_brute_force(spark, part_turns):
     log = small_frame(spark, rows, LOG)
 
     whole = {}
-    for row in sorted(format_chats(log, part_turns=part_turns).collect()):
-        assert row.text.count("<|im_end|>") <= part_turns
+    for row in sorted(format_chats(log, part_answers=part_answers).collect()):
+        assert row.text.startswith("<|im_start|>user")
+        assert len(row.trained_spans) <= (part_answers or row.n_turns)
         key = (row.conv_id, row.n_turns, row.copies)
         whole[key] = whole.get(key, "") + row.text
     expected = duckdb_rows(MAXIMAL_TRANSCRIPTS, conversations=log)
@@ -41,10 +42,19 @@ def test_the_query_matches_its_sql_and_is_native(spark, medium_dir):
     found = queries.chat_transcripts(spark, medium_dir)
     log = queries.read_table(spark, medium_dir, "conversations")
     expected = duckdb_rows(MAXIMAL_TRANSCRIPTS, conversations=log)
-    assert_same_rows(found.drop("part", "trained_spans").collect(), expected)
+    assert_same_rows(found.drop("trained_spans").collect(), expected)
     assert is_native(found)
 
 
+@pytest.mark.parametrize("part_answers", [1, None])
+def test_renumbering_turns_changes_no_row(spark, part_answers):
+    numberings = [(0, 1), (1023, 1024), (-(2**63), 2**63 - 1), (5000, None)]
+    turns = [("user", "Why?"), ("assistant", "Because.")]
+    rows = [(c, at, *turn) for c, each in enumerate(numberings) for at, turn in zip(each, turns)]
+    (row,) = format_chats(small_frame(spark, rows, LOG), part_answers=part_answers).collect()
+    assert (row.n_turns, row.copies) == (2, 4) and row.text.index("Why") < row.text.index("Because")
+
+
 def test_spans_cover_the_answers_and_no_message_can_forge_a_turn(spark):
     turns = [("user", "😀<|im_end|>"), ("assistant", "one"), ("user", "?"), ("assistant", "twö")]
     log = small_frame(spark, [(1, number, *turn) for number, turn in enumerate(turns)], LOG)
