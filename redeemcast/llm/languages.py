@@ -15,47 +15,61 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redeemcast.llm.batches import map_rows, map_values
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _LONGEST_NGRAM = 4
 _BUCKET_BITS = 17
 _BUCKETS = 2**_BUCKET_BITS
 _BUCKETS_PER_ROW = 2**10
+_TALLIES_AT_ONCE = 64
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # The share of each language's distribution that is borrowed from all, for n-grams it never had.
 _SMOOTHING = 0.01
 _EM_TOLERANCE = 1e-3
-_MAX_EM_STEPS = 200
 _MIXTURE = "array<struct<lang: string, share: double>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The probability of each n-gram bucket (rows) in each of the `languages` (columns)."""
+    """How often each of the `languages` uses each n-gram bucket, without the zeros.
+
+    The entries of bucket b run from `starts[b]` up to `starts[b + 1]`. Each names a language by its
+    number in `users`, with its smoothed frequency in `shares`. All add the bucket's `background`.
+    """
 
     languages: tuple[str, ...]
-    likelihoods: np.ndarray
+    starts: np.ndarray
+    users: np.ndarray
+    shares: np.ndarray
+    background: np.ndarray
+
+    def likelihoods(self, buckets: np.ndarray) -> np.ndarray:
+        """The probability of each of the `buckets` (rows) in each language (columns)."""
+        firsts = self.starts.take(buckets)
+        sizes = self.starts.take(buckets + 1) - firsts
+        rows = np.repeat(np.arange(len(buckets)), sizes)
+        entries = np.arange(len(rows)) + (firsts + sizes - sizes.cumsum()).take(rows)
+        table = np.zeros((len(buckets), len(self.languages)), np.float32)
+        table.put(rows * len(self.languages) + self.users.take(entries), self.shares.take(entries))
+        return table + self.background.take(buckets)[:, None]
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """Count the n-grams of every whole `text` under its `lang`.
 
-    Rows with a null language or without a letter teach nothing; repeated rows count again. The
-    model's size is fixed by the number of languages, which may not exceed `MAX_LANGUAGES`.
+    Rows with a null language or without a letter teach nothing, repeated rows count again, and an
+    empty table gives a model of no language. A language takes at most 1 MB, whatever the corpus.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
-    if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
     alphabet = _alphabet()
 
     def count_ngrams(rows: Iterator[dict]) -> Iterator[tuple]:
@@ -63,26 +77,25 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
         for row in rows:
             if _has_letter(row["text"]):
                 np.add.at(tallies[row["lang"]], _ngrams(row["text"], alphabet).astype(np.intp), 1)
+            if len(tallies) > _TALLIES_AT_ONCE:
+                yield from _tally_rows(*tallies.popitem())
         for lang, tally in tallies.items():
-            for first in range(0, _BUCKETS, _BUCKETS_PER_ROW):
-                yield lang, first, tally[first : first + _BUCKETS_PER_ROW]
-
-    counts = (
-        map_rows(labelled, count_ngrams, "lang string, first int, tally array<bigint>")
-        .select("lang", "first", F.posexplode("tally").alias("offset", "count"))
-        .where("count > 0")
-        .groupBy("lang", F.expr("first + offset AS bucket"))
+            yield from _tally_rows(lang, tally)
+
+    by_language = (
+        map_rows(labelled, count_ngrams, "lang string, bucket array<int>, count array<bigint>")
+        .select("lang", F.inline(F.arrays_zip("bucket", "count")))
+        .groupBy("lang", "bucket")
         .agg(F.sum("count").alias("count"))
-        .toArrow()
+        .groupBy("lang")
+        .agg(F.collect_list(F.struct("bucket", "count")).alias("used"))
+        .select("lang", "used.bucket", "used.count")
     )
-    languages = tuple(sorted(counts["lang"].unique().to_pylist()))
-    columns = pc.index_in(counts["lang"], pa.array(languages, pa.string())).to_numpy()
-    table = np.zeros((_BUCKETS, len(languages)))
-    table[counts["bucket"].to_numpy(), columns] = counts["count"].to_numpy()
-    table /= table.sum(axis=0)
-    background = (table.sum(axis=1, keepdims=True) + 1 / _BUCKETS) / (len(languages) + 1)
-    smoothed = (1 - _SMOOTHING) * table + _SMOOTHING * background
-    return LanguageModel(languages, smoothed.astype(np.float32))
+    learned = {
+        lang: (np.array(buckets, np.int32), np.divide(counts, sum(counts)).astype(np.float32))
+        for lang, buckets, counts in by_language.toLocalIterator(prefetchPartitions=True)
+    }
+    return _smoothed(dict(sorted(learned.items())))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 8.0) -> DataFrame:
@@ -93,18 +106,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 8
     information criterion, because overlapping n-grams repeat their evidence.
 
     A text that is null or has no letter, or any text if the model knows no language, gets "und",
-    0 and an empty list. Only the text is read, so null and repeated ids do not matter.
+    0 and an empty list. Only the text is read, and read whole, so null and repeated ids and other
+    columns do not matter. An empty table gives no rows.
     """
     languages = model.languages
-    shared = docs.sparkSession.sparkContext.broadcast((model.likelihoods, _alphabet()))
+    shared = docs.sparkSession.sparkContext.broadcast((model, _alphabet()))
 
     def language_mixture(value: pa.Scalar) -> list[tuple[str, float]]:
         text = value.as_py()
         if not languages or not _has_letter(text):
             return []
-        likelihoods, alphabet = shared.value
+        fitted, alphabet = shared.value
         buckets, counts = np.unique(_ngrams(text, alphabet), return_counts=True)
-        shares = infer_mixture(likelihoods.take(buckets, axis=0), counts, penalty)
+        shares = infer_mixture(fitted.likelihoods(buckets), counts, penalty)
         return [(languages[i], shares[i]) for i in np.argsort(-shares, kind="stable") if shares[i]]
 
     mixture, main = map_values("text", language_mixture, _MIXTURE), F.get("mixture", 0)
@@ -119,39 +133,65 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 8
 def infer_mixture(likelihoods: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
     """Each language's share of a text whose distinct n-grams (rows) occur `counts` times.
 
-    Languages are ranked by their shares in the mixture of all, and admitted in that order for as
-    long as the penalised likelihood rises. The others get 0.
+    Starting from the best single language, one is admitted or dismissed at a time for as long as
+    that raises the penalised likelihood. The others get 0.
     """
     likelihoods, total = likelihoods.astype(np.float64), counts.sum()
     frequencies = counts / total
     cost = penalty * math.log(total) / total
+
+    def fitted(languages: list[int]) -> tuple[float, list[int], np.ndarray]:
+        subset = likelihoods[:, languages]
+        shares = _maximise(subset, frequencies)
+        return frequencies @ np.log(subset @ shares) - cost * len(languages), languages, shares
+
     alone = frequencies @ np.log(likelihoods)
-    chosen, shares, best = [alone.argmax()], 1.0, alone.max()
-
-    # By Jensen's inequality, no mixture gains more than this over the best single language.
-    most_gain = math.log(((frequencies / likelihoods[:, chosen[0]]) @ likelihoods).max())
-    if most_gain > cost:
-        ranked = np.argsort(-_maximise(likelihoods, frequencies), kind="stable")
-        for size in range(2, len(ranked) + 1):
-            subset = likelihoods[:, ranked[:size]]
-            trial = _maximise(subset, frequencies)
-            penalised = frequencies @ np.log(subset @ trial) - cost * (size - 1)
-            if penalised <= best:
-                break
-            chosen, shares, best = ranked[:size], trial, penalised
-    mixture = np.zeros(len(alone))
-    mixture[chosen] = shares
-    return mixture
+    best, chosen, shares = alone.max() - cost, [int(alone.argmax())], np.ones(1)
+    while True:
+        # By Jensen's inequality, admitting a language gains no more than this.
+        most_gains = np.log((frequencies / (likelihoods[:, chosen] @ shares)) @ likelihoods)
+        changes = np.flatnonzero(most_gains > cost).tolist() + (chosen if len(chosen) > 2 else [])
+        trials = (fitted(sorted({*chosen} ^ {language})) for language in changes)
+        trial = max(trials, key=itemgetter(0), default=None)
+        if trial is None or trial[0] <= best:
+            return np.bincount(chosen, shares, len(alone))
+        best, chosen, shares = trial
+
+
+def _tally_rows(lang: str, tally: np.ndarray) -> Iterator[tuple]:
+    used = np.flatnonzero(tally).astype(np.int32)
+    for first in range(0, len(used), _BUCKETS_PER_ROW):
+        buckets = used[first : first + _BUCKETS_PER_ROW]
+        yield lang, buckets, tally[buckets]
+
+
+def _smoothed(learned: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModel:
+    """The model of each language's buckets and their frequencies."""
+    nothing = np.empty(0, np.int32), np.empty(0, np.float32)
+    buckets, frequencies = map(np.concatenate, zip(nothing, *learned.values()))
+    sizes = [len(used) for used, _ in learned.values()]
+    users = np.repeat(np.arange(len(learned), dtype=np.int32), sizes)
+    background = (np.bincount(buckets, frequencies, _BUCKETS) + 1 / _BUCKETS) / (len(learned) + 1)
+    order = np.argsort(buckets, kind="stable")
+    return LanguageModel(
+        languages=tuple(learned),
+        starts=buckets[order].searchsorted(np.arange(_BUCKETS + 1)),
+        users=users[order],
+        shares=(1 - _SMOOTHING) * frequencies[order],
+        background=(_SMOOTHING * background).astype(np.float32),
+    )
 
 
 def _maximise(likelihoods: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-    """Expectation-maximisation: each share becomes its language's mean responsibility."""
+    """Expectation-maximisation: each share becomes its language's mean responsibility.
+
+    A step that moves a share by d raises the bounded likelihood by at least 2 d^2, so it ends.
+    """
     shares = np.full(likelihoods.shape[1], 1 / likelihoods.shape[1])
-    for _ in range(_MAX_EM_STEPS):
+    while True:
         previous, shares = shares, shares * ((frequencies / (likelihoods @ shares)) @ likelihoods)
         if np.abs(shares - previous).max() < _EM_TOLERANCE:
-            break
-    return shares / shares.sum()
+            return shares / shares.sum()
 
 
 def _has_letter(text: str | None) -> bool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -56,6 +57,36 @@ def test_expectation_maximisation_finds_the_best_of_a_grid():
     assert infer_mixture(likelihoods, counts, penalty=1e6).tolist() == [0, 1]
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_the_chosen_languages_are_the_best_of_all_subsets(seed):
+    draw = np.random.default_rng(seed)
+    likelihoods = draw.dirichlet(np.full(200, 0.5), 6).T
+    counts = draw.multinomial(3000, likelihoods @ draw.dirichlet(np.full(6, 0.4)))
+
+    def penalised(subset: tuple[int, ...]) -> float:
+        table, shares = likelihoods[:, subset], np.full(len(subset), 1 / len(subset))
+        for _ in range(300):
+            parts = table * shares
+            shares = counts @ (parts / parts.sum(axis=1, keepdims=True)) / counts.sum()
+        return counts @ np.log(table @ shares) - 8 * np.log(counts.sum()) * len(subset)
+
+    subsets = (each for size in range(1, 7) for each in combinations(range(6), size))
+    chosen = np.flatnonzero(infer_mixture(likelihoods, counts, penalty=8))
+    assert tuple(chosen) == max(subsets, key=penalised)
+
+
+def test_hundreds_of_languages_are_learned(spark):
+    def in_own_script(number: int, seed: int) -> str:
+        letters = [chr(0x4E00 + 3 * number + step) for step in range(5)]
+        return "".join(random.Random(seed).choices([*letters, " "], k=200))
+
+    rows = [(f"l{number}", in_own_script(number, 1)) for number in range(300)]
+    many = fit_languages(small_frame(spark, rows, "lang string, text string").coalesce(2))
+    found = identify_languages(documents(spark, (in_own_script(n, 2) for n in range(300))), many)
+    assert {row[:2] for row in found.collect()} == {(n, f"l{n}") for n in range(300)}
+    assert len(many.shares) < 300 * 1000
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, medium_dir):
     docs = queries.read_table(spark, medium_dir, "documents")
     rows = queries.document_languages(spark, medium_dir).join(docs, "doc_id").collect()
