@@ -23,6 +23,7 @@ _NAMES = {
     },
     "permissive": {
         "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
+        "Artistic-1.0": ["the Artistic License 1.0"],
         "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License"],
         "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License"],
         "BSL-1.0": ["the Boost Software License, Version 1.0"],
@@ -30,15 +31,20 @@ _NAMES = {
         "MIT": ["the MIT License"],
     },
     "copyleft": {
-        "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+        "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the AGPLv3"],
         "EPL-2.0": ["the Eclipse Public License 2.0"],
         "GFDL": ["the GNU Free Documentation License"],
-        "GPL": ["the GNU General Public License"],
-        "GPL-2.0": ["the GNU General Public License, version 2"],
-        "GPL-3.0": ["the GNU General Public License, version 3"],
-        "LGPL": ["the GNU Lesser General Public License"],
-        "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-        "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
+        "GFDL-1.2": ["the GNU Free Documentation License, version 1.2"],
+        "GFDL-1.3": ["the GNU Free Documentation License, version 1.3"],
+        "GPL": ["the GNU General Public License", "the GPL"],
+        "GPL-1.0": ["the GNU General Public License, version 1", "the GPLv1"],
+        "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
+        "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
+        "LGPL": ["the GNU Lesser General Public License", "the LGPL"],
+        "LGPL-2.0": ["the GNU Library General Public License, version 2", "the LGPLv2"],
+        "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "the LGPLv2.1"],
+        "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "the LGPLv3"],
+        "MPL-1.1": ["the Mozilla Public License, version 1.1"],
         "MPL-2.0": ["the Mozilla Public License, version 2.0"],
     },
 }
@@ -73,11 +79,13 @@ _GRANTS = {
     "BSD-3-Clause": f"""{_BSD_CLAUSES} 3. Neither the name of the copyright holder nor the names of
         its contributors may be used to endorse or promote products derived from this software
         without specific prior written permission.""",
+    "GPL-1.0": _GNU_HEADER.format("General", "1"),
     "GPL-2.0": _GNU_HEADER.format("General", "2"),
     "GPL-3.0": _GNU_HEADER.format("General", "3"),
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with
         or without fee is hereby granted, provided that the above copyright notice and this
         permission notice appear in all copies.""",
+    "LGPL-2.0": _GNU_HEADER.format("Library General", "2"),
     "LGPL-2.1": _GNU_HEADER.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU_HEADER.format("Lesser General", "3"),
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -85,12 +93,51 @@ _GRANTS = {
         without restriction, including without limitation the rights to use, copy, modify, merge,
         publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
         to whom the Software is furnished to do so, subject to the following conditions:""",
+    "MPL-1.1": """The contents of this file are subject to the Mozilla Public License Version 1.1
+        (the "License"); you may not use this file except in compliance with the License. You may
+        obtain a copy of the License at""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License,
         v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at""",
     "Unlicense": """This is free and unencumbered software released into the public domain. Anyone
         is free to copy, modify, publish, use, compile, sell, or distribute this software""",
 }
 
+# How the full texts of the licences begin.
+_GNU_TITLE = "GNU {} License Version {}, {} Copyright (C) {} Free Software Foundation, Inc."
+_COMMONS_OPENING = """By exercising the Licensed Rights (defined below), You accept and agree to be
+    bound by the terms and conditions of this Creative Commons {} 4.0 International Public
+    License"""
+_OPENINGS = {
+    "AGPL-3.0": _GNU_TITLE.format("Affero General Public", "3", "19 November 2007", "2007"),
+    "Apache-2.0": """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ Terms
+        and conditions for use, reproduction, and distribution""",
+    "Artistic-1.0": """The intent of this document is to state the conditions under which a Package
+        may be copied, such that the Copyright Holder maintains some semblance of artistic control
+        over the development of the package""",
+    "BSL-1.0": """Boost Software License - Version 1.0 - August 17th, 2003 Permission is hereby
+        granted, free of charge, to any person or organization obtaining a copy of the software and
+        accompanying documentation covered by this license""",
+    "CC0-1.0": """The laws of most jurisdictions throughout the world automatically confer exclusive
+        Copyright and Related Rights (defined below) upon the creator and subsequent owner(s) (each
+        and all, an "owner") of an original work of authorship and/or a database""",
+    "EPL-2.0": """Eclipse Public License - v 2.0 The accompanying program is provided under the
+        terms of this Eclipse Public License ("Agreement").""",
+    "GFDL-1.2": _GNU_TITLE.format("Free Documentation", "1.2", "November 2002", "2000, 2001, 2002"),
+    "GFDL-1.3": _GNU_TITLE.format(
+        "Free Documentation", "1.3", "3 November 2008", "2000, 2001, 2002, 2007, 2008"
+    ),
+    "GPL-1.0": _GNU_TITLE.format("General Public", "1", "February 1989", "1989"),
+    "GPL-2.0": _GNU_TITLE.format("General Public", "2", "June 1991", "1989, 1991"),
+    "GPL-3.0": _GNU_TITLE.format("General Public", "3", "29 June 2007", "2007"),
+    "LGPL-2.0": _GNU_TITLE.format("Library General Public", "2", "June 1991", "1991"),
+    "LGPL-2.1": _GNU_TITLE.format("Lesser General Public", "2.1", "February 1999", "1991, 1999"),
+    "LGPL-3.0": _GNU_TITLE.format("Lesser General Public", "3", "29 June 2007", "2007"),
+    "MPL-2.0": """Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each
+        individual or legal entity that creates, contributes to the creation of, or owns Covered
+        Software.""",
+    **{f"{name}-4.0": _COMMONS_OPENING.format(terms) for name, (_, terms) in _COMMONS.items()},
+}
+
 
 def _licences() -> Iterator[tuple[str, str, list[str]]]:
     for category, licences in _NAMES.items():
@@ -106,8 +153,7 @@ def _templates() -> Iterator[Template]:
     for licence, category, names in _licences():
         texts = [f"{lead} {name}" for lead in _LEADS for name in (licence, *names)]
         texts.append(f"SPDX-License-Identifier: {licence}")
-        if licence in _GRANTS:
-            texts.append(_GRANTS[licence])
+        texts += [passages[licence] for passages in (_GRANTS, _OPENINGS) if licence in passages]
         yield from (Template(licence, category, text) for text in texts)
 
 

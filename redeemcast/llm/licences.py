@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ from redeemcast.llm.licence_templates import TEMPLATES, Template
 
 # A word or a number. "Version 2.0", "v. 2" and "2.0" are all read as "2".
 _TOKEN = r"(?:v(?:ersion)?\.?\s{0,9}(?=\d))?(\p{L}+|\d+(?:\.[1-9]\d*)?)(?:\.0\b)?"
+# Wordings that are read as a plainer one.
+_SPELLINGS = {"licenc": "licens", "gplv": "gpl v", "under the terms of": "under"}
+_SPDX = "spdx-license-identifier"
+# In an SPDX line, an operator introduces a licence just as the line's tag does.
+_SPDX_OPERATOR = rf" (?:or|and) (?<={_SPDX}:[^\n]{{0,300}})"
 _COMPILED = (
     "licence string, category string, bigrams array<string>, threshold double, fewest int, most int"
 )
@@ -34,10 +39,12 @@ def scan_licences(
 
     `notices` lists, in order, the passages that reach `threshold` with a template. Their
     `first_word` and `last_word` count normalised words from 1. Of overlapping passages the best
-    stays: that of the highest `dice`, then with the most `shared` bigrams, then by name.
+    stays: that with the most `shared` bigrams, then of the highest `dice`, then by name. So the
+    text of a licence is named by its own long passages, and not by a licence that it mentions.
 
     A text without a notice, a null one included, has an empty list and null in the other three.
-    Rows are scanned singly, so null and repeated ids do not matter.
+    Texts are scanned singly and whole, so null and repeated ids and other columns do not matter.
+    An empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"A Dice threshold lies above 0 and up to 1, not at {threshold}.")
@@ -50,15 +57,22 @@ def scan_licences(
         return let(F.array_compact(marked), lambda known: _notices(bigrams, known, table))
 
     found = docs.select("doc_id", once(let(_bigrams("text"), notices)).alias("notices"))
-    best = F.array_max("notices")
+    best = F.array_max(F.transform("notices", _by_extent)).notice
     summary = (best[name].alias(name) for name in ("licence", "category", "dice"))
     return found.select("doc_id", *summary, "notices")
 
 
 def _bigrams(text: Column | str) -> Column:
-    """Pairs of neighbouring words, whatever their case, punctuation and spelling of "licence"."""
-    plain = F.replace(F.lower(or_empty(text)), F.lit("licenc"), F.lit("licens"))
-    tokens = F.regexp_extract_all(plain, F.lit(_TOKEN), 1)
+    """Pairs of neighbouring words, whatever their case, punctuation and `_SPELLINGS`."""
+
+    def with_every_tag(plain: Column) -> Column:
+        tagged = F.regexp_replace(plain, _SPDX_OPERATOR, f" {_SPDX} ")
+        return F.when(plain.contains(_SPDX), tagged).otherwise(plain)
+
+    plain = F.lower(or_empty(text))
+    for spelling, plainer in _SPELLINGS.items():
+        plain = F.replace(plain, F.lit(spelling), F.lit(plainer))
+    tokens = F.regexp_extract_all(let(plain, with_every_tag), F.lit(_TOKEN), 1)
     return zip_ahead(tokens, 1, lambda left, right: F.concat(left, F.lit(" "), right))
 
 
@@ -96,10 +110,12 @@ def _notices(bigrams: Column, known: Column, templates: Column) -> Column:
 
     def passages(template: Column) -> Column:
         hits = F.filter(known, lambda at: F.array_contains(template.bigrams, bigrams[at]))
-        return let(hits, lambda places: _passages(bigrams, places, template))
+        found = let(hits, lambda places: _passages(bigrams, places, template))
+        return let(found, lambda notices: _without_overlaps(notices, merit=lambda each: each))
 
     candidates = let(F.array_distinct(F.transform(known, lambda at: bigrams[at])), within_reach)
-    return let(F.flatten(F.transform(candidates, passages)), _without_overlaps)
+    found = F.flatten(F.transform(candidates, passages))
+    return let(found, lambda notices: _without_overlaps(notices, merit=_by_extent))
 
 
 def _passages(bigrams: Column, hits: Column, template: Column) -> Column:
@@ -145,13 +161,18 @@ def _notice(bigrams: Column, first: Column, last: Column, template: Column) -> C
     return let(F.array_distinct(spanned), scored)
 
 
-def _without_overlaps(notices: Column) -> Column:
+def _by_extent(notice: Column) -> Column:
+    """Passages for one template compete by `dice`, but templates by how much they explain."""
+    return F.struct(notice.shared.alias("shared"), notice.alias("notice"))
+
+
+def _without_overlaps(notices: Column, merit: Callable[[Column], Column]) -> Column:
     """Sweep through the notices by their first word, keeping the better of two that overlap."""
 
     def sweep(kept: Column, notice: Column) -> Column:
         previous = F.try_element_at(kept, F.lit(-1))
         replaced = F.array_append(F.slice(kept, 1, F.size(kept) - 1), notice)
-        better = F.when(notice > previous, replaced).otherwise(kept)
+        better = F.when(merit(notice) > merit(previous), replaced).otherwise(kept)
         overlaps = notice.first_word < previous.last_word
         return F.when(overlaps, better).otherwise(F.array_append(kept, notice))
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import textwrap
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pytest
 
@@ -32,6 +34,9 @@ def test_spellings_neighbours_and_near_misses(spark):
             "CC-BY-NC-4.0",
             "CC-BY-4.0",
         ],
+        "Distributed under the terms of the MIT license": ["MIT"],
+        "Licensed under the GPLv3": ["GPL-3.0"],
+        "SPDX-License-Identifier: (MIT OR GPL-3.0-only)\nNeither this or ISC": ["MIT", "GPL-3.0"],
         "Licensed under the Imaginary License.": [],
         "SPDX-License-Identifier: Imaginary": [],
         "They compared the MIT license with a driving licence, and all rights were equal.": [],
@@ -40,6 +45,23 @@ def test_spellings_neighbours_and_near_misses(spark):
     assert found == list(cases.values())
 
 
+def test_the_systems_own_licence_texts_are_named_also_when_rewrapped_or_edited(spark):
+    files = "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()
+    names = {"Artistic": "Artistic-1.0", "BSD": "BSD-3-Clause", **dict(zip(files, files))}
+    names |= {file: f"{file}.0" for file in "GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-3".split()}
+    paths = [path for path in Path("/usr/share/common-licenses").glob("*") if path.name in names]
+    if not paths:
+        pytest.skip("This system keeps no licence texts.")
+    whole = [path.read_text() for path in paths]
+    rewrapped = [textwrap.fill(text, 47, subsequent_indent=" * ") for text in whole]
+    edited = [
+        " ".join("edit" if at % 60 == 59 else word for at, word in enumerate(text.split()))
+        for text in whole
+    ]
+    found = [row.licence for row in scanned(spark, whole + rewrapped + edited)]
+    assert found == [names[path.name] for path in paths] * 3
+
+
 @pytest.mark.parametrize("threshold", [0.6, 0.85])
 def test_size_bounds_lose_nothing_that_brute_force_finds(spark, threshold):
     wording, draw = prose(7, 24).split(), random.Random(0)
