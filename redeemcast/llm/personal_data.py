@@ -23,6 +23,15 @@ _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), ra
 _NORTH_AMERICAN_PARTS = (range(200, 1000), range(200, 1000), range(10_000))
 # Country calling codes of one and two digits; all others have three.
 _COUNTRY_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+# The country codes whose national numbers have at most so many digits.
+_CODES_BY_LENGTH = {
+    8: "45 47 65",
+    9: "27 31 32 33 34 41 48 61",
+    10: "1 7 30 44 52 81 90 91",
+    11: "55 86",
+}
+_FULL_LENGTHS = {code: size for size, codes in _CODES_BY_LENGTH.items() for code in codes.split()}
+_SHORTEST_PHONE, _LONGEST_PHONE = 8, 15
 
 
 class Format(NamedTuple):
@@ -69,16 +78,29 @@ def _replace_north_american_phone(match: re.Match, permutation: Permutation) ->
 
 
 def _replace_international_phone(match: re.Match, permutation: Permutation) -> str | None:
-    """The country code stays, and so does whether a number would be valid in North America."""
+    """The country code stays, and so does whether a number would be valid in North America.
+
+    A number ends at the first space at which it has its country's full length. Where lengths vary,
+    its end cannot be told, so no digit of the pseudonym depends on any after the shortest number's.
+    """
     number = _digits_of(match[0])
-    if not 8 <= len(number) <= 15:
+    if not _SHORTEST_PHONE <= len(number) <= _LONGEST_PHONE:
         return None
     country = _COUNTRY_CODE.match(number)[0]
-    rest = number[len(country) :]
+    end = _SHORTEST_PHONE
+    if country in _FULL_LENGTHS:
+        end = len(country) + _FULL_LENGTHS[country]
+        if len(_digits_of(match[0].rpartition(" ")[0])) >= end:
+            return None
+    rest = number[len(country) : end]
     while True:
         rest = _permuted_digits(rest, permutation, f"phone {country}")
-        changed = _refilled(match[0], country + rest)
-        if not _NORTH_AMERICAN_PHONE.fullmatch(changed) or changed == match[0]:
+        digits = country + rest
+        for at in range(end, len(number)):
+            in_clear = number[:at] if permutation.step > 0 else digits
+            digits += _permuted_digits(number[at], permutation, f"phone {in_clear}")
+        changed = _refilled(match[0], digits)
+        if not _NORTH_AMERICAN_PHONE.fullmatch(changed) or digits[:end] == number[:end]:
             return changed
 
 
@@ -89,7 +111,11 @@ def _replace_ipv4(match: re.Match, permutation: Permutation) -> str | None:
 
 
 def _replace_date(match: re.Match, permutation: Permutation) -> str | None:
-    """Another day from 1900 to 2099, written the same way. Equal days agree across notations."""
+    """Another day from 1900 to 2099, written the same way. Equal days agree across notations.
+
+    A day that could pass for a month becomes another such day, and no other does. So a pseudonym
+    is read in the same order as its original, and two days never get the same one.
+    """
     written = match.groupdict()
     names = [name[:3] for name in _MONTHS]
     numeric = written["month"].isdigit()
@@ -98,8 +124,11 @@ def _replace_date(match: re.Match, permutation: Permutation) -> str | None:
         day = date(int(written["year"]), month, int(written["day"]))
     except ValueError:
         return None
-    span = (_LAST_DAY - _FIRST_DAY).days + 1
-    day = _FIRST_DAY + timedelta(permutation.of_number((day - _FIRST_DAY).days, span, "date"))
+    span, is_ambiguous = (_LAST_DAY - _FIRST_DAY).days + 1, day.day <= len(_MONTHS)
+    while True:
+        day = _FIRST_DAY + timedelta(permutation.of_number((day - _FIRST_DAY).days, span, "date"))
+        if (day.day <= len(_MONTHS)) == is_ambiguous:
+            break
 
     narrow = 1 in (len(written["day"]), len(written["month"]))
     width = 2 if (numeric and not narrow) or written["day"].startswith("0") else 1
@@ -109,6 +138,9 @@ def _replace_date(match: re.Match, permutation: Permutation) -> str | None:
         "month": f"{day.month:0{width}}" if numeric else name,
         "day": f"{day.day:0{width}}",
     }
+    if written.get("ordinal"):
+        last = 0 if 10 < day.day < 20 else day.day % 10
+        fields["ordinal"] = {1: "st", 2: "nd", 3: "rd"}.get(last, "th")
     return _with_groups(match, fields)
 
 
@@ -167,13 +199,20 @@ def _standing_alone(pattern: str, joiners: str = r"./-") -> re.Pattern:
 
 
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
+_ORDINAL, _ISO_DATE = "(?P<ordinal>st|nd|rd|th)?", r"\d{4}[-/]\d\d[-/]\d\d"
 _DATES = (
-    re.compile(rf"(?<![\w.-]){_YEAR}([-/]){_MONTH}\2{_DAY}(?=T\d|(?!\w|[.-]\d))", re.ASCII),
+    re.compile(
+        rf"(?<![\w.])(?:(?<!-)|(?<={_ISO_DATE}-)){_YEAR}([-/]){_MONTH}\2{_DAY}"
+        rf"(?=T\d|-{_ISO_DATE}|(?!\w|[.-]\d))",
+        re.ASCII,
+    ),
     _standing_alone(rf"{_DAY}\.{_MONTH}\.{_YEAR}", "."),
     _standing_alone(rf"{_MONTH}/{_DAY}/{_YEAR}", "/"),
     _standing_alone(rf"{_DAY}/{_MONTH}/{_YEAR}", "/"),
-    _standing_alone(rf"(?P<month>{_MONTH_NAME}) {_DAY},? {_YEAR}"),
-    _standing_alone(rf"{_DAY} (?P<month>{_MONTH_NAME}) {_YEAR}"),
+    _standing_alone(rf"{_DAY}-{_MONTH}-{_YEAR}", "-"),
+    _standing_alone(rf"{_MONTH}-{_DAY}-{_YEAR}", "-"),
+    _standing_alone(rf"(?P<month>{_MONTH_NAME}) {_DAY}{_ORDINAL},? {_YEAR}"),
+    _standing_alone(rf"{_DAY}{_ORDINAL}(?: of)? (?P<month>{_MONTH_NAME}),? {_YEAR}"),
 )
 _EMAIL = re.compile(
     r"(?<!\w)(?P<local>\w[\w.%+-]{0,63})@(?P<domain>(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})"
@@ -191,7 +230,7 @@ FORMATS = (
     Format("email", _EMAIL, _replace_email),
     Format("iban", _standing_alone(_IBAN), _replace_iban),
     Format("phone", _NORTH_AMERICAN_PHONE, _replace_north_american_phone),
-    Format("card", _standing_alone(rf"(?<!\+)(?:{_CARD})"), _replace_card),
+    Format("card", _standing_alone(rf"(?<!\+)(?:{_CARD})", ".-"), _replace_card),
     Format("ssn", _standing_alone(r"(\d{3})-(\d\d)-(\d{4})"), _replace_ssn),
     Format("ipv4", _standing_alone(r"\.".join([r"(\d{1,3})"] * 4), "."), _replace_ipv4),
     *(Format("date", pattern, _replace_date) for pattern in _DATES),

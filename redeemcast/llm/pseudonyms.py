@@ -27,8 +27,9 @@ def pseudonymized(text: Column | str, key: bytes, kinds: Collection[str] = KINDS
     pass their check (Luhn sum, mod 97, ranges, calendar) change, and their pseudonyms pass it too.
     Spans count code points of the new text from 0. Whoever holds `key` can undo the change.
 
-    A null text stays null and has no spans. Only the given column is read, so the other columns
-    of a row do not matter.
+    A null text stays null and, like an empty one, has no spans. A text of any length is searched
+    whole. Only the given column is read, so other columns, repeated rows and an empty table need
+    no care. Of two values that overlap, the one whose kind comes first in `FORMATS` is taken.
     """
     if not key or not KINDS.issuperset(kinds):
         raise ValueError(f"Pseudonyms need a key, and kinds from among {sorted(KINDS)}.")

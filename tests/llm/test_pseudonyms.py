@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date, datetime
+from functools import cache
 
 import pytest
 
@@ -24,6 +25,7 @@ VALID = [
     ("phone", "274.555.0129"),
     ("phone", "+1 (017) 555-0113"),
     ("phone", "+44 20 7946 0958"),
+    ("phone", "+49 30 23125 000"),
     ("ipv4", "192.0.2.44"),
     ("date", "1984-02-29"),
     ("date", "29.02.1984"),
@@ -84,6 +86,8 @@ def test_what_fails_its_check_stays(value):
         ("", "4111 1111 1111 1111", " 0925"),
         ("", "BE68 5390 0754 7034", " EUR"),
         ("", "AT61 1904 3002 3457 3201", " 2024 BIC"),
+        ("", "4111111111111111", "/12/27"),
+        ("", "+44 20 7946 0958", " 24 hours"),
         ("AB34 ", "BE68 5390 0754 7034", ""),
     ],
 )
@@ -101,6 +105,34 @@ def test_equal_values_stay_linked_across_notations():
     assert len(days) == 1
 
 
+def test_every_day_of_two_centuries_has_its_own_pseudonym_in_every_notation(monkeypatch):
+    monkeypatch.setattr(Permutation, "of_number", cache(Permutation.of_number))
+    numbers = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+    numeric = "%Y-%m-%d %d.%m.%Y %m/%d/%Y %d/%m/%Y %d-%m-%Y %m-%d-%Y".split()
+    for notation in [*numeric, "%d %B %Y"]:
+        written = [f"{date.fromordinal(number):{notation}}" for number in numbers]
+        hidden, _ = replace_values("; ".join(written), Permutation(KEY), {"date"})
+        restored, _ = replace_values(hidden, Permutation(KEY, -1), {"date"})
+        plain, hidden, restored = (
+            [day.lstrip("0") for day in days]
+            for days in (written, hidden.split("; "), restored.split("; "))
+        )
+        assert sorted(hidden) == sorted(plain) and restored == plain
+        assert all(one != other for one, other in zip(plain, hidden))
+
+
+def test_ranges_and_ordinals_are_dates_too():
+    first, last = changed("1990-05-03"), changed("1990-06-01")
+    assert changed("1990-05-03-1990-06-01") == f"{first}-{last}"
+    hidden = changed("May 3rd, 1990")
+    assert re.sub(r"(?<=\d)[a-z]{2}", "", hidden) == changed("May 3, 1990") != "May 3, 1990"
+    assert changed(hidden, step=-1) == "May 3rd, 1990"
+
+
+def test_a_phone_of_unknown_length_keeps_its_pseudonym_before_another_number():
+    assert changed("+49 30 23125 000 24 hours").startswith(changed("+49 30 23125 000"))
+
+
 def test_spans_follow_texts_whose_length_changes(spark):
     text = f"{prose(0, 50_000)} born 1 May 1990, 😀 mail jo@example.com from 192.0.2.44"
     docs = documents(spark, [text, "jo@example.com"])
