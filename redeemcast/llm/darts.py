@@ -51,7 +51,12 @@ def shingles_of(text: str | None, width: int) -> Shingles:
 
 
 def signature_of(shingles: Shingles, size: int) -> np.ndarray:
-    """16 bits of the earliest hit in each of `size` coordinates."""
+    """16 bits of each of the `earliest_darts`, which is enough to compare two texts."""
+    return (earliest_darts(shingles, size) >> 48).astype(np.int16)
+
+
+def earliest_darts(shingles: Shingles, size: int) -> np.ndarray:
+    """The earliest hit in each of `size` coordinates, by a hash that no other dart has."""
     horizon = size * (math.log(size) + 3) / shingles.weights.sum()
     while True:
         levels = range(math.ceil(math.log2(shingles.weights.max() + 1)))
@@ -64,9 +69,9 @@ def signature_of(shingles: Shingles, size: int) -> np.ndarray:
             break
         horizon *= 2
     first = times == earliest[coordinates]
-    signature = np.empty(size, np.int16)
-    signature[coordinates[first]] = (darts[first] >> 48).astype(np.int16)
-    return signature
+    kept = np.empty(size, np.int64)
+    kept[coordinates[first]] = darts[first].view(np.int64)
+    return kept
 
 
 def _hits(shingles: Shingles, level: int, horizon: float) -> tuple[np.ndarray, np.ndarray]:

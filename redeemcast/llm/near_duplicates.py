@@ -5,7 +5,7 @@ exactly, reach the threshold. Classes are the connected components of these link
 capped, and yet none is expanded into its pairs:
 
 1. Exact copies become one node.
-2. Nodes are set aside that share no band, or too few coordinates, with all others together. That
+2. Nodes are set aside that share no band, or too few darts, with all others together. That
    removes the many texts which have only a passage in common.
 3. Each other node is compared with one central neighbour, which settles large groups of copies in
    linear time.
@@ -15,8 +15,6 @@ capped, and yet none is expanded into its pairs:
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -25,9 +23,10 @@ from pyspark.sql import functions as F
 from redeemcast.llm.batches import map_values
 from redeemcast.llm.columns import digest, or_empty
 from redeemcast.llm.components import connect, flatten, with_root
-from redeemcast.llm.darts import shingles_of, signature_of
+from redeemcast.llm.darts import earliest_darts, shingles_of, signature_of
 from redeemcast.llm.groups import join_summary
 from redeemcast.llm.tiles import Likeness, verified_links
+from redeemcast.operators.lookup import attach_small
 from redeemcast.session import materialize
 
 
@@ -37,6 +36,7 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     Case and white space are ignored. Texts too short for a shingle are copies only if all their
     words are equal, so null, empty and blank texts form one class. Rows are classed by their text,
     also if their id is null or repeated; a class with no id at all has the null `class_id`.
+    Texts of any length are compared whole, other columns are ignored, and no rows give no rows.
     """
     sketches = _sketches(docs, likeness)
     nodes = _classed_nodes(docs, sketches, likeness)
@@ -48,11 +48,18 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """One row of each of the `duplicate_classes`, that of least id, with all its columns."""
-    nodes = _classed_nodes(docs, _sketches(docs, likeness), likeness)
+    """One row of each of the `duplicate_classes`, that of least id, with all its columns.
+
+    Rows go or stay by their id. Only where rows with one id part ways is their content compared.
+    """
+    sketches = _sketches(docs, likeness)
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
-    keepers = nodes.groupBy("root").agg(first).select("first.doc_id", "first.digest")
-    return _fetched(docs, keepers).select("row.*")
+    classes = _classed_nodes(docs, sketches, likeness).groupBy("root").agg(first)
+    keepers = classes.select("first.doc_id", "first.digest")
+    keepers = materialize(keepers.withColumn("id", _id_key()))
+    losing = materialize(sketches.select(_id_key()).exceptAll(keepers.select("id")).distinct())
+    undisputed = _marked(docs, losing).where("listed IS NULL").select("row.*")
+    return undisputed.union(_fetched(docs, keepers.join(losing, "id", "semi")).select("row.*"))
 
 
 def _sketches(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -76,12 +83,13 @@ def _classed_nodes(docs: DataFrame, sketches: DataFrame, likeness: Likeness) ->
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    colliding = _sharing(nodes, lambda signature: _buckets(signature, likeness), 1)
-    suspects = _sharing(colliding.drop("shared"), _coordinates, likeness.min_agreement)
-    texts = materialize(
-        _fetched(docs.select("doc_id", "text"), suspects).select("node", "signature", "row.text")
-    )
-    buckets = F.posexplode(_buckets(F.col("signature"), likeness)).alias("band", "group")
+    bands = _buckets(F.col("signature"), likeness)
+    colliding = _sharing(nodes, bands, likeness.bands, 1)
+    fetched = _fetched(docs.select("doc_id", "text"), colliding)
+    texts = materialize(fetched.select("node", "chars", "signature", "row.text"))
+    darts = _darts("text", likeness)
+    suspects = _sharing(texts, darts, likeness.coordinates, likeness.min_agreement)
+    texts, buckets = texts.drop("chars"), F.posexplode(bands).alias("band", "group")
     members = suspects.select("node", "chars", "shared", buckets)
 
     spokes = verified_links(_stars(members), texts, likeness)
@@ -97,16 +105,21 @@ def _buckets(signature: Column, likeness: Likeness) -> Column:
     return F.array(*(F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)))
 
 
-def _coordinates(signature: Column) -> Column:
-    return F.transform(signature, lambda value, index: F.xxhash64(index, value))
+def _darts(text: str, likeness: Likeness) -> Column:
+    """Thrown again in full, since among many texts every 16-bit value is soon taken by chance."""
+
+    def whole_darts(value: pa.Scalar) -> np.ndarray:
+        shingles = shingles_of(value.as_py(), likeness.shingle_words)
+        return earliest_darts(shingles, likeness.coordinates)
 
+    return map_values(text, whole_darts, "array<bigint>")
 
-def _sharing(nodes: DataFrame, keys_of: Callable[[Column], Column], least: int) -> DataFrame:
-    """The nodes that have at least `least` keys which others have too, with that number `shared`.
+
+def _sharing(nodes: DataFrame, keys: Column, total: int, least: int) -> DataFrame:
+    """The nodes of whose `total` keys others have at least `least` too, with that number `shared`.
 
     It counts the keys with a single holder, which takes no join with the frequent ones.
     """
-    keys = keys_of(F.col("signature"))
     own = (
         nodes.select("node", F.explode(keys).alias("key"))
         .groupBy("key")
@@ -115,8 +128,8 @@ def _sharing(nodes: DataFrame, keys_of: Callable[[Column], Column], least: int)
         .groupBy("node")
         .agg(F.count("*").alias("own"))
     )
-    shared = F.size(keys) - F.coalesce("own", F.lit(0))
-    counted = nodes.join(own, "node", "left").withColumn("shared", shared).drop("own")
+    shared = total - F.coalesce("own", F.lit(0))
+    counted = nodes.join(own, "node", "left").withColumn("shared", shared).drop("own", "text")
     return materialize(counted.where(F.col("shared") >= least))
 
 
@@ -157,16 +170,30 @@ def _unsettled(members: DataFrame, forest: DataFrame) -> DataFrame:
     return seats.selectExpr("*", "root != largest AS probe", "true AS member")
 
 
+def _id_key() -> Column:
+    """The id in a form in which null equals null."""
+    return or_empty(F.col("doc_id").cast("string")).alias("id")
+
+
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each `row` of `docs`, with `listed` true if it has one of the `ids`, and null otherwise."""
+    rows = docs.select(_id_key(), F.struct("*").alias("row"))
+    return attach_small(rows, ids.selectExpr("id", "true AS listed"), ["id"])
+
+
 def _fetched(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """`wanted` with, as the struct `row`, one row of `docs` that has its `doc_id` and `digest`."""
 
     def key(text_digest: Column) -> Column:
-        return F.concat(text_digest, or_empty(F.col("doc_id").cast("string")).cast("binary"))
+        return F.concat(text_digest, _id_key().cast("binary"))
 
     tie_break = F.xxhash64(F.col("row").cast("string"))
     rank = F.row_number().over(Window.partitionBy("key").orderBy(tie_break))
     return (
-        docs.select(key(digest("text")).alias("key"), F.struct("*").alias("row"))
+        _marked(docs, wanted.select(_id_key()).distinct())
+        .where("listed")
+        .select("row", "row.doc_id", "row.text")
+        .select(key(digest("text")).alias("key"), "row")
         .withColumn("rank", rank)
         .where("rank = 1")
         .join(wanted.withColumn("key", key(F.col("digest"))), "key")

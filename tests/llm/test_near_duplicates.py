@@ -79,22 +79,35 @@ def test_borderline_groups_and_chains_match_brute_force_in_small_tiles(spark, as
     assert 20 < len(sizes) < 150
 
 
-def test_large_groups_and_shared_passages_cost_linear_work(spark, monkeypatch):
-    comparisons = []
+@pytest.fixture
+def comparisons(monkeypatch) -> list[int]:
+    """How many pairs each group that is handed over for verification has."""
+    planned = []
 
     def counted(groups, texts, likeness):
         sides = groups.selectExpr("`group`", "int(probe) probe", "int(member) member")
         totals = sides.groupBy("group").sum("probe", "member").collect()
-        comparisons.extend(probes * members for _, probes, members in totals)
+        planned.extend(probes * members for _, probes, members in totals)
         return verified_links(groups, texts, likeness)
 
     monkeypatch.setattr(near_duplicates, "verified_links", counted)
+    return planned
+
+
+def test_large_groups_and_shared_passages_cost_linear_work(spark, comparisons):
     texts = [edited(prose(0, 200), 1, seed) for seed in range(1500)]
     texts += [f"{prose(1, 60)} {prose(seed, 60)}" for seed in range(2000, 3500)]
     assert drop_near_duplicates(documents(spark, texts)).count() == 1 + 1500
     assert sum(comparisons) <= len(texts)
 
 
+def test_a_passage_in_very_many_texts_makes_none_of_them_suspect(spark, comparisons):
+    own = "array_join(transform(sequence(1, 60), at -> concat(id, 'x', at)), ' ')"
+    docs = spark.range(160_000).selectExpr("id AS doc_id", f"'{prose(1, 60)} ' || {own} AS text")
+    assert duplicate_classes(docs).where("class_size = 1").count() == 160_000
+    assert sum(comparisons) < 100
+
+
 def test_the_query_matches_brute_force(spark, medium_dir):
     docs = queries.read_table(spark, medium_dir, "documents")
     found = queries.near_duplicate_classes(spark, medium_dir).select("doc_id", "class_id")
