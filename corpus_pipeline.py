@@ -4,13 +4,17 @@
         --conf spark.redeemcast.pseudonymSecret=<secret> corpus_pipeline.py <tables> <output>
 
 Every stage takes all documents that the one before it kept. All but the last return the columns
-that they were given, extra ones included. A null text counts as empty, an empty table gives an
-empty one, and each operator's docstring says what becomes of null and repeated ids.
+that they were given, extra ones included. A null text counts as empty, a long one is processed
+whole, and an empty table gives an empty one. Ties go by id, source and content, never by chance,
+and each operator's docstring says what becomes of null and repeated ids.
 """
 
 from __future__ import annotations
 
 import argparse
+import hmac
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +23,21 @@ from redeemcast.llm.mixing import plan_mix
 from redeemcast.llm.near_duplicates import drop_near_duplicates
 from redeemcast.llm.pseudonyms import pseudonymized
 from redeemcast.llm.quality import fit_quality_rules, keep_quality
-from redeemcast.llm.queries import RECIPE, load_tokenizer, pseudonym_key, read_table, read_texts
+from redeemcast.llm.queries import (
+    RECIPE,
+    TOKENIZER_FILE,
+    load_tokenizer,
+    pseudonym_key,
+    read_table,
+    read_texts,
+    require_secret,
+)
+from redeemcast.llm.scans import with_position
 from redeemcast.session import build_session, scratch_path
+from redeemcast.sources.files import Folder
+from redeemcast.sources.outputs import NAME_COLUMN, Outputs
+
+_RUN_FILE = "_run"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,12 +62,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `token_ids`, their number, and whether decoding them is `lossless`."""
-    trip = load_tokenizer(spark).round_trip("text")
-    return docs.select("doc_id", "lang", "source", "text", F.inline(F.array(trip))).select(
-        "doc_id",
-        "lang",
-        "source",
+    """Each row's `position` in the mix, its `token_ids`, and whether decoding is `lossless`."""
+    trip, kept = load_tokenizer(spark).round_trip("text"), ("doc_id", "position", "lang", "source")
+    encoded = with_position(docs).select(*kept, "text", F.inline(F.array(trip)))
+    return encoded.select(
+        *kept,
         F.size("ids").cast("long").alias("n_tokens"),
         F.col("ids").alias("token_ids"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"),
@@ -69,23 +85,44 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the `STAGES` to the folder's `documents`, and return the last one's result.
 
-    Each stage is written as Parquet to a new subfolder of `output` and read back by the next.
-    Without `output`, they go to an unused path in the session's shared folder.
+    Each stage is published as Parquet under its name in `output`, and read back by the next. A run
+    that was stopped goes on after its finished stages. Without `output`, they go to an unused path
+    in the session's shared folder.
     """
     output = output or scratch_path(spark, "corpus")
-    docs = read_texts(spark, sf_dir, "documents")
+    _claim(Folder(spark, output), _fingerprint(spark, sf_dir))
+    docs, stages = read_texts(spark, sf_dir, "documents"), Outputs(spark, output)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        if not stages.has(name):
+            with stages.publishing() as drafts:
+                stage(spark, docs, sf_dir).write.parquet(f"{drafts}/{NAME_COLUMN}={name}")
+        docs = spark.read.parquet(*stages.parts_of(name))
     return docs
 
 
-def main() -> None:
+def _fingerprint(spark: SparkSession, sf_dir: str) -> str:
+    """Stands for the names and sizes of the input files, the settings and the secret."""
+    tables = (Folder(spark, f"{sf_dir}/{name}.parquet") for name in ("documents", "labels"))
+    described = [[table.all_files() for table in tables], repr(RECIPE), TOKENIZER_FILE]
+    message = json.dumps(described, sort_keys=True).encode()
+    return hmac.digest(pseudonym_key(spark), message, "sha256").hex()
+
+
+def _claim(output: Folder, fingerprint: str) -> None:
+    if not output.has(_RUN_FILE) and not output.names_in("."):
+        output.publish_text(_RUN_FILE, fingerprint)
+    if not output.has(_RUN_FILE) or output.read_text(_RUN_FILE) != fingerprint:
+        raise FileExistsError(f"{output.path} is in use by a run with other input or settings.")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn documents into a tokenized training mix.")
     parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder, which gets one table per stage")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.tables, arguments.output)
+    parser.add_argument("output", help="gets one table per stage; name it again to resume")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    require_secret(spark)
+    run(spark, arguments.tables, arguments.output)
 
 
 if __name__ == "__main__":

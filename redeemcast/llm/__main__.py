@@ -25,6 +25,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", required=True, metavar="PATH", help="a new Parquet folder")
     args = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
+    if _QUERIES[args.query] is queries.pseudonymized_documents:
+        queries.require_secret(spark)
     _QUERIES[args.query](spark, args.data_dir).write.parquet(args.output)
 
 

@@ -96,7 +96,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Mix
 
     A null source is a source of its own. Rows that share id and source, nulls included, are drawn
     together as one document. A document of size 0, as with a null text, is never drawn. Ties in
-    finish time go by source.
+    finish time go by source. Texts of any length are counted whole, other columns are ignored, and
+    an empty table gives an empty mix.
     """
     size = F.size(words("text")) if size is None else F.greatest(size, F.lit(0))
     sizes = materialize(docs.select(_document().alias("document"), size.cast("long").alias("size")))

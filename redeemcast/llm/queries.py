@@ -62,6 +62,12 @@ def pseudonym_key(spark: SparkSession) -> bytes:
     return (secret or _TRIAL_KEY).encode()
 
 
+def require_secret(spark: SparkSession) -> None:
+    """End a command that would store pseudonyms made with the public key."""
+    if not spark.conf.get(PSEUDONYM_SECRET, None):
+        raise SystemExit(f"Set {PSEUDONYM_SECRET}, or anyone could undo the pseudonyms.")
+
+
 def load_tokenizer(spark: SparkSession, folder: str | None = None) -> BytePairTokenizer:
     """The `TOKENIZER_FILE` in `folder`, by default the one that `TOKENIZER_DIR` names."""
     return BytePairTokenizer(spark, f"{folder or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")

@@ -1,10 +1,14 @@
-"""Keeping a cluster busy on tables that were written in few, large pieces."""
+"""Scans of stored tables: sharing out few, large pieces, and finding the order of many again."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from redeemcast.operators.lookup import attach_small
+from redeemcast.session import scratch_path
+
 
 def spread(scan: DataFrame, min_task_bytes: int = 2**20) -> DataFrame:
     """The rows of a file scan, dealt over the cores if it would leave most of them idle.
@@ -25,3 +29,24 @@ def spread(scan: DataFrame, min_task_bytes: int = 2**20) -> DataFrame:
     )
     tasks = min(cores, (size or 0) // min_task_bytes)
     return scan.repartition(tasks) if pieces and tasks >= 2 * pieces else scan
+
+
+def with_position(rows: DataFrame) -> DataFrame:
+    """Set `position` to each row's number, from 0, in the order in which its table was written.
+
+    Spark writes sorted rows to files that are numbered in order, but reads files back by size. Only
+    their row counts are shuffled here. Rows that are not a Parquet scan are stored as one first.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+        placed = rows.select(F.struct("*"), file.file_path, file.row_index)
+    except AnalysisException:
+        path = scratch_path(rows.sparkSession, "ordered")
+        rows.write.parquet(path)
+        return with_position(rows.sparkSession.read.parquet(path))
+    placed = placed.toDF("row", "file", "at")
+    # The window is unpartitioned, over one row per file. Longer names have higher numbers.
+    before = "sum(count) OVER (ORDER BY length(file), file) - count AS before"
+    offsets = placed.groupBy("file").count().selectExpr("file", before)
+    numbered = F.col("row").withField("position", F.col("before") + F.col("at")).alias("row")
+    return attach_small(placed, offsets, ["file"]).select(numbered).select("row.*")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+import corpus_pipeline
 from redeemcast.llm.__main__ import main
 from redeemcast.llm.queries import PSEUDONYM_SECRET
 from tests.conftest import configured
@@ -17,3 +20,11 @@ def test_a_query_is_stored_and_takes_its_secret_from_the_session(spark, small_di
         results.append(sorted(spark.read.parquet(output).collect()))
     assert any(row.n_pii for row in results[0])
     assert all((one.text != other.text) == (one.n_pii > 0) for one, other in zip(*results))
+
+
+def test_pseudonyms_are_refused_without_a_secret(spark, small_dir, tmp_path):
+    with pytest.raises(SystemExit, match=PSEUDONYM_SECRET):
+        main(["pseudonymized_documents", "--data-dir", small_dir, "--output", f"{tmp_path}/out"])
+    with pytest.raises(SystemExit, match=PSEUDONYM_SECRET):
+        corpus_pipeline.main([small_dir, f"{tmp_path}/out"])
+    assert not list(tmp_path.iterdir())

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections import Counter
+from unittest import mock
 
 import pytest
 
 import corpus_pipeline
-from redeemcast.llm.queries import load_tokenizer
+from redeemcast.llm.mixing import plan_mix
+from redeemcast.llm.queries import PSEUDONYM_SECRET, RECIPE, load_tokenizer
 from redeemcast.session import small_frame
+from redeemcast.sources.outputs import PUBLISH_BY
+from tests.conftest import configured
+from tests.failures import SimulatedStop
 from tests.llm.corpus import documents, odd_documents, prose
 
 
@@ -44,3 +49,30 @@ def test_odd_rows_and_no_rows(spark, tmp_path, rows, counts):
     *stages, mixed, tokens = run_stages(spark, tmp_path, odd_documents(spark).limit(rows), [])
     assert [stage.count() for stage in stages] == counts
     assert tokens.where("lossless").count() == mixed.count() >= bool(rows)
+
+
+def test_positions_restore_the_order_of_the_fair_queue_from_many_files(spark, fixed_partitions):
+    docs = documents(spark, [prose(seed, 5 + seed % 90) for seed in range(400)])
+    docs = docs.withColumn("source", (docs.doc_id % 3).cast("string"))
+    tokens = corpus_pipeline.tokenize(spark, corpus_pipeline.mix_sources(spark, docs, ""), "")
+    queue = plan_mix(docs, RECIPE).stream.orderBy("position").collect()
+    expected = list(enumerate(row.document.doc_id for row in queue))
+    assert sorted(tokens.select("position", "doc_id").collect()) == expected
+    assert len(tokens.inputFiles()) == 8
+
+
+@pytest.mark.parametrize("publishing", ["rename", "manifest"])
+def test_a_stopped_run_goes_on_after_its_finished_stages(
+    spark, tmp_path, small_dir, monkeypatch, publishing
+):
+    first = mock.Mock(side_effect=lambda spark, docs, _: docs.where("doc_id < 7"))
+    second = mock.Mock(side_effect=SimulatedStop)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with configured(spark, {PUBLISH_BY: publishing}):
+        with pytest.raises(SimulatedStop):
+            corpus_pipeline.run(spark, small_dir, str(tmp_path))
+        second.side_effect = lambda spark, docs, _: docs
+        result = corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    assert (result.count(), len(result.columns), first.call_count) == (7, 5, 1)
+    with configured(spark, {PSEUDONYM_SECRET: "made up"}), pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
