@@ -123,9 +123,8 @@ def test_the_better_model_of_the_closed_month_is_stored(spark, tmp_path, medium_
 
 
 def test_nothing_is_promoted_without_rows_to_learn_from(spark, tmp_path, awkward_dir):
-    labelled, *others = tables(spark, awkward_dir, ALL_TABLES)
-    others[1] = others[1].where("date_received >= 20160701")
-    outcome = retrain_and_promote(labelled.limit(0), *others, REFRESH_STARTS, f"{tmp_path}/trees")
-    (row,) = outcome.collect()
+    *logs, nodes = tables(spark, awkward_dir, ALL_TABLES)
+    july = (log.where("date_received >= 20160701") for log in logs)
+    (row,) = retrain_and_promote(*july, nodes, REFRESH_STARTS, f"{tmp_path}/trees").collect()
     assert (row.train_receipts, row.retrained_auc, row.promoted) == (0, None, 0)
     assert row.coupons > 0 and row.stored_auc is not None
