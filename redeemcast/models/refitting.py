@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redeemcast.models.settings import CLASSIFIER_SETTINGS, BoostingSettings
@@ -40,24 +41,21 @@ def refit_leaves(
         refitted = []
         for run in group.runs(_TREES_PER_STORE):
             rows = materialize(rows.withColumn("ends", run.walk_ends(features)))
-            ends = (f"ends[{at}] AS end_{at}" for at in range(len(run.trees)))
-            narrow, terms = rows.selectExpr("label", "margin", *ends).persist(), []
-            for at, (tree_no, tree) in enumerate(sorted(run.trees.items())):
-                earlier = (term.format(f"end_{each}") for each, term in enumerate(terms))
-                sums = _sums_by_end(narrow, " + ".join(["margin", *earlier]), f"end_{at}")
+            narrow, margin = materialize(rows.select("label", "margin", "ends")), F.col("margin")
+            for at, (tree_no, tree) in enumerate(run.trees.items()):
+                end = F.col("ends")[at]
+                sums = _sums_by_end(narrow, margin, end)
                 leaves = _new_leaves(tree, sums, settings)
                 refitted += [(tree_no, *node) for node in _nodes(tree, leaves, sums)]
-                terms.append(_leaf_lookup(leaves))
-            narrow.unpersist()
-            added = (term.format(f"ends[{each}]") for each, term in enumerate(terms))
-            rows = rows.withColumn("margin", F.expr(" + ".join(["margin", *added]))).drop("ends")
+                margin += _value_at(end, leaves)
+            rows = rows.withColumn("margin", margin).drop("ends")
         parts.append(materialize(small_frame(spark, refitted, _REFITTED)))
     return reduce(DataFrame.union, parts, small_frame(spark, [], _REFITTED))
 
 
-def _sums_by_end(rows: DataFrame, margin: str, end: str) -> dict[int, tuple[int, float, float]]:
-    """For each node at which walks end: its rows, their pull and their cover."""
-    scored = rows.select(F.col(end).alias("end"), "label", probability(F.expr(margin)).alias("p"))
+def _sums_by_end(rows: DataFrame, margin: Column, end: Column) -> dict[int, tuple]:
+    """For each node at which walks end: its number of rows, their pull and their cover."""
+    scored = rows.select(end.alias("end"), "label", probability(margin).alias("p"))
     sums = F.expr("struct(count(*), sum(label - p), sum(p * (1 - p)))")
     return dict(scored.groupBy("end").agg(sums).collect())
 
@@ -72,10 +70,9 @@ def _new_leaves(
     }
 
 
-def _leaf_lookup(leaves: Mapping[int, float]) -> str:
-    """SQL with a gap for a node number. No walk ends at node 0, which only gives the map a type."""
-    entries = ", ".join(f"{number}L, {value!r}D" for number, value in {0: 0.0, **leaves}.items())
-    return f"coalesce(map({entries})[{{}}], 0D)"
+def _value_at(end: Column, leaves: Mapping[int, float]) -> Column:
+    values = F.from_json(F.lit(json.dumps(leaves)), "map<string, double>")
+    return F.coalesce(values.cast("map<bigint, double>")[end], F.lit(0.0))
 
 
 def _nodes(tree: Tree, leaves: Mapping[int, float], sums: Mapping[int, tuple]) -> Iterator[tuple]:

@@ -18,6 +18,7 @@ _SPARK_TYPES = {
     "DOUBLE[]": "array<double>",
     "VARCHAR": "string",
     "DATE": "date",
+    "BOOLEAN": "boolean",
 }
 
 
