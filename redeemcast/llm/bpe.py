@@ -34,7 +34,8 @@ class BytePairTokenizer:
     No special token is added, but one that stands in a text is recognised, and decoded as itself.
     A null text is encoded as the empty one, and a null list decoded as the empty one. Null and
     unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD. Only the given column is
-    read, so the other columns of a row do not matter.
+    read, and a text of any length whole, so other columns, repeated rows and an empty table need
+    no care. Of equal pairs, the leftmost is merged first.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

@@ -77,6 +77,7 @@ def nearest_neighbours(
 
     Rows take no part if the id is null or the vector is null, empty, zero, or has a null or
     non-finite component. Of several vectors of one id and length, the first in array order counts.
+    Other columns are ignored, and without vectors or without queries there are no rows.
     """
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:

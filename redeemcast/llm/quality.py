@@ -71,7 +71,8 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
 
     `base_failed` is whether the text has under `MIN_WORDS` words, as a null or empty one does, or
     over `MAX_REPEAT_PERCENT` of them in repeats. Rules are asked only about the other texts. Rows
-    are judged singly, so null and repeated ids do not matter.
+    are judged singly and by their whole text, so null and repeated ids and other columns do not
+    matter. An empty table gives no rows.
     """
     counts = F.col("counts")
     counted = docs.select("doc_id", once(text_counts("text")).alias("counts"))
