@@ -10,7 +10,7 @@ from redeemcast.queries.sql import statement
 from redeemcast.sources.predictions import read_predictions
 from redeemcast.sources.stored_table import StoredTable
 from redeemcast.streaming.ingest import IngestLog
-from tests.awkward_tables import HEADER
+from tests.awkward_tables import HEADER, awkward_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 
@@ -90,7 +90,8 @@ def test_files_with_columns_in_any_order_become_a_log(spark, run, tmp_path):
 
 
 def test_stored_trees_are_refitted_then_extended_then_refreshed(spark, run, tmp_path):
-    assert "31 nodes" in run("refit {labelled} --trees {data}/tree_nodes.parquet --output {out}/a")
+    printed = run("refit {labelled} --trees {data}/tree_nodes.parquet --output {out}/a")
+    assert printed == f"{len(awkward_tables()['tree_nodes'])} nodes stored"
     assert "is_kept" in run("extend {labelled} --trees {out}/a --output {out}/b --rounds 2")
     month = "--reports {data}/log_updates.parquet --dates 2016-05-31 2016-07-01 --rounds 2"
     assert "promoted" in run("refresh {logs} --trees {out}/b --output {out}/c " + month)
