@@ -3,27 +3,30 @@
 Conversations are cut into shards by ranges of their sequence of turns, and each shard builds its
 own trie. A node with many members, such as a common system prompt, is split over several shards.
 Those are only the nodes along a shard's first and last path, and their pieces are recombined.
+
+A very long conversation is split too, into bands of turns. Each band hangs from a stem that stands
+for all turns before it, and the totals below a stem are handed up through its least member.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redeemcast.llm.columns import digest, or_empty
-from redeemcast.llm.turn_matrices import trie_nodes
+from redeemcast.llm.turn_matrices import TURN_BYTES, trie_nodes
+from redeemcast.operators.lookup import attach_small
+from redeemcast.operators.running_totals import in_stretches, with_running_total
 from redeemcast.session import materialize, shuffle_partitions
 
-_TOTALS = ("n_convs", "n_ends", "n_children", "n_leaves", "saved_tokens")
-_NODE = ("conv_id", "depth", "parent_conv_id", "tokens", *_TOTALS)
-_PIECES = ", ".join(
-    [*(f"{name} long" for name in _NODE), "members array<long>", "prefix string", "shard int"]
-)
+_TRAITS = ("conv_id", "depth", "parent_conv_id", "tokens")
+_TOTALS = ("n_convs", "n_ends", "n_children", "n_leaves", "saved_tokens", "later_children")
+_PIECES = ", ".join(f"{name} long" for name in (*_TRAITS, *_TOTALS, "shard"))
+_PIECES += ", members array<long>, prefix string"
+_NOTHING_LATER = "(0L AS children, 0L AS leaves, 0L AS saved) AS later"
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,7 @@ def build_prefix_trie(
     conversations: DataFrame | None = None,
     tokens: Column | None = None,
     shard_turns: int = 500_000,
+    band_turns: int = 4096,
 ) -> PrefixTrie:
     """The trie of a `log` of `conv_id`, `turn`, `role` and `text`. No text is shuffled.
 
@@ -58,48 +62,94 @@ def build_prefix_trie(
     order fixed by their content. Rows without `conv_id` belong to no conversation, other columns
     are ignored, and without any conversation there is not even a root.
 
-    A shard has `shard_turns` turns on average, which has no effect on the result. Copies of a
-    conversation spread over shards, but each one lies in a single shard, with 24 bytes per turn.
+    A task holds at most `shard_turns` turns and one band of `band_turns`, however many copies or
+    turns a conversation has. Neither number has any effect on the result.
     """
     tokens = F.octet_length(or_empty("text")) if tokens is None else F.coalesce(tokens, F.lit(0))
-    paths = materialize(_paths(log, conversations, tokens))
-    (cells,) = paths.agg(F.sum(F.size("tokens") + 1)).first()
-    shards = max(shuffle_partitions(log.sparkSession), math.ceil((cells or 0) / shard_turns))
-    ranged = paths.repartitionByRange(shards, "path", "conv_id")
-    pieces = ranged.withColumn("shard", F.spark_partition_id()).mapInArrow(_shard_trie, _PIECES)
-    pieces = materialize(pieces)
-
-    edges = materialize(_across_shards(pieces.where("prefix IS NOT NULL").drop("members")))
-    names = edges.where("conv_id != least").select("depth", "conv_id", "least")
-    parents = names.selectExpr("depth + 1 AS depth", "conv_id AS parent_conv_id", "least")
-    nodes = pieces.where("prefix IS NULL").select(*_NODE).unionByName(_recombined(edges))
-    ends = pieces.where("n_ends > 0").select("conv_id", "depth", "members")
-    return PrefixTrie(_renamed(nodes, parents, "parent_conv_id"), _renamed(ends, names, "conv_id"))
-
-
-def _paths(log: DataFrame, conversations: DataFrame | None, tokens: Column) -> DataFrame:
     step = F.struct("turn", digest("role", "text").alias("id"), tokens.cast("long").alias("tokens"))
     steps = log.select("conv_id", step.alias("step"))
     if conversations is not None:
-        steps = steps.unionByName(conversations.select("conv_id"), allowMissingColumns=True)
+        steps = steps.unionByName(conversations.select("conv_id").distinct(), True)
+    columns = "bigint(conv_id) AS conv_id", "step", "monotonically_increasing_id() AS serial"
+    steps = materialize(steps.where("conv_id IS NOT NULL").selectExpr(*columns))
+
+    sizes = steps.groupBy("conv_id").agg(F.count("step").alias("n_turns"))
+    long = materialize(sizes.where(F.col("n_turns") >= band_turns))
+    steps = attach_small(steps, long, ["conv_id"])
+    short = _bands(steps.where("n_turns IS NULL").selectExpr("*", "0L AS start"))
+    paths = _on_stems(short, F.lit(bytes(TURN_BYTES)))
+    if not long.isEmpty():
+        turns = steps.where("n_turns IS NOT NULL AND step IS NOT NULL")
+        paths = paths.unionByName(_long_paths(turns, band_turns, shard_turns))
+    nodes, ends = _forest(paths, shard_turns)
+    return PrefixTrie(nodes.where("depth = 0 OR parent_conv_id IS NOT NULL"), ends)
+
+
+def _bands(steps: DataFrame) -> DataFrame:
     return (
-        steps.where("conv_id IS NOT NULL")
-        .groupBy(F.col("conv_id").cast("long").alias("conv_id"))
+        steps.groupBy("conv_id", "start")
         .agg(F.sort_array(F.collect_list("step")).alias("steps"))
         .selectExpr(
             "conv_id",
+            "start",
             "unhex(array_join(transform(steps, step -> hex(step.id)), '')) AS path",
             "steps.tokens AS tokens",
+            "true AS has_end",
+            _NOTHING_LATER,
         )
     )
 
 
-def _shard_trie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if filled := [batch for batch in batches if batch.num_rows]:
-        shard = pa.Table.from_batches(filled)
-        nodes = trie_nodes(shard)
-        numbered = nodes.append_column("shard", pa.repeat(shard["shard"][0], len(nodes)))
-        yield from numbered.to_batches()
+def _on_stems(bands: DataFrame, stem: Column) -> DataFrame:
+    tokens = F.expr("array_prepend(tokens, 0L)")
+    return bands.withColumns({"path": F.concat(stem, "path"), "tokens": tokens})
+
+
+def _long_paths(turns: DataFrame, band_turns: int, shard_turns: int) -> DataFrame:
+    """The bands of long conversations, each with what the stems below it add to its nodes."""
+    order = ["step", "serial"]
+    ranged = in_stretches(turns, ["conv_id", *order])
+    placed = with_running_total(ranged, "place", F.lit(1), ["conv_id"], "stretch", order)
+    # A conversation that ends with a band is a member of the next stem, so it gets an empty band.
+    beyond = placed.where("place = n_turns").selectExpr("conv_id", "place + 1 AS place")
+    start = f"(place - 1) DIV {band_turns} * {band_turns} AS start"
+    bands = _bands(placed.unionByName(beyond, True).selectExpr("*", start))
+    above = "(PARTITION BY conv_id ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    halves = (f"ifnull(bit_xor(xxhash64({half}, start, path)) OVER {above}, 0)" for half in (1, 2))
+    stem = F.concat(*(F.expr(f"unhex(lpad(hex({half}), 16, '0'))") for half in halves))
+    paths = materialize(_on_stems(bands, stem))
+
+    stems = _forest(paths.where("start > 0"), shard_turns)[0].where("parent_conv_id IS NULL")
+    stems = stems.selectExpr("conv_id", f"depth - {band_turns} AS start", *_TOTALS[:-1])
+    below = "OVER (PARTITION BY conv_id ORDER BY start DESC)"
+    later = F.struct(
+        F.expr("ifnull(n_children, 0) AS children"),
+        F.expr(f"ifnull(sum(n_leaves - 1) {below}, 0) AS leaves"),
+        F.expr(f"ifnull(sum(saved_tokens) {below}, 0) AS saved"),
+    )
+    has_end = F.expr(f"size(tokens) > 1 AND count_if(size(tokens) > 1) {below} = 1")
+    joined = paths.join(stems, ["conv_id", "start"], "left")
+    return joined.withColumns({"has_end": has_end, "later": later}).select(paths.columns)
+
+
+def _forest(paths: DataFrame, shard_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The nodes and ends of the tries that grow from the stems of `paths`."""
+    order, cells = ["path", "conv_id"], F.size("tokens")
+    ranged = in_stretches(paths, order)
+    total = ranged.agg(F.sum(cells)).first()[0] or 1
+    shard_turns = min(shard_turns, math.ceil(total / shuffle_partitions(paths.sparkSession)))
+    counted = with_running_total(ranged, "cells", cells, [], "stretch", order)
+    shards = counted.selectExpr("*", f"cells DIV {shard_turns} AS shard").groupBy("shard")
+    pieces = materialize(shards.applyInArrow(trie_nodes, _PIECES))
+
+    edges = materialize(_across_shards(pieces.where("prefix IS NOT NULL").drop("members")))
+    names = edges.where("conv_id != least").select("depth", "conv_id", "least").distinct()
+    parents = names.selectExpr("depth + 1 AS depth", "conv_id AS parent_conv_id", "least")
+    inner = pieces.where("prefix IS NULL").select(*_TRAITS, *_TOTALS)
+    nodes = _renamed(inner.unionByName(_recombined(edges)), parents, "parent_conv_id")
+    nodes = nodes.withColumn("n_children", F.expr("n_children + later_children"))
+    ends = pieces.where("n_ends > 0").select("conv_id", "depth", "members")
+    return nodes.drop("later_children"), _renamed(ends, names, "conv_id")
 
 
 def _across_shards(edges: DataFrame) -> DataFrame:
@@ -127,7 +177,7 @@ def _recombined(edges: DataFrame) -> DataFrame:
         f"n_leaves - int(goes_on AND bool_or(goes_on AND n_children = 0) {below}) AS n_leaves",
         f"n_children - int(resumes AND count_if(resumes) {below} > 1) AS n_children",
     )
-    least = (F.min(name).alias(name) for name in _NODE if name not in _TOTALS)
+    least = (F.min(name).alias(name) for name in _TRAITS)
     totals = (F.sum(name).alias(name) for name in _TOTALS)
     return corrected.groupBy("prefix").agg(*least, *totals).drop("prefix")
 

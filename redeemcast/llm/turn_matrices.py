@@ -17,27 +17,33 @@ _NARROWEST, _WIDEST = 8, 1024
 
 
 def trie_nodes(shard: pa.Table) -> pa.Table:
-    """The nodes of the conversations in `shard`, which has `conv_id`, `path` and `tokens`.
+    """The nodes of the paths in `shard`, each of which is a band of one conversation's turns.
 
-    A path is the digests of a conversation's turns in a row. The nodes of the first and the last
-    path may have members in other shards, and only they get a `prefix` by which to find those.
+    A `path` is a digest of the `start` turns before the band, its stem, and then one per turn. The
+    `tokens` are the sizes of these, and `later` is what the bands below add to the path's nodes.
+
+    The nodes of the first and the last path may have members in other shards, and only they get a
+    `prefix` by which to find those. A stem is a node without a parent.
     """
     shard = shard.sort_by("conv_id")
     order, shared = _sorted_paths(shard)
-    shard = shard.take(order)
-    lengths, conv_ids = _lengths(shard), shard["conv_id"].to_numpy()
-
-    # A cell is a conversation at one depth. Cells are listed row by row, each row from its root.
-    row = np.repeat(np.arange(len(shard)), lengths + 1)
-    roots = (lengths + 1).cumsum() - (lengths + 1)
-    depth = np.arange(len(row)) - roots[row]
-    tokens = np.zeros(len(row), np.int64)
-    tokens[depth > 0] = pc.list_flatten(shard["tokens"]).to_numpy()
-    is_start, is_end = depth > shared[row], depth == lengths[row]
+    shard = shard.take(order).flatten()
+    lengths = _lengths(shard)
+
+    def of_cells(name: str) -> np.ndarray:
+        return np.repeat(shard[name].to_numpy(), lengths)
+
+    # A cell is a conversation at one depth. Cells are listed row by row, each row from its stem.
+    row, stems = np.repeat(np.arange(len(shard)), lengths), lengths.cumsum() - lengths
+    column = np.arange(len(row)) - stems[row]
+    depth, conv_ids = of_cells("start") + column, of_cells("conv_id")
+    is_start, is_last = column >= shared[row], column == lengths[row] - 1
+    is_end = is_last & of_cells("has_end")
     # From each cell on, a row saves what it has in common with the row above.
+    tokens = pc.list_flatten(shard["tokens"]).to_numpy()
     spent = tokens.cumsum()
-    saved = np.where(is_start, 0, spent[(roots + shared)[row]] - spent + tokens)
-    ends_in_leaf = np.append(shared[1:], -1) < lengths
+    saved = np.where(is_start, 0, spent[(stems + shared - 1)[row]] - spent + tokens)
+    ends_in_leaf = np.append(shared[1:], 0) < lengths
 
     by_depth = np.argsort(depth, kind="stable")
     starts = np.flatnonzero(is_start[by_depth])
@@ -48,34 +54,36 @@ def trie_nodes(shard: pa.Table) -> pa.Table:
     def total(cells: np.ndarray) -> np.ndarray:
         return np.add.reduceat(cells[by_depth], starts, dtype=np.int64)
 
-    least = np.minimum.reduceat(conv_ids[row[by_depth]], starts)
-    n_ends, ended = total(is_end), conv_ids[row[by_depth[is_end[by_depth]]]]
+    least, n_ends = np.minimum.reduceat(conv_ids[by_depth], starts), total(is_end)
+    ended = conv_ids[by_depth[is_end[by_depth]]]
     prefixes = np.full(len(starts), None)
     for edge in (0, len(shard) - 1):
         prefixes[node_of_cell[row == edge]] = _prefix_digests(shard["path"][edge].as_py())
-    is_root = depth[first_cells] == 0
+    is_stem = column[first_cells] == 0
     return pa.table(
         {
             "conv_id": least,
             "depth": depth[first_cells],
-            "parent_conv_id": pa.array(least[node_of_cell[first_cells - 1]], mask=is_root),
+            "parent_conv_id": pa.array(least[node_of_cell[first_cells - 1]], mask=is_stem),
             "tokens": tokens[first_cells],
             "n_convs": np.diff(starts, append=len(row)),
             "n_ends": n_ends,
-            "n_children": total(~is_end & (depth >= shared[row])),
-            "n_leaves": total(ends_in_leaf[row]),
-            "saved_tokens": total(saved),
+            "n_children": total(~is_last & (column + 1 >= shared[row])),
+            "n_leaves": total(ends_in_leaf[row] + of_cells("later.leaves")),
+            "saved_tokens": total(saved + of_cells("later.saved")),
+            "later_children": total(is_last * of_cells("later.children")),
             "members": pa.ListArray.from_arrays(np.append(0, n_ends.cumsum()), ended),
             "prefix": pa.array(prefixes, pa.string()),
+            "shard": pa.repeat(shard["shard"][0], len(starts)),
         }
     )
 
 
 def _sorted_paths(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the paths, and how many turns each shares with the one before; -1 for the first.
+    """The order of the paths, and how many columns each shares with the one before.
 
     Deeper columns are sorted in further matrices of just the rows that reach them, so one long
-    conversation does not pad all the others to its length.
+    path does not pad all the others to its length.
     """
     lengths = _lengths(shard)
     digests = np.frombuffer(b"".join(shard["path"].to_pylist()), f"S{TURN_BYTES}")
@@ -97,7 +105,6 @@ def _sorted_paths(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         is_start = np.logical_or.accumulate(matrix[1:] != matrix[:-1], axis=1)
         shared[seats[1:]] += (~is_start & (matrix[1:] != _PADDING))[:, 1:].sum(axis=1)
         done += len(columns)
-    shared[0] = -1
     return order, shared
 
 
@@ -106,8 +113,7 @@ def _lengths(shard: pa.Table) -> np.ndarray:
 
 
 def _prefix_digests(path: bytes) -> list[str]:
-    rolling = xxh3_128()
-    digests = [rolling.hexdigest()]
+    rolling, digests = xxh3_128(), []
     for start in range(0, len(path), TURN_BYTES):
         rolling.update(path[start : start + TURN_BYTES])
         digests.append(rolling.hexdigest())

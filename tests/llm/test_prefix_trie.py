@@ -55,16 +55,16 @@ def assert_exact(trie, chats: dict[int, list]) -> None:
     assert found == ends
 
 
-@pytest.mark.parametrize(("seed", "shard_turns"), [(1, 10**6), (2, 150), (3, 40)])
-def test_branching_conversations_equal_the_trie_built_node_by_node(spark, seed, shard_turns):
-    draw, chats = random.Random(seed), {}
+@pytest.mark.parametrize(("shard", "band"), [(10**6, 4096), (40, 999), (150, 8), (60, 3), (90, 1)])
+def test_branching_conversations_equal_the_trie_built_node_by_node(spark, shard, band):
+    draw, chats = random.Random(band), {}
     turns = [("user", "hi"), ("assistant", "hi"), ("user", "grüß dich"), ("use", "rhi")]
     for conv_id in draw.sample(range(-500, 500), 150):
         earlier = draw.choice([[], *chats.values()])
         kept = earlier[: draw.choice([8, 16, len(earlier), draw.randint(0, len(earlier))])]
         chats[conv_id] = kept + draw.choices(turns, k=draw.choice([0, 0, 1, 2, 8, 20]))
     listed = small_frame(spark, [(conv_id,) for conv_id in chats], "conv_id long")
-    assert_exact(build_prefix_trie(log_of(spark, chats), listed, shard_turns=shard_turns), chats)
+    assert_exact(build_prefix_trie(log_of(spark, chats), listed, None, shard, band), chats)
 
 
 def test_copies_of_one_conversation_spread_over_shards_and_recombine(spark, as_if_large):
