@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from redeemcast.operators.running_totals import with_running_total
+from redeemcast.operators.running_totals import in_stretches, with_running_total
 from redeemcast.session import materialize
 
 PROOF = "array<struct<left: string, right: string>>"
@@ -112,11 +112,11 @@ def _nullable(rows: DataFrame, name: str) -> Column:
 
 def _numbered(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
     """The leaves with their `position` from 0, and the `width` of their tree."""
-    # The serial number lets the ranges cut through any number of equal leaves.
+    # The serial number lets the stretches cut through any number of equal leaves.
     leaves = materialize(leaves.withColumn("serial", F.monotonically_increasing_id()))
     order = [*order, "serial"]
-    ranged = leaves.repartitionByRange("tree", *order).withColumn("range", F.spark_partition_id())
-    counted = with_running_total(materialize(ranged), "count", F.lit(1), ["tree"], "range", order)
+    ranged = in_stretches(leaves, ["tree", *order])
+    counted = with_running_total(ranged, "count", F.lit(1), ["tree"], "stretch", order)
     widths = materialize(leaves.groupBy("tree").agg(F.count("*").alias("width")))
     placed = counted.join(widths, "tree")
     return placed.selectExpr("tree", "count - 1 AS position", "width", "digest", "row")
