@@ -8,11 +8,11 @@ Checking", 2003). An anchor is what is left of a window from there in the worst
 
 from __future__ import annotations
 
+import sys
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from xxhash import xxh3_128_digest
 
 # Perfect difference sets by period. No cover of these periods is smaller.
@@ -27,7 +27,10 @@ COVERS = {
 LAST_ID = np.iinfo(np.int64).max
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_IS_SPACE = np.array([bytes([code]).isspace() for code in range(256)])
+_SHORT_WORD = 16
+_SPACES = np.uint64(int.from_bytes(b" " * 8, "little"))
+# For each length, the bits of eight bytes that lie beyond it.
+_BEYOND = np.array([2**64 - 256**length for length in range(9)], np.uint64)
 
 
 class Runs(NamedTuple):
@@ -63,17 +66,20 @@ class Shard:
         # A longer period has fewer anchors, but shorter ones, which recur by chance.
         self._period = max(period for period in COVERS if 2 * period - 1 <= window)
 
-        pieces = pc.ascii_split_whitespace(self._docs["text"].combine_chunks().fill_null(""))
-        is_word = pc.not_equal(pieces.flatten(), "")
-        words = pieces.flatten().filter(is_word).dictionary_encode()
-        digests = map(xxh3_128_digest, words.dictionary.cast(pa.large_binary()).to_pylist())
-        self._vocabulary = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2)
-        self._words = words.indices.to_numpy()
-
-        self._rows = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
-        self._n_words = np.bincount(self._rows, minlength=len(docs))
-        self._to_end = self._n_words.cumsum()[self._rows] - np.arange(len(self._rows))
-        self._places = self._n_words[self._rows] - self._to_end
+        self._texts = self._docs["text"].cast(pa.large_binary()).to_pylist()
+        joined = b" ".join([b"", *(text or b"" for text in self._texts), b" " * _SHORT_WORD])
+        codes = np.frombuffer(joined, np.uint8)
+        is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+        starts, ends = (np.flatnonzero(is_space[:-1] != is_space[1:]) + 1).reshape(-1, 2).T
+        self._hashes = _word_hashes(joined, starts, ends)
+
+        text_starts = np.cumsum([1, *(len(text or b"") + 1 for text in self._texts)])
+        first_words = starts.searchsorted(text_starts)
+        self._n_words = np.diff(first_words)
+        self._rows = np.repeat(np.arange(len(docs)), self._n_words)
+        self._offsets = starts - text_starts[self._rows]
+        self._places = np.arange(len(starts)) - first_words[self._rows]
+        self._to_end = self._n_words[self._rows] - self._places
 
     def anchors(self) -> Runs:
         """The anchors, by 64 bits each."""
@@ -83,14 +89,14 @@ class Shard:
 
     def windows_around(self, anchors: np.ndarray) -> Runs:
         """Extend the anchors that start at the given words to whole windows, by 128 bits each."""
-        reached = np.zeros(len(self._words), bool)
+        reached = np.zeros(len(self._rows), bool)
         for words_before in range(self._period):
             reached[np.maximum(anchors - words_before, 0)] = True
         return self._runs(reached, self._window, lanes=2)
 
     def without(self, windows: np.ndarray) -> pa.Table:
         """The documents less the windows that start at the given words, with what was removed."""
-        gone = np.zeros(len(self._words), bool)
+        gone = np.zeros(len(self._rows), bool)
         for offset in range(self._window):
             gone[windows + offset] = True
         opens = gone & ((self._places == 0) | ~np.roll(gone, 1))
@@ -98,10 +104,14 @@ class Shard:
         starts, ends = self._places[opens], self._places[closes] + 1
         bounds = self._rows[opens].searchsorted(np.arange(len(self._docs) + 1))
 
-        texts = self._docs["text"].cast(pa.large_binary()).to_pylist()
+        # A word goes with the white space after it.
+        pauses = self._offsets[opens]
+        resumes = np.where(self._to_end == 1, sys.maxsize, np.roll(self._offsets, -1))[closes]
+        texts = list(self._texts)
         for row in np.flatnonzero(np.diff(bounds)):
             own = slice(bounds[row], bounds[row + 1])
-            texts[row] = _cut(texts[row], starts[own], ends[own])
+            kept = zip([0, *resumes[own]], [*pauses[own], None])
+            texts[row] = b"".join(texts[row][first:last] for first, last in kept)
         spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
         return pa.table(
             {
@@ -117,7 +127,7 @@ class Shard:
         starts = np.flatnonzero(is_wanted & (self._to_end >= length))
         hashes = np.empty((len(starts), lanes), np.uint64)
         for lane in range(lanes):
-            words, rolled = self._vocabulary[:, lane][self._words], np.zeros(len(starts), np.uint64)
+            words, rolled = self._hashes[lane], np.zeros(len(starts), np.uint64)
             for offset in range(length):
                 rolled = (rolled ^ (rolled >> 29)) * _MULTIPLIER + words[offset:][starts]
             hashes[:, lane] = rolled
@@ -129,7 +139,8 @@ class Shard:
 
 def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's entry among the distinct rows, and those in the order of their first coming."""
-    kind, buffers = pa.binary(matrix.shape[1] * matrix.itemsize), [None, pa.py_buffer(matrix)]
+    width, buffers = matrix.shape[1] * matrix.itemsize, [None, pa.py_buffer(matrix)]
+    kind = {4: pa.uint32(), 8: pa.uint64()}.get(width, pa.binary(width))
     coded = pa.Array.from_buffers(kind, len(matrix), buffers).dictionary_encode()
     entries = coded.indices.to_numpy()
     distinct = np.empty((len(coded.dictionary), matrix.shape[1]), matrix.dtype)
@@ -143,9 +154,21 @@ def least_per_entry(ids: np.ndarray, entries: np.ndarray) -> np.ndarray:
     return least
 
 
-def _cut(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
-    """`text` without the given ranges of words. A word goes with the white space after it."""
-    is_space = _IS_SPACE[np.frombuffer(b" " + text, np.uint8)]
-    offsets = np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(text))
-    kept = zip([0, *offsets[ends]], [*offsets[starts], len(text)])
-    return b"".join(text[first:last] for first, last in kept)
+def _word_hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Two rows of 64 bits per word. A short word's are its own bytes, mixed without loss."""
+    at_any_byte = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+    lengths, lanes = ends - starts, np.empty((2, len(starts)), np.uint64)
+    for half, lane in enumerate(lanes):
+        # No word has a space, so spaces can fill it up.
+        beyond = _BEYOND.take(lengths - 8 * half, mode="clip")
+        lane[:] = at_any_byte[starts + 8 * half] & ~beyond | _SPACES & beyond
+    for turn in range(3):
+        mixed = lanes[1 - turn % 2] * _MULTIPLIER
+        mixed = (mixed ^ (mixed >> 32)) * _MULTIPLIER
+        lanes[turn % 2] ^= mixed ^ (mixed >> 29)
+
+    long = np.flatnonzero(lengths > _SHORT_WORD)
+    words = map(text.__getitem__, map(slice, starts[long].tolist(), ends[long].tolist()))
+    digests = np.frombuffer(b"".join(map(xxh3_128_digest, words)), np.uint64)
+    lanes[:, long] = digests.reshape(-1, 2).T
+    return lanes

@@ -34,10 +34,13 @@ _RESULT = (
     " spans array<struct<start: long, end: long>>"
 )
 _ROW_BYTES = 32
+_SHARD_BYTES = (4 * 2**20, 64 * 2**20)
+# A shard should have this much text per bucket, or its lists get too short to be worth packing.
+_BYTES_PER_LIST = 256
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, shard_bytes: int = 4 * 2**20
+    docs: DataFrame, window: int = 13, shard_bytes: int | None = None
 ) -> DataFrame:
     """Remove every word inside `window` consecutive words that also stand under a smaller id.
 
@@ -50,25 +53,27 @@ def remove_repeated_passages(
     Rows with the same id, such as repeated rows, remove nothing from each other, and a null id is
     the greatest possible one. Other columns are ignored, and an empty table gives no rows.
 
-    `shard_bytes` is about how much text a task holds at once. It has no effect on the result.
+    `shard_bytes` is about how much text a task holds at once, which takes twenty times that in
+    memory. It grows from 4 to 64 MB with the corpus, and has no effect on the result.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    (size,) = docs.agg(F.sum(F.octet_length(or_empty("text")) + _ROW_BYTES)).first()
-    count = max(shuffle_partitions(docs.sparkSession), math.ceil((size or 0) / shard_bytes))
+    size = docs.agg(F.sum(F.octet_length(or_empty("text")) + _ROW_BYTES)).first()[0] or 0
+    shard_bytes = shard_bytes or np.clip(math.isqrt(size * _BYTES_PER_LIST), *_SHARD_BYTES)
+    count = max(shuffle_partitions(docs.sparkSession), math.ceil(size / shard_bytes))
 
     def list_anchors(rows: pa.Table) -> pa.Table:
         return _listed(Shard(rows, window).anchors(), rows["shard"][0], count, with_ids=False)
 
     def extend_anchors(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        windows = _extended(Shard(rows, window), answers)
+        windows = _extended(Shard(rows, window), answers, count)
         return _listed(windows, rows["shard"][0], count, with_ids=True)
 
     def cut_windows(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        shard = Shard(rows, window)
-        windows = _extended(shard, answers.filter(~pc.field("on_windows")))
-        is_repeat = windows.is_later | _flags_of(windows, answers.filter(pc.field("on_windows")))
+        shard, on_windows = Shard(rows, window), pc.field("on_windows")
+        windows = _extended(shard, answers.filter(~on_windows), count)
+        is_repeat = windows.is_later | _flags_of(windows, answers.filter(on_windows), count)
         return shard.without(windows.starts[is_repeat])
 
     dealt = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
@@ -92,46 +97,52 @@ def _flag_later_windows(lists: pa.Table) -> pa.Table:
     return _answers(lists, ids > least_per_entry(ids, entries)[entries], on_windows=True)
 
 
-def _extended(shard: Shard, answers: pa.Table) -> Runs:
+def _extended(shard: Shard, answers: pa.Table, buckets: int) -> Runs:
     anchors = shard.anchors()
-    is_shared = anchors.in_several_documents() | _flags_of(anchors, answers)
+    is_shared = anchors.in_several_documents() | _flags_of(anchors, answers, buckets)
     return shard.windows_around(anchors.starts[is_shared])
 
 
 def _listed(runs: Runs, shard: pa.Scalar, buckets: int, with_ids: bool) -> pa.Table:
     """The distinct runs by bucket. A fingerprint's first word picks that, and the others travel."""
-    order = _listing_order(runs)
-    prints = runs.prints[order]
-    used, sizes = np.unique((prints[:, 0].astype(np.int64) * buckets) >> 32, return_counts=True)
+    order, homes = _by_bucket(runs, buckets)
+    used, sizes = np.unique(homes, return_counts=True)
     ids = _packed(runs.least_ids[order], sizes) if with_ids else pa.nulls(len(used), pa.binary())
     return pa.table(
         {
             "shard": pa.repeat(shard, len(used)),
             "bucket": used,
             "size": sizes,
-            "prints": _packed(prints[:, 1:], sizes),
+            "prints": _packed(runs.prints[order, 1:], sizes),
             "least_ids": ids,
         }
     )
 
 
 def _answers(lists: pa.Table, flags: np.ndarray, on_windows: bool) -> pa.Table:
+    """The flags of each list, unless none of them is set."""
+    sizes = lists["size"].to_numpy()
     return (
         lists.select(["shard", "bucket"])
         .append_column("on_windows", pa.repeat(on_windows, len(lists)))
-        .append_column("flags", _packed(flags, lists["size"].to_numpy()))
+        .append_column("flags", _packed(flags, sizes))
+        .filter(np.logical_or.reduceat(flags, sizes.cumsum() - sizes))
     )
 
 
-def _flags_of(runs: Runs, answers: pa.Table) -> np.ndarray:
-    """Each run's flag. The buckets answer in the order in which they were asked."""
-    flags = np.empty(len(runs.prints), bool)
-    flags[_listing_order(runs)] = _unpacked(answers.sort_by("bucket")["flags"], np.bool_)
+def _flags_of(runs: Runs, answers: pa.Table, buckets: int) -> np.ndarray:
+    """Each run's flag. A bucket answers in the order in which it was asked."""
+    (order, homes), flags = _by_bucket(runs, buckets), np.zeros(len(runs.prints), bool)
+    answered = order[np.isin(homes, answers["bucket"].to_numpy())]
+    flags[answered] = _unpacked(answers.sort_by("bucket")["flags"], np.bool_)
     return flags[runs.entries]
 
 
-def _listing_order(runs: Runs) -> np.ndarray:
-    return np.argsort(runs.prints[:, 0], kind="stable")
+def _by_bucket(runs: Runs, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which the distinct runs are listed, and their buckets in that order."""
+    homes = (runs.prints[:, 0].astype(np.int64) * buckets) >> 32
+    order = np.argsort(homes.astype(np.min_scalar_type(buckets)), kind="stable")
+    return order, homes[order]
 
 
 def _packed(rows: np.ndarray, sizes: np.ndarray) -> pa.Array:

@@ -83,6 +83,15 @@ def test_spliced_texts_equal_the_search_of_every_window(spark, window):
     assert_exact(small_frame(spark, rows, "doc_id long, text string"), window, shard_bytes=900)
 
 
+def test_words_that_differ_in_any_one_byte_or_in_length_are_told_apart():
+    plain = ["x" * length for length in range(1, 20)]
+    changes = [(at, new) for at in range(20) for new in "\0y"]
+    changed = (word[:at] + new + word[at + 1 :] for word in plain for at, new in changes)
+    words = sorted({*plain, *changed})
+    runs = Shard(pa.table({"doc_id": [1], "text": [" ".join(words + words)]}), 1).anchors()
+    assert runs.entries.tolist() == list(range(len(words))) * 2
+
+
 def test_a_passage_in_most_documents_stays_only_in_the_first(spark):
     texts = [f"{prose(seed, seed % 9)} {prose(9999, 60)} end{seed}" for seed in range(1500)]
     assert_exact(documents(spark, texts))
