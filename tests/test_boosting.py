@@ -121,6 +121,12 @@ def test_overlapping_trees_take_one_pass_each_and_still_get_exact_leaves(rows, c
         margins += output_of(tree, columns)
 
 
+def test_no_tree_of_the_usual_regressor_has_over_31_leaves_or_one_of_under_20_rows(rows, columns):
+    for tree in fit_regressor(rows, FEATURES).trees.trees.values():
+        assert sum(node.feature is None for node in tree.values()) == 31
+        assert min(reach.sum() for reach in rows_by_node(tree, columns).values()) >= 20
+
+
 def test_rare_missing_values_among_many_rates_get_their_own_branch(spark):
     rates = spark.range(20_000).selectExpr(
         "CASE id % 101 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id % 101 / 100 END AS rate",
