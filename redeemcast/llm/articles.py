@@ -16,7 +16,8 @@ from redeemcast.llm.wrappers import Wrapper, is_menu, match, slots_of
 
 _PARAGRAPHS = HEADINGS | {"p"}
 _PROSE = _PARAGRAPHS | {TEXT, "pre", "blockquote", "ul", "ol", "dl", "figure"}
-_PARTS_OF_PROSE = _PROSE | {"li", "dd", "dt", "td", "th", "caption", "figcaption"}
+_LABELS = HEADINGS | {"caption", "dt", "th"}
+_PARTS_OF_PROSE = _PROSE | _LABELS | {"dd", "figcaption", "li", "td"}
 # The share of the content that makes a child the article: if its markup says so, and if not.
 _MARKED_SHARE, _UNMARKED_SHARE = 0.5, 0.8
 
@@ -58,32 +59,34 @@ class _Reading:
         blocks = {at: node.text for at, node in enumerate(page) if node.tag == TEXT}
         self._constant = {at for at in blocks if wrapper.is_constant(slots[at], blocks[at])}
         self._recurring = self._constant | {at for at in blocks if wrapper.rotates(slots[at])}
-        loose = (at for at in blocks if page[page[at].parent].tag not in _PARAGRAPHS)
-        self._links = {at for at in loose if is_menu(slots[at])}
+        self._loose = {at for at in blocks if page[page[at].parent].tag not in _PARAGRAPHS}
+        self._links = {at for at in self._loose if is_menu(slots[at])}
         varying = blocks.keys() - self._recurring - self._links
         self.template_blocks = len(blocks) - len(varying)
         self._furniture = self._believed_marks(varying)
         self._content, self._tags = self._reach(varying - self._furniture)
 
     def article_blocks(self) -> list[str]:
-        """Within the main region, only what the site shows with every article is left out."""
+        """The texts of the main region. Links in it are sources, unless they precede its text."""
         region, kept = self._main_region(), []
+        is_body, is_article = region == [0], self._page[region[-1]].tag == "article"
         pending = region[::-1]
         while pending:
             at = pending.pop()
-            node = self._page[at]
-            if at in self._furniture or at in self._constant or self._is_inset(at):
+            if at in self._furniture or (at in self._recurring and self._is_inset(at, is_body)):
                 continue
             pending += reversed(self._children[at])
-            # Links within an article are its sources. Before it, or in the open, they are a menu.
-            if node.text and (at not in self._links or (kept and region != [0])):
-                kept.append(node.text)
+            is_navigation = at in self._links and not is_article and (is_body or not kept)
+            if self._page[at].text and not is_navigation:
+                kept.append(self._page[at].text)
         return kept
 
-    def _is_inset(self, at: int) -> bool:
-        is_loose = self._page[self._page[at].parent].tag not in _PARTS_OF_PROSE
-        is_usual = self._wrapper.are_nearly_all(self._slots[at].pages)
-        return at in self._recurring and is_loose and is_usual
+    def _is_inset(self, at: int, in_the_open: bool) -> bool:
+        """Whether the site adds a recurring block to its articles. They may share their labels."""
+        holder = self._page[self._page[at].parent].tag
+        if at in self._constant:
+            return in_the_open or holder not in _LABELS
+        return holder not in _PARTS_OF_PROSE and self._wrapper.are_nearly_all(self._slots[at].pages)
 
     def _reach(self, blocks: Iterable[int]) -> tuple[list[int], dict[int, set[str]]]:
         """Under each node: the characters of these blocks, and the tags that they lie in."""
@@ -101,18 +104,24 @@ class _Reading:
     def _believed_marks(self, varying: set[int]) -> set[int]:
         """What is marked as furniture, but for an article's own header and what wraps it all."""
         (chars, tags), furniture, in_landmark = self._reach(varying), set(), set()
+
+        def wraps_article(at: int) -> bool:
+            within, share = tags[at], chars[at] / max(chars[0], 1)
+            has_article = "h1" in within and ("article" in within or share > _MARKED_SHARE)
+            if has_article or "main" in within:
+                return True
+            if share < _UNMARKED_SHARE or len(varying) == 1:
+                return False
+            in_paragraphs, _ = self._reach(varying - self._loose)
+            has_all_prose = within & HEADINGS and in_paragraphs[at] == in_paragraphs[0]
+            return has_all_prose or self._page[at].mark == "form"
+
         for at, node in enumerate(self._page):
             if node.tag in LANDMARKS or node.parent in in_landmark:
                 in_landmark.add(at)
-            if node.parent in furniture:
+            heads = node.mark == "header" and at in in_landmark and tags[at] & HEADINGS
+            if node.parent in furniture or (node.mark and not heads and not wraps_article(at)):
                 furniture.add(at)
-            elif node.mark:
-                within, share = tags[at], chars[at] / max(chars[0], 1)
-                heads = node.mark == "header" and at in in_landmark and within & HEADINGS
-                frames = node.mark == "form" and share >= _UNMARKED_SHARE and len(varying) > 1
-                has_article = "h1" in within and ("article" in within or share > _MARKED_SHARE)
-                if not (heads or frames or has_article or "main" in within):
-                    furniture.add(at)
         return furniture
 
     def _main_region(self) -> list[int]:
@@ -133,10 +142,14 @@ class _Reading:
                 break
             if not inner.has_headline:
                 earlier = (child for child in children if child < inner.nodes[0])
-                headlines += [child for child in earlier if self._page[child].tag == "h1"]
+                headlines += filter(self._is_headline, earlier)
             region = inner.nodes
         return headlines + region
 
+    def _is_headline(self, at: int) -> bool:
+        """A constant one is the name of the site."""
+        return self._page[at].tag == "h1" and self._constant.isdisjoint(self._children[at])
+
     def _candidate(self, nodes: list[int]) -> _Candidate:
         """Nodes weigh at least what their slots usually hold, so a short article is still found."""
         tags = set().union(*(self._tags[at] for at in nodes))

@@ -46,12 +46,14 @@ _FURNITURE_WORDS = frozenset(
     newsletter notice pagination popup promo related replies share sharing sidebar social sponsor
     sponsored subscribe""".split()
 )
-# A name marks furniture only if all its other words are as empty as these. "share-price" does not.
+# A name means what its last word does, not counting these. So "share-price" is no furniture.
 _FILLER_WORDS = frozenset(
-    """area bar block body bottom box buttons col column container form global inner item items left
-    links list main page panel posts primary right section site slot top unit widget wrap
-    wrapper""".split()
+    """area bar block body bottom box buttons col column container form global inline inner item
+    items left links list main message page panel posts primary right section site slot top unit
+    widget wrap wrapper""".split()
 )
+# Classes like "has-comments" describe an element's state or subject, not its purpose.
+_STATE_PREFIXES = ("has-", "is-", "no-", "with-", "tag-", "category-")
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -210,9 +212,11 @@ def _described(tag: str, attributes: dict[str, str]) -> _Element:
     role = attributes.get("role", "").lower()
     if role in LANDMARKS:
         element.tag = role
-    # A heading's id is its own words.
-    names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
-    names = names.split()
+    # The id of a heading or a section is its title.
+    own_id = attributes.get("id", "")
+    is_title = tag in HEADINGS or (tag == "section" and own_id != "comments")
+    names = f"{attributes.get('class', '')} {'' if is_title else own_id}".split()
+    names = [name for name in names if not name.startswith(_STATE_PREFIXES)]
     element.name = _DIGITS.sub("", names[0]) if names else ""
     element.cues |= _FURNITURE_ROLES & {role}
     if _ARTICLE_WORDS.isdisjoint(names):
@@ -225,7 +229,7 @@ def _described(tag: str, attributes: dict[str, str]) -> _Element:
 
 
 def _cues_in(name: str) -> frozenset[str]:
-    words = frozenset(word.lower() for word in _NAME_WORD.findall(name)) - _FILLER_WORDS
-    if words & _ARTICLE_WORDS:
-        words -= _ARTICLE_WORDS | {"header"}
-    return words if words <= _FURNITURE_WORDS else frozenset()
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    telling = [word for word in words if word not in _FILLER_WORDS | _ARTICLE_WORDS]
+    cues = _FURNITURE_WORDS.intersection(telling[-1:])
+    return cues if _ARTICLE_WORDS.isdisjoint(words) else cues - {"header"}

@@ -85,6 +85,10 @@ def test_constant_nodes_are_template_and_varying_slots_are_content():
         ("<form><nav>Home</nav><div><h2>{0}</h2><p>{1}</div></form>", "{0} {1}"),
         ("<article><p>{0}<ul><li><a href=a>{1}</a><li><a href=b>{2}</a></article>", "{0} {1} {2}"),
         ("<article><h1>{0}</h1><p>{1}<article><p>{2}</article></article>", "{0} {1}"),
+        ('<article><p>{0}</p><div class="reader-comments"><p>{1}</div></article>', "{0}"),
+        ("<main><h1>{0}</h1><section id=cookies><p>{1}</section></main>", "{0} {1}"),
+        ('<div class="right-sidebar"><div><h2>{0}</h2><p>{1}</div></div>', "{0} {1}"),
+        ("<article><div><a href=a>{0}</a></div><h2>Notes</h2><p>{1}</article>", "{0} Notes {1}"),
     ],
 )
 @pytest.mark.parametrize("count", [1, 20])
