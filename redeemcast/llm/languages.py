@@ -42,25 +42,21 @@ _MIXTURE = "array<struct<lang: string, share: double>>"
 class LanguageModel:
     """How often each of the `languages` uses each n-gram bucket, without the zeros.
 
-    The entries of bucket b run from `starts[b]` up to `starts[b + 1]`. Each names a language by its
-    number in `users`, with its smoothed frequency in `shares`. All add the bucket's `background`.
+    An entry is one of the `buckets`, a language's number in `users`, and its smoothed frequency
+    in `shares`. Every language also has each bucket's `background`.
     """
 
     languages: tuple[str, ...]
-    starts: np.ndarray
+    buckets: np.ndarray
     users: np.ndarray
     shares: np.ndarray
     background: np.ndarray
 
-    def likelihoods(self, buckets: np.ndarray) -> np.ndarray:
-        """The probability of each of the `buckets` (rows) in each language (columns)."""
-        firsts = self.starts.take(buckets)
-        sizes = self.starts.take(buckets + 1) - firsts
-        rows = np.repeat(np.arange(len(buckets)), sizes)
-        entries = np.arange(len(rows)) + (firsts + sizes - sizes.cumsum()).take(rows)
-        table = np.zeros((len(buckets), len(self.languages)), np.float32)
-        table.put(rows * len(self.languages) + self.users.take(entries), self.shares.take(entries))
-        return table + self.background.take(buckets)[:, None]
+    def likelihoods(self) -> np.ndarray:
+        """The probability of each bucket (rows) in each language (columns)."""
+        table = np.repeat(self.background[:, None], len(self.languages), axis=1)
+        table[self.buckets, self.users] += self.shares
+        return table
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
@@ -110,15 +106,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 8
     columns do not matter. An empty table gives no rows.
     """
     languages = model.languages
-    shared = docs.sparkSession.sparkContext.broadcast((model, _alphabet()))
+    shared = docs.sparkSession.sparkContext.broadcast({"model": model, "alphabet": _alphabet()})
 
     def language_mixture(value: pa.Scalar) -> list[tuple[str, float]]:
         text = value.as_py()
         if not languages or not _has_letter(text):
             return []
-        fitted, alphabet = shared.value
-        buckets, counts = np.unique(_ngrams(text, alphabet), return_counts=True)
-        shares = infer_mixture(fitted.likelihoods(buckets), counts, penalty)
+        # A worker keeps a broadcast's value, so it fills the zeros in only once.
+        known = shared.value
+        if "table" not in known:
+            known["table"] = known["model"].likelihoods()
+        buckets, counts = np.unique(_ngrams(text, known["alphabet"]), return_counts=True)
+        shares = infer_mixture(known["table"].take(buckets, axis=0), counts, penalty)
         return [(languages[i], shares[i]) for i in np.argsort(-shares, kind="stable") if shares[i]]
 
     mixture, main = map_values("text", language_mixture, _MIXTURE), F.get("mixture", 0)
@@ -172,12 +171,11 @@ def _smoothed(learned: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageMode
     sizes = [len(used) for used, _ in learned.values()]
     users = np.repeat(np.arange(len(learned), dtype=np.int32), sizes)
     background = (np.bincount(buckets, frequencies, _BUCKETS) + 1 / _BUCKETS) / (len(learned) + 1)
-    order = np.argsort(buckets, kind="stable")
     return LanguageModel(
         languages=tuple(learned),
-        starts=buckets[order].searchsorted(np.arange(_BUCKETS + 1)),
-        users=users[order],
-        shares=(1 - _SMOOTHING) * frequencies[order],
+        buckets=buckets,
+        users=users,
+        shares=(1 - _SMOOTHING) * frequencies,
         background=(_SMOOTHING * background).astype(np.float32),
     )
 
