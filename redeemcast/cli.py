@@ -263,7 +263,7 @@ def _upkeep_arguments(spark: SparkSession, args: Namespace) -> tuple:
 
 def _settings(args: Namespace) -> BoostingSettings:
     usual = REGRESSOR_SETTINGS if getattr(args, "kind", None) == "regress" else CLASSIFIER_SETTINGS
-    given = {name: getattr(args, name) for name in ("rounds", "learning_rate", "partitions")}
+    given = {name: getattr(args, name, None) for name in ("rounds", "learning_rate", "partitions")}
     return replace(usual, **{name: value for name, value in given.items() if value is not None})
 
 
@@ -297,7 +297,8 @@ def _parser() -> ArgumentParser:
     predicting.add_argument("--save-trees", metavar="PATH", help="as a node table, for `score`")
     scoring = command(score, "labelled", "scoring", "trees", "output")
     exporting = command(export_trees, "labelled", "output")
-    adapting = [command(run, "labelled", "trees", "output") for run in (refit, extend)]
+    refitting = command(refit, "labelled", "trees", "output")
+    extending = command(extend, "labelled", "trees", "output")
     refreshing = command(refresh, "labelled", "scoring", "reports", "trees", "output")
     explaining = command(explain, "labelled", "scoring", "trees", "output")
     command(blend, "scores", "output")
@@ -319,10 +320,11 @@ def _parser() -> ArgumentParser:
     querying.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
     querying.add_argument("--output", metavar="PATH", help="a new Parquet folder")
 
-    training = (predicting, exporting, experimenting)
+    training, adapting = (predicting, exporting, experimenting), (refitting, extending)
     for sub in (*training, *adapting, refreshing):
-        sub.add_argument("--rounds", type=int, help="the number of trees")
         sub.add_argument("--learning-rate", type=float)
+    for sub in (*training, extending, refreshing):
+        sub.add_argument("--rounds", type=int, help="the number of trees")
         sub.add_argument("--partitions", type=int, help="of the examples; else by their number")
     for sub in training:
         sub.add_argument("--leak-free", action="store_true", help="hide later purchases")

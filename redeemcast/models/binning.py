@@ -42,7 +42,8 @@ class Binning:
         """One byte for each row and feature of a batch whose first columns are the features."""
         bins = np.empty((batch.num_rows, len(self.cuts)), np.uint8)
         for feature, (cuts, column) in enumerate(zip(self.cuts, batch.columns)):
-            present = 1 + cuts.searchsorted(column.to_numpy(zero_copy_only=False), side="right")
+            values = column.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
+            present = 1 + cuts.searchsorted(values, side="right")
             bins[:, feature] = np.where(column.is_null(), MISSING_BIN, present)
         return bins
 

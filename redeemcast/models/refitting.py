@@ -30,7 +30,8 @@ def refit_leaves(
     """The node table with new leaves, and the `receipts` and `cover` that reach each node.
 
     Trees are refitted in order by logistic boosting on all rows, from even odds. So the old leaf
-    values do not matter, and a leaf that no row reaches becomes 0.
+    values do not matter, and a leaf that no row reaches becomes 0. Of the `settings`, only the
+    learning rate and the regularisation apply.
 
     The rows walk a few trees at a time, and are stored with their margin and where they ended.
     Each tree then takes one aggregation of three narrow columns.

@@ -32,7 +32,8 @@ def load_delivery(
     """Add a delivery to the stored logs, in one commit per log. A stopped load can be repeated.
 
     A file is known by its name, whichever delivery it comes in. One that comes again replaces its
-    own rows and rejects, and nothing else.
+    own rows and rejects, and nothing else. For `by_header`, and for empty and hidden files, see
+    `ingest_csv`.
     """
     delivery = Folder(spark, delivery_dir)
     if not any(map(delivery.has, LAYOUTS)):
