@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from redeemcast.llm.anchors import Runs, Shard, distinct_rows, least_per_entry
 from redeemcast.llm.columns import or_empty
+from redeemcast.operators.lookup import ROW_NO, with_row_numbers
 from redeemcast.session import shuffle_partitions
 
 # What a shard and a bucket have to tell each other travels as packed arrays in one row.
@@ -58,10 +59,7 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    size = docs.agg(F.sum(F.octet_length(or_empty("text")) + _ROW_BYTES)).first()[0] or 0
-    shard_bytes = shard_bytes or np.clip(math.isqrt(size * _BYTES_PER_LIST), *_SHARD_BYTES)
-    count = max(shuffle_partitions(docs.sparkSession), math.ceil(size / shard_bytes))
+    dealt, count = _dealt(docs.select(F.col("doc_id").cast("long"), "text"), shard_bytes)
 
     def list_anchors(rows: pa.Table) -> pa.Table:
         return _listed(Shard(rows, window).anchors(), rows["shard"][0], count, with_ids=False)
@@ -76,7 +74,6 @@ def remove_repeated_passages(
         is_repeat = windows.is_later | _flags_of(windows, answers.filter(on_windows), count)
         return shard.without(windows.starts[is_repeat])
 
-    dealt = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
     shards = dealt.groupBy("shard")
     anchors = shards.applyInArrow(list_anchors, _LISTS)
     shared = anchors.groupBy("bucket").applyInArrow(_flag_shared_anchors, _ANSWERS)
@@ -86,6 +83,20 @@ def remove_repeated_passages(
     return shards.cogroup(answers).applyInArrow(cut_windows, _RESULT)
 
 
+def _dealt(docs: DataFrame, shard_bytes: int | None) -> tuple[DataFrame, int]:
+    """The rows with their `shard`, and the number of shards.
+
+    Rows are dealt by id. If those of one id would overfill a shard, they get serial numbers first.
+    """
+    sizes = docs.select("doc_id", (F.octet_length(or_empty("text")) + _ROW_BYTES).alias("size"))
+    by_id = sizes.groupBy("doc_id").agg(F.sum("size").alias("size"), F.max("size").alias("largest"))
+    total, surplus = by_id.selectExpr("sum(size)", "max(size - largest)").fillna(0).first()
+    shard_bytes = shard_bytes or np.clip(math.isqrt(total * _BYTES_PER_LIST), *_SHARD_BYTES)
+    count = max(shuffle_partitions(docs.sparkSession), math.ceil(total / shard_bytes))
+    docs, lot = (with_row_numbers(docs), ROW_NO) if surplus > shard_bytes else (docs, "doc_id")
+    return docs.withColumn("shard", F.pmod(F.xxhash64(lot), F.lit(count))), count
+
+
 def _flag_shared_anchors(lists: pa.Table) -> pa.Table:
     entries, _ = distinct_rows(_unpacked(lists["prints"], np.uint32).reshape(-1, 1))
     return _answers(lists, np.bincount(entries)[entries] > 1, on_windows=False)

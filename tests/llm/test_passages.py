@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -97,6 +98,14 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(spark):
     assert_exact(documents(spark, texts))
 
 
+def test_very_many_repeats_of_one_row_are_spread_over_the_shards(spark, fixed_partitions):
+    docs = spark.range(3000).selectExpr("least(id, 1) AS doc_id", f"'{prose(1, 20)}' AS text")
+    result = remove_repeated_passages(docs, shard_bytes=5000)
+    rows = result.selectExpr("n_removed", "spark_partition_id() AS task").collect()
+    assert Counter(row.n_removed for row in rows) == {0: 1, 20: 2999}
+    assert max(Counter(row.task for row in rows).values()) < 1000
+
+
 def test_what_stays_keeps_its_layout_and_repeats_within_a_text_stay(spark):
     passage = prose(1, 20)
     texts = [f"{passage}\n{passage}\n", f" Title\n\n{passage}\nLast\tline {passage}"]
