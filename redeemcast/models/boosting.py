@@ -24,7 +24,7 @@ from redeemcast.features.catalogue import STANDARD_FEATURES
 from redeemcast.models.binning import Binning, fit_binning
 from redeemcast.models.blocks import BinnedTree, Block
 from redeemcast.models.early_stopping import EarlyStop, Replay, Watch
-from redeemcast.models.examples import Examples, partitions_for
+from redeemcast.models.examples import Examples
 from redeemcast.models.growth import GrowingTree
 from redeemcast.models.losses import LogisticLoss, Loss, SquaredLoss
 from redeemcast.models.settings import CLASSIFIER_SETTINGS, REGRESSOR_SETTINGS, BoostingSettings
@@ -137,8 +137,7 @@ def _fit(
     with ExitStack() as cached:
 
         def examples_of(rows: DataFrame, count: int) -> Examples:
-            partitions = settings.partitions or partitions_for(count)
-            return cached.enter_context(Examples(rows, binning, start, partitions))
+            return cached.enter_context(Examples(rows, binning, start, count, settings.partitions))
 
         watch = stop and Watch(stop, examples_of, has_round_zero=margin is not None)
         examples = examples_of(matrix, positives + negatives)

@@ -37,14 +37,26 @@ class Examples(AbstractContextManager):
     The rows are shuffled once, after binning, and equal ones become one with a count. They are
     cached in blocks on top of a checkpoint, so a lost executor costs only reading its blocks again.
     Margins are stored anew every few trees, and each pass walks the trees that were added since.
+
+    Unless `partitions` is given, the shuffle is sized by the number of `rows`, and the passes by
+    the distinct ones that it leaves. A task costs the same to start however little it holds, and
+    every tree pays that again.
     """
 
     def __init__(
-        self, matrix: DataFrame, binning: Binning, margin: Column, partitions: int
+        self,
+        matrix: DataFrame,
+        binning: Binning,
+        margin: Column,
+        rows: int,
+        partitions: int | None = None,
     ) -> None:
-        self._partitions, self._unstored = partitions, []
-        blocks = binned_blocks(matrix, binning, margin, partitions)
-        self._blocks = materialize(blocks).persist()
+        width = partitions or partitions_for(rows)
+        distinct = materialize(distinct_examples(matrix, binning, margin, width))
+        # Tasks take equal numbers of whole partitions, since a pass waits for the largest.
+        together = 1 if partitions else width // partitions_for(distinct.count())
+        self._partitions, self._unstored = math.ceil(width / together), []
+        self._blocks = distinct.coalesce(self._partitions).mapInArrow(_packed, _BLOCKS).persist()
 
     def __exit__(self, *failure) -> None:
         self._blocks.unpersist()
@@ -83,10 +95,10 @@ class Examples(AbstractContextManager):
         return self._blocks.mapInArrow(over_blocks, schema)
 
 
-def binned_blocks(
+def distinct_examples(
     matrix: DataFrame, binning: Binning, margin: Column, partitions: int
 ) -> DataFrame:
-    """One row per `Block`. Copies are counted before the shuffle too, so none crowds a task."""
+    """Each binned row with its `copies`, counted before the shuffle too so none crowds a task."""
 
     def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +118,6 @@ def binned_blocks(
         .groupBy(*_EXAMPLE)
         .agg(F.sum("copies").alias("copies"))
         .withColumn("lots", F.xxhash64(*_EXAMPLE))
-        .mapInArrow(_packed, _BLOCKS)
     )
 
 

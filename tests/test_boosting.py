@@ -15,7 +15,7 @@ from redeemcast.models.binning import fit_binning
 from redeemcast.models.blocks import Block
 from redeemcast.models.boosting import fit_classifier, fit_regressor
 from redeemcast.models.early_stopping import EarlyStop, negative_auc
-from redeemcast.models.examples import Examples, binned_blocks, partitions_for
+from redeemcast.models.examples import Examples, distinct_examples, partitions_for
 from redeemcast.models.growth import GrowingTree
 from redeemcast.models.settings import REGRESSOR_SETTINGS, BoostingSettings
 from redeemcast.models.trees import StoredEnsemble, probability
@@ -190,11 +190,20 @@ def test_neither_partitions_nor_lost_blocks_change_the_trees(spark, rows, monkey
 
 
 def test_rows_are_shuffled_once_into_partitions_that_follow_their_number(rows):
-    blocks = binned_blocks(rows, fit_binning(rows, FEATURES, 8), F.lit(0), partitions=3)
-    assert blocks._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    distinct = distinct_examples(rows, fit_binning(rows, FEATURES, 8), F.lit(0), partitions=3)
+    assert distinct._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert [partitions_for(10**power) for power in (1, 6, 8, 10)] == [1, 8, 200, 20_000]
 
 
+@pytest.mark.parametrize(("values", "blocks"), [(2, 1), (40, 4), (50, 8)])
+def test_passes_are_sized_by_the_distinct_rows_and_lose_none(spark, values, blocks):
+    digits = [f"id DIV {values**place} % {values} AS x{place}" for place in range(3)]
+    matrix = spark.range(250_000).selectExpr(*digits, "int(id % 2) AS label")
+    with Examples(matrix, fit_binning(matrix, FEATURES[:3], 64), F.lit(0), 250_000) as binned:
+        counted = binned.total(lambda block: np.array([1, len(block.copies), block.copies.sum()]))
+    assert counted.tolist() == [blocks, values**3, 250_000]
+
+
 @pytest.mark.parametrize("wrong", [{"row_fraction": 0}, {"max_depth": 63}, {"rounds": 0}])
 def test_senseless_settings_are_refused(wrong):
     with pytest.raises(ValueError):
