@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from redeemcast.models.blocks import BinnedTree, Block
 from redeemcast.models.examples import Examples
-from redeemcast.operators.auc import auc_of_tallies
+from redeemcast.models.margin_auc import margin_auc
 
 PATIENCE = 5
 _DIGIT = 2.0**20
@@ -39,9 +39,8 @@ def mean_squared_error(examples: Examples) -> float:
 
 def negative_auc(examples: Examples) -> float:
     """The exact AUC of the margins, as an error. With only one class, no round is better."""
-    tallies = examples.tallies().withColumn("pool", F.lit(0))
-    (pooled,) = auc_of_tallies(tallies, ["pool"]).collect()
-    return -0.5 if pooled.auc is None else -pooled.auc
+    auc = margin_auc(examples)
+    return -0.5 if auc is None else -auc
 
 
 @dataclass(frozen=True)

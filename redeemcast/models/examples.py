@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ _BLOCK_ROWS = 30_000
 _SMALLEST_PARTITION, _USUAL_PARTITION, _FEWEST_PARTITIONS = 16_000, 500_000, 8
 _TREES_PER_STORE = 25
 _FAN_IN = 32
+_PILOTS_PER_PARTITION = 32
 
 
 def partitions_for(rows: int) -> int:
@@ -53,9 +54,10 @@ class Examples(AbstractContextManager):
     ) -> None:
         width = partitions or partitions_for(rows)
         distinct = materialize(distinct_examples(matrix, binning, margin, width))
+        self._distinct, self._size = distinct, distinct.count()
         # Tasks take equal numbers of whole partitions, since a pass waits for the largest.
-        together = 1 if partitions else width // partitions_for(distinct.count())
-        self._partitions, self._unstored = math.ceil(width / together), []
+        together = 1 if partitions else width // partitions_for(self._size)
+        self._partitions, self._trees, self._unstored = math.ceil(width / together), [], []
         self._blocks = distinct.coalesce(self._partitions).mapInArrow(_packed, _BLOCKS).persist()
 
     def __exit__(self, *failure) -> None:
@@ -64,28 +66,35 @@ class Examples(AbstractContextManager):
     def add(self, tree: BinnedTree) -> None:
         """Add a tree's leaves to the margins."""
         if len(self._unstored) == _TREES_PER_STORE:
-            advanced = materialize(self._map(partial(map, _stored), _BLOCKS))
+            advanced = materialize(self.map(partial(map, _stored), _BLOCKS))
             self._blocks.unpersist()
             self._blocks, self._unstored = advanced.persist(), []
         self._unstored.append(tree)
+        self._trees.append(tree)
 
     def total(self, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
         """The sum over all blocks of an array of whole numbers, flattened. One pass.
 
         The partitions' sums are merged in groups until few enough are left to be fetched.
         """
-        sums = self._map(lambda blocks: _summed(map(measure, blocks)), "sums binary")
+        sums = self.map(lambda blocks: _summed(map(measure, blocks)), "sums binary")
         groups = self._partitions
         while groups > _FAN_IN:
             groups = math.ceil(groups / _FAN_IN)
             sums = sums.repartition(groups).mapInArrow(_merged, "sums binary")
         return sum(_arrays_in(sums.toArrow().to_batches()))
 
-    def tallies(self) -> DataFrame:
-        """Each example's margin as `prob`, with its `positives` and `negatives`."""
-        return self._map(partial(map, _tallied), "prob double, positives long, negatives long")
+    def margin_bounds(self) -> np.ndarray:
+        """Ascending margins that cut the examples into ranges of about a partition's size.
 
-    def _map(self, compute: Callable[[Iterator[Block]], Iterator], schema: str) -> DataFrame:
+        They are read off a few pilot examples that walk the same trees, which takes no pass.
+        """
+        margins = [block.advanced(self._trees).margins for block in self._pilots]
+        ordered = np.sort(np.concatenate([np.zeros(1), *margins]))
+        return np.unique(ordered[np.arange(1, self._partitions) * len(ordered) // self._partitions])
+
+    def map(self, compute: Callable[[Iterator[Block]], Iterator], schema: str) -> DataFrame:
+        """The record batches that `compute` makes of each partition's blocks, as they stand now."""
         trees = list(self._unstored)
 
         def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,6 +103,13 @@ class Examples(AbstractContextManager):
 
         return self._blocks.mapInArrow(over_blocks, schema)
 
+    @cached_property
+    def _pilots(self) -> list[Block]:
+        step = max(self._size // (_PILOTS_PER_PARTITION * self._partitions), 1)
+        drawn = self._distinct.where(F.col("lots") % step == 0).toArrow().to_batches()
+        packed = _packed(filter(len, drawn))
+        return [_loaded(row) for batch in packed for row in zip(*batch.columns)]
+
 
 def distinct_examples(
     matrix: DataFrame, binning: Binning, margin: Column, partitions: int
@@ -138,12 +154,6 @@ def _loaded(row: Sequence[pa.Scalar]) -> Block:
     return Block(bins.reshape(-1, len(columns[0])), *columns)
 
 
-def _tallied(block: Block) -> pa.RecordBatch:
-    positives = block.copies * block.labels
-    tallies = {"prob": block.margins, "positives": positives, "negatives": block.copies - positives}
-    return pa.record_batch(tallies)
-
-
 def _summed(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     whole = (array.astype(np.int64) for array in arrays)
     if (first := next(whole, None)) is not None:
