@@ -56,7 +56,8 @@ def build_manifest(
 def verify_leaves(manifest: DataFrame, leaf: Column | str) -> DataFrame:
     """Add the `folded_root` to which `proof` leads from `leaf`, and `verified` if that is `root`.
 
-    To check a copy of the dataset, join it to its manifest and pass `leaf_digest()`.
+    To check some rows, join them to their manifest and pass `leaf_digest()`. For a whole copy of
+    the dataset, see `audit_copy`.
     """
 
     def parent(digest: Column, step: Column) -> Column:
@@ -64,3 +65,43 @@ def verify_leaves(manifest: DataFrame, leaf: Column | str) -> DataFrame:
 
     folded = manifest.withColumn("folded_root", F.aggregate("proof", leaf, parent))
     return folded.withColumn("verified", F.expr("(folded_root = root) IS TRUE"))
+
+
+def audit_copy(
+    copy: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = DOCUMENT_FIELDS
+) -> DataFrame:
+    """How a `copy` departs from its `manifest`, which is believed only as far as it proves `root`.
+
+    Returns each `doc_id` of either with its numbers of rows: `n_listed` in the manifest, of those
+    `n_unproven`, `n_found` in the copy, and `n_intact` that pair off with a proven row. Its
+    `status` is the first that holds of "unproven", "intact", "missing" (all rows found are intact),
+    "added" (all rows listed are intact) and "changed".
+
+    A proof shows that a row belongs to the dataset, not how often. So a row that was dropped from
+    both tables, or repeated in both, shows only in the root of the copy's own manifest.
+
+    Null ids are one id, and repeated rows are counted. Texts are hashed whole where they lie, and
+    only counts per digest are shuffled. Other columns are ignored, and either table may be empty.
+    """
+    claims = manifest.select("doc_id", "leaf", "proof", F.lit(root).alias("root"))
+    listed = verify_leaves(claims, "leaf").select("doc_id", "leaf", "verified")
+    found = copy.select("doc_id", leaf_digest(fields).alias("leaf"))
+    by_leaf = (
+        listed.unionByName(found, allowMissingColumns=True)
+        .groupBy("doc_id", "leaf")
+        .agg(
+            F.expr("count(verified) AS n_listed"),
+            F.expr("count_if(NOT verified) AS n_unproven"),
+            F.expr("count_if(verified IS NULL) AS n_found"),
+        )
+        .selectExpr("* EXCEPT (leaf)", "least(n_listed - n_unproven, n_found) AS n_intact")
+    )
+    status = (
+        F.when(F.expr("n_unproven > 0"), "unproven")
+        .when(F.expr("n_intact = n_found AND n_intact = n_listed"), "intact")
+        .when(F.expr("n_intact = n_found"), "missing")
+        .when(F.expr("n_intact = n_listed"), "added")
+        .otherwise("changed")
+    )
+    totals = (F.sum(name).alias(name) for name in by_leaf.columns[1:])
+    return by_leaf.groupBy("doc_id").agg(*totals).withColumn("status", status)

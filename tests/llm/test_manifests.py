@@ -9,11 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from redeemcast.llm import queries
-from redeemcast.llm.manifests import DOCUMENT_FIELDS, build_manifest, leaf_digest, verify_leaves
+from redeemcast.llm.manifests import (
+    DOCUMENT_FIELDS,
+    audit_copy,
+    build_manifest,
+    leaf_digest,
+    verify_leaves,
+)
 from redeemcast.llm.sweeps import TreeShape
-from redeemcast.session import small_frame
+from redeemcast.session import materialize, small_frame
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import DOCUMENTS, documents, odd_documents
+from tests.llm.corpus import DOCUMENTS, documents, odd_documents, with_clashing_columns
 
 
 def hashed(*texts: str) -> str:
@@ -100,6 +106,45 @@ def test_a_stored_manifest_tells_which_rows_of_a_copy_were_changed(spark, tmp_pa
     assert {row.doc_id for row in checked.where("NOT verified").collect()} == {3, 5, -7}
 
 
+def test_an_audit_names_what_became_of_each_document(spark):
+    def table(*rows):
+        return small_frame(spark, [(*row, "en", "web", 1) for row in rows], DOCUMENTS)
+
+    docs = table((1, "a"), (2, "b"), (3, "c"), (4, "d"), (4, "d"), (5, None), (6, "f"), (None, "g"))
+    manifest = materialize(build_manifest(docs))
+    # Corrupted on purpose. For document 6 the manifest is forged too, with a root to match.
+    copy = table((1, "a"), (2, "B"), (4, "d"), (5, ""), (6, "F"), (7, "h"), *[(None, "g")] * 2)
+    forged = manifest.where("doc_id = 6").withColumn("leaf", F.lit(leaf_of(copy.collect()[4])))
+    forged = verify_leaves(forged, "leaf").withColumn("root", F.col("folded_root"))
+    handed_over = manifest.where("doc_id IS DISTINCT FROM 6").union(forged.select(manifest.columns))
+    audit = audit_copy(with_clashing_columns(copy), handed_over, manifest.first().root)
+    assert {row.doc_id: row[1:] for row in audit.collect()} == {
+        1: (1, 0, 1, 1, "intact"),
+        2: (1, 0, 1, 0, "changed"),
+        3: (1, 0, 0, 0, "missing"),
+        4: (2, 0, 1, 1, "missing"),
+        5: (1, 0, 1, 0, "changed"),
+        6: (1, 1, 1, 0, "unproven"),
+        7: (0, 0, 1, 0, "added"),
+        None: (1, 0, 2, 1, "added"),
+    }
+
+
+def test_an_audit_of_odd_rows_and_of_empty_tables(spark):
+    odd = odd_documents(spark)
+    manifest = materialize(build_manifest(odd))
+    root = manifest.first().root
+
+    def statuses(*arguments) -> set[str]:
+        return {row.status for row in audit_copy(*arguments).collect()}
+
+    assert statuses(odd, manifest, root) == {"intact"}
+    assert statuses(odd, manifest, hashed("another root")) == {"unproven"}
+    assert statuses(odd.limit(0), manifest, root) == {"missing"}
+    assert statuses(odd, manifest.limit(0), root) == {"added"}
+    assert statuses(odd.limit(0), manifest.limit(0), root) == set()
+
+
 def test_kept_columns_stay_with_their_rows_and_any_column_can_part_them(spark):
     docs = documents(spark, ["a", "bb", "cc"]).withColumn("tree", F.lit(1))
     rows = build_manifest(docs, ["text"], by="n_chars", keep=["text", "tree"]).collect()
