@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping
 
@@ -14,6 +15,9 @@ from redeemcast.operators.measures import Measures, defaults_of, summarize
 
 Groupings = Mapping[Keys, Measures]
 
+WINDOW_ROWS = "spark.redeemcast.windowRowsPerTask"
+_DEFAULT_WINDOW_ROWS = 300_000
+
 
 def with_group_stats(
     rows: DataFrame,
@@ -37,12 +41,26 @@ def with_group_stats(
     hot = hot or find_hot_keys(rows, [owner, *groupings])
     is_hot = hot.condition(owner)
     if is_hot is None:
-        return _by_windows(rows, owner, groupings, keep)
-    ordinary = _by_windows(rows.where(~is_hot), owner, groupings, keep)
+        return _by_windows(_by_owner(rows, owner, hot.rows), groupings, keep)
+    ordinary = _by_windows(_by_owner(rows.where(~is_hot), owner, hot.rows), groupings, keep)
     return ordinary.unionByName(_by_joins(rows.where(is_hot), groupings, keep, hot))
 
 
-def _by_windows(rows: DataFrame, owner: Keys, groupings: Groupings, keep: str) -> DataFrame:
+def _by_owner(rows: DataFrame, owner: Keys, count: int) -> DataFrame:
+    """Shuffle about `count` rows so that a task gets `spark.redeemcast.windowRowsPerTask` at most.
+
+    Spark would size the tasks by the narrow, compressed rows of the shuffle. But a task holds its
+    rows once for each sort, wider every time, which takes many times that memory.
+    """
+    spark = rows.sparkSession
+    tasks = count / int(spark.conf.get(WINDOW_ROWS, str(_DEFAULT_WINDOW_ROWS)))
+    if tasks <= 1:
+        return rows.repartition(*owner)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(math.ceil(tasks / cores) * cores, *owner)
+
+
+def _by_windows(rows: DataFrame, groupings: Groupings, keep: str) -> DataFrame:
     # Groupings that read only kept rows run after the filter, where there is less to sort.
     late = {
         keys: measures
@@ -50,7 +68,7 @@ def _by_windows(rows: DataFrame, owner: Keys, groupings: Groupings, keep: str) -
         if all(measure.where == keep for measure in measures.values())
     }
     early = {keys: measures for keys, measures in groupings.items() if keys not in late}
-    kept = _with_windows(rows.repartition(*owner), early).where(keep)
+    kept = _with_windows(rows, early).where(keep)
     return _with_windows(kept, late).withColumn(ROW_NO, F.expr("bigint(NULL)"))
 
 

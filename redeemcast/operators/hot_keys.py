@@ -26,10 +26,12 @@ class HotKeys:
     """For each key set, the hashes of its hot values and into how many `slices` each is cut.
 
     Being hot decides only how rows travel. Results are the same whichever keys are listed, so
-    neither sampling error nor a hash collision can change them.
+    neither sampling error nor a hash collision can change them. The same holds for `rows`, the
+    estimated number of all rows, which is 0 if they are too few for any key to be hot.
     """
 
     slices: Mapping[Keys, Mapping[int, int]]
+    rows: int = 0
 
     def condition(self, keys: Sequence[str]) -> Column | None:
         """True on the rows whose `keys` are hot, or None if no value of them is."""
@@ -70,11 +72,12 @@ def find_hot_keys(rows: DataFrame, key_sets: Iterable[Sequence[str]]) -> HotKeys
         .count()
     )
     least = counts.selectExpr(f"greatest(max(count) / {most_hot}, {min_rows * fraction})").scalar()
-    heats = counts.select("key_set", "hash", (F.col("count") / least).alias("heat"))
-    slices = defaultdict(dict)
-    for key_set, value, heat in heats.where("heat >= 1").collect():
+    heats = counts.select("key_set", "hash", "count", (F.col("count") / least).alias("heat"))
+    slices, sampled = defaultdict(dict), 0
+    for key_set, value, count, heat in heats.where("heat >= 1").collect():
         slices[candidates[key_set]][value] = _FEWEST_SLICES * 2 ** math.ceil(math.log2(heat))
-    return HotKeys(dict(slices))
+        sampled = max(sampled, count)
+    return HotKeys(dict(slices), round(sampled / fraction))
 
 
 def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> str:
