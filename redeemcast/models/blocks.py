@@ -58,7 +58,7 @@ class Block(NamedTuple):
         """The block with the leaves of further trees added to its margins."""
         margins = self.margins.copy()
         for splits, leaves in trees:
-            margins += np.array(list(leaves.values())).take(self._reached(splits, list(leaves)))
+            margins += np.array(list(leaves.values())).take(self.reached(splits, list(leaves)))
         return self._replace(margins=margins)
 
     def drawn(self, draw: int, fraction: float) -> np.ndarray:
@@ -76,7 +76,7 @@ class Block(NamedTuple):
         number, and several features share a sweep as far as their joint histogram stays small.
         """
         pairs = np.ascontiguousarray(gradients.T).view(np.complex128).ravel()
-        reached = self._reached(frontier.splits, frontier.leaves).astype(np.intp)
+        reached = self.reached(frontier.splits, frontier.leaves).astype(np.intp)
         # The closed leaves share one spare seat, which is cheaper than picking their rows out.
         taken = min(frontier.n_open + 1, len(frontier.leaves))
         widths, room = frontier.widths.tolist(), len(pairs) // (_ROWS_PER_CELL * taken)
@@ -96,7 +96,7 @@ class Block(NamedTuple):
         sums = np.append(_sums_by(reached, pairs, len(frontier.leaves)), by_seat[: frontier.n_open])
         return np.stack([sums.real, sums.imag])
 
-    def _reached(self, splits: Mapping[int, Split], leaves: Sequence[int]) -> np.ndarray:
+    def reached(self, splits: Mapping[int, Split], leaves: Sequence[int]) -> np.ndarray:
         """Each example's place in `leaves`. Arithmetic on whole columns beats following paths."""
         places = dict(zip(leaves, np.arange(len(leaves), dtype=np.min_scalar_type(-len(leaves)))))
 

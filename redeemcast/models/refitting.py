@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from redeemcast.models.binning import Binning
+from redeemcast.models.blocks import BinnedTree, Block, Split
+from redeemcast.models.boosting import count_classes
+from redeemcast.models.examples import Examples
+from redeemcast.models.losses import LogisticLoss
 from redeemcast.models.settings import CLASSIFIER_SETTINGS, BoostingSettings
-from redeemcast.models.trees import StoredEnsemble, Tree, probability
-from redeemcast.session import materialize, small_frame
+from redeemcast.models.trees import StoredEnsemble, Tree, TreeEnsemble
+from redeemcast.session import materialize, materialize_columns, small_frame
+from redeemcast.sources.files import passing_folder
 
 _REFITTED = (
     "tree_no bigint, node_no bigint, feature_name string, node_value double,"
     " null_goes_left boolean, receipts bigint, cover double"
 )
-_TREES_PER_STORE = 20
+_CUTS_PER_BYTE = 254
+_DIGIT = 2.0**30
 
 
 def refit_leaves(
@@ -33,32 +40,91 @@ def refit_leaves(
     values do not matter, and a leaf that no row reaches becomes 0. Of the `settings`, only the
     learning rate and the regularisation apply.
 
-    The rows walk a few trees at a time, and are stored with their margin and where they ended.
-    Each tree then takes one aggregation of three narrow columns.
+    For each group of trees the rows are binned once, at the trees' own thresholds, so that they
+    walk as their values would. Each tree then takes one pass over about a byte per feature.
     """
     spark = matrix.sparkSession
     rows, parts = matrix.selectExpr(*features, "label", "0D AS margin"), []
-    for group in ensemble.groups():
-        refitted = []
-        for run in group.runs(_TREES_PER_STORE):
-            rows = materialize(rows.withColumn("ends", run.walk_ends(features)))
-            narrow, margin = materialize(rows.select("label", "margin", "ends")), F.col("margin")
-            for at, (tree_no, tree) in enumerate(run.trees.items()):
-                end = F.col("ends")[at]
-                sums = _sums_by_end(narrow, margin, end)
-                leaves = _new_leaves(tree, sums, settings)
-                refitted += [(tree_no, *node) for node in _nodes(tree, leaves, sums)]
-                margin += _value_at(end, leaves)
-            rows = rows.withColumn("margin", margin).drop("ends")
-        parts.append(materialize(small_frame(spark, refitted, _REFITTED)))
+    with passing_folder(spark, "refit-") as path:
+        for number, group in enumerate(ensemble.groups()):
+            if parts:
+                learned = TreeEnsemble.from_nodes(parts[-1]).margin(features)
+                rows = rows.withColumn("margin", F.col("margin") + learned)
+            rows = materialize_columns(rows, f"{path}/{number}")
+            refitted = _refit_group(rows, group, features, settings)
+            parts.append(materialize(small_frame(spark, refitted, _REFITTED)))
     return reduce(DataFrame.union, parts, small_frame(spark, [], _REFITTED))
 
 
-def _sums_by_end(rows: DataFrame, margin: Column, end: Column) -> dict[int, tuple]:
+class _Thresholds:
+    """The thresholds of some trees as cuts. A feature with very many takes several columns."""
+
+    def __init__(self, group: TreeEnsemble, features: Sequence[str]) -> None:
+        tested = defaultdict(list)
+        for node in (node for tree in group.trees.values() for node in tree.values()):
+            if node.feature in features:
+                tested[node.feature].append(node.value)
+        self._values = {name: np.unique(values) for name, values in tested.items()}
+        # The first column is always missing, and stands for any feature that the rows do not offer.
+        sources, cuts, self._first_column = ["double(NULL)"], [np.empty(0)], {}
+        for name, values in self._values.items():
+            self._first_column[name] = len(cuts)
+            for start in range(0, len(values), _CUTS_PER_BYTE):
+                sources.append(name)
+                cuts.append(values[start : start + _CUTS_PER_BYTE])
+        self.columns = {f"tested_{at}": F.expr(source) for at, source in enumerate(sources)}
+        self.binning = Binning(list(self.columns), cuts)
+
+    def outline(self, tree: Tree) -> tuple[dict[int, Split], list[int]]:
+        """The splits that a walk can meet, and where it can end: at leaves or absent nodes."""
+        splits, pending = {}, [1]
+        for number in pending:
+            if number in tree and tree[number].feature is not None:
+                splits[number] = self._split(*tree[number])
+                pending += [2 * number, 2 * number + 1]
+        return splits, [number for number in pending if number not in splits]
+
+    def _split(self, feature: str, value: float, null_goes_left: bool) -> Split:
+        if feature not in self._values:
+            return Split(0, 0, null_goes_left)
+        column, cut = divmod(int(self._values[feature].searchsorted(value)), _CUTS_PER_BYTE)
+        return Split(self._first_column[feature] + column, cut + 1, null_goes_left)
+
+
+def _refit_group(
+    rows: DataFrame, group: TreeEnsemble, features: Sequence[str], settings: BoostingSettings
+) -> Iterator[tuple]:
+    trees, count = sorted(group.trees.items()), sum(count_classes(rows))
+    if not count:
+        yield from ((tree_no, *node) for tree_no, tree in trees for node in _nodes(tree, {}, {}))
+        return
+    thresholds = _Thresholds(group, features)
+    tested = rows.withColumns(thresholds.columns)
+    with Examples(tested, thresholds.binning, F.col("margin"), count) as examples:
+        for tree_no, tree in trees:
+            splits, ends = thresholds.outline(tree)
+            sums = _sums_by_end(examples, splits, ends)
+            leaves = _new_leaves(tree, sums, settings)
+            examples.add(BinnedTree(splits, {end: leaves.get(end, 0.0) for end in ends}))
+            yield from ((tree_no, *node) for node in _nodes(tree, leaves, sums))
+
+
+def _sums_by_end(
+    examples: Examples, splits: Mapping[int, Split], ends: Sequence[int]
+) -> dict[int, tuple]:
     """For each node at which walks end: its number of rows, their pull and their cover."""
-    scored = rows.select(end.alias("end"), "label", probability(margin).alias("p"))
-    sums = F.expr("struct(count(*), sum(label - p), sum(p * (1 - p)))")
-    return dict(scored.groupBy("end").agg(sums).collect())
+
+    def digits(block: Block) -> np.ndarray:
+        reached = block.reached(splits, ends).astype(np.intp)
+        pulls, covers = LogisticLoss.gradients(block.labels, block.margins) * block.copies
+        sums = [np.bincount(reached, row, len(ends)) for row in (block.copies, pulls, covers)]
+        fraction, whole = np.modf(sums)
+        rest, upper = np.modf(fraction * _DIGIT)
+        return np.stack([whole, upper, np.rint(rest * _DIGIT)])
+
+    whole, upper, lower = examples.total(digits).reshape(3, -1, len(ends))
+    sums = (whole + (upper + lower / _DIGIT) / _DIGIT).T.tolist()
+    return {end: (int(rows), pull, cover) for end, (rows, pull, cover) in zip(ends, sums) if rows}
 
 
 def _new_leaves(
@@ -71,11 +137,6 @@ def _new_leaves(
     }
 
 
-def _value_at(end: Column, leaves: Mapping[int, float]) -> Column:
-    values = F.from_json(F.lit(json.dumps(leaves)), "map<string, double>")
-    return F.coalesce(values.cast("map<bigint, double>")[end], F.lit(0.0))
-
-
 def _nodes(tree: Tree, leaves: Mapping[int, float], sums: Mapping[int, tuple]) -> Iterator[tuple]:
     receipts, covers = defaultdict(int), defaultdict(float)
     for end, (count, _, cover) in sorted(sums.items()):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -98,11 +98,6 @@ class TreeEnsemble:
             .selectExpr(*keep, f"array({numbers})[position] AS tree_no", "margin")
         )
 
-    def walk_ends(self, features: Collection[str]) -> Column:
-        """For each tree in order, the node at which a row ends, be that a leaf or an absent one."""
-        ends = (_walk(self.trees[number], 1, features, _number) for number in sorted(self.trees))
-        return F.expr(f"slice(array(bigint({_ZERO}), {', '.join(ends)}), 2, {len(self.trees)})")
-
     def count_walk_ends(
         self, rows: DataFrame, features: Collection[str]
     ) -> dict[tuple[int, int], int]:
@@ -195,24 +190,13 @@ def _advanced(rows: DataFrame, group: TreeEnsemble, features: Collection[str]) -
     return rows.withColumn("margin", F.col("margin") + group.margin(features))
 
 
-def _value(number: int, node: Node) -> str:
-    return f"double('{node.value!r}')"
-
-
-def _number(number: int, node: Node) -> str:
-    """An absent node whose number is too long for any table goes by its parent's."""
-    return f"{number if number < 2**63 else number // 2}L"
-
-
-def _walk(
-    tree: Tree, number: int, features: Collection[str], result: Callable[[int, Node], str] = _value
-) -> str:
-    """SQL for the `result` at the end of a walk. Only names from `features` ever enter the text."""
+def _walk(tree: Tree, number: int, features: Collection[str]) -> str:
+    """SQL for the leaf at the end of a walk. Only names from `features` ever enter the text."""
     node = tree.get(number, Node(None, 0.0))
+    value = f"double('{node.value!r}')"
     if node.feature is None:
-        return result(number, node)
-    value = _value(number, node)
-    left, right = (_walk(tree, child, features, result) for child in (2 * number, 2 * number + 1))
+        return value
+    left, right = (_walk(tree, child, features) for child in (2 * number, 2 * number + 1))
     if node.feature not in features:
         return left if node.null_goes_left else right
     if node.null_goes_left:
