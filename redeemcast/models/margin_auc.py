@@ -50,8 +50,9 @@ def _settled(runs: pa.Table) -> pa.Table:
     arrived = np.frombuffer(b"".join(runs["tallies"].to_pylist()), _TALLY)
     tallies = _tallied(*(arrived[name] for name in _TALLY.names))
     positives, negatives = tallies["positives"], tallies["negatives"]
-    # As Python's integers, since the pairs of some billion rows overflow 64 bits.
-    half_wins = positives.astype(object) @ (2 * negatives.cumsum() - negatives).astype(object)
+    # Python's slow integers take over where the pairs of some billion rows would overflow 64 bits.
+    kind = np.int64 if 2 * int(positives.sum()) * int(negatives.sum()) < 2**63 else object
+    half_wins = int(positives.astype(kind) @ (2 * negatives.cumsum() - negatives).astype(kind))
     return pa.table(
         {
             "range": runs["range"][:1],
