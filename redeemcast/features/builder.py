@@ -28,7 +28,8 @@ from redeemcast.session import materialize
 
 _GROUPS = (*history.GROUPS, *window.GROUPS, *middle.GROUPS)
 
-_USER = ("user_id", "fold")
+# Without the fold, so that hot users are picked out right at the scan, before a row is parsed.
+_USER = ("user_id",)
 _OFFER = ("merchant_id", "coupon_id", "rate_key", "fold")
 # A receipt without a readable rate still has an offer. NaN joins with NaN; null would not.
 _RATE_KEY = "coalesce(discount_rate, double('NaN')) AS rate_key"

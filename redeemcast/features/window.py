@@ -107,9 +107,10 @@ USER_DAY = FeatureGroup(
     LABEL, keys=("user_id", "date_received"), measures={"w_user_day_received": Measure("count")}
 )
 
+# Its keys extend those of `USER_DAY`, so the two share a sort.
 USER_COUPON_DAY = FeatureGroup(
     LABEL,
-    keys=("user_id", "coupon_id", "date_received"),
+    keys=("user_id", "date_received", "coupon_id"),
     measures={"w_user_coupon_day_received": Measure("count")},
     derived={"w_user_coupon_day_repeat": Derived(is_repeated, ("w_user_coupon_day_received",))},
 )

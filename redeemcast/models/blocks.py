@@ -66,8 +66,12 @@ class Block(NamedTuple):
         mixed = self.lots.view(np.uint64) ^ np.uint64(draw)
         # The multipliers of SplitMix64.
         for multiplier in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
-            mixed = (mixed ^ (mixed >> 30)) * np.uint64(multiplier)
-        return np.floor(self.copies * fraction + (mixed >> 40) * 2.0**-24)
+            mixed ^= mixed >> 30
+            mixed *= np.uint64(multiplier)
+        mixed >>= 40
+        counts = mixed.view(np.int64) * 2.0**-24
+        counts += self.copies * fraction
+        return np.floor(counts, out=counts)
 
     def measure(self, frontier: Frontier, gradients: np.ndarray) -> np.ndarray:
         """Both rows of `gradients` summed per leaf, and then per open leaf and bin.
@@ -76,22 +80,23 @@ class Block(NamedTuple):
         number, and several features share a sweep as far as their joint histogram stays small.
         """
         pairs = np.ascontiguousarray(gradients.T).view(np.complex128).ravel()
-        reached = self.reached(frontier.splits, frontier.leaves).astype(np.intp)
+        reached = self.reached(frontier.splits, frontier.leaves)
         # The closed leaves share one spare seat, which is cheaper than picking their rows out.
         taken = min(frontier.n_open + 1, len(frontier.leaves))
         widths, room = frontier.widths.tolist(), len(pairs) // (_ROWS_PER_CELL * taken)
-        cell_type = np.min_scalar_type(taken * max(1, room, *widths))
-        seats = np.minimum(reached, frontier.n_open).astype(cell_type)
+        seats = np.minimum(reached, taken - 1).astype(np.min_scalar_type(taken))
         histograms = {}
         for bundle in _bundles(widths, room):
-            cells = np.zeros_like(seats)
-            for at in bundle:
-                cells = cells * widths[at] + self.bins[frontier.features[at]]
-            size = taken * math.prod(widths[at] for at in bundle)
-            joint = _sums_by(cells * taken + seats, pairs, size)
-            for at in bundle:
-                joint = joint.reshape(widths[at], -1, taken)
-                histograms[at], joint = np.einsum("bos->sb", joint), joint.sum(axis=0)
+            cells, size = seats, taken
+            # Narrow features come first, so that the cells stay single bytes for longest.
+            for at in (ordered := sorted(bundle, key=widths.__getitem__)):
+                size *= widths[at]
+                cells = cells.astype(np.min_scalar_type(size), copy=False) * widths[at]
+                cells += self.bins[frontier.features[at]]
+            joint = _sums_by(cells, pairs, size)
+            for at in ordered:
+                joint = joint.reshape(taken, widths[at], -1)
+                histograms[at], joint = joint.sum(axis=2), joint.sum(axis=1)
         by_seat = np.hstack([np.empty((taken, 0)), *map(histograms.get, range(len(widths)))])
         sums = np.append(_sums_by(reached, pairs, len(frontier.leaves)), by_seat[: frontier.n_open])
         return np.stack([sums.real, sums.imag])

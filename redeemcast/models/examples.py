@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
@@ -10,6 +9,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ _EXAMPLE = ["bins", "labels", "margins"]
 _FIELD_TYPES = dict(zip(Block._fields, (np.uint8, np.int8, np.int64, np.int64, np.float64)))
 _BLOCKS = ", ".join(f"{name} binary" for name in Block._fields)
 _BLOCK_ROWS = 120_000
+_CACHE = StorageLevel.MEMORY_AND_DISK_DESER
 _SMALLEST_PARTITION, _USUAL_PARTITION, _FEWEST_PARTITIONS = 16_000, 500_000, 8
 _TREES_PER_STORE = 25
 _FAN_IN = 32
@@ -39,6 +40,8 @@ class Examples(AbstractContextManager):
     The rows are shuffled once, after binning, and equal ones become one with a count. They are
     cached in blocks on top of a checkpoint, so a lost executor costs only reading its blocks again.
     Margins are stored anew every few trees, and each pass walks the trees that were added since.
+    The cache is an RDD, whose bytes reach a worker as they are. A frame's would be copied into
+    rows and on into Arrow batches in every pass, which costs as much as the pass's own work.
 
     Unless `partitions` is given, the shuffle is sized by the number of `rows`, and the passes by
     the distinct ones that it leaves. A task costs the same to start however little it holds, and
@@ -59,7 +62,8 @@ class Examples(AbstractContextManager):
         # Tasks take equal numbers of whole partitions, since a pass waits for the largest.
         together = 1 if partitions else width // partitions_for(self._size)
         self._partitions, self._trees, self._unstored = math.ceil(width / together), [], []
-        self._blocks = distinct.coalesce(self._partitions).mapInArrow(_packed, _BLOCKS).persist()
+        packed = distinct.coalesce(self._partitions).mapInArrow(_packed, _BLOCKS)
+        self._blocks = packed.rdd.map(_loaded).persist(_CACHE)
 
     def __exit__(self, *failure) -> None:
         self._blocks.unpersist()
@@ -67,9 +71,11 @@ class Examples(AbstractContextManager):
     def add(self, tree: BinnedTree) -> None:
         """Add a tree's leaves to the margins."""
         if len(self._unstored) == _TREES_PER_STORE:
-            advanced = materialize(self.map(partial(map, _stored), _BLOCKS))
+            advanced = self._current()
+            advanced.checkpoint()
+            advanced.count()
             self._blocks.unpersist()
-            self._blocks, self._unstored = advanced.persist(), []
+            self._blocks, self._unstored = advanced.persist(_CACHE), []
         self._unstored.append(tree)
         self._trees.append(tree)
 
@@ -83,14 +89,12 @@ class Examples(AbstractContextManager):
         The partitions' sums are merged in groups until one is left. The task that holds it applies
         `conclude`, and only that flat array is fetched, however many partitions there are.
         """
-        stage, summed = self.map, lambda blocks: _summed(map(measure, blocks))
-        groups = self._partitions
+        sums, groups = self._current().map(measure).mapPartitions(_summed), self._partitions
         while groups > 1:
             groups = math.ceil(groups / _FAN_IN)
-            stage, summed = stage(summed, "sums binary").repartition(groups).mapInArrow, _merged
-        last = stage(lambda parts: _concluded(summed(parts), conclude), "result binary")
-        (row,) = last.collect()
-        return np.load(io.BytesIO(row.result))
+            sums = sums.repartition(groups).mapPartitions(_summed)
+        (result,) = sums.map(conclude).collect()
+        return result
 
     def margin_bounds(self) -> np.ndarray:
         """Ascending margins that cut the examples into ranges of about a partition's size.
@@ -103,20 +107,17 @@ class Examples(AbstractContextManager):
 
     def map(self, compute: Callable[[Iterator[Block]], Iterator], schema: str) -> DataFrame:
         """The record batches that `compute` makes of each partition's blocks, as they stand now."""
-        trees = list(self._unstored)
+        rows = self._current().mapPartitions(compute).mapPartitions(_rows_in)
+        return self._distinct.sparkSession.createDataFrame(rows, schema)
 
-        def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in zip(*batch.columns))
-            return compute(_loaded(row).advanced(trees) for row in rows)
-
-        return self._blocks.mapInArrow(over_blocks, schema)
+    def _current(self) -> RDD[Block]:
+        return self._blocks.map(partial(Block.advanced, trees=list(self._unstored)))
 
     @cached_property
     def _pilots(self) -> list[Block]:
         step = max(self._size // (_PILOTS_PER_PARTITION * self._partitions), 1)
         drawn = self._distinct.where(F.col("lots") % step == 0).toArrow().to_batches()
-        packed = _packed(filter(len, drawn))
-        return [_loaded(row) for batch in packed for row in zip(*batch.columns)]
+        return [_loaded(row) for row in _rows_in(_packed(filter(len, drawn)))]
 
 
 def distinct_examples(
@@ -157,30 +158,16 @@ def _stored(block: Block) -> pa.RecordBatch:
     return pa.record_batch({name: [field.tobytes()] for name, field in block._asdict().items()})
 
 
-def _loaded(row: Sequence[pa.Scalar]) -> Block:
-    bins, *columns = map(np.frombuffer, (cell.as_buffer() for cell in row), _FIELD_TYPES.values())
+def _loaded(row: Sequence[bytes]) -> Block:
+    bins, *columns = map(np.frombuffer, row, _FIELD_TYPES.values())
     return Block(bins.reshape(-1, len(columns[0])), *columns)
 
 
-def _summed(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    whole = (array.astype(np.int64) for array in arrays)
-    if (first := next(whole, None)) is not None:
-        yield pa.record_batch({"sums": [sum(whole, first).tobytes()]})
-
-
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _summed(_arrays_in(batches))
+def _rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
 
 
-def _concluded(
-    batches: Iterator[pa.RecordBatch], conclude: Callable[[np.ndarray], np.ndarray]
-) -> Iterator[pa.RecordBatch]:
-    for sums in _arrays_in(batches):
-        saved = io.BytesIO()
-        np.save(saved, conclude(sums))
-        yield pa.record_batch({"result": [saved.getvalue()]})
-
-
-def _arrays_in(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    cells = (cell for batch in batches for cell in batch["sums"])
-    return (np.frombuffer(cell.as_buffer(), np.int64) for cell in cells)
+def _summed(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    whole = (array.astype(np.int64).ravel() for array in arrays)
+    if (first := next(whole, None)) is not None:
+        yield sum(whole, first)

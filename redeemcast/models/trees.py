@@ -74,7 +74,7 @@ class TreeEnsemble:
 
     def margin(self, features: Collection[str]) -> Column:
         """The sum of the leaves that a row reaches, for rows with the given feature columns."""
-        return F.expr(_balanced_sum([_ZERO, *self._leaves(features)]))
+        return F.expr(_unshared(_balanced_sum(["0D", *self._leaves(features)])))
 
     def staged_margins(self, rows: DataFrame, features: Collection[str], *keep: str) -> DataFrame:
         """Each row's `keep` columns once per `tree_no`, with the `margin` up to that tree.
@@ -87,7 +87,7 @@ class TreeEnsemble:
         leaves, within, across = [f"{_ZERO} AS start"], ["start"], []
         for at, (name, leaf) in enumerate(zip(names, self._leaves(features), strict=True)):
             block = at - at % width
-            leaves.append(f"{leaf} AS {name}")
+            leaves.append(f"{_unshared(leaf)} AS {name}")
             within.append(f"{' + '.join(['start', *names[block : at + 1]])} AS {name}")
             across.append(" + ".join([*names[width - 1 : block : width], name]))
         numbers = ", ".join(f"{number}L" for number in sorted(self.trees))
@@ -204,6 +204,14 @@ def _walk(tree: Tree, number: int, features: Collection[str]) -> str:
     return f"IF({node.feature} < {value}, {left}, {right})"
 
 
+def _unshared(walks: str) -> str:
+    """The same value, behind a condition that keeps Spark from sharing tests between the trees.
+
+    Every task would search the trees for them, and compute them for rows that never get there.
+    """
+    return f"coalesce(CASE WHEN {_ZERO} = 0 THEN {walks} END, 0D)"
+
+
 def _balanced_sum(terms: Sequence[str]) -> str:
     """A chain of a thousand additions would be too deep for the analyzer's stack."""
     if len(terms) == 1:

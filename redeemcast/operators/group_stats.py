@@ -79,7 +79,7 @@ def _with_windows(rows: DataFrame, groupings: Groupings) -> DataFrame:
             flag = f"_first_for_{name}"
             by_sort[keys].append(f"{each.per_row(keys, flag)} AS {name}")
             if each.statistic == "distinct":
-                sort = (*keys, each.value, each.value)
+                sort = (*keys, each.value)
                 by_sort[sort].append(f"{each.first_of_value(keys)} AS {flag}")
                 flags.append(flag)
     # In reverse order a sort follows one that extends it, and so finds its rows sorted and flagged.

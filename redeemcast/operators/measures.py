@@ -49,9 +49,12 @@ class Measure:
         return self._or_default(self._unless_void(aggregate, over=""))
 
     def first_of_value(self, keys: Sequence[str]) -> str:
-        """A window that is true on one row, among those taking part, per group and value."""
+        """A window that is true on one row, among those taking part, per group and value.
+
+        It names no order, so it runs in one step with any other window over the same columns.
+        """
         value = self._selected(self.value)
-        equals = f"PARTITION BY {', '.join(keys)}, {self.value} ORDER BY {self.value}"
+        equals = f"PARTITION BY {', '.join(keys)}, {self.value}"
         so_far = f"count({value}) OVER ({equals} ROWS UNBOUNDED PRECEDING)"
         return f"{value} IS NOT NULL AND {so_far} = 1"
 
