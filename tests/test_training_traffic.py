@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 
 import pytest
+from pyspark import RDD
 
 from redeemcast.models.boosting import fit_classifier, fit_regressor
 from redeemcast.models.settings import BoostingSettings
@@ -32,3 +33,21 @@ def test_a_fit_fetches_little_and_no_more_from_more_partitions(spark, monkeypatc
         fetched.append(0)
         fit(rows, FEATURES, BoostingSettings(rounds=2, partitions=partitions))
     assert fetched[0] == fetched[1] < 30_000
+
+
+@pytest.mark.parametrize("fit", [fit_classifier, fit_regressor])
+def test_the_passes_return_chosen_splits_and_no_histograms(spark, monkeypatch, fit):
+    values = (f"pmod(hash(id, {at}), 60) AS {name}" for at, name in enumerate(FEATURES))
+    rows = spark.range(3000).selectExpr(*values, "int(id % 3 = 0) AS label")
+    collect, fetched = RDD.collect, []
+
+    def weighed(items):
+        result = collect(items)
+        fetched[-1] += len(pickle.dumps(result))
+        return result
+
+    monkeypatch.setattr(RDD, "collect", weighed)
+    for partitions in (1, 4):
+        fetched.append(0)
+        fit(rows, FEATURES, BoostingSettings(rounds=2, partitions=partitions))
+    assert 0 < fetched[0] == fetched[1] < 15_000
