@@ -31,8 +31,9 @@ _GROUPS = (*history.GROUPS, *window.GROUPS, *middle.GROUPS)
 # Without the fold, so that hot users are picked out right at the scan, before a row is parsed.
 _USER = ("user_id",)
 _OFFER = ("merchant_id", "coupon_id", "rate_key", "fold")
-# A receipt without a readable rate still has an offer. NaN joins with NaN; null would not.
-_RATE_KEY = "coalesce(discount_rate, double('NaN')) AS rate_key"
+# A receipt without a readable rate still has an offer, and null would not join. The key is text, as
+# a join on a double shuffles anew however its rows are partitioned. Adding 0 merges the two zeros.
+_RATE_KEY = "coalesce(string(discount_rate + 0D), '') AS rate_key"
 
 
 def roles_needed(features: Collection[str]) -> list[str]:
@@ -113,7 +114,7 @@ def _with_measures(rows: DataFrame, groups: Sequence[FeatureGroup]) -> DataFrame
         return attach_profile(receipts, profile, keys, defaults_of(measures), hot)
     offers = _describe_offers(rows, by_offer, hot)
     keyed = receipts.selectExpr("*", _RATE_KEY)
-    return attach_profile(keyed, offers, _OFFER, hot=hot).drop("rate_key")
+    return attach_profile(keyed, offers, _OFFER, hot=hot, count=hot.rows).drop("rate_key")
 
 
 def _describe_offers(rows: DataFrame, groupings: Groupings, hot: HotKeys) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redeemcast.operators.hot_keys import HotKeys, find_hot_keys
-from redeemcast.session import materialize
+from redeemcast.session import materialize, shuffle_partitions
 
 ROW_NO = "row_no"
+JOIN_ROWS = "spark.redeemcast.joinRowsPerTask"
+_DEFAULT_JOIN_ROWS = 1_000_000
 _SALT = "_salt"
 _SALT_COLUMNS = 7
 _EXACT_TYPES = frozenset({"boolean", "int", "bigint", "date", "string"})
@@ -23,6 +26,7 @@ def attach_profile(
     keys: Sequence[str],
     defaults: Mapping[str, float] | None = None,
     hot: HotKeys | None = None,
+    count: int = 0,
 ) -> DataFrame:
     """Add the columns of `profile`, which has one row per key, to `rows`.
 
@@ -30,13 +34,15 @@ def attach_profile(
     slices as its size needs, and only that key's profile row is copied to meet them. Neither a
     broadcast nor a shuffle is forced: profiles grow with the log, so Spark decides by their size.
 
-    Pass `hot` to share one search for hot keys among several joins.
+    Pass `hot` to share one search for hot keys among several joins. For wide rows and a profile
+    too large to broadcast, pass an estimate of their `count`. If a shuffle partition would get more
+    than `spark.redeemcast.joinRowsPerTask` of them, a shuffle into more tasks is forced after all.
     """
     hot = hot or find_hot_keys(rows, [keys])
     if hot.most_slices(keys) == 1:
-        joined = rows.join(profile, list(keys), "left")
+        joined = _sized_join(rows, profile, keys, count)
     else:
-        joined = _salted_join(rows, profile, keys, hot.slices_of(keys))
+        joined = _salted_join(rows, profile, keys, hot.slices_of(keys), count)
     return joined.fillna(dict(defaults)) if defaults else joined
 
 
@@ -54,8 +60,19 @@ def attach_small(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
     return attach_profile(rows, table, keys)
 
 
+def _sized_join(rows: DataFrame, profile: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """A task sorts all its rows, and Spark only ever merges evenly filled shuffle partitions."""
+    spark = rows.sparkSession
+    tasks = count / int(spark.conf.get(JOIN_ROWS, str(_DEFAULT_JOIN_ROWS)))
+    if tasks > shuffle_partitions(spark):
+        cores = spark.sparkContext.defaultParallelism
+        width = math.ceil(tasks / cores) * cores
+        rows, profile = rows.repartition(width, *keys), profile.repartition(width, *keys)
+    return rows.join(profile, list(keys), "left")
+
+
 def _salted_join(
-    rows: DataFrame, profile: DataFrame, keys: Sequence[str], slices: Column
+    rows: DataFrame, profile: DataFrame, keys: Sequence[str], slices: Column, count: int
 ) -> DataFrame:
     row_types, profile_types = dict(rows.dtypes), dict(profile.dtypes)
     if any(row_types[key] != profile_types[key] for key in keys):
@@ -67,8 +84,5 @@ def _salted_join(
     content = exact[:_SALT_COLUMNS] + ([ROW_NO] if ROW_NO in row_types else [])
     one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), slices).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
-    return (
-        rows.withColumn(_SALT, one_salt)
-        .join(profile.withColumn(_SALT, every_salt), [*keys, _SALT], "left")
-        .drop(_SALT)
-    )
+    rows, profile = rows.withColumn(_SALT, one_salt), profile.withColumn(_SALT, every_salt)
+    return _sized_join(rows, profile, [*keys, _SALT], count).drop(_SALT)
